@@ -43,3 +43,16 @@ def is_swap(left: Column, right: Column) -> Column:
     place = first_difference(left, right)
     exchanged = F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place, 2)
     return (F.length(left) == F.length(right)) & (left != right) & (exchanged == right)
+
+
+def differing_part(word: Column, other: Column) -> Column:
+    """What is left of `word` without the beginning and the end that it shares with `other`."""
+    head = first_difference(word, other) - 1
+    room = F.least(F.length(word), F.length(other)) - head
+    tail = F.least(first_difference(F.reverse(word), F.reverse(other)) - 1, room)
+    return F.when(word == other, "").otherwise(F.substr(word, head + 1, F.length(word) - head - tail))
+
+
+def without_repeats(word: Column | str) -> Column:
+    """A word with every run of one character cut down to a single one."""
+    return F.regexp_replace(word, r"(.)\1++", "$1")

@@ -43,6 +43,7 @@ class Dictionary:
     Attributes:
         entries: `lang`, `correct_word`, `first_char`, `correct_length` and `correct_letters` of every word.
         longest: the length of the longest word.
+        mean_length: the mean length of the words.
     """
 
     def __init__(self, words: DataFrame) -> None:
@@ -59,9 +60,13 @@ class Dictionary:
             .sortWithinPartitions("lang", "first_char", "correct_length")
         )
         self.entries, measured = materialize_with(
-            entries, total_bytes=F.sum(row_bytes(entries)), longest=F.max("correct_length")
+            entries,
+            total_bytes=F.sum(row_bytes(entries)),
+            longest=F.max("correct_length"),
+            mean_length=F.avg("correct_length"),
         )
         self.longest = measured["longest"] or 0
+        self.mean_length = measured["mean_length"] or 0
         self._bytes = measured["total_bytes"] or 0
 
     @classmethod
@@ -81,7 +86,7 @@ class Dictionary:
         keys: Sequence[str],
         how: str = "inner",
         condition: Column | None = None,
-        rows_per_word: int = 1,
+        rows_per_word: float = 1,
     ) -> DataFrame:
         """Join rows to a table that has at most `rows_per_word` rows for each dictionary word.
 
