@@ -16,7 +16,7 @@ def letter_signature(word: Column | str) -> Column:
     return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), add)
 
 
-def may_be_within(left: Column, right: Column, distance: int) -> Column:
+def may_be_within(left: Column, right: Column, distance: Column | int) -> Column:
     """Whether two letter signatures allow an edit distance of at most `distance`.
 
     An edit sets at most one bit and clears at most one, so this never rules out a true match. It rules

@@ -10,12 +10,11 @@ WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 # points only if the pattern itself holds a character from beyond the basic plane.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
-# What cleaning deletes.
+# What cleaning deletes. A tag starts with a punctuation mark, so one pass finds both.
 LINK = rf"https?://[^{WHITE_SPACE}]+"
 REPOST_MARK = rf"RT(?<!{WORD_CHARACTER}RT)(?!{WORD_CHARACTER})"
-TAG_TO_LAST_SPACE = rf"[#@][^\n]+[{WHITE_SPACE}]"
-TAG_ALONE = rf"[#@][^{WHITE_SPACE}]+"
-ASCII_PUNCTUATION = r"\p{Punct}"
+PUNCTUATION_OR_TAG_TO_LAST_SPACE = rf"\p{{Punct}}(?:(?<=[#@])[^\n]+[{WHITE_SPACE}])?"
+PUNCTUATION_OR_TAG = rf"\p{{Punct}}(?:(?<=[#@])[^{WHITE_SPACE}]+)?"
 
 REPOST_PREFIX = "RT @"
 
@@ -27,10 +26,10 @@ def clean_text(text: Column | str, *, by_word: bool = False, strip_links: bool =
     "Hi @bo how are you?" becomes "hi you". `by_word` removes only the tag or mention.
     """
     if strip_links:
-        text = F.regexp_replace(text, LINK, "")
-    lowered = F.lower(F.regexp_replace(text, REPOST_MARK, ""))
-    untagged = F.regexp_replace(lowered, TAG_ALONE if by_word else TAG_TO_LAST_SPACE, "")
-    return F.regexp_replace(untagged, ASCII_PUNCTUATION, "")
+        unmarked = F.regexp_replace(F.regexp_replace(text, LINK, ""), REPOST_MARK, "")
+    else:
+        unmarked = F.coalesce(F.when(F.contains(text, F.lit("RT")), F.regexp_replace(text, REPOST_MARK, "")), text)
+    return F.regexp_replace(F.lower(unmarked), PUNCTUATION_OR_TAG if by_word else PUNCTUATION_OR_TAG_TO_LAST_SPACE, "")
 
 
 def tokens(cleaned: Column | str, min_length: int = 1) -> Column:

@@ -2,19 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.functions.edits import letter_signature
 from spellclock.functions.text import clean_text, first_char
-from spellclock.operators.lookup import broadcast_limit, row_bytes
-from spellclock.sources.workspace import materialize_with
+from spellclock.operators.lookup import broadcast_limit
+from spellclock.sources.workspace import materialize_with, spread
 
 WORD_KEY = ["lang", "word"]
 
 # Over how many tasks each join key is spread when the dictionary is too large to broadcast.
 SALTS = 32
 
+# More words than this with the same first character and length make several blocks.
+MAX_BLOCK_WORDS = 4096
+
+# The room that a word and a few facts about it take in a hash relation, besides the word's own bytes.
+BYTES_PER_ENTRY = 80
+
 
 def cleaned_entries(word_lists: DataFrame) -> DataFrame:
     """Raw `(lang, word)` entries cleaned like a post, without those that come out empty."""
@@ -26,44 +32,33 @@ def count_entries(word_lists: DataFrame) -> DataFrame:
     return cleaned_entries(word_lists).groupBy(*WORD_KEY).agg(F.count("*").alias("entries"))
 
 
-def spread_words(words: DataFrame) -> DataFrame:
-    """Deal words out over all tasks.
-
-    Comparing words takes far longer than their bytes suggest, so adaptive execution would pack them into too
-    few partitions. Grouping by word afterwards needs no further shuffle.
-    """
-    spark = words.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return words.repartition(tasks, "word")
-
-
 class Dictionary:
     """Distinct cleaned words per language, computed once and measured.
 
     Attributes:
-        entries: `lang`, `correct_word`, `first_char`, `correct_length` and `correct_letters` of every word.
+        blocks: the words of one `lang`, `first_char` and `correct_length` side by side, as the arrays `members`
+            and `signatures`. Scanning an array is many times faster than meeting its words as rows of a join.
         longest: the length of the longest word.
         mean_length: the mean length of the words.
     """
 
     def __init__(self, words: DataFrame) -> None:
-        entries = (
-            spread_words(words.select(*WORD_KEY))
-            .distinct()
-            .select(
-                "lang",
-                F.col("word").alias("correct_word"),
-                first_char("word").alias("first_char"),
-                F.length("word").alias("correct_length"),
-                letter_signature("word").alias("correct_letters"),
-            )
-            .sortWithinPartitions("lang", "first_char", "correct_length")
+        block = ("lang", "first_char", "correct_length")
+        keyed = words.select(*WORD_KEY, first_char("word").alias("first_char"), F.length("word").alias("correct_length"))
+        chunk = F.floor(F.dense_rank().over(Window.partitionBy(*block).orderBy("word")) / MAX_BLOCK_WORDS)
+        blocks = (
+            spread(keyed, *block)
+            .withColumn("chunk", chunk)
+            .groupBy(*block, "chunk")
+            .agg(F.collect_set("word").alias("members"))
+            .select(*block, "members", F.transform("members", lambda word: letter_signature(word)).alias("signatures"))
         )
-        self.entries, measured = materialize_with(
-            entries,
-            total_bytes=F.sum(row_bytes(entries)),
+        size = F.size("members")
+        self.blocks, measured = materialize_with(
+            blocks,
+            total_bytes=F.sum(size * BYTES_PER_ENTRY + F.octet_length(F.array_join("members", ""))),
             longest=F.max("correct_length"),
-            mean_length=F.avg("correct_length"),
+            mean_length=F.sum(size * F.col("correct_length")) / F.sum(size),
         )
         self.longest = measured["longest"] or 0
         self.mean_length = measured["mean_length"] or 0
@@ -77,7 +72,13 @@ class Dictionary:
     @property
     def words(self) -> DataFrame:
         """The words as `(lang, word)`."""
-        return self.entries.select("lang", F.col("correct_word").alias("word"))
+        return self.blocks.select("lang", F.explode("members").alias("word"))
+
+    @property
+    def entries(self) -> DataFrame:
+        """The words as `correct_word` with their signature `correct_letters` and the keys of their block."""
+        members = F.inline(F.arrays_zip("members", "signatures")).alias("correct_word", "correct_letters")
+        return self.blocks.select("lang", "first_char", "correct_length", members)
 
     def join(
         self,

@@ -1,7 +1,9 @@
 """The spell checker: a blocked fuzzy join of distinct words with the dictionary.
 
-A word meets only the dictionary words of its language, first character and nearly its length, all three
-being equality keys of the join. Letter signatures then rule out most pairs before any distance is computed.
+A word meets only the dictionary blocks of its language, its first character and nearly its length. Letter
+signatures rule out most of a block before any distance is computed. Most mistakes are a single slip, so a first
+pass tries only the few words with almost the same letters; its best distance narrows the second, exact pass.
+
 Every function takes one row per `(lang, word)` and keeps whatever other columns it has.
 """
 
@@ -10,41 +12,27 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.edits import letter_signature, may_be_within
 from spellclock.functions.text import first_char
-from spellclock.operators.dictionary import Dictionary, spread_words
+from spellclock.operators.dictionary import Dictionary
 from spellclock.rules import DEFAULT_MATCH, MatchRules
-
-BLOCK = ("lang", "first_char", "correct_length")
-
-
-def is_within(limit: int) -> Column:
-    """Whether `word` and `correct_word` are at most `limit` edits apart, trying their signatures first."""
-    return may_be_within(F.col("letters"), F.col("correct_letters"), limit) & (distance_within(limit) >= 0)
-
-
-def distance_within(limit: int) -> Column:
-    """The Levenshtein distance of `word` and `correct_word`, or -1 if it is above `limit`."""
-    return F.levenshtein("word", "correct_word", limit).cast("long")
+from spellclock.sources.workspace import spread
 
 
 def candidates(words: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """One row per word and candidate spelling, with `correct_word` and `edit_distance`."""
-    long_words = spread_words(words.where(_is_long_enough(rules)))
-    probes = _probes(long_words, _near_lengths(rules))
-    pairs = dictionary.join(probes, dictionary.entries, BLOCK, "inner", is_within(rules.max_edit_dist))
-    return pairs.select(*words.columns, "correct_word", distance_within(rules.max_edit_dist).alias("edit_distance"))
+    probes = _with_letters(spread(words.where(_is_long_enough(rules)), "word"))
+    pairs = _compare(probes, dictionary, rules, F.lit(rules.max_edit_dist))
+    return pairs.select(*words.columns, "correct_word", "edit_distance").dropna(subset="edit_distance")
 
 
 def compare_unlisted(words: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """One row per unlisted word and candidate, with `is_listed`, `correct_word` and `distance`.
+    """A row per unlisted word and candidate, with `is_listed`, `correct_word` and `edit_distance`.
 
-    A listed word is its own closest spelling, so it is compared with nothing. Like a word that is too short
-    or has no candidate, it keeps a single row in which the last two are null.
+    A listed word is its own closest spelling, so it is compared with nothing. Every word keeps at least one
+    row; rows that stand for no candidate have a null distance.
     """
-    marked = dictionary.mark_listed(spread_words(words))
-    probes = _probes(marked, F.when(_is_long_enough(rules) & ~F.col("is_listed"), _near_lengths(rules)))
-    pairs = dictionary.join(probes, dictionary.entries, BLOCK, "left", is_within(rules.max_edit_dist))
-    distance = F.when(F.col("correct_word").isNotNull(), distance_within(rules.max_edit_dist))
-    return pairs.select(*marked.columns, "correct_word", distance.alias("distance"))
+    probes = _with_letters(dictionary.mark_listed(spread(words, "word")))
+    pairs = _compare(probes, dictionary, rules, F.when(_is_suspect(rules), rules.max_edit_dist))
+    return pairs.select(*words.columns, "is_listed", "correct_word", "edit_distance")
 
 
 def closest_spellings(words: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
@@ -52,12 +40,14 @@ def closest_spellings(words: DataFrame, dictionary: Dictionary, rules: MatchRule
 
     A word that is too short or has no candidate keeps its row, with a null distance and an empty list.
     """
+    reach = F.when(_is_suspect(rules), F.coalesce("guess", F.lit(rules.max_edit_dist)))
+    in_reach = F.when(F.col("edit_distance") <= F.col("reach"), F.struct("edit_distance", "correct_word"))
     gathered = (
-        compare_unlisted(words, dictionary, rules)
+        _compare(_with_guess(words, dictionary, rules), dictionary, rules, reach)
         .groupBy(*words.columns, "is_listed")
-        .agg(F.min("distance").alias("least"), F.collect_list(F.struct("distance", "correct_word")).alias("found"))
+        .agg(F.min("edit_distance").alias("least"), F.collect_list(in_reach).alias("found"))
     )
-    nearest = F.filter("found", lambda candidate: candidate["distance"] == F.col("least"))["correct_word"]
+    nearest = F.filter("found", lambda candidate: candidate["edit_distance"] == F.col("least"))["correct_word"]
     is_correct = F.col("is_listed") & _is_long_enough(rules)
     return gathered.select(
         *words.columns,
@@ -70,27 +60,51 @@ def closest_spellings(words: DataFrame, dictionary: Dictionary, rules: MatchRule
 def mark_mistakes(words: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Add `is_mistake`: false for a listed word, true for another with a candidate, null for an unchecked one.
 
-    This is all that scoring needs, and cheaper than the closest spellings: the anti-join leaves a block at
-    its first candidate. A word has a candidate if it loses a probe there; a spare probe keeps its row.
+    This is all that scoring needs, and cheaper than the closest spellings: any candidate will do, so only the
+    words for which the first pass finds none take the second.
     """
-    marked = dictionary.mark_listed(spread_words(words))
-    lengths = F.array_append(_near_lengths(rules), F.lit(None).cast("int"))
-    probes = _probes(marked, F.when(_is_long_enough(rules) & ~F.col("is_listed"), lengths))
-    unanswered = dictionary.join(probes, dictionary.entries, BLOCK, "left_anti", is_within(rules.max_edit_dist))
-    counted = unanswered.groupBy(*marked.columns).agg(F.count("*").alias("unanswered"))
-    verdict = F.when(F.col("is_listed"), False).when(F.col("unanswered") < F.size(lengths), True)
-    return counted.select(*words.columns, F.when(_is_long_enough(rules), verdict).alias("is_mistake"))
+    reach = F.when(_is_suspect(rules) & F.col("guess").isNull(), rules.max_edit_dist)
+    searched = (
+        _compare(_with_guess(words, dictionary, rules), dictionary, rules, reach)
+        .groupBy(*words.columns, "is_listed")
+        .agg(F.min(F.coalesce("guess", "edit_distance")).alias("found"))
+    )
+    verdict = F.when(F.col("is_listed") & _is_long_enough(rules), False).when(F.col("found").isNotNull(), True)
+    return searched.select(*words.columns, verdict.alias("is_mistake"))
 
 
 def _is_long_enough(rules: MatchRules) -> Column:
     return F.length("word") >= rules.min_word_len
 
 
-def _near_lengths(rules: MatchRules) -> Column:
-    return F.sequence(F.length("word") - rules.max_length_diff, F.length("word") + rules.max_length_diff)
+def _is_suspect(rules: MatchRules) -> Column:
+    return _is_long_enough(rules) & ~F.col("is_listed")
 
 
-def _probes(words: DataFrame, lengths: Column) -> DataFrame:
-    """One row per word and block to search; a word without lengths keeps one row that matches no block."""
-    keyed = words.withColumns({"first_char": first_char("word"), "letters": letter_signature("word")})
-    return keyed.withColumn("correct_length", F.explode_outer(lengths))
+def _with_letters(words: DataFrame) -> DataFrame:
+    return words.withColumn("letters", letter_signature("word"))
+
+
+def _with_guess(words: DataFrame, dictionary: Dictionary, rules: MatchRules) -> DataFrame:
+    """The first pass: `guess` is the distance to the best candidate with almost the same letters, if there is one."""
+    probes = _with_letters(dictionary.mark_listed(spread(words, "word")))
+    pairs = _compare(probes, dictionary, rules, F.when(_is_suspect(rules), 1))
+    return pairs.groupBy(*probes.columns).agg(F.min("edit_distance").alias("guess"))
+
+
+def _compare(probes: DataFrame, dictionary: Dictionary, rules: MatchRules, reach: Column) -> DataFrame:
+    """Pair words with at least all their candidates within `reach` edits; a null reach compares nothing.
+
+    `edit_distance` is null for a pair that is no candidate. The first word of a block is always tried, so that
+    no word loses its last row.
+    """
+    keyed = probes.withColumns({"reach": reach, "first_char": F.when(reach.isNotNull(), first_char("word"))})
+    is_near = F.abs(F.length("word") - F.col("correct_length")) <= rules.max_length_diff
+    blocks = dictionary.join(keyed, dictionary.blocks, ["lang", "first_char"], "left", is_near)
+    is_promising = may_be_within(F.col("letters"), F.col("correct_letters"), F.col("reach"))
+    return (
+        blocks.select(*probes.columns, "reach", "members", F.posexplode_outer("signatures").alias("place", "correct_letters"))
+        .where(is_promising | (F.zeroifnull("place") == 0))
+        .select(*probes.columns, "reach", F.get("members", "place").alias("correct_word"))
+        .withColumn("edit_distance", F.nullif(F.levenshtein("word", "correct_word", rules.max_edit_dist), F.lit(-1)).cast("long"))
+    )

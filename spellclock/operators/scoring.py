@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from spellclock.functions.clock import epoch_millis
 from spellclock.functions.text import clean_text, tokens
 from spellclock.operators.activity import active_posts, has_study_language
-from spellclock.operators.dictionary import WORD_KEY, Dictionary, spread_words
+from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings, mark_mistakes
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, MatchRules, StudyRules
-from spellclock.sources.workspace import materialize
+from spellclock.sources.workspace import materialize, spread
 
 POST_KEY = ("day", "id")
 
@@ -94,7 +94,7 @@ def score(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAUL
 
 def spellings_with_days(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Every word's closest spellings and the `days` it occurs on. A word is checked once for all its days."""
-    per_day = spread_words(vocabulary(cleaned, "day", min_length=rules.min_word_len))
+    per_day = spread(vocabulary(cleaned, "day", min_length=rules.min_word_len), "word")
     words = per_day.groupBy(*WORD_KEY).agg(
         F.sum("occurrences").alias("occurrences"), F.sort_array(F.collect_list("day")).alias("days")
     )

@@ -1,9 +1,12 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Laying work out on the cluster, and keeping intermediate results where they outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -45,3 +48,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all tasks by their keys. Grouping by those keys afterwards needs no further shuffle.
+
+    This is for work that takes far longer than its bytes suggest, such as comparing words, which adaptive
+    execution would pack into too few partitions.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

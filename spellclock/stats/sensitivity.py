@@ -27,7 +27,7 @@ def sweep(cleaned: DataFrame, dictionary: Dictionary, settings: Sequence[MatchRu
     length_diff = F.abs(F.length("correct_word") - F.length("word"))
 
     def is_checked(rules: MatchRules) -> Column:
-        is_candidate = (length_diff <= rules.max_length_diff) & (F.col("distance") <= rules.max_edit_dist)
+        is_candidate = (length_diff <= rules.max_length_diff) & (F.col("edit_distance") <= rules.max_edit_dist)
         return F.bool_or((F.length("word") >= rules.min_word_len) & (F.col("is_listed") | is_candidate))
 
     words = pairs.groupBy(*WORD_KEY, "occurrences", "is_listed").agg(

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.edits import letter_signature
+from spellclock.functions.edits import letter_signature, may_be_within
 from spellclock.functions.text import first_char, is_repost
-from spellclock.operators.dictionary import WORD_KEY, Dictionary, spread_words
-from spellclock.operators.matching import closest_spellings, distance_within, is_within, mark_mistakes
+from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.operators.matching import closest_spellings, mark_mistakes
 from spellclock.operators.scoring import word_uses
 from spellclock.rules import DEFAULT_MATCH
-from spellclock.sources.workspace import materialize
+from spellclock.sources.workspace import materialize, spread
 from spellclock.words.corrections import with_correct_uses
 
 
@@ -103,19 +103,20 @@ def neighbours(words: DataFrame, dictionary: Dictionary, max_distance: int) -> D
         if abs(growth - shift) <= max_distance - piece_no
     ]
     probes = (
-        spread_words(words.where(F.length("word") <= dictionary.longest + max_distance))
+        spread(words.where(F.length("word") <= dictionary.longest + max_distance), "word")
         .withColumn("letters", letter_signature("word"))
         .select("*", F.inline(F.array(*placements)))
         .withColumn("correct_length", F.length("word") - F.col("growth"))
     )
+    distance = F.levenshtein("word", "correct_word", max_distance).cast("long")
     pairs = dictionary.join(
         probes.withColumn("piece", piece("word", F.col("shift"))),
         side.withColumn("piece", piece("correct_word", 0)),
         ["lang", "correct_length", "piece_no", "piece"],
-        condition=is_within(max_distance),
+        condition=may_be_within(F.col("letters"), F.col("correct_letters"), max_distance) & (distance >= 0),
         rows_per_word=pieces,
     )
-    return pairs.select(*words.columns, "correct_word", distance_within(max_distance).alias("edit_distance"))
+    return pairs.select(*words.columns, "correct_word", distance.alias("edit_distance"))
 
 
 def nearest_spellings(words: DataFrame, dictionary: Dictionary, max_distance: int = 2) -> DataFrame:
