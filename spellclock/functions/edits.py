@@ -3,28 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LETTER_CLASSES = 32
+# A signature folds all characters into 32 classes, and gives each a bit in its low and one in its high half.
+_BOTH_HALVES = 0x1_0000_0001
+_LOW_HALF = 0xFFFF_FFFF
 
 
-def letter_signature(word: Column | str) -> Column:
+def letter_signature(word: str) -> Column:
     """Which letters a word holds, in 64 bits: a low bit for a letter's first use and a high one for its second."""
+    its_bits, free_bits = f"shiftleft({_BOTH_HALVES}, ascii(letter) & 31)", f"(shiftleft(bits, 32) | {_LOW_HALF})"
+    return F.expr(f"aggregate(split({word}, ''), 0L, (bits, letter) -> bits | ({its_bits} & {free_bits}))")
 
-    def add(bits: Column, character: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % LETTER_CLASSES)
-        return bits.bitwiseOR(bit).bitwiseOR(F.shiftleft(bits.bitwiseAND(bit), LETTER_CLASSES))
 
-    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), add)
-
-
-def may_be_within(left: Column, right: Column, distance: Column | int) -> Column:
-    """Whether two letter signatures allow an edit distance of at most `distance`.
+def may_be_within(left: str, right: str, distance: str | int) -> Column:
+    """Whether two columns of letter signatures allow an edit distance of at most `distance`.
 
     An edit sets at most one bit and clears at most one, so this never rules out a true match. It rules
     out about nine in ten other pairs for the price of two bit counts.
     """
-    only_left = F.bit_count(left.bitwiseAND(F.bitwise_not(right)))
-    only_right = F.bit_count(right.bitwiseAND(F.bitwise_not(left)))
-    return (only_left <= distance) & (only_right <= distance)
+    return F.expr(f"bit_count({left} & ~{right}) <= {distance} AND bit_count({right} & ~{left}) <= {distance}")
+
+
+def distance_within(left: str, right: str, limit: int) -> Column:
+    """The Levenshtein distance of two columns of words, or null if it is above `limit`."""
+    distances = ", ".join(f"{distance}L" for distance in range(limit + 1))
+    # Spark answers -1 above the limit. Unlike `nullif`, the lookup computes the distance only once.
+    return F.expr(f"get(array({distances}), levenshtein({left}, {right}, {limit}))")
 
 
 def char_at(word: Column, place: Column) -> Column:

@@ -1,15 +1,30 @@
-"""What many queries start from, built from a folder of input tables with the study's default rules."""
+"""What many queries start from, built from a folder of input tables with the study's default rules.
+
+The dictionary does not depend on the posts, so the loaders that return both build them at the same time.
+"""
+
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.pairing import pair_differences
-from spellclock.operators.scoring import prepare_posts, score, with_clean_text, word_uses, word_verdicts
-from spellclock.rules import DEFAULT_MATCH
-from spellclock.sources.tables import read_posts
+from spellclock.operators.scoring import checked_uses, prepare_posts, score, vocabulary, with_clean_text
+from spellclock.sources.archive import restore_archive
+from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables
+from spellclock.sources.workspace import fan_out, materialize, new_folder, side_by_side
+
+T = TypeVar("T")
+
+
+def load_archive(spark: SparkSession, data_dir: str) -> str:
+    """The folder of an archive restored from the table of its lines."""
+    root = new_folder(spark, "archive")
+    restore_archive(read_table(spark, data_dir, "archive_lines"), root)
+    return root
 
 
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
@@ -17,27 +32,39 @@ def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     return Dictionary.from_word_lists(read_word_tables(spark, data_dir))
 
 
+def with_dictionary(spark: SparkSession, data_dir: str, load: Callable[[], T]) -> tuple[T, Dictionary]:
+    """What `load` returns, and the dictionary."""
+    loaded, dictionary = side_by_side(spark, load, lambda: load_dictionary(spark, data_dir))
+    return loaded, dictionary
+
+
 def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All posts tagged exactly English or Dutch, whoever wrote them and when, with `clean_text`."""
-    return with_clean_text(read_posts(spark, data_dir).where(has_study_language(exact=True)))
+    return with_clean_text(fan_out(read_posts(spark, data_dir)).where(has_study_language(exact=True)))
+
+
+def load_vocabulary(spark: SparkSession, data_dir: str, min_length: int = 1) -> tuple[DataFrame, Dictionary]:
+    """The `occurrences` of each word in `load_texts`, and the dictionary."""
+    return with_dictionary(
+        spark, data_dir, lambda: materialize(vocabulary(load_texts(spark, data_dir), min_length=min_length))
+    )
 
 
-def load_prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The filtered and cleaned posts, with their user, their part of the day and the named columns."""
-    return prepare_posts(read_posts(spark, data_dir), keep=("user_id", "time_bucket", *columns))
+def load_prepared(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Dictionary]:
+    """The filtered and cleaned posts with their user, part of the day and the named columns, and the dictionary."""
+    keep = ("user_id", "time_bucket", *columns)
+    return with_dictionary(spark, data_dir, lambda: prepare_posts(read_posts(spark, data_dir), keep=keep))
 
 
 def load_scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The scored posts, with their user, their part of the day and the named columns."""
-    return score(load_prepared(spark, data_dir, *columns), load_dictionary(spark, data_dir))
+    return score(*load_prepared(spark, data_dir, *columns))
 
 
 def load_checked_uses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every checked token of the filtered posts whose time is known: `is_mistake`, part of the day, named columns."""
-    cleaned = load_prepared(spark, data_dir, "hour", *columns)
-    timed = cleaned.where(F.col("hour").isNotNull() & has_study_language(exact=True))
-    uses = word_uses(timed, "time_bucket", *columns, min_length=DEFAULT_MATCH.min_word_len)
-    return word_verdicts(timed, load_dictionary(spark, data_dir)).join(uses)
+    cleaned, dictionary = load_prepared(spark, data_dir, "hour", *columns)
+    return checked_uses(cleaned.dropna(subset="hour"), dictionary, "time_bucket", *columns)
 
 
 def load_differences(spark: SparkSession, data_dir: str) -> DataFrame:

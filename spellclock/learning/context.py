@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from spellclock.functions.edits import is_swap
 from spellclock.functions.text import tokens
 from spellclock.operators.activity import has_study_language
-from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES
 from spellclock.sources.workspace import materialize, materialize_with
 from spellclock.words.blind_spots import neighbours
-from spellclock.words.corrections import CORRECT_KEY
 
 SIDES = ("before", "after")
 

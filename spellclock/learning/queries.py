@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spellclock.inputs import load_checked_uses, load_dictionary, load_prepared, load_texts
+from spellclock.inputs import load_checked_uses, load_prepared, load_texts, load_vocabulary
 from spellclock.learning import context, language, mixed_model, regression, rhythms, typos
-from spellclock.operators.scoring import vocabulary, with_clean_text
+from spellclock.operators.scoring import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
+from spellclock.sources.workspace import fan_out
 
 
 def learn_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's language as learned from its words, to find wrong tags and recover untagged posts."""
-    return language.predict_languages(with_clean_text(read_posts(spark, data_dir)))
+    return language.predict_languages(with_clean_text(fan_out(read_posts(spark, data_dir))))
 
 
 def learn_utc_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +26,12 @@ def cluster_daily_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_typo_or_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hand-labelled word, the learned chance that it is a typo and not a valid word that the lists lack."""
-    reviews, usage = read_table(spark, data_dir, "word_reviews"), vocabulary(load_texts(spark, data_dir))
-    return typos.score_typos(reviews, usage, load_dictionary(spark, data_dir))
+    return typos.score_typos(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
 
 
 def learn_intended_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hand-labelled typo, the candidate spelling that its writer most likely meant."""
-    reviews, usage = read_table(spark, data_dir, "word_reviews"), vocabulary(load_texts(spark, data_dir))
-    return typos.choose_intended(reviews, usage, load_dictionary(spark, data_dir))
+    return typos.choose_intended(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
 
 
 def detect_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +51,10 @@ def learn_mistake_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_effects_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of each part of the day on mistakes, with standard errors, net of users and words."""
-    timed = load_prepared(spark, data_dir, "hour").dropna(subset="hour")
-    return mixed_model.fit_crossed_effects(mixed_model.word_cases(timed, load_dictionary(spark, data_dir)))
+    cleaned, dictionary = load_prepared(spark, data_dir, "hour")
+    return mixed_model.fit_crossed_effects(mixed_model.word_cases(cleaned.dropna(subset="hour"), dictionary))
 
 
 def _flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, corpus = load_prepared(spark, data_dir), load_texts(spark, data_dir)
-    return context.flag_real_word_errors(cleaned, corpus, load_dictionary(spark, data_dir))
+    cleaned, dictionary = load_prepared(spark, data_dir)
+    return context.flag_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)

@@ -10,12 +10,11 @@ from spellclock.functions.edits import differing_part, is_swap, without_repeats
 from spellclock.functions.text import clean_text
 from spellclock.learning.training import fit_and_store, in_fixed_order, is_held_out
 from spellclock.operators.activity import has_study_language
-from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import candidates
 from spellclock.sources.workspace import materialize, materialize_with
 from spellclock.words.blind_spots import neighbours
-from spellclock.words.corrections import CORRECT_KEY
 
 
 def score_typos(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary, seed: int = 0) -> DataFrame:

@@ -48,11 +48,16 @@ def window_coverage(eligible: DataFrame) -> DataFrame:
     return covered.withColumns({**bucket_flags(F.col("bits")), "time_window_count": F.bit_count("bits")}).drop("bits")
 
 
+def active_users(eligible: DataFrame, min_buckets: int) -> Lookup:
+    """The `time_window_count` of each archive day and user that has at least `min_buckets`."""
+    coverage = eligible.groupBy(*USER_DAY).agg(
+        F.bit_count(covered_buckets()).alias("time_window_count"), F.count("*").alias("num_posts")
+    )
+    return Lookup(coverage, USER_DAY, "num_posts", where=F.col("time_window_count") >= min_buckets)
+
+
 def active_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """The eligible posts whose author posted in enough parts of the same archive day."""
     eligible = eligible_posts(posts, rules.exact_languages)
-    coverage = window_coverage(eligible).select(*USER_DAY, "time_window_count", "num_posts")
-    active_users = Lookup(coverage, USER_DAY, "num_posts", where=F.col("time_window_count") >= rules.min_buckets)
-    return active_users.join(eligible).select(
-        "day", *posts.drop("day").columns, "ts", "hour", "minute", "second", "time_window_count", "time_bucket"
-    )
+    added = ("ts", "hour", "minute", "second", "time_window_count", "time_bucket")
+    return active_users(eligible, rules.min_buckets).join(eligible).select("day", *posts.drop("day").columns, *added)

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.edits import letter_signature
-from spellclock.functions.text import clean_text, first_char
+from spellclock.functions.text import clean_text
 from spellclock.operators.lookup import broadcast_limit
 from spellclock.sources.workspace import materialize_with, spread
 
 WORD_KEY = ["lang", "word"]
+CORRECT_KEY = ["lang", "correct_word"]
+BLOCK_KEY = ["first_char", "correct_length", "lang"]
 
 # Over how many tasks each join key is spread when the dictionary is too large to broadcast.
 SALTS = 32
@@ -24,7 +26,7 @@ BYTES_PER_ENTRY = 80
 
 def cleaned_entries(word_lists: DataFrame) -> DataFrame:
     """Raw `(lang, word)` entries cleaned like a post, without those that come out empty."""
-    return word_lists.withColumn("word", clean_text("word")).where(F.col("word") != "")
+    return word_lists.withColumn("word", clean_text("word")).where("word != ''")
 
 
 def count_entries(word_lists: DataFrame) -> DataFrame:
@@ -43,22 +45,20 @@ class Dictionary:
     """
 
     def __init__(self, words: DataFrame) -> None:
-        block = ("lang", "first_char", "correct_length")
-        keyed = words.select(*WORD_KEY, first_char("word").alias("first_char"), F.length("word").alias("correct_length"))
-        chunk = F.floor(F.dense_rank().over(Window.partitionBy(*block).orderBy("word")) / MAX_BLOCK_WORDS)
+        keyed = words.selectExpr(*WORD_KEY, "left(word, 1) AS first_char", "length(word) AS correct_length")
+        chunk = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY word) DIV {MAX_BLOCK_WORDS}")
         blocks = (
-            spread(keyed, *block)
-            .withColumn("chunk", chunk)
-            .groupBy(*block, "chunk")
-            .agg(F.collect_set("word").alias("members"))
-            .select(*block, "members", F.transform("members", lambda word: letter_signature(word)).alias("signatures"))
+            spread(keyed, *BLOCK_KEY)
+            .withColumns({"chunk": chunk, "letters": letter_signature("word")})
+            .groupBy(*BLOCK_KEY, "chunk")
+            .agg(F.expr("collect_set(struct(word, letters)) AS block"))
+            .selectExpr(*BLOCK_KEY, "block.word AS members", "block.letters AS signatures")
         )
-        size = F.size("members")
         self.blocks, measured = materialize_with(
             blocks,
-            total_bytes=F.sum(size * BYTES_PER_ENTRY + F.octet_length(F.array_join("members", ""))),
-            longest=F.max("correct_length"),
-            mean_length=F.sum(size * F.col("correct_length")) / F.sum(size),
+            total_bytes=F.expr(f"sum(size(members) * {BYTES_PER_ENTRY} + octet_length(array_join(members, '')))"),
+            longest=F.expr("max(correct_length)"),
+            mean_length=F.expr("sum(size(members) * correct_length) / sum(size(members))"),
         )
         self.longest = measured["longest"] or 0
         self.mean_length = measured["mean_length"] or 0
@@ -72,13 +72,13 @@ class Dictionary:
     @property
     def words(self) -> DataFrame:
         """The words as `(lang, word)`."""
-        return self.blocks.select("lang", F.explode("members").alias("word"))
+        return self.blocks.selectExpr("lang", "explode(members) AS word")
 
     @property
     def entries(self) -> DataFrame:
         """The words as `correct_word` with their signature `correct_letters` and the keys of their block."""
-        members = F.inline(F.arrays_zip("members", "signatures")).alias("correct_word", "correct_letters")
-        return self.blocks.select("lang", "first_char", "correct_length", members)
+        members = "inline(arrays_zip(members, signatures)) AS (correct_word, correct_letters)"
+        return self.blocks.selectExpr(*BLOCK_KEY, members)
 
     def join(
         self,
@@ -91,27 +91,30 @@ class Dictionary:
     ) -> DataFrame:
         """Join rows to a table that has at most `rows_per_word` rows for each dictionary word.
 
-        That side is broadcast if the measured dictionary allows it. Otherwise it is repeated once per salt,
-        so that the rows of a common key are split over many tasks.
+        That side is broadcast if the measured dictionary allows it. Otherwise it is repeated once per salt, and
+        the rows of a common key are split by the partition they come from, which a retried task repeats exactly.
         """
         keys = list(keys)
         if self._bytes * rows_per_word <= broadcast_limit(rows.sparkSession):
-            side = F.broadcast(side)
+            side = side.hint("broadcast")
         else:
-            rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+            rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
             side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
             keys.append("salt")
         side_keys = {key: f"dictionary_{key}" for key in keys}
-        on = [F.col(key) == F.col(side_key) for key, side_key in side_keys.items()]
-        if condition is not None:
-            on.append(condition)
-        return rows.join(side.withColumnsRenamed(side_keys), on, how).drop("salt", *side_keys.values())
+        on = F.expr(" AND ".join(f"{key} = {side_key}" for key, side_key in side_keys.items()))
+        joined = rows.join(side.withColumnsRenamed(side_keys), on if condition is None else on & condition, how)
+        return joined.drop("salt", *side_keys.values())
 
-    def mark_listed(self, words: DataFrame) -> DataFrame:
-        """Add `is_listed` to rows that have `lang` and `word`."""
-        marked = self.join(words, self.words.withColumn("is_listed", F.lit(True)), WORD_KEY, "left")
-        return marked.withColumn("is_listed", F.col("is_listed").isNotNull())
+    def listed(self, words: DataFrame) -> DataFrame:
+        """The rows whose `word` is in the dictionary of their `lang`."""
+        return self.join(words, self.words, WORD_KEY, "left_semi")
 
     def unlisted(self, words: DataFrame) -> DataFrame:
         """The rows whose `word` is not in the dictionary of their `lang`."""
         return self.join(words, self.words, WORD_KEY, "left_anti")
+
+    def mark_listed(self, words: DataFrame) -> DataFrame:
+        """Add `is_listed` to rows that have `lang` and `word`."""
+        marked = self.join(words, self.words.withColumn("is_listed", F.lit(True)), WORD_KEY, "left")
+        return marked.fillna(False, ["is_listed"])

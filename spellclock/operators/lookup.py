@@ -28,13 +28,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def row_bytes(table: DataFrame) -> Column:
     """The room that each row of a table takes in a hash relation."""
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("long")
+    parts = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            parts.append(f"coalesce(octet_length(string({field.name})), 0)")
         if isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_ELEMENT
-    return size
+            parts.append(f"coalesce(array_size({field.name}), 0) * {_BYTES_PER_ELEMENT}")
+    return F.expr(" + ".join(parts))
 
 
 class Lookup:
@@ -47,7 +47,7 @@ class Lookup:
 
     Args:
         table: every key of the rows to be joined, with the facts about it and its weight.
-        keys: the columns to join on.
+        keys: the columns to join on, from the coarsest to the finest.
         weight: the column that says how many rows have the key. Joins leave it out.
         where: which keys count as found. Filtering here rather than beforehand keeps a heavy key that
             fails the condition from being shuffled to one task.
@@ -67,7 +67,8 @@ class Lookup:
             heaviest=F.max(weight),
         )
         self.table = self._all_keys.where(is_found)
-        self._keys = list(keys)
+        # A shuffled join sorts by a prefix of its first key, so the finest goes first.
+        self._keys = list(reversed(keys))
         self._weight = weight
 
         limit = broadcast_limit(table.sparkSession)

@@ -1,17 +1,17 @@
 """The spell checker: a blocked fuzzy join of distinct words with the dictionary.
 
-A word meets only the dictionary blocks of its language, its first character and nearly its length. Letter
-signatures rule out most of a block before any distance is computed. Most mistakes are a single slip, so a first
-pass tries only the few words with almost the same letters; its best distance narrows the second, exact pass.
+A word meets only the dictionary blocks of its language, its first character and nearly its length, and letter
+signatures rule out most of a block before any distance is computed. Most words are listed or a single slip away,
+so a first pass tries only the few words with almost the same letters. Its best distance narrows the second, exact
+pass. Words are dealt out once, by their own hash; with a broadcast dictionary no candidate pair is ever shuffled.
 
 Every function takes one row per `(lang, word)` and keeps whatever other columns it has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.edits import letter_signature, may_be_within
-from spellclock.functions.text import first_char
+from spellclock.functions.edits import distance_within, letter_signature, may_be_within
 from spellclock.operators.dictionary import Dictionary
 from spellclock.rules import DEFAULT_MATCH, MatchRules
 from spellclock.sources.workspace import spread
@@ -19,8 +19,8 @@ from spellclock.sources.workspace import spread
 
 def candidates(words: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """One row per word and candidate spelling, with `correct_word` and `edit_distance`."""
-    probes = _with_letters(spread(words.where(_is_long_enough(rules)), "word"))
-    pairs = _compare(probes, dictionary, rules, F.lit(rules.max_edit_dist))
+    probes = _probes(words, rules).where("is_long_enough")
+    pairs = _compare(probes, dictionary, rules, reach=str(rules.max_edit_dist))
     return pairs.select(*words.columns, "correct_word", "edit_distance").dropna(subset="edit_distance")
 
 
@@ -30,8 +30,8 @@ def compare_unlisted(words: DataFrame, dictionary: Dictionary, rules: MatchRules
     A listed word is its own closest spelling, so it is compared with nothing. Every word keeps at least one
     row; rows that stand for no candidate have a null distance.
     """
-    probes = _with_letters(dictionary.mark_listed(spread(words, "word")))
-    pairs = _compare(probes, dictionary, rules, F.when(_is_suspect(rules), rules.max_edit_dist))
+    probes = dictionary.mark_listed(_probes(words, rules))
+    pairs = _compare(probes, dictionary, rules, f"if(is_long_enough AND NOT is_listed, {rules.max_edit_dist}, NULL)")
     return pairs.select(*words.columns, "is_listed", "correct_word", "edit_distance")
 
 
@@ -40,20 +40,21 @@ def closest_spellings(words: DataFrame, dictionary: Dictionary, rules: MatchRule
 
     A word that is too short or has no candidate keeps its row, with a null distance and an empty list.
     """
-    reach = F.when(_is_suspect(rules), F.coalesce("guess", F.lit(rules.max_edit_dist)))
-    in_reach = F.when(F.col("edit_distance") <= F.col("reach"), F.struct("edit_distance", "correct_word"))
-    gathered = (
-        _compare(_with_guess(words, dictionary, rules), dictionary, rules, reach)
-        .groupBy(*words.columns, "is_listed")
-        .agg(F.min("edit_distance").alias("least"), F.collect_list(in_reach).alias("found"))
+    guessed = _first_pass(words, dictionary, rules)
+    reach = f"if(is_long_enough, nullif(coalesce(guess, {rules.max_edit_dist}), 0), NULL)"
+    searched = (
+        _compare(guessed, dictionary, rules, reach)
+        .where("opens_block OR edit_distance <= reach")
+        .groupBy(*guessed.columns)
+        .agg(F.expr("min(edit_distance) AS best"), F.expr("collect_list(struct(edit_distance, correct_word)) AS found"))
     )
-    nearest = F.filter("found", lambda candidate: candidate["edit_distance"] == F.col("least"))["correct_word"]
-    is_correct = F.col("is_listed") & _is_long_enough(rules)
-    return gathered.select(
+    is_correct = "is_long_enough AND guess = 0"
+    nearest = "sort_array(filter(found, candidate -> candidate.edit_distance = best).correct_word)"
+    return searched.selectExpr(
         *words.columns,
-        "is_listed",
-        F.when(is_correct, 0).otherwise(F.col("least")).alias("edit_distance"),
-        F.when(is_correct, F.array("word")).otherwise(F.sort_array(nearest)).alias("correct_words"),
+        "guess <=> 0 AS is_listed",
+        f"if({is_correct}, 0, best) AS edit_distance",
+        f"if({is_correct}, array(word), {nearest}) AS correct_words",
     )
 
 
@@ -63,48 +64,41 @@ def mark_mistakes(words: DataFrame, dictionary: Dictionary, rules: MatchRules =
     This is all that scoring needs, and cheaper than the closest spellings: any candidate will do, so only the
     words for which the first pass finds none take the second.
     """
-    reach = F.when(_is_suspect(rules) & F.col("guess").isNull(), rules.max_edit_dist)
+    guessed = _first_pass(words, dictionary, rules)
     searched = (
-        _compare(_with_guess(words, dictionary, rules), dictionary, rules, reach)
-        .groupBy(*words.columns, "is_listed")
-        .agg(F.min(F.coalesce("guess", "edit_distance")).alias("found"))
+        _compare(guessed, dictionary, rules, f"if(is_long_enough AND guess IS NULL, {rules.max_edit_dist}, NULL)")
+        .groupBy(*guessed.columns)
+        .agg(F.expr("min(edit_distance) AS best"))
     )
-    verdict = F.when(F.col("is_listed") & _is_long_enough(rules), False).when(F.col("found").isNotNull(), True)
-    return searched.select(*words.columns, verdict.alias("is_mistake"))
-
-
-def _is_long_enough(rules: MatchRules) -> Column:
-    return F.length("word") >= rules.min_word_len
-
-
-def _is_suspect(rules: MatchRules) -> Column:
-    return _is_long_enough(rules) & ~F.col("is_listed")
+    return searched.selectExpr(*words.columns, "if(is_long_enough, coalesce(guess, best) > 0, NULL) AS is_mistake")
 
 
-def _with_letters(words: DataFrame) -> DataFrame:
-    return words.withColumn("letters", letter_signature("word"))
+def _probes(words: DataFrame, rules: MatchRules) -> DataFrame:
+    is_long_enough = F.expr(f"length(word) >= {rules.min_word_len}")
+    return spread(words, "word").withColumns({"letters": letter_signature("word"), "is_long_enough": is_long_enough})
 
 
-def _with_guess(words: DataFrame, dictionary: Dictionary, rules: MatchRules) -> DataFrame:
-    """The first pass: `guess` is the distance to the best candidate with almost the same letters, if there is one."""
-    probes = _with_letters(dictionary.mark_listed(spread(words, "word")))
-    pairs = _compare(probes, dictionary, rules, F.when(_is_suspect(rules), 1))
-    return pairs.groupBy(*probes.columns).agg(F.min("edit_distance").alias("guess"))
+def _first_pass(words: DataFrame, dictionary: Dictionary, rules: MatchRules) -> DataFrame:
+    """Add `guess`: the distance to the best candidate with almost the same letters, if any; 0 for a listed word."""
+    probes = _probes(words, rules)
+    pairs = _compare(probes, dictionary, rules, reach="1")
+    # Spark sorts by a prefix of the first key, so the one that tells rows apart goes first.
+    return pairs.groupBy("word", *probes.drop("word").columns).agg(F.expr("min(edit_distance) AS guess"))
 
 
-def _compare(probes: DataFrame, dictionary: Dictionary, rules: MatchRules, reach: Column) -> DataFrame:
-    """Pair words with at least all their candidates within `reach` edits; a null reach compares nothing.
+def _compare(probes: DataFrame, dictionary: Dictionary, rules: MatchRules, reach: str) -> DataFrame:
+    """Pair words with at least all their candidates within `reach` edits, a SQL expression; null compares nothing.
 
-    `edit_distance` is null for a pair that is no candidate. The first word of a block is always tried, so that
+    `edit_distance` is null for a pair that is no candidate. The word that `opens_block` is always tried, so that
     no word loses its last row.
     """
-    keyed = probes.withColumns({"reach": reach, "first_char": F.when(reach.isNotNull(), first_char("word"))})
-    is_near = F.abs(F.length("word") - F.col("correct_length")) <= rules.max_length_diff
-    blocks = dictionary.join(keyed, dictionary.blocks, ["lang", "first_char"], "left", is_near)
-    is_promising = may_be_within(F.col("letters"), F.col("correct_letters"), F.col("reach"))
+    keyed = probes.selectExpr("*", f"{reach} AS reach", f"if({reach} IS NULL, NULL, left(word, 1)) AS first_char")
+    is_near = F.expr(f"abs(length(word) - correct_length) <= {rules.max_length_diff}")
     return (
-        blocks.select(*probes.columns, "reach", "members", F.posexplode_outer("signatures").alias("place", "correct_letters"))
-        .where(is_promising | (F.zeroifnull("place") == 0))
-        .select(*probes.columns, "reach", F.get("members", "place").alias("correct_word"))
-        .withColumn("edit_distance", F.nullif(F.levenshtein("word", "correct_word", rules.max_edit_dist), F.lit(-1)).cast("long"))
+        dictionary.join(keyed, dictionary.blocks, ["lang", "first_char"], "left", is_near)
+        .selectExpr("*", "posexplode_outer(signatures) AS (place, correct_letters)")
+        .selectExpr("*", "coalesce(place, 0) = 0 AS opens_block")
+        .where(F.col("opens_block") | may_be_within("letters", "correct_letters", "reach"))
+        .selectExpr(*probes.columns, "reach", "opens_block", "get(members, place) AS correct_word")
+        .withColumn("edit_distance", distance_within("word", "correct_word", rules.max_edit_dist))
     )

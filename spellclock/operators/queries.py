@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.clock import CLOCK_BUCKETS
 from spellclock.functions.text import token_count
-from spellclock.inputs import load_dictionary, load_differences, load_prepared, load_scored, load_texts
-from spellclock.operators import activity, matching, pairing, scoring
+from spellclock.inputs import load_differences, load_prepared, load_scored, load_vocabulary, with_dictionary
+from spellclock.operators import activity, matching, pairing, scoring, strict
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, STRICT_RULES, StudyRules
 from spellclock.sources.tables import read_posts
-from spellclock.sources.workspace import materialize
+from spellclock.sources.workspace import fan_out
 
 
 def local_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def filter_active_posts(spark: SparkSession, data_dir: str, min_buckets: int = D
 
 def clean_post_text(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Each post's text as the spell checker sees it, with its number of tokens."""
-    cleaned = scoring.with_clean_text(read_posts(spark, data_dir), rules)
+    cleaned = scoring.with_clean_text(fan_out(read_posts(spark, data_dir)), rules)
     return cleaned.select("day", "id", "clean_text", token_count("clean_text").alias("num_tokens"))
 
 
@@ -41,25 +41,19 @@ def clean_post_text_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct word of the posts with every dictionary word that it could be a spelling of."""
-    words = scoring.vocabulary(load_texts(spark, data_dir), min_length=DEFAULT_MATCH.min_word_len)
-    found = matching.candidates(words.drop("occurrences"), load_dictionary(spark, data_dir))
-    return found.withColumnRenamed("word", "tweet_word")
+    words, dictionary = load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len)
+    return matching.candidates(words.drop("occurrences"), dictionary).withColumnRenamed("word", "tweet_word")
 
 
 def mistake_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every misspelled word of the filtered posts, with its place in the text and its closest spellings."""
-    return scoring.locate_mistakes(load_prepared(spark, data_dir), load_dictionary(spark, data_dir))
+    return scoring.locate_mistakes(*load_prepared(spark, data_dir))
 
 
 def score_posts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores under the strict rules: exact languages, three parts of the day, word-wise cleaning, each post once."""
-    posts = materialize(scoring.first_complete_deliveries(read_posts(spark, data_dir)))
-    described = ("user_id", "lang", "time_bucket", "time_window_count")
-    cleaned = scoring.prepare_posts(posts, STRICT_RULES, keep=("user_id", "time_bucket", "time_window_count"))
-    verdicts = scoring.word_verdicts(cleaned, load_dictionary(spark, data_dir))
-    uses = scoring.judged_uses(cleaned, verdicts)
-    counts = uses.groupBy("day", F.col("id").alias("tweet_id"), *described).agg(*scoring.word_counts())
-    return counts.where(F.col("num_words") > 0).withColumn("mistake_ratio", scoring.mistake_ratio()).drop("num_posts")
+    posts = read_posts(spark, data_dir)
+    return strict.score_strictly(*with_dictionary(spark, data_dir, lambda: strict.prepare_strictly(posts)))
 
 
 def user_bucket_averages(spark: SparkSession, data_dir: str) -> DataFrame:

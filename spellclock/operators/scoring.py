@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import epoch_millis
 from spellclock.functions.text import clean_text, tokens
-from spellclock.operators.activity import active_posts, has_study_language
+from spellclock.operators.activity import active_users, eligible_posts, has_study_language
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings, mark_mistakes
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, MatchRules, StudyRules
-from spellclock.sources.workspace import materialize, spread
+from spellclock.sources.workspace import fan_out, materialize, spread
 
 POST_KEY = ("day", "id")
 
@@ -27,7 +26,8 @@ def prepare_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES, keep: Seq
 
     `keep` names the columns to carry besides those that the check itself needs; the default is all of them.
     """
-    cleaned = with_clean_text(active_posts(posts, rules), rules)
+    eligible = eligible_posts(posts, rules.exact_languages)
+    cleaned = with_clean_text(active_users(eligible, rules.min_buckets).join(fan_out(eligible)), rules)
     if keep is not None:
         cleaned = cleaned.select(*POST_KEY, "lang", "clean_text", *keep)
     return materialize(cleaned)
@@ -50,6 +50,14 @@ def word_verdicts(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules
     return Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
 
 
+def checked_uses(
+    cleaned: DataFrame, dictionary: Dictionary, *columns: str, rules: MatchRules = DEFAULT_MATCH
+) -> DataFrame:
+    """One row per token that has a candidate, with `lang`, `word`, `is_mistake` and the named columns of its post."""
+    uses = word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=rules.min_word_len)
+    return word_verdicts(cleaned, dictionary, rules).join(uses)
+
+
 def judged_uses(cleaned: DataFrame, verdicts: Lookup, min_length: int = DEFAULT_MATCH.min_word_len) -> DataFrame:
     """One row per token that is long enough, with its post's columns and its verdict, null if it has none.
 
@@ -57,8 +65,8 @@ def judged_uses(cleaned: DataFrame, verdicts: Lookup, min_length: int = DEFAULT_
     """
     words = F.when(has_study_language(exact=True), tokens("clean_text", min_length))
     uses = cleaned.select("*", F.posexplode_outer(words).alias("position", "word"))
-    starts_post = F.coalesce("position", F.lit(0)) == 0
-    return verdicts.join(uses.withColumn("starts_post", starts_post).drop("position", "clean_text"), "left")
+    marked = uses.selectExpr("*", "coalesce(position, 0) = 0 AS starts_post").drop("position", "clean_text")
+    return verdicts.join(marked, "left")
 
 
 def word_counts() -> list[Column]:
@@ -81,21 +89,20 @@ def pooled_counts(cleaned: DataFrame, verdicts: Lookup, rules: MatchRules = DEFA
     return Lookup(uses.groupBy(*POST_KEY).agg(*word_counts()), POST_KEY, "num_posts", where=F.col("num_words") > 0)
 
 
-def apply_verdicts(cleaned: DataFrame, verdicts: Lookup, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """The posts with a checked word, with their pooled counts and ratio."""
-    scored = pooled_counts(cleaned, verdicts, rules).join(cleaned)
-    return scored.withColumn("mistake_ratio", mistake_ratio()).withColumnRenamed("id", "tweet_id")
+def with_scores(cleaned: DataFrame, counts: Lookup) -> DataFrame:
+    """The posts that have `pooled_counts`, with those counts and their ratio."""
+    return counts.join(cleaned).withColumn("mistake_ratio", mistake_ratio()).withColumnRenamed("id", "tweet_id")
 
 
 def score(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Spell-check prepared posts: `id` becomes `tweet_id`; `num_words`, `num_mistakes` and their ratio are added."""
-    return apply_verdicts(cleaned, word_verdicts(cleaned, dictionary, rules), rules)
+    return with_scores(cleaned, pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules), rules))
 
 
 def spellings_with_days(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Every word's closest spellings and the `days` it occurs on. A word is checked once for all its days."""
     per_day = spread(vocabulary(cleaned, "day", min_length=rules.min_word_len), "word")
-    words = per_day.groupBy(*WORD_KEY).agg(
+    words = per_day.groupBy("word", "lang").agg(
         F.sum("occurrences").alias("occurrences"), F.sort_array(F.collect_list("day")).alias("days")
     )
     return closest_spellings(words, dictionary, rules)
@@ -115,7 +122,7 @@ def spell_check(
     spellings = materialize(spellings_with_days(cleaned, dictionary, rules))
     judged = spellings.select(*WORD_KEY, "occurrences", (F.col("edit_distance") > 0).alias("is_mistake"))
     verdicts = Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
-    return apply_verdicts(cleaned, verdicts, rules), spellings_by_day(spellings)
+    return with_scores(cleaned, pooled_counts(cleaned, verdicts, rules)), spellings_by_day(spellings)
 
 
 def mistaken_words(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> Lookup:
@@ -141,10 +148,3 @@ def locate_mistakes(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRule
         "edit_distance",
         "correct_words",
     )
-
-
-def first_complete_deliveries(posts: DataFrame) -> DataFrame:
-    """Of the English and Dutch rows that lack no field of the study, the first received of each day and id."""
-    fields = ("received_at", "text", "lang", "user_id", "timestamp_ms", "utc_offset")
-    complete = posts.dropna(subset=["id", *fields]).where(has_study_language(exact=True) & epoch_millis().isNotNull())
-    return complete.groupBy(*POST_KEY).agg(F.min(F.struct(*fields)).alias("first")).select(*POST_KEY, "first.*")

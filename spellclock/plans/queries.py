@@ -6,7 +6,7 @@ Every call stores its tables in a new folder inside the cluster's shared folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spellclock.inputs import load_dictionary
+from spellclock.inputs import load_archive, load_dictionary, load_prepared, with_dictionary
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.scoring import prepare_posts, score, spellings_by_day, spellings_with_days
 from spellclock.plans import study
@@ -14,52 +14,47 @@ from spellclock.plans.daily_merges import DailyMerge, LatestPosts, LocalDateActi
 from spellclock.plans.deletions import remove_deleted
 from spellclock.plans.wordlist_edits import StoredDictionary, rescore
 from spellclock.rules import DEFAULT_MATCH, MatchRules, StudyRules
-from spellclock.sources.day_table import days_of
-from spellclock.sources.queries import restored_archive
+from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables
-from spellclock.sources.workspace import new_folder
+from spellclock.sources.workspace import new_folder, side_by_side
 
 
 def run_spelling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study on the archive's files: stored daily results, then the six tests."""
-    archive, word_lists = restored_archive(spark, data_dir), read_word_tables(spark, data_dir)
-    return study.run_study(archive, None, word_lists, new_folder(spark, "study"))
+    archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
+    return study.run_study(archive, None, dictionary, _new_output(spark))
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, filter, spell-check and store every archive day, and count the rows after each stage."""
-    archive, word_lists = restored_archive(spark, data_dir), read_word_tables(spark, data_dir)
-    return study.daily_batch(archive, None, word_lists, _new_output(spark))
+    archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
+    return study.daily_batch(archive, None, dictionary, _new_output(spark))
 
 
 def score_posts(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """The filtered posts with their checked words, mistakes and mistake ratio, stored by day."""
-    cleaned = prepare_posts(read_posts(spark, data_dir))
-    return _store_scores(cleaned, load_dictionary(spark, data_dir), rules).scored.read()
+    return _store_scores(*_whole_posts(spark, data_dir), rules).scored.read()
 
 
 def daily_closest_spellings(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Each day's distinct words with all their closest dictionary spellings, stored by day."""
-    cleaned = prepare_posts(read_posts(spark, data_dir), keep=())
     table = _new_output(spark).spellings
-    table.replace(spellings_by_day(spellings_with_days(cleaned, load_dictionary(spark, data_dir), rules)))
+    table.replace(spellings_by_day(spellings_with_days(*load_prepared(spark, data_dir), rules)))
     return table.read()
 
 
 def signed_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """From stored scores: whether the same users make fewer mistakes in one part of the day than in another."""
-    cleaned = prepare_posts(read_posts(spark, data_dir))
-    return study.analyse(_store_scores(cleaned, load_dictionary(spark, data_dir)))
+    return study.analyse(_store_scores(*_whole_posts(spark, data_dir)))
 
 
 def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, min_buckets: int = 3) -> DataFrame:
     """Store all days, score one again (the last by default) with another activity threshold, describe the store."""
-    posts, dictionary = read_posts(spark, data_dir), load_dictionary(spark, data_dir)
-    table = _store_scores(prepare_posts(posts), dictionary).scored
+    cleaned, dictionary = _whole_posts(spark, data_dir)
+    table, posts = _store_scores(cleaned, dictionary).scored, read_posts(spark, data_dir)
     days = days_of(posts)[-1:] if day is None else [day]
-    cleaned = prepare_posts(posts.where(F.col("day").isin(days)), StudyRules(min_buckets=min_buckets))
-    table.replace(score(cleaned, dictionary), days)
+    table.replace(score(prepare_posts(of_days(posts, days), StudyRules(min_buckets=min_buckets)), dictionary), days)
     return table.read().groupBy("day", "time_bucket").agg(
         F.count("*").alias("num_posts"),
         F.count_distinct("user_id").alias("num_users"),
@@ -70,7 +65,7 @@ def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, mi
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, remove the posts that their authors deleted, and report what is left."""
-    table = _store_scores(prepare_posts(read_posts(spark, data_dir)), load_dictionary(spark, data_dir)).scored
+    table = _store_scores(*_whole_posts(spark, data_dir)).scored
     return remove_deleted(table, read_table(spark, data_dir, "delete_notices"))
 
 
@@ -84,9 +79,11 @@ def merge_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, bring them up to the edited dictionary, and list the posts whose counts moved."""
-    cleaned, old = prepare_posts(read_posts(spark, data_dir)), load_dictionary(spark, data_dir)
-    table = _store_scores(cleaned, old).scored
-    return rescore(table, cleaned, old, Dictionary(merge_wordlist_edits(spark, data_dir)))
+    cleaned, old = _whole_posts(spark, data_dir)
+    output, edited = side_by_side(
+        spark, lambda: _store_scores(cleaned, old), lambda: Dictionary(merge_wordlist_edits(spark, data_dir))
+    )
+    return rescore(output.scored, cleaned, edited)
 
 
 def upsert_redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +102,10 @@ def merge_local_date_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(LocalDateActivity(spark, new_folder(spark, "local-dates")), read_posts(spark, data_dir))
 
 
+def _whole_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
+    return with_dictionary(spark, data_dir, lambda: prepare_posts(read_posts(spark, data_dir).drop("received_at")))
+
+
 def _new_output(spark: SparkSession) -> study.StudyOutput:
     return study.StudyOutput(spark, new_folder(spark, "study"))
 

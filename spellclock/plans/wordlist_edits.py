@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.text import clean_text
 from spellclock.operators.dictionary import WORD_KEY, Dictionary, cleaned_entries
-from spellclock.operators.lookup import Lookup
-from spellclock.operators.matching import mark_mistakes
-from spellclock.operators.scoring import judged_uses, mistake_ratio, vocabulary
+from spellclock.operators.scoring import pooled_counts, with_scores, word_verdicts
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES, MatchRules
-from spellclock.sources.day_table import DayTable, days_of
+from spellclock.sources.day_table import DayTable, of_days
+from spellclock.sources.files import partition_folder
 from spellclock.sources.merged_table import MergedTable
+from spellclock.sources.workspace import materialize_with
 
 EDIT_KINDS = ("add", "remove")
 
@@ -43,7 +43,7 @@ class StoredDictionary:
 
     def apply_edits(self, edits: DataFrame, name: str) -> None:
         """Merge the valid edits of the log called `name`, and set its other rows aside in the quarantine folder."""
-        edits.where(~is_valid_edit()).write.parquet(f"{self.quarantine_folder}/log={name}", "overwrite")
+        edits.where(~is_valid_edit()).write.parquet(partition_folder(self.quarantine_folder, "log", name), "overwrite")
         valid = edits.where(is_valid_edit()).select(
             "lang",
             clean_text("word").alias("word"),
@@ -64,37 +64,25 @@ class StoredDictionary:
 
 
 def rescore(
-    scored: DayTable, cleaned: DataFrame, old: Dictionary, new: Dictionary, rules: MatchRules = DEFAULT_MATCH
+    scored: DayTable, cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH
 ) -> DataFrame:
-    """Bring scores stored under the `old` dictionary up to the `new` one, and list the posts whose counts moved.
+    """Bring stored scores up to a changed dictionary, and list the posts whose counts moved.
 
-    `cleaned` holds the prepared posts, since a post that has no stored score yet may gain one. Rows of moved
-    posts are updated, inserted or removed; days without such a post are not rewritten.
+    `cleaned` holds the prepared posts of all stored days, since a post that has no score yet may gain one. A day
+    in which a post's counts changed, appeared or vanished is written anew; other days stay untouched. The old
+    counts come from the store, so running this again after a stop finishes the job and does nothing twice.
     """
-    words = vocabulary(cleaned, min_length=rules.min_word_len)
-    before = mark_mistakes(words, old, rules).withColumnRenamed("is_mistake", "was_mistake")
-    is_checked = F.coalesce("was_mistake", "is_mistake").isNotNull()
-    verdicts = Lookup(mark_mistakes(before, new, rules), WORD_KEY, "occurrences", where=is_checked)
-
-    posts = cleaned.where(F.col("id").isNotNull()).withColumnRenamed("id", "tweet_id")
-    counts = judged_uses(posts, verdicts, rules.min_word_len).groupBy("day", "tweet_id").agg(
-        F.count_if("starts_post").alias("copies"),
-        F.count("was_mistake").alias("old_words"),
-        F.count_if("was_mistake").alias("old_mistakes"),
-        F.count("is_mistake").alias("new_words"),
-        F.count_if("is_mistake").alias("new_mistakes"),
+    counts = pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules), rules)
+    old = scored.read().selectExpr("day", "tweet_id", "num_words AS old_words", "num_mistakes AS old_mistakes")
+    new = counts.table.selectExpr("day", "id AS tweet_id", "num_words AS new_words", "num_mistakes AS new_mistakes")
+    figures = ("old_words", "old_mistakes", "new_words", "new_mistakes")
+    moved, seen = materialize_with(
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("day", "tweet_id")
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in figures))
+        .where("old_words != new_words OR old_mistakes != new_mistakes"),
+        days=F.collect_set("day"),
     )
-    has_moved = (F.col("old_words") != F.col("new_words")) | (F.col("old_mistakes") != F.col("new_mistakes"))
-    moved = Lookup(counts, ("day", "tweet_id"), "copies", where=has_moved)
-
-    days = days_of(moved.table)
-    if days:
-        unmoved = moved.join(scored.read(days), "left_anti")
-        rescored = (
-            moved.join(posts)
-            .withColumnsRenamed({"new_words": "num_words", "new_mistakes": "num_mistakes"})
-            .where(F.col("num_words") > 0)
-            .withColumn("mistake_ratio", mistake_ratio())
-        )
-        scored.replace(unmoved.unionByName(rescored.select(*unmoved.columns)), days)
-    return moved.table.drop("copies")
+    if seen["days"]:
+        scored.replace(with_scores(of_days(cleaned, seen["days"]), counts), seen["days"])
+    return moved

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from spellclock.functions.shares import share_of
 from spellclock.operators.activity import eligible_posts, has_study_language, window_coverage
 from spellclock.operators.dictionary import Dictionary
-from spellclock.operators.scoring import pooled_counts, prepare_posts, word_verdicts
+from spellclock.operators.scoring import pooled_counts, word_verdicts
 from spellclock.rules import DEFAULT_RULES, StudyRules
 
 
-def drop_reasons(posts: DataFrame, dictionary: Dictionary, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
-    """Per day, the rows and users that each rule is the first to drop, and those that end up scored."""
+def drop_reasons(
+    posts: DataFrame, cleaned: DataFrame, dictionary: Dictionary, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day, the rows and users that each rule is the first to drop, and those that end up scored.
+
+    `cleaned` is what `prepare_posts` makes of `posts` under the same rules.
+    """
     why_ineligible = (
         F.when(F.col("id").isNull() & F.col("text").isNull() & F.col("user_id").isNull(), "not_a_post")
         .when(F.col("lang").isNull() | ~has_study_language(rules.exact_languages), "language")
@@ -23,7 +28,6 @@ def drop_reasons(posts: DataFrame, dictionary: Dictionary, rules: StudyRules = D
     coverage = window_coverage(eligible_posts(posts, rules.exact_languages))
     quiet = coverage.where(F.col("time_window_count") < rules.min_buckets).withColumn("outcome", F.lit("few_buckets"))
 
-    cleaned = prepare_posts(posts, rules, keep=["user_id"])
     counts = pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules.match), rules.match)
     fate = (
         F.when(F.col("id").isNull(), "no_id").when(F.col("num_words").isNull(), "no_checked_word").otherwise("scored")

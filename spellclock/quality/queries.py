@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spellclock.inputs import load_dictionary
+from spellclock.inputs import load_dictionary, load_prepared
 from spellclock.quality import accounts, archive_health, funnel, offsets, texts
 from spellclock.sources.tables import read_posts, read_table
-from spellclock.sources.workspace import new_folder
+from spellclock.sources.workspace import fan_out, new_folder
 
 
 def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of raw lines in each day folder; the bad lines go to a quarantine folder."""
-    return archive_health.validate_lines(read_table(spark, data_dir, "archive_lines"), new_folder(spark, "quarantine"))
+    lines = fan_out(read_table(spark, data_dir, "archive_lines"))
+    return archive_health.validate_lines(lines, new_folder(spark, "quarantine"))
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts and users each rule of the study drops per day."""
-    return funnel.drop_reasons(read_posts(spark, data_dir), load_dictionary(spark, data_dir))
+    return funnel.drop_reasons(read_posts(spark, data_dir), *load_prepared(spark, data_dir))
 
 
 def fill_missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_tag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a post's language tag agrees with the dictionary that its words are found in."""
-    return texts.tag_agreement(read_posts(spark, data_dir), load_dictionary(spark, data_dir))
+    return texts.tag_agreement(fan_out(read_posts(spark, data_dir)), load_dictionary(spark, data_dir))
 
 
 def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the sweeping removal of tags and mentions loses against word-wise cleaning."""
-    return texts.compare_cleanings(read_posts(spark, data_dir))
+    return texts.compare_cleanings(fan_out(read_posts(spark, data_dir)))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that go day by day or batch by batch repeat their stages; keep those compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

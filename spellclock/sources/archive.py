@@ -1,24 +1,24 @@
 """The archive: bz2 files of JSON lines in folders `YYYY-MM/DD/HH`, and the flat posts read from them."""
 
 from collections.abc import Iterable
-from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.sources.files import Files
-from spellclock.sources.schemas import RAW_POST
+from spellclock.sources.schemas import ARCHIVE_POSTS, RAW_POST
 from spellclock.sources.tables import no_rows
-from spellclock.sources.workspace import new_folder
+from spellclock.sources.workspace import new_folder, side_by_side, spread
 
 # The layout of the archive, as globs and as regular expressions.
 DAY_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]/[0-9][0-9]"
-HOUR_GLOB = "[0-9][0-9]"
-FILE_GLOB = "*.json.bz2"
+DAY_LENGTH = len("YYYY-MM/DD")
 HOUR_FOLDER = r"[0-9]{4}-[0-9]{2}/[0-9]{2}/[0-9]{2}/"
 ARCHIVE_FILE = HOUR_FOLDER + r"[^/]+\.json\.bz2\z"
 
+READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json.bz2", "recursiveFileLookup": True}
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A longer file is restored in pieces of this many lines, so that no task has to write all of it.
@@ -64,16 +64,18 @@ def post_fields(record: Column) -> dict[str, Column]:
     }
 
 
+def archive_days(spark: SparkSession, root: str) -> list[str]:
+    """The days, as `YYYY-MM-DD`, for which the archive has a folder."""
+    return [folder[-DAY_LENGTH:].replace("/", "-") for folder in Files(spark).glob(f"{root}/{DAY_GLOB}")]
+
+
 def read_archive(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """One flat row per non-blank line of the given days, or of all days. Notices and broken lines have only `day`."""
-    day_folders = [DAY_GLOB] if days is None else [f"{date.fromisoformat(day):%Y-%m/%d}" for day in set(days)]
-    files = Files(spark)
-    patterns = [f"{root}/{folder}/{HOUR_GLOB}" for folder in sorted(day_folders)]
-    present = [pattern for pattern in patterns if files.matches(pattern)]
-    if not present:
-        return _flatten(no_rows(spark, "file STRING, value STRING"))
-    lines = spark.read.text(present, lineSep="\n", pathGlobFilter=FILE_GLOB)
-    return _flatten(lines.withColumn("file", F.col("_metadata.file_path")))
+    present = archive_days(spark, root)
+    wanted = present if days is None else sorted(set(present) & set(days))
+    if not wanted:
+        return no_rows(spark, ARCHIVE_POSTS)
+    return _flatten(spark.read.text([f"{root}/{'/'.join(day.rsplit('-', 1))}" for day in wanted], **READ_OPTIONS))
 
 
 def stream_archive(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -81,8 +83,7 @@ def stream_archive(spark: SparkSession, root: str, max_files_per_batch: int | No
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.text(f"{root}/{DAY_GLOB}/{HOUR_GLOB}", lineSep="\n", pathGlobFilter=FILE_GLOB)
-    return _flatten(lines.withColumn("file", F.col("_metadata.file_path")))
+    return _flatten(reader.text(f"{root}/{DAY_GLOB}", **READ_OPTIONS))
 
 
 def restore_archive(lines: DataFrame, root: str) -> None:
@@ -97,25 +98,21 @@ def restore_archive(lines: DataFrame, root: str) -> None:
     piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
     target = F.format_string("%s/%05d-%s", F.substring_index(path, "/", 3), piece, name)
     staging = new_folder(spark, "restore")
-    (
-        lines.where(path.rlike(rf"\A{HOUR_FOLDER}[^/]+\z"))
-        .withColumn("target", target)
-        .repartition("target")
-        .sortWithinPartitions("target", "line_no")
-        .select("target", "line")
-        .write.partitionBy("target")
-        .option("maxRecordsPerFile", 0)
-        .text(staging, compression="bzip2")
-    )
+    placed = lines.where(path.rlike(rf"\A{HOUR_FOLDER}[^/]+\z")).withColumn("target", target)
+    ordered = spread(placed, "target").sortWithinPartitions("target", "line_no").select("target", "line")
+    ordered.write.partitionBy("target").option("maxRecordsPerFile", 0).text(staging, compression="bzip2")
+
     files = Files(spark)
-    for written in files.glob(f"{staging}/target=*/part-*"):
+
+    def publish(written: str) -> None:
         files.publish(written, f"{root}/{unquote(written.split('/')[-2].removeprefix('target='))}")
 
+    side_by_side(spark, *(partial(publish, written) for written in files.glob(f"{staging}/target=*/part-*")))
+
 
 def _flatten(lines: DataFrame) -> DataFrame:
-    file, line = F.col("file"), F.col("value")
-    path = F.substring_index(file, "/", -4)
+    path, line = F.substring_index("_metadata.file_path", "/", -4), F.col("value")
     records = lines.where(is_archive_file(path) & ~is_blank(line)).select(
-        F.translate(F.left(path, F.lit(10)), "/", "-").alias("day"), parse_record(line).alias("record")
+        F.translate(F.left(path, F.lit(DAY_LENGTH)), "/", "-").alias("day"), parse_record(line).alias("record")
     )
     return records.withColumns(post_fields(F.col("record"))).drop("record")

@@ -1,12 +1,13 @@
 """Results stored as Parquet with one folder per archive day."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.sources.files import Files, partition_folder
-from spellclock.sources.tables import no_rows
+from spellclock.sources.tables import column_names, no_rows
 
 
 def days_of(rows: DataFrame) -> list[str]:
@@ -14,6 +15,18 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(row.day for row in rows.select("day").distinct().collect())
 
 
+def of_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The rows of the given archive days."""
+    return rows.where(F.col("day").isin(list(days)))
+
+
+def rows_per_day(*tables: DataFrame) -> list[tuple]:
+    """For each archive day that occurs, ascending: the day and its number of rows in each of the tables."""
+    numbered = (table.select("day", F.lit(number).alias("source")) for number, table in enumerate(tables))
+    counts = [F.count_if(F.col("source") == number) for number in range(len(tables))]
+    return sorted(map(tuple, reduce(DataFrame.union, numbered).groupBy("day").agg(*counts).collect()))
+
+
 class DayTable:
     """A Parquet table whose days are replaced independently of one another."""
 
@@ -21,19 +34,20 @@ class DayTable:
         self.root = root
         self._spark = spark
         self._schema = schema
-        self._empty = no_rows(spark, schema)
+        self._columns = column_names(schema)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of all days or of the given ones."""
         if not Files(self._spark).exists(self.root):
-            return self._empty
-        rows = self._spark.read.schema(self._schema).parquet(self.root).select(*self._empty.columns)
-        return rows if days is None else rows.where(F.col("day").isin(list(days)))
+            return no_rows(self._spark, self._schema)
+        rows = self._spark.read.schema(self._schema).parquet(self.root).select(*self._columns)
+        return rows if days is None else of_days(rows, days)
 
     def replace(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace every day that `rows` has, and empty those of `days` that it lacks. Other days stay untouched."""
         written = Observation()
-        observed = rows.select(*self._empty.columns).observe(written, F.collect_set("day").alias("days"))
+        observed = rows.select(*self._columns).observe(written, F.collect_set("day").alias("days"))
         observed.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", partitionBy="day")
         for day in sorted(set(days) - set(written.get["days"])):
-            self._empty.drop("day").write.parquet(partition_folder(self.root, "day", day), "overwrite")
+            nothing = no_rows(self._spark, self._schema).drop("day")
+            nothing.write.parquet(partition_folder(self.root, "day", day), "overwrite")

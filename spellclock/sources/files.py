@@ -14,7 +14,7 @@ class Files:
     """Any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -22,11 +22,6 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path matches a pattern."""
-        system, location = self._locate(pattern)
-        return bool(system.globStatus(location))
-
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, ascending."""
         system, location = self._locate(pattern)
@@ -36,7 +31,7 @@ class Files:
         """Move a finished file or folder to its final, still unused name."""
         system, location = self._locate(target)
         system.mkdirs(location.getParent())
-        if system.exists(location) or not system.rename(self._locate(source)[1], location):
+        if system.exists(location) or not system.rename(self._path_class(source), location):
             raise FileExistsError(f"cannot publish {source} as {target}")
 
     def read_text(self, path: str) -> str:
@@ -60,7 +55,7 @@ class Files:
         self.publish(draft, path)
 
     def _locate(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
 

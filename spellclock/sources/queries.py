@@ -3,29 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellclock.inputs import load_archive
 from spellclock.operators.dictionary import count_entries
-from spellclock.sources.archive import read_archive, restore_archive
-from spellclock.sources.tables import read_table
+from spellclock.sources.archive import read_archive
 from spellclock.sources.wordlists import read_word_file, read_word_table
 from spellclock.sources.workspace import new_folder
 
 
-def restored_archive(spark: SparkSession, data_dir: str) -> str:
-    """The folder of an archive restored from the table of its lines."""
-    root = new_folder(spark, "archive")
-    restore_archive(read_table(spark, data_dir, "archive_lines"), root)
-    return root
-
-
 def load_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the archive's files as its archive day and the ten post fields."""
-    return read_archive(spark, restored_archive(spark, data_dir))
+    return read_archive(spark, load_archive(spark, data_dir))
 
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both word lists cleaned into one dictionary; the Dutch one is read in its published form, a text file."""
     dutch = read_word_table(spark, data_dir, "nl")
-    fits_a_line = ~F.col("word").rlike(r"[\r\n﻿]")
+    # A text file cannot hold an entry with a line end or a byte order mark; those come straight from the table.
+    fits_a_line = ~F.col("word").rlike(r"[\r\n\uFEFF]")
     word_file = new_folder(spark, "dutch-words")
     dutch.where(fits_a_line).select("word").write.text(word_file)
     word_lists = (

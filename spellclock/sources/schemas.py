@@ -33,4 +33,6 @@ SCORED_POSTS = """
     mistake_ratio DOUBLE
 """
 
+STAGE_COUNTS = "day STRING, prefilter BIGINT, postfilter BIGINT, processed BIGINT"
+
 CLOSEST_SPELLINGS = "day STRING, lang STRING, tweet_word STRING, correct_words ARRAY<STRING>, edit_distance BIGINT"

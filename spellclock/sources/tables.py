@@ -19,6 +19,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
+def column_names(schema: str) -> list[str]:
+    """The names of a declared schema's columns."""
+    return StructType.fromDDL(schema).names
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows, such as the labels of a report, made without starting a Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

@@ -11,16 +11,25 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The usual size of a Parquet row group, which a single task has to read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 1024 * 1024
+
+MAX_THREADS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="spellclock-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -50,6 +59,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal a scan out over the cores, ahead of costly work on its texts, if it has too few row groups to fill them.
+
+    A scan of cluster size is returned as it is, without a shuffle.
+    """
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // ROW_GROUP_BYTES + 1) else rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all tasks by their keys. Grouping by those keys afterwards needs no further shuffle.
 
@@ -62,7 +82,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    """Run independent steps at the same time, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spellclock.inputs import load_checked_uses, load_dictionary, load_differences, load_prepared, load_scored
+from spellclock.inputs import load_checked_uses, load_differences, load_prepared, load_scored
 from spellclock.sources.tables import read_posts
 from spellclock.stats import comparisons, curves, effects, sensitivity, users
 
@@ -90,9 +90,9 @@ def user_adjusted_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each part of the day under eighteen settings of the checker."""
-    return sensitivity.sweep(load_prepared(spark, data_dir), load_dictionary(spark, data_dir))
+    return sensitivity.sweep(*load_prepared(spark, data_dir))
 
 
 def score_posts_by_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with a distance limit that grows with word length, so that short words stop matching nearly anything."""
-    return sensitivity.score_with_growing_limit(load_prepared(spark, data_dir), load_dictionary(spark, data_dir))
+    return sensitivity.score_with_growing_limit(*load_prepared(spark, data_dir))

@@ -62,7 +62,7 @@ def likely_additions(cleaned: DataFrame, dictionary: Dictionary, min_users: int
 
     Reposts are left out, since they spread one person's slip over many users.
     """
-    uses = dictionary.mark_listed(word_uses(cleaned.where(~is_repost("text")), "user_id", "day", "id"))
+    uses = dictionary.mark_listed(word_uses(cleaned.where(~is_repost("text")), "user_id", "day"))
     is_unlisted = ~F.col("is_listed")
     usage = materialize(
         uses.groupBy(*WORD_KEY, "is_listed").agg(
@@ -113,7 +113,7 @@ def neighbours(words: DataFrame, dictionary: Dictionary, max_distance: int) -> D
         probes.withColumn("piece", piece("word", F.col("shift"))),
         side.withColumn("piece", piece("correct_word", 0)),
         ["lang", "correct_length", "piece_no", "piece"],
-        condition=may_be_within(F.col("letters"), F.col("correct_letters"), max_distance) & (distance >= 0),
+        condition=may_be_within("letters", "correct_letters", max_distance) & (distance >= 0),
         rows_per_word=pieces,
     )
     return pairs.select(*words.columns, "correct_word", distance.alias("edit_distance"))

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from spellclock.functions.shares import share_of
 from spellclock.functions.text import tokens
 from spellclock.operators.components import component_roots
-from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings
 from spellclock.operators.scoring import vocabulary, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.workspace import materialize
 
-CORRECT_KEY = ["lang", "correct_word"]
-
 
 def with_correct_uses(spellings: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row per word and closest `correct_word`, with the `correct_uses` that `usage` counts for the latter.

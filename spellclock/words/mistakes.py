@@ -47,7 +47,7 @@ def habits(mistakes: DataFrame, cleaned: DataFrame, dictionary: Dictionary) -> D
         )
     )
     target_words = targets.select(*WORD_KEY).distinct()
-    right = dictionary.join(word_uses(cleaned, "user_id", "id"), target_words, WORD_KEY, "left_semi")
+    right = dictionary.join(word_uses(cleaned, "user_id"), target_words, WORD_KEY, "left_semi")
     uses = right.groupBy("user_id", *WORD_KEY).agg(F.count("*").alias("uses"))
     return (
         targets.join(uses, ["user_id", *WORD_KEY], "left")

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.functions.text import first_char
-from spellclock.inputs import load_dictionary, load_prepared, load_texts
-from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.inputs import load_dictionary, load_prepared, load_texts, load_vocabulary
+from spellclock.operators.dictionary import WORD_KEY
 from spellclock.operators.matching import closest_spellings
 from spellclock.operators.queries import mistake_occurrences
 from spellclock.operators.scoring import locate_mistakes, vocabulary, with_clean_text, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.day_table import DayTable
 from spellclock.sources.tables import read_posts
-from spellclock.sources.workspace import new_folder
+from spellclock.sources.workspace import fan_out, new_folder
 from spellclock.words import blind_spots, corrections, mistakes, sketches, usage
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of every language tag, with each word's uses and users."""
-    posts = with_clean_text(read_posts(spark, data_dir).where(F.col("lang").isNotNull()))
+    posts = with_clean_text(fan_out(read_posts(spark, data_dir)).where(F.col("lang").isNotNull()))
     shape = [first_char("word").alias("first_char"), F.length("word").alias("word_length")]
     return usage.count_reach(word_uses(posts, "user_id")).select(*WORD_KEY, *shape, "occurrences", "num_users")
 
@@ -26,23 +26,23 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred misspellings of each language that the most users wrote."""
     dictionary = load_dictionary(spark, data_dir)
-    uses = word_uses(load_texts(spark, data_dir), "user_id", "id", min_length=DEFAULT_MATCH.min_word_len)
+    uses = word_uses(load_texts(spark, data_dir), "user_id", min_length=DEFAULT_MATCH.min_word_len)
     return usage.most_widespread_mistakes(closest_spellings(usage.count_reach(dictionary.unlisted(uses)), dictionary))
 
 
 def hardest_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often people get each dictionary word wrong, and in how many ways."""
-    return usage.error_shares(_spellings(spark, data_dir, load_dictionary(spark, data_dir)))
+    return usage.error_shares(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def checker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text of each word length the checker skips, accepts or flags."""
-    return usage.outcomes_by_length(_spellings(spark, data_dir, load_dictionary(spark, data_dir)))
+    return usage.outcomes_by_length(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which letter gets typed for which."""
-    return usage.substituted_letters(_spellings(spark, data_dir, load_dictionary(spark, data_dir)))
+    return usage.substituted_letters(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def typo_kinds_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def typo_kinds_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habitual_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mistakes that a user repeats on several days, and whether they ever get the word right."""
-    cleaned, dictionary = load_prepared(spark, data_dir), load_dictionary(spark, data_dir)
+    cleaned, dictionary = load_prepared(spark, data_dir)
     return mistakes.habits(locate_mistakes(cleaned, dictionary), cleaned, dictionary)
 
 
@@ -63,12 +63,12 @@ def sample_mistakes_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_letter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-letter slips that the checker cannot trace because it needs the first letter to be right."""
-    return blind_spots.first_letter_slips(_long_words(spark, data_dir), load_dictionary(spark, data_dir))
+    return blind_spots.first_letter_slips(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def split_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted words that are two dictionary words written together."""
-    return blind_spots.judged_compounds(_long_words(spark, data_dir), load_dictionary(spark, data_dir))
+    return blind_spots.judged_compounds(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def suggest_wordlist_additions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def suggest_wordlist_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearest dictionary word within two edits of each unlisted word, whatever its first letter and length."""
-    return blind_spots.nearest_spellings(_long_words(spark, data_dir), load_dictionary(spark, data_dir))
+    return blind_spots.nearest_spellings(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def correct_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +88,14 @@ def correct_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tied_correction_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """For mistakes with several equally close spellings, how likely each one is meant."""
-    dictionary = load_dictionary(spark, data_dir)
-    return corrections.tie_shares(_spellings(spark, data_dir, dictionary), dictionary)
+    words, dictionary = load_vocabulary(spark, data_dir)
+    return corrections.tie_shares(closest_spellings(words, dictionary), dictionary)
 
 
 def spelling_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of misspellings and dictionary words that get confused with one another."""
-    dictionary = load_dictionary(spark, data_dir)
-    return corrections.variant_families(_spellings(spark, data_dir, dictionary), dictionary)
+    words, dictionary = load_vocabulary(spark, data_dir)
+    return corrections.variant_families(closest_spellings(words, dictionary), dictionary)
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +108,3 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few unlisted words that dominate all unlisted text, with estimated counts."""
     return sketches.frequent_unlisted(load_texts(spark, data_dir), load_dictionary(spark, data_dir))
-
-
-def _long_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary(load_texts(spark, data_dir), min_length=DEFAULT_MATCH.min_word_len)
-
-
-def _spellings(spark: SparkSession, data_dir: str, dictionary: Dictionary) -> DataFrame:
-    return closest_spellings(vocabulary(load_texts(spark, data_dir)), dictionary)

@@ -43,7 +43,7 @@ def frequent_unlisted(cleaned: DataFrame, dictionary: Dictionary, one_in: int =
 
     No word with under half that share appears. The cut lies midway, further from both than the sketch can err.
     """
-    unlisted = dictionary.unlisted(word_uses(cleaned, "id", min_length=DEFAULT_MATCH.min_word_len))
+    unlisted = dictionary.unlisted(word_uses(cleaned, min_length=DEFAULT_MATCH.min_word_len))
     top = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(TRACKED_PER_REPORTED * one_in))
     return (
         unlisted.groupBy("lang")
