@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spellclock import catalog
 from spellclock.operators.dictionary import Dictionary
 from spellclock.plans import study
+from spellclock.plans.output import StudyOutput
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, MatchRules, StudyRules
 from spellclock.session import build_session
 from spellclock.sources.archive import archive_days, read_archive
@@ -103,12 +104,12 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     )
     days = _present_days(spark, arguments)
     word_lists = read_word_file(spark, arguments.english, "en").union(read_word_file(spark, arguments.dutch, "nl"))
-    dictionary, output = Dictionary.from_word_lists(word_lists), study.StudyOutput(spark, arguments.output)
+    dictionary, output = Dictionary.from_word_lists(word_lists), StudyOutput(spark, arguments.output)
     return study.run_study(arguments.archive, days, dictionary, output, rules, keep_complete=arguments.resume)
 
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    output = study.StudyOutput(spark, arguments.output)
+    output = StudyOutput(spark, arguments.output)
     days = arguments.days or sorted(output.complete_days)
     if not days or output.missing(days):
         raise SystemExit(f"{arguments.output} holds no finished scores for {_name_days(output.missing(days))}")

@@ -1,6 +1,8 @@
 """Typos that spell another dictionary word, which the checker counts as correct, found from their neighbours.
 
-This is the noisy-channel method of Mays, Damerau and Mercer (1991) with a bigram model learned from the posts.
+This is the noisy-channel method of Mays, Damerau and Mercer (1991) with a bigram model learned from the posts. A
+word's rivals are the dictionary words one slip away. Each distinct pair of word and neighbour is weighed once
+against those rivals, and a token then only multiplies the evidence of its two sides.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,13 @@ from spellclock.functions.text import tokens
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
+from spellclock.operators.neighbours import neighbours
+from spellclock.operators.scoring import word_uses
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES
-from spellclock.sources.workspace import materialize, materialize_with
-from spellclock.words.blind_spots import neighbours
+from spellclock.sources.workspace import materialize, materialize_with, spread
 
 SIDES = ("before", "after")
+CONTEXT_KEY = [*WORD_KEY, "side", "neighbour"]
 
 # The chance that a word is mistyped as one particular spelling a slip away.
 SLIP_CHANCE = 0.002
@@ -24,86 +28,101 @@ SLIP_CHANCE = 0.002
 NEIGHBOUR_WEIGHT = 0.4
 
 
-def flag_real_word_errors(
+def find_real_word_errors(
     cleaned: DataFrame, corpus: DataFrame, dictionary: Dictionary, slip_chance: float = SLIP_CHANCE
 ) -> DataFrame:
-    """One row per listed, checked token of `cleaned`; `meant` is set where a word one slip away fits better.
+    """The listed tokens of `cleaned` in whose place a rival fits better: the one `meant`, `odds` times likelier.
 
-    `odds` says how many times likelier that word is. The model is learned from `corpus`, which must include the
-    texts of `cleaned`. Copies of a text count once and every count is lowered by one, so that a slip cannot
-    vouch for itself.
+    The model is learned from `corpus`, which must include the texts of `cleaned`. Copies of a text count once and
+    every count is lowered by one, so that a slip cannot vouch for itself.
     """
-    distinct_texts = corpus.select("lang", "clean_text").distinct()
-    pairs, seen = materialize_with(
-        _in_context(distinct_texts).unpivot(WORD_KEY, list(SIDES), "side", "neighbour")
-        .groupBy(*WORD_KEY, "side", "neighbour")
-        .agg(F.count("*").alias("together")),
-        **{lang: F.sum(F.when(F.col("lang") == lang, F.col("together") / 2)) for lang in LANGUAGES},
-    )
-    all_uses = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(seen[lang] or 1)) for lang in LANGUAGES))
-    usage = materialize(pairs.where(F.col("side") == "before").groupBy(*WORD_KEY).agg(F.sum("together").alias("uses")))
-
+    contexts = materialize(_count_contexts(corpus, cleaned))
+    usage = _word_usage(contexts)
     rivals = materialize(_rivals(usage, dictionary))
-    contested = dictionary.join(pairs, rivals.select(*WORD_KEY).distinct(), WORD_KEY, "left_semi")
-    frequencies = usage.select("lang", F.col("word").alias("neighbour"), "uses", (F.col("uses") / all_uses).alias("share"))
-    with_share = Lookup(frequencies, ["lang", "neighbour"], "uses").join(contested)
-    rival_lists = rivals.groupBy(*WORD_KEY, "uses").agg(
-        F.collect_list(F.struct("correct_word", "rival_uses")).alias("rivals"), (2 * F.col("uses")).alias("pairs")
-    )
-    compared = (
-        Lookup(rival_lists, WORD_KEY, "pairs")
-        .join(with_share)
-        .select("*", F.inline("rivals"))
-        .drop("rivals")
-        .join(pairs.toDF(*CORRECT_KEY, "side", "neighbour", "with_rival"), [*CORRECT_KEY, "side", "neighbour"], "left")
-    )
-    prior = slip_chance * F.col("rival_uses") / F.col("uses")
-    support = _attraction("with_rival", "rival_uses") / _attraction("together", "uses")
-    evidence = materialize(
-        compared.groupBy(*WORD_KEY, "side", "neighbour", "together").agg(
-            F.sort_array(F.collect_list(F.struct("correct_word", prior.alias("prior"), support.alias("support")))).alias("rivals")
-        )
-    )
+    contested = rivals.select(*WORD_KEY)
+    in_question = dictionary.join(contexts.where("asked > 0"), contested, WORD_KEY, "left_semi")
+    evidence = Lookup(_weigh(in_question, contexts, usage, rivals, slip_chance), CONTEXT_KEY, "asked")
 
-    uses = _in_context(cleaned).where(F.length("word") >= DEFAULT_MATCH.min_word_len)
-    uses = listed = dictionary.join(uses, dictionary.words, WORD_KEY, "left_semi")
+    uses = dictionary.join(_in_context(cleaned), contested, WORD_KEY, "left_semi")
+    weighed = uses
     for side in SIDES:
-        one_side = evidence.where(F.col("side") == side).drop("side").toDF(*WORD_KEY, side, "together", f"rivals_{side}")
-        uses = Lookup(one_side, [*WORD_KEY, side], "together").join(uses, "left")
+        keyed = weighed.withColumns({"side": F.lit(side), "neighbour": F.col(side)})
+        weighed = evidence.join(keyed, "left").withColumnRenamed("rivals", f"rivals_{side}")
 
     def odds(rival: Column, number: Column) -> Column:
         before, after = (F.coalesce(F.get(f"rivals_{side}", number)["support"], F.lit(1.0)) for side in SIDES)
         return F.struct((rival["prior"] * before * after).alias("odds"), rival["correct_word"].alias("meant"))
 
     best = F.array_max(F.transform(F.coalesce("rivals_before", "rivals_after"), odds))
-    judged = uses.withColumn("best", best).withColumn("best", F.when(F.col("best.odds") > 1, F.col("best")))
-    return judged.select(*listed.columns, "best.meant", "best.odds")
+    return weighed.withColumn("best", best).where("best.odds > 1").select(*uses.columns, "best.meant", "best.odds")
 
 
-def count_real_word_errors(flagged: DataFrame) -> DataFrame:
+def count_real_word_errors(errors: DataFrame, cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per language and part of the day: the words that the checker accepts, and the suspected typos among them."""
-    counts = flagged.groupBy("lang", "time_bucket").agg(
-        F.count("*").alias("listed_words"), F.count("meant").alias("suspected_errors")
-    )
+    group = ["lang", "time_bucket"]
+    accepted = dictionary.listed(word_uses(cleaned, "time_bucket", min_length=DEFAULT_MATCH.min_word_len))
+    suspected = errors.groupBy(*group).agg(F.count("*").alias("suspected_errors"))
+    counts = accepted.groupBy(*group).agg(F.count("*").alias("listed_words")).join(suspected, group, "left").fillna(0)
     return counts.withColumn("error_rate", F.col("suspected_errors") / F.col("listed_words"))
 
 
 def _in_context(cleaned: DataFrame) -> DataFrame:
     """Every token of the English and Dutch posts with the tokens `before` and `after` it, null at the ends."""
     texts = cleaned.where(has_study_language(exact=True)).withColumn("words", tokens("clean_text"))
-    uses = texts.select("*", F.posexplode_outer("words").alias("position", "word")).dropna(subset="word")
-    position = F.col("position")
-    return uses.withColumns(
-        {"word_no": position + 1, "before": F.get("words", position - 1), "after": F.get("words", position + 1)}
-    ).drop("clean_text", "words", "position")
+    uses = texts.selectExpr("*", "posexplode_outer(words) AS (place, word)").dropna(subset="word")
+    placed = uses.selectExpr(
+        "*", "place + 1 AS word_no", "get(words, place - 1) AS before", "get(words, place + 1) AS after"
+    )
+    return placed.drop("clean_text", "words", "place")
+
+
+def _count_contexts(corpus: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """How often each word and neighbour stand `together` in the corpus, and how often `cleaned` has `asked` that."""
+    taught = spread(corpus.select("lang", "clean_text").distinct()).withColumn("is_taught", F.lit(True))
+    texts = taught.union(cleaned.select("lang", "clean_text", F.lit(False)))
+    sides = _in_context(texts).unpivot([*WORD_KEY, "is_taught"], list(SIDES), "side", "neighbour")
+    return sides.groupBy(*CONTEXT_KEY).agg(
+        F.count_if("is_taught").alias("together"), F.count_if(~F.col("is_taught")).alias("asked")
+    )
+
+
+def _word_usage(contexts: DataFrame) -> DataFrame:
+    """Each word's `uses` in the corpus and its `share` of its language's text."""
+    usage, totals = materialize_with(
+        contexts.where("side = 'before'").groupBy(*WORD_KEY).agg(F.sum("together").alias("uses")),
+        **{lang: F.sum(F.when(F.col("lang") == lang, F.col("uses"))) for lang in LANGUAGES},
+    )
+    all_uses = F.coalesce(*(F.when(F.col("lang") == lang, totals[lang] or 1) for lang in LANGUAGES))
+    return usage.withColumn("share", F.col("uses") / all_uses)
 
 
 def _rivals(usage: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The pairs of used dictionary words that one edit or one swap of neighbouring letters turns into each other."""
-    listed = dictionary.join(usage, dictionary.words, WORD_KEY, "left_semi")
+    """Each used dictionary word with its `rivals`: the used ones that one edit or one swap of letters leads to."""
+    listed = dictionary.listed(usage.select(*WORD_KEY, "uses"))
     near = neighbours(listed.where(F.length("word") >= DEFAULT_MATCH.min_word_len), dictionary, 2)
     slips = near.where((F.col("edit_distance") == 1) | is_swap(F.col("word"), F.col("correct_word")))
-    return dictionary.join(slips.drop("edit_distance").distinct(), listed.toDF(*CORRECT_KEY, "rival_uses"), CORRECT_KEY)
+    used = dictionary.join(slips, listed.toDF(*CORRECT_KEY, "rival_uses"), CORRECT_KEY)
+    return used.groupBy(*WORD_KEY, "uses").agg(F.collect_set(F.struct("correct_word", "rival_uses")).alias("rivals"))
+
+
+def _weigh(
+    in_question: DataFrame, contexts: DataFrame, usage: DataFrame, rivals: DataFrame, slip_chance: float
+) -> DataFrame:
+    """For each context, its word's `rivals` in order, with their `prior` odds and the `support` of this neighbour."""
+    shares = Lookup(usage.withColumnRenamed("word", "neighbour"), ["lang", "neighbour"], "uses")
+    rivals_of_word = Lookup(rivals.withColumn("most_contexts", len(SIDES) * F.col("uses")), WORD_KEY, "most_contexts")
+    rival_contexts = contexts.selectExpr("lang", "word AS correct_word", "side", "neighbour", "together AS with_rival")
+    compared = (
+        rivals_of_word.join(shares.join(in_question))
+        .select(*CONTEXT_KEY, "asked", "together", "uses", "share", F.inline("rivals"))
+        .join(rival_contexts.where("with_rival > 1"), ["neighbour", "side", *CORRECT_KEY], "left")
+    )
+    prior = slip_chance * F.col("rival_uses") / F.col("uses")
+    support = _attraction("with_rival", "rival_uses") / _attraction("together", "uses")
+    rival = F.struct("correct_word", prior.alias("prior"), support.alias("support"))
+    return compared.groupBy("neighbour", "side", *WORD_KEY, "asked").agg(
+        F.sort_array(F.collect_list(rival)).alias("rivals")
+    )
 
 
 def _attraction(together: str, uses: str) -> Column:

@@ -38,11 +38,12 @@ LEAST_VARIANCE = 1e-12
 class _Absorbed:
     """What one factor explains of the design: an effect per level and design column, and their products.
 
-    `products` has a row for each design column and one for the mistakes, and a column for each effect.
+    `effects` are SQL expressions over the columns of `levels`. `products` has a row for each design column and one
+    for the mistakes, and a column for each effect.
     """
 
     levels: Lookup
-    effects: list[Column]
+    effects: list[str]
     products: np.ndarray
 
 
@@ -138,26 +139,31 @@ def _backfit(
 
 def _absorb(cells: DataFrame, buckets: list[str], factor: str, shrinkage: float, other: _Absorbed | None) -> _Absorbed:
     """Fit one factor's effects, shrunken and summing to zero, to what the other factor leaves of the design."""
-    left = [F.col(name) for name in buckets]
+    rest = buckets
     if other is not None:
         cells = other.levels.join(cells)
-        left = [column - F.col("size") * effect for column, effect in zip(left, other.effects)]
+        rest = [f"{name} - size * {effect}" for name, effect in zip(buckets, other.effects)]
     observed = [*buckets, "mistakes"]
     levels = Lookup(
         cells.groupBy(factor).agg(
             F.count("*").alias("cells"),
             (1 / (F.sum("size") + float(shrinkage))).alias("gain"),
-            F.array(*(F.sum(column) for column in left), F.lit(1.0)).alias("left"),
-            F.array(*(F.sum(name) for name in observed), F.lit(1)).alias("observed"),
+            _sums_and_one(rest).alias("rest"),
+            _sums_and_one(observed).alias("observed"),
         ),
         [factor],
         "cells",
     )
 
     # The constant that ends both arrays makes the last row and column the plain sums that centring needs.
-    shape = (len(observed) + 1, len(left) + 1)
-    products = [F.col("gain") * F.col("observed")[row] * F.col("left")[column] for row, column in np.ndindex(shape)]
-    sums = np.reshape(levels.table.agg(*map(F.sum, products)).first(), shape)
+    shape = (len(observed) + 1, len(rest) + 1)
+    products = [f"sum(gain * observed[{row}] * rest[{column}])" for row, column in np.ndindex(shape)]
+    sums = np.reshape(levels.table.selectExpr(*products).first(), shape)
     centres = sums[-1, :-1] / sums[-1, -1]
-    effects = [F.col("gain") * (F.col("left")[column] - centre) for column, centre in enumerate(centres.tolist())]
+    effects = [f"gain * (rest[{column}] - double('{centre!r}'))" for column, centre in enumerate(centres.tolist())]
     return _Absorbed(levels, effects, sums[:-1, :-1] - np.outer(sums[:-1, -1], centres))
+
+
+def _sums_and_one(expressions: list[str]) -> Column:
+    """Aggregate: an array of the expressions' sums, followed by the constant 1."""
+    return F.array(*(F.expr(f"sum({expression})") for expression in expressions), F.lit(1.0))

@@ -36,12 +36,16 @@ def learn_intended_word(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and part of the day, the accepted words that their neighbours show to be typos."""
-    return context.count_real_word_errors(_flagged_words(spark, data_dir))
+    cleaned, dictionary = load_prepared(spark, data_dir)
+    errors = context.find_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)
+    return context.count_real_word_errors(errors, cleaned, dictionary)
 
 
 def list_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted word of the filtered posts that its neighbours show to be a typo, with the word meant."""
-    return _flagged_words(spark, data_dir).dropna(subset="meant").withColumnRenamed("id", "tweet_id")
+    cleaned, dictionary = load_prepared(spark, data_dir)
+    errors = context.find_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)
+    return errors.withColumnRenamed("id", "tweet_id")
 
 
 def learn_mistake_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,3 @@ def mixed_effects_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of each part of the day on mistakes, with standard errors, net of users and words."""
     cleaned, dictionary = load_prepared(spark, data_dir, "hour")
     return mixed_model.fit_crossed_effects(mixed_model.word_cases(cleaned.dropna(subset="hour"), dictionary))
-
-
-def _flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, dictionary = load_prepared(spark, data_dir)
-    return context.flag_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)

@@ -1,5 +1,7 @@
 """What the times of a user's posts tell about them: their time zone and their daily rhythm."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -11,7 +13,7 @@ from spellclock.functions.clock import epoch_millis
 from spellclock.learning.training import in_fixed_order, is_held_out
 from spellclock.operators.activity import with_local_time
 from spellclock.operators.lookup import Lookup
-from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.sources.workspace import materialize, materialize_with, side_by_side
 
 HOURS = 24
 
@@ -31,7 +33,7 @@ def predict_offsets(posts: DataFrame, min_posts: int = 10) -> DataFrame:
 
     Users who are not held out teach two things: how posting varies over the local day, and which offsets go with
     a language and profile language. Bayes' rule weighs the offsets for each user, and the answer is the one with
-    the least expected error around the clock.
+    the least expected error around the clock. What is learned from all users is a grid of 96 by 96 quarter hours.
     """
     users = materialize(_posting_habits(posts, min_posts))
     shift = F.pmod(F.round(F.col("known_offset") / SLOT_SECONDS), SLOTS).cast("int")
@@ -39,7 +41,8 @@ def predict_offsets(posts: DataFrame, min_posts: int = 10) -> DataFrame:
 
     overall, curve = np.full(SLOTS, 1 / SLOTS), np.full(SLOTS, 1 / SLOTS)
     taught = users.dropna(subset="shift").select("shift", "num_posts", F.posexplode("by_slot").alias("slot", "posts"))
-    for cell in taught.groupBy("shift", "slot").agg(F.sum(F.col("posts") / F.col("num_posts")).alias("users")).collect():
+    grid = taught.groupBy("shift", "slot").agg(F.sum(F.col("posts") / F.col("num_posts")).alias("users"))
+    for cell in sorted(grid.collect()):
         overall[cell.shift] += cell.users
         curve[(cell.slot + cell.shift) % SLOTS] += cell.users
 
@@ -82,7 +85,8 @@ def cluster_rhythms(posts: DataFrame, clusters: int = 4, min_posts: int = 20, st
     )
     if seen["count"]:
         points = in_fixed_order(users.withColumn("features", array_to_vector("profile")), seen["count"], "user_id")
-        fits = [KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster").fit(points) for seed in range(starts)]
+        attempts = [KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster") for seed in range(starts)]
+        fits = side_by_side(posts.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
         users = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     else:
         users = users.withColumn("cluster", F.lit(0))
@@ -107,7 +111,7 @@ def _posting_habits(posts: DataFrame, min_posts: int) -> DataFrame:
         .agg(F.sum("count").alias("num_posts"), _histogram("slot", SLOTS).alias("by_slot"))
         .where(F.col("num_posts") >= min_posts)
     )
-    offsets = _commonest(timed.dropna(subset="utc_offset"), "utc_offset").withColumnRenamed("utc_offset", "known_offset")
+    offsets = _commonest(timed.dropna(subset="utc_offset"), "utc_offset").toDF("user_id", "known_offset")
     described = times.join(_commonest(timed, "lang", "user_lang"), "user_id").join(offsets, "user_id", "left")
     return described.withColumn("held_out", is_held_out("user_id"))
 

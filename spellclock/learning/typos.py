@@ -13,8 +13,8 @@ from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import candidates
+from spellclock.operators.neighbours import neighbours
 from spellclock.sources.workspace import materialize, materialize_with
-from spellclock.words.blind_spots import neighbours
 
 
 def score_typos(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary, seed: int = 0) -> DataFrame:
@@ -31,7 +31,7 @@ def score_typos(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary, se
         F.count("*").alias("reviews"), F.array(F.count_if(~taught), F.count_if(taught)).alias("votes")
     )
     words, seen = materialize_with(
-        _with_word_features(materialize(words), materialize(usage), dictionary),
+        _with_word_features(materialize(words), usage, dictionary),
         cases=F.sum(F.size(F.array_remove("votes", 0))),
     )
 
@@ -76,7 +76,8 @@ def choose_intended(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary
         votes = F.array(F.col("all_votes") - F.zeroifnull("votes"), F.zeroifnull("votes"))
         key = (*WORD_KEY, "correct_word")
         cases = options.select(*key, "features", F.posexplode(votes).alias("label", "weight")).where("weight > 0")
-        regression = LogisticRegression(weightCol="weight", regParam=1 / seen["cases"], standardization=False, maxIter=60)
+        penalty = 1 / seen["cases"]
+        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
         options = fit_and_store(regression, in_fixed_order(cases, seen["cases"], *key, "label")).transform(options)
         merit = vector_to_array("rawPrediction")[1]
     best = F.min(F.struct((-merit).alias("doubt"), "edit_distance", "correct_word"))["correct_word"]
@@ -93,7 +94,7 @@ def choose_intended(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary
 
 
 def _with_correct_uses(options: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
-    listed = dictionary.join(usage, dictionary.words, WORD_KEY, "left_semi").toDF(*CORRECT_KEY, "correct_uses")
+    listed = dictionary.listed(usage.select(*WORD_KEY, "occurrences")).toDF(*CORRECT_KEY, "correct_uses")
     return dictionary.join(options, listed, CORRECT_KEY, "left").fillna(0, ["correct_uses"])
 
 

@@ -12,7 +12,8 @@ def component_roots(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For undirected edges `(node, other)`, each node's `root`: the smallest node that it is connected to.
 
     Roots themselves have no row. The columns in `graph` keep separate graphs apart. The steps repeat until
-    nothing changes, which takes a number of passes logarithmic in the length of the longest chain.
+    nothing changes, which takes a number of passes logarithmic in the length of the longest chain. A node's
+    edges meet in one task, so the nodes must come from a bounded set, such as the dictionary.
     """
     node, other = F.col("node"), F.col("other")
     smallest = F.least(node, F.min(other).over(Window.partitionBy(*graph, "node")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spellclock.functions.edits import letter_signature
 from spellclock.functions.text import clean_text
 from spellclock.operators.lookup import broadcast_limit
-from spellclock.sources.workspace import materialize_with, spread
+from spellclock.sources.workspace import materialize_with
 
 WORD_KEY = ["lang", "word"]
 CORRECT_KEY = ["lang", "correct_word"]
@@ -20,6 +20,9 @@ SALTS = 32
 # More words than this with the same first character and length make several blocks.
 MAX_BLOCK_WORDS = 4096
 
+# Word lists do not grow with the posts, so a large cluster need not cut them into thousands of files.
+MAX_BUILD_TASKS = 64
+
 # The room that a word and a few facts about it take in a hash relation, besides the word's own bytes.
 BYTES_PER_ENTRY = 80
 
@@ -48,7 +51,7 @@ class Dictionary:
         keyed = words.selectExpr(*WORD_KEY, "left(word, 1) AS first_char", "length(word) AS correct_length")
         chunk = F.expr(f"dense_rank() OVER (PARTITION BY {', '.join(BLOCK_KEY)} ORDER BY word) DIV {MAX_BLOCK_WORDS}")
         blocks = (
-            spread(keyed, *BLOCK_KEY)
+            keyed.repartition(min(words.sparkSession.sparkContext.defaultParallelism, MAX_BUILD_TASKS), *BLOCK_KEY)
             .withColumns({"chunk": chunk, "letters": letter_signature("word")})
             .groupBy(*BLOCK_KEY, "chunk")
             .agg(F.expr("collect_set(struct(word, letters)) AS block"))

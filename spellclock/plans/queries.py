@@ -12,6 +12,7 @@ from spellclock.operators.scoring import prepare_posts, score, spellings_by_day,
 from spellclock.plans import study
 from spellclock.plans.daily_merges import DailyMerge, LatestPosts, LocalDateActivity, WordVerdicts
 from spellclock.plans.deletions import remove_deleted
+from spellclock.plans.output import StudyOutput
 from spellclock.plans.wordlist_edits import StoredDictionary, rescore
 from spellclock.rules import DEFAULT_MATCH, MatchRules, StudyRules
 from spellclock.sources.day_table import days_of, of_days
@@ -106,11 +107,11 @@ def _whole_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Diction
     return with_dictionary(spark, data_dir, lambda: prepare_posts(read_posts(spark, data_dir).drop("received_at")))
 
 
-def _new_output(spark: SparkSession) -> study.StudyOutput:
-    return study.StudyOutput(spark, new_folder(spark, "study"))
+def _new_output(spark: SparkSession) -> StudyOutput:
+    return StudyOutput(spark, new_folder(spark, "study"))
 
 
-def _store_scores(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> study.StudyOutput:
+def _store_scores(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> StudyOutput:
     output = _new_output(cleaned.sparkSession)
     output.scored.replace(score(cleaned, dictionary, rules))
     return output

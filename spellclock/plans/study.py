@@ -3,20 +3,18 @@
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.pairing import pair_differences
 from spellclock.operators.scoring import prepare_posts, spell_check
 from spellclock.operators.signed_rank import compare_buckets
+from spellclock.plans.output import DailyResults, StudyOutput
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.archive import archive_days, read_archive
-from spellclock.sources.day_table import DayTable, days_of, of_days, rows_per_day
-from spellclock.sources.files import Journal, write_report
-from spellclock.sources.schemas import CLOSEST_SPELLINGS, SCORED_POSTS, STAGE_COUNTS
-from spellclock.sources.tables import constant_rows
-from spellclock.sources.workspace import side_by_side, stage
+from spellclock.sources.day_table import days_of, of_days
+from spellclock.sources.files import write_report
+from spellclock.sources.workspace import stage
 
 # Days processed together share one fuzzy join. Their number bounds the intermediate data and what a stop loses.
 DAYS_PER_STEP = 7
@@ -24,65 +22,18 @@ DAYS_PER_STEP = 7
 _log = logging.getLogger(__name__)
 
 
-class StudyOutput:
-    """The output folder of the study.
-
-    It holds `scored_posts` and `closest_spellings` by day, the reports `post_counts` and `signed_rank_tests`,
-    and a journal of the days for which both tables are stored. Each instance that stores days is one run.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.scored = DayTable(spark, f"{root}/scored_posts", SCORED_POSTS)
-        self.spellings = DayTable(spark, f"{root}/closest_spellings", CLOSEST_SPELLINGS)
-        self.counts_folder = f"{root}/post_counts"
-        self.tests_folder = f"{root}/signed_rank_tests"
-        self._journal = Journal(spark, f"{root}/_journal")
-        self._run = self._journal.state.get("run", 0) + 1
-
-    @property
-    def complete_days(self) -> dict[str, int]:
-        """The days for which both tables are stored, each with the number of the run that finished it."""
-        return self._journal.state.get("complete", {})
-
-    def missing(self, days: Iterable[str]) -> list[str]:
-        """Those of the given days that are not complete."""
-        return [day for day in days if day not in self.complete_days]
-
-    def store(self, days: Sequence[str], scored: DataFrame, spellings: DataFrame) -> None:
-        """Replace both tables' rows of the given days. The days count as unfinished until both are written."""
-        others = {day: run for day, run in self.complete_days.items() if day not in days}
-        self._journal.commit(run=self._run, complete=others)
-        side_by_side(
-            self.spark, lambda: self.scored.replace(scored, days), lambda: self.spellings.replace(spellings, days)
-        )
-        self._journal.commit(complete=others | dict.fromkeys(days, self._run))
-
-    def summary(self) -> DataFrame:
-        """What is stored for each complete day, and which run finished it."""
-        days = constant_rows(self.spark, self.complete_days.items(), "day STRING, finished_in_run INT")
-        posts = self.scored.read().groupBy("day").agg(
-            F.count("*").alias("processed"),
-            F.sum("num_words").alias("total_words"),
-            F.sum("num_mistakes").alias("total_mistakes"),
-        )
-        words = self.spellings.read().groupBy("day").agg(F.count("*").alias("spellings"))
-        figures = days.join(posts, "day", "left").join(words, "day", "left")
-        return figures.select(*posts.columns, "spellings", "finished_in_run").fillna(0)
-
-
 def process_days(
     posts: DataFrame,
     days: Sequence[str],
     dictionary: Dictionary,
     output: StudyOutput,
     rules: StudyRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Filter and spell-check the given days in one pass, replace their stored results, return the filtered posts."""
-    cleaned = prepare_posts(of_days(posts, days), rules)
-    output.store(days, *spell_check(cleaned, dictionary, rules.match))
+) -> None:
+    """Filter and spell-check the given days of flat posts in one pass, and replace their stored results."""
+    loaded = of_days(posts, days)
+    filtered = prepare_posts(loaded, rules)
+    output.store(days, DailyResults(loaded, filtered, *spell_check(filtered, dictionary, rules.match)))
     _log.info("stored %s", ", ".join(days))
-    return cleaned
 
 
 def resume(
@@ -99,22 +50,22 @@ def resume(
 
 def daily_batch(
     archive: str,
-    days: Iterable[str] | None,
+    days: Sequence[str] | None,
     dictionary: Dictionary,
     output: StudyOutput,
     rules: StudyRules = DEFAULT_RULES,
+    keep_complete: bool = False,
     days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Load, filter and spell-check the given days of an archive, or all of them, and report each stage's row count.
 
-    Decompressing and parsing cost more than all later steps, so they happen once, into a Parquet table.
+    Decompressing and parsing cost more than all later steps, so they happen once, into a Parquet table. With
+    `keep_complete`, the days that an earlier run finished stay as they are stored.
     """
-    spark, counts = output.spark, []
-    for step in _steps(archive_days(spark, archive) if days is None else days, days_per_step):
-        loaded = stage(read_archive(spark, archive, step), "loaded-posts")
-        filtered = process_days(loaded, step, dictionary, output, rules)
-        counts += rows_per_day(loaded, filtered, output.scored.read(step))
-    return write_report(constant_rows(spark, counts, STAGE_COUNTS), output.counts_folder)
+    days = archive_days(output.spark, archive) if days is None else days
+    for step in _steps(output.missing(days) if keep_complete else days, days_per_step):
+        process_days(stage(read_archive(output.spark, archive, step), "loaded-posts"), step, dictionary, output, rules)
+    return write_report(output.stage_counts(days), output.counts_folder)
 
 
 def analyse(output: StudyOutput, days: Iterable[str] | None = None) -> DataFrame:
@@ -130,14 +81,9 @@ def run_study(
     rules: StudyRules = DEFAULT_RULES,
     keep_complete: bool = False,
 ) -> DataFrame:
-    """The daily batch over the given days of an archive, or all of them, then the six tests on those days.
-
-    With `keep_complete`, the days that an earlier run finished enter the tests as they are stored.
-    """
+    """The daily batch over the given days of an archive, or all of them, then the six tests on those days."""
     days = archive_days(output.spark, archive) if days is None else days
-    wanted = output.missing(days) if keep_complete else days
-    if wanted or not keep_complete:
-        daily_batch(archive, wanted, dictionary, output, rules)
+    daily_batch(archive, days, dictionary, output, rules, keep_complete)
     return analyse(output, days)
 
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs run best with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,19 @@ def build_session(app_name: str = "spellclock", settings: dict[str, str] | None
     """Start a session, or return the running one. Master and resources come from `spark-submit` or `settings`."""
     conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings inside a block, and put the session back as it was afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

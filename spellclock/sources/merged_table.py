@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.sources.files import Files, Journal, partition_folder
-from spellclock.sources.tables import no_rows
+from spellclock.sources.tables import column_names, no_rows
 from spellclock.sources.workspace import materialize_with
 
 # A batch has a name, such as an archive day, or the rising number that a stream gives it.
@@ -30,7 +30,7 @@ class MergedTable:
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._empty = no_rows(spark, schema)
+        self._columns = column_names(schema)
         self._partition = partition.cast("string")
         self._journal = Journal(spark, f"{root}/_journal")
 
@@ -45,7 +45,9 @@ class MergedTable:
         versions = self._versions()
         wanted = versions.keys() if partitions is None else versions.keys() & set(partitions)
         folders = [self._folder(versions[name], name) for name in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*folders) if folders else self._empty
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def merge(self, batch: Batch, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` fall in by `combine(their stored rows, changes)`."""
@@ -58,8 +60,8 @@ class MergedTable:
         """Make `rows` the content of the given partitions, which must include those that the rows fall in."""
         if self.has(batch):
             return
-        version = uuid.uuid4().hex
-        placed = rows.select(*self._empty.columns, self._partition.alias("part"))
+        version = f"v-{uuid.uuid4().hex}"
+        placed = rows.select(*self._columns, self._partition.alias("part"))
         placed.write.parquet(f"{self._root}/{version}", partitionBy="part")
 
         files, replaced = Files(self._spark), set(partitions)
@@ -70,6 +72,12 @@ class MergedTable:
         else:
             self._journal.commit(versions=versions, names=[*self._journal.state.get("names", []), batch])
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current row. The table never removes them, as a reader may still be using one."""
+        current = set(self._versions().values())
+        written = Files(self._spark).glob(f"{self._root}/v-*")
+        return [folder for folder in written if folder.rsplit("/", 1)[1] not in current]
+
     def _versions(self) -> dict[str, str]:
         return self._journal.state.get("versions", {})
 

@@ -12,7 +12,7 @@ from spellclock.operators.pairing import PAIR
 from spellclock.operators.ranks import value_positions
 from spellclock.operators.signed_rank import signed_rank_statistics
 from spellclock.rules import DECIMALS
-from spellclock.sources.workspace import materialize
+from spellclock.sources.workspace import materialize, spread
 
 # A Poisson count with mean 1 exceeds this less often than a 64-bit random number can tell.
 MAX_DRAWS = 20
@@ -22,7 +22,7 @@ USERS_PER_BLOCK = 64
 
 
 def effect_sizes(differences: DataFrame) -> DataFrame:
-    """Per pair: signs, mean, exact median and spread of the differences, Cohen's d and the rank-biserial correlation."""
+    """Per pair: the differences' signs, mean, exact median and spread, Cohen's d and rank-biserial correlation."""
     differences = materialize(differences.select(*PAIR, "diff"))
     diff = F.col("diff")
     varies = F.min(diff) < F.max(diff)
@@ -98,7 +98,7 @@ def bootstrap_intervals(differences: DataFrame, resamples: int = 2000, level: fl
         .withColumn("stream", F.xxhash64(F.lit(seed), "user_id"))
     )
     means = (
-        _resampled_totals(users, resamples)
+        _resampled_totals(spread(users, "user_id"), resamples)
         .groupBy(*PAIR, "resample")
         .agg(F.round(F.try_divide(F.sum("total"), F.sum("rows")), DECIMALS).alias("mean"))
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spellclock.functions.clock import as_instant, seconds_between
-from spellclock.operators.activity import USER_DAY, covered_buckets, eligible_posts
+from spellclock.functions.clock import as_instant, bucket_bit, seconds_between
+from spellclock.operators.activity import USER_DAY, eligible_posts
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.scoring import POST_KEY
 from spellclock.rules import DEFAULT_RULES, StudyRules
@@ -56,17 +56,18 @@ class DistinctPosts(TableJob):
 class ActivePosts(TableJob):
     """The activity filter on a feed: holds a user's posts back until they cover enough parts of the day.
 
-    Held rows lie in a table, so a user may have any number of them.
+    Held rows lie in a log, so a user may have any number of them, and each is written there only once. They are
+    released by the batch that the coverage table names as the one in which their user became active.
     """
 
     SCHEMA = "day STRING, id BIGINT, user_id BIGINT, ts TIMESTAMP_NTZ, time_bucket STRING"
-    COVERAGE = "day STRING, user_id BIGINT, buckets INT, num_posts BIGINT"
+    COVERAGE = "day STRING, user_id BIGINT, buckets INT, num_posts BIGINT, active_since BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = DEFAULT_RULES) -> None:
         super().__init__(spark, root)
         self._rules = rules
         self._coverage = MergedTable(spark, f"{root}/coverage", self.COVERAGE, F.col("day"))
-        self._held = MergedTable(spark, f"{root}/held", self.SCHEMA, F.col("day"))
+        self._held = BatchLog(spark, f"{root}/held", self.SCHEMA)
         self._released = BatchLog(spark, f"{root}/released", self.SCHEMA)
 
     def read(self) -> DataFrame:
@@ -74,30 +75,35 @@ class ActivePosts(TableJob):
         return self._released.read()
 
     def process(self, posts: DataFrame, batch: int) -> None:
-        """Release the new and held rows of users who are now active. The held rows change last and end the batch."""
-        if self._held.has(batch):
-            return
-        eligible = eligible_posts(posts, self._rules.exact_languages).select(*USER_DAY, "id", "ts", "time_bucket", "hour")
-        eligible, seen = materialize_with(eligible, days=F.collect_set("day"))
+        """Release the new rows of active users and the held rows of those who just became so; hold the others."""
+        eligible = eligible_posts(posts, self._rules.exact_languages)
+        arrived, seen = materialize_with(
+            eligible.select(*USER_DAY, "id", "ts", "time_bucket", "hour"), days=F.collect_set("day")
+        )
         days = seen["days"]
-
-        news = eligible.groupBy(*USER_DAY).agg(covered_buckets().alias("buckets"), F.count("*").alias("num_posts"))
-        coverage = news.unionByName(self._coverage.read(days)).groupBy(*USER_DAY).agg(
-            F.bit_or("buckets").alias("buckets"), F.sum("num_posts").alias("num_posts")
+        self._coverage.replace(batch, self._cover(self._coverage.read(days), arrived, batch), days)
+
+        active = Lookup(self._coverage.read(days), USER_DAY, "num_posts", where=F.col("active_since").isNotNull())
+        freed = active.join(self._held.read(days, before=batch)).where(F.col("active_since") == batch)
+        self._released.append(active.join(arrived.drop("hour")).unionByName(freed), batch)
+        self._held.append(active.join(arrived, "left_anti"), batch)
+
+    def _cover(self, stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+        news = arrived.select(*USER_DAY, bucket_bit(F.col("hour")).alias("buckets"), F.lit(1).alias("num_posts"))
+        buckets = F.zeroifnull(F.bit_or("buckets"))
+        active_since = F.coalesce(F.min("active_since"), F.when(F.bit_count(buckets) >= self._rules.min_buckets, batch))
+        return (
+            stored.unionByName(news, allowMissingColumns=True)
+            .groupBy(*USER_DAY)
+            .agg(buckets.alias("buckets"), F.sum("num_posts").alias("num_posts"), active_since.alias("active_since"))
         )
-        self._coverage.replace(batch, coverage, days)
-
-        is_active = F.bit_count("buckets") >= self._rules.min_buckets
-        active_users = Lookup(self._coverage.read(days), USER_DAY, "num_posts", where=is_active)
-        waiting = eligible.drop("hour").unionByName(self._held.read(days))
-        self._released.append(active_users.join(waiting, "left_semi"), batch)
-        self._held.replace(batch, active_users.join(waiting, "left_anti"), days)
 
 
 class DeletedPosts(StreamJob):
     """Matches delete notices with posts received at most `max_hours` before or after them.
 
-    Both feeds come in order of receipt, so watermarks let the join forget what can no longer match.
+    Both feeds come in order of receipt, so watermarks let the join forget what can no longer match. The
+    deliveries of a post are split over `salts` keys, each of which gets a copy of the far fewer notices.
     """
 
     SCHEMA = """
@@ -105,24 +111,36 @@ class DeletedPosts(StreamJob):
         delay_seconds BIGINT
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_hours: int = 48, disorder: str = "1 hour") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_hours: int = 48, disorder: str = "1 hour", salts: int = 8
+    ) -> None:
         super().__init__(spark, root)
         self._max_hours = max_hours
         self._disorder = disorder
+        self._salts = salts
 
     def read(self) -> DataFrame:
         """The matches found so far."""
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/matches")
 
+    def _settings(self) -> dict[str, str]:
+        # Every state partition commits files in every batch, also in one that would only evict old state.
+        return {
+            "spark.sql.shuffle.partitions": str(max(self.spark.sparkContext.defaultParallelism, self._salts)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+
     def _writer(self, posts: DataFrame, notices: DataFrame) -> DataStreamWriter:
-        posted = self._distinct_receipts(posts, "id", "post")
-        noticed = self._distinct_receipts(notices, "post_id", "notice")
-        reach = F.expr(f"INTERVAL {self._max_hours} HOURS")
         post_at, notice_at = F.col("post_received_at"), F.col("notice_received_at")
+        one_salt, every_salt = F.pmod(F.xxhash64(post_at), self._salts), F.explode(F.lit(list(range(self._salts))))
+        posted = self._distinct_receipts(posts, "id", "post").withColumn("post_salt", one_salt)
+        noticed = self._distinct_receipts(notices, "post_id", "notice").withColumn("notice_salt", every_salt)
+        reach = F.expr(f"INTERVAL {self._max_hours} HOURS")
         matches = posted.join(
             noticed,
             (F.col("post_id") == F.col("notice_id"))
             & (F.col("post_user") == F.col("notice_user"))
+            & (F.col("post_salt") == F.col("notice_salt"))
             & F.col("notice_time").between(F.col("post_time") - reach, F.col("post_time") + reach),
         ).select(
             F.col("post_id").alias("id"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spellclock.session import session_settings
 from spellclock.sources.files import Files, partition_folder
-from spellclock.sources.tables import no_rows
+from spellclock.sources.tables import column_names, no_rows
 
 
 class StreamJob(ABC):
@@ -18,13 +19,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, *streams: DataFrame, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str = "10 minutes") -> StreamingQuery:
         """Follow the streams until the returned query is stopped."""
-        return self._checkpointed(streams).trigger(processingTime=interval).start()
+        return self._start(self._writer(*streams).trigger(processingTime=interval))
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        self._checkpointed(streams).trigger(availableNow=True).start().awaitTermination()
+        self._start(self._writer(*streams).trigger(availableNow=True)).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -34,8 +35,13 @@ class StreamJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query and sink."""
 
-    def _checkpointed(self, streams: Iterable[DataFrame]) -> DataStreamWriter:
-        return self._writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
+    def _settings(self) -> dict[str, str]:
+        """Session settings for this stream alone. A stream keeps a copy of those that it was started with."""
+        return {}
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with session_settings(self.spark, self._settings()):
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 
 class TableJob(StreamJob):
@@ -60,11 +66,11 @@ class BatchLog:
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._empty = no_rows(spark, schema)
+        self._columns = column_names(schema)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
-        writer = rows.select(*self._empty.columns, F.lit(batch).alias("batch")).write
+        writer = rows.select(*self._columns, F.lit(batch).alias("batch")).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._root, "overwrite", ["day", "batch"])
 
     def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
@@ -72,7 +78,7 @@ class BatchLog:
         folders = [self._root] if days is None else [partition_folder(self._root, "day", day) for day in days]
         present = list(filter(Files(self._spark).exists, folders))
         if not present:
-            return self._empty
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(f"{self._schema}, batch BIGINT").option("basePath", self._root)
         rows = reader.parquet(*present)
-        return (rows if before is None else rows.where(F.col("batch") < before)).select(*self._empty.columns)
+        return (rows if before is None else rows.where(F.col("batch") < before)).select(*self._columns)

@@ -15,7 +15,7 @@ from spellclock.sources.archive import HOUR_FOLDER, restore_archive, stream_arch
 from spellclock.sources.day_table import days_of
 from spellclock.sources.schemas import TABLES
 from spellclock.sources.tables import read_table
-from spellclock.sources.workspace import new_folder
+from spellclock.sources.workspace import fan_out, new_folder
 from spellclock.streaming.feed import Feed, receipt_periods
 from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DeletedPosts, DistinctPosts
 from spellclock.streaming.job import StreamJob
@@ -83,6 +83,6 @@ def _replay(
     feeds = [Feed(spark, f"{root}/feeds/{name}", TABLES[name]) for name in names]
     for period in receipt_periods(tables, deliveries):
         for table, feed in zip(tables, feeds):
-            feed.deliver(table.where(period))
+            feed.deliver(fan_out(table).where(period))
         job(spark, root).catch_up(*(feed.stream() for feed in feeds))
     return job(spark, root).read()

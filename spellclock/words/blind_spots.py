@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.edits import letter_signature, may_be_within
 from spellclock.functions.text import first_char, is_repost
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.matching import closest_spellings, mark_mistakes
+from spellclock.operators.neighbours import neighbours
 from spellclock.operators.scoring import word_uses
 from spellclock.rules import DEFAULT_MATCH
-from spellclock.sources.workspace import materialize, spread
+from spellclock.sources.workspace import materialize
 from spellclock.words.corrections import with_correct_uses
 
 
@@ -81,44 +81,6 @@ def likely_additions(cleaned: DataFrame, dictionary: Dictionary, min_users: int
     )
 
 
-def neighbours(words: DataFrame, dictionary: Dictionary, max_distance: int) -> DataFrame:
-    """Every `correct_word` within `max_distance` of a word, whatever its first letter; a pair may come up repeatedly.
-
-    Cut a dictionary word into one more piece than there are edits and one piece must survive whole, shifted by
-    no more than the edits on either side of it allow (Li et al., "Pass-Join", 2011). Pieces are the join keys.
-    """
-    pieces = max_distance + 1
-    length, number = F.col("correct_length"), F.col("piece_no")
-    start, end = F.floor(number * length / pieces), F.floor((number + 1) * length / pieces)
-
-    def piece(word: str, shift: Column | int) -> Column:
-        return F.substr(word, (start + shift + 1).cast("int"), (end - start).cast("int"))
-
-    side = dictionary.entries.withColumn("piece_no", F.explode(F.lit(list(range(pieces)))))
-    placements = [
-        F.struct(F.lit(growth).alias("growth"), F.lit(piece_no).alias("piece_no"), F.lit(shift).alias("shift"))
-        for growth in range(-max_distance, pieces)
-        for piece_no in range(pieces)
-        for shift in range(-piece_no, piece_no + 1)
-        if abs(growth - shift) <= max_distance - piece_no
-    ]
-    probes = (
-        spread(words.where(F.length("word") <= dictionary.longest + max_distance), "word")
-        .withColumn("letters", letter_signature("word"))
-        .select("*", F.inline(F.array(*placements)))
-        .withColumn("correct_length", F.length("word") - F.col("growth"))
-    )
-    distance = F.levenshtein("word", "correct_word", max_distance).cast("long")
-    pairs = dictionary.join(
-        probes.withColumn("piece", piece("word", F.col("shift"))),
-        side.withColumn("piece", piece("correct_word", 0)),
-        ["lang", "correct_length", "piece_no", "piece"],
-        condition=may_be_within("letters", "correct_letters", max_distance) & (distance >= 0),
-        rows_per_word=pieces,
-    )
-    return pairs.select(*words.columns, "correct_word", distance.alias("edit_distance"))
-
-
 def nearest_spellings(words: DataFrame, dictionary: Dictionary, max_distance: int = 2) -> DataFrame:
     """A nearest dictionary word for each unlisted word, free of the checker's first-letter and length rules."""
     found = neighbours(dictionary.unlisted(words.select(*WORD_KEY)), dictionary, max_distance)

@@ -60,6 +60,7 @@ def stratified_sample(mistakes: DataFrame, per_stratum: int = 20, seed: int = 0)
     """Draw `per_stratum` flagged tokens per language, part of the day and distance, with weights to scale back up.
 
     The tokens with the lowest seeded hashes are drawn, so the sample does not depend on row order or retries.
+    Every task keeps only its own lowest before the shuffle, so no stratum is gathered in one place.
     """
     unit = [*STRATUM, "tweet_id", "word_no", "tweet_word"]
     units = mistakes.where(F.col("tweet_id").isNotNull()).select(*unit).distinct()
