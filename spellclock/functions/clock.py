@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_PER_DAY = 24
 HOURS_PER_BUCKET = 6
 
 # The parts of the day from midnight on, and in the order in which they are compared and reported.

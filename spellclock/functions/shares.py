@@ -1,4 +1,4 @@
-"""Shares within the groups of an already aggregated report."""
+"""Shares and histograms over rows that are already aggregated."""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def share_of(amount: str, *group: str) -> Column:
     """A row's amount over the total of its group. The group must have few rows, as a report's groups do."""
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*group))
+
+
+def histogram(bin_number: str, amount: str, bins: int) -> Column:
+    """Aggregate: the bins' amounts as an array, from at most one row per bin. A null bin is left out."""
+    cells = f"collect_list(if({bin_number} IS NULL, NULL, struct({bin_number}, {amount})))"
+    filled = f"amounts -> transform(sequence(0, {bins - 1}), bin -> coalesce(amounts[bin], 0))"
+    # The array of one element binds the map to a name, so that it is built once and not for every bin.
+    return F.expr(f"transform(array(map_from_entries({cells})), {filled})[0]")

@@ -1,16 +1,20 @@
 """The effect of the part of the day on mistakes, with crossed random effects for users and words.
 
-The model is linear in the chance of a mistake: part of the day + user + word meant + noise. Its three variances
-come from Henderson's method of moments. The effects and their standard errors are generalised least squares,
-computed by backfitting (Ghosh, Hastie and Owen, 2022): users and words take turns to absorb their shrunken part
-of the design, each turn being one join and one aggregation. No matrix over users or words is ever formed.
+The model is linear in the chance of a mistake: part of the day + user + word meant + noise. Random effects alone
+would blame the night in part for poor spellers who keep late hours, so each user's shares of the parts of the day
+are terms too (Mundlak, 1978).
+
+The effects and their standard errors are generalised least squares, computed by backfitting (Ghosh, Hastie and Owen,
+2022): users and words take turns to absorb their shrunken part of the terms, each turn being one join and one
+aggregation. No matrix over users or words is ever formed. Before every pass, Henderson's method of moments renews
+the three variances.
 """
 
 import warnings
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import BUCKETS
@@ -22,29 +26,19 @@ from spellclock.operators.matching import closest_spellings
 from spellclock.operators.scoring import vocabulary, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.tables import constant_rows
-from spellclock.sources.workspace import materialize_with
+from spellclock.sources.workspace import materialize, materialize_with
 
-FACTORS = ("user_id", "meant")
+USER, WORD = FACTORS = ("user_id", "meant")
 RESULT = """
     time_bucket STRING, num_words BIGINT, raw_rate DOUBLE, effect DOUBLE, std_error DOUBLE,
-    user_sd DOUBLE, word_sd DOUBLE, residual_sd DOUBLE
+    user_sd DOUBLE, user_sd_given_hours DOUBLE, word_sd DOUBLE, residual_sd DOUBLE
 """
 
 # A variance estimated at or below zero is replaced by this, which shrinks its effects to nothing.
 LEAST_VARIANCE = 1e-12
 
-
-@dataclass
-class _Absorbed:
-    """What one factor explains of the design: an effect per level and design column, and their products.
-
-    `effects` are SQL expressions over the columns of `levels`. `products` has a row for each design column and one
-    for the mistakes, and a column for each effect.
-    """
-
-    levels: Lookup
-    effects: list[str]
-    products: np.ndarray
+# Terms that differ by less than this, relatively, count as one; the shares do if all users keep the same hours.
+COLLINEAR = 1e-10
 
 
 def word_cases(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -53,117 +47,151 @@ def word_cases(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     judged = closest_spellings(vocabulary(posts, min_length=least), dictionary).select(
         *WORD_KEY,
         "occurrences",
-        F.concat_ws(" ", "lang", F.get("correct_words", 0)).alias("meant"),
+        F.concat_ws(" ", "lang", F.get("correct_words", 0)).alias(WORD),
         (F.col("edit_distance") > 0).alias("is_mistake"),
     )
     verdicts = Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
-    return verdicts.join(word_uses(posts, "user_id", "time_bucket", min_length=least))
+    return verdicts.join(word_uses(posts, USER, "time_bucket", min_length=least))
 
 
 def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes: int = 50) -> DataFrame:
     """Per part of the day: its `effect` on the chance of a mistake against the first part that occurs, morning.
 
-    Passes stop once no effect or standard error moves by more than `tolerance` standard errors.
+    `user_sd` is how much users differ, and `user_sd_given_hours` how much those with the same shares do. Passes stop
+    once no effect or standard error moves by more than `tolerance` standard errors.
     """
-    is_mistake = F.col("is_mistake")
-    cells, totals = materialize_with(
-        cases.groupBy(*FACTORS).agg(
-            F.count("*").alias("size"),
-            F.count_if(is_mistake).alias("mistakes"),
-            *(F.count_if(F.col("time_bucket") == name).alias(name) for name in BUCKETS),
-            *(F.count_if(is_mistake & (F.col("time_bucket") == name)).alias(f"{name}_mistakes") for name in BUCKETS),
-        ),
-        **{column: F.sum(column) for name in BUCKETS for column in (name, f"{name}_mistakes")},
+    counted, sizes = materialize_with(
+        cases.groupBy(*FACTORS, "time_bucket", "is_mistake").agg(F.count("*").alias("size")),
+        **{name: F.expr(f"sum(if(time_bucket = '{name}', size, 0))") for name in BUCKETS},
     )
-    buckets = [name for name in BUCKETS if totals[name]]
-    rows = []
+    buckets, rows = [name for name in BUCKETS if sizes[name]], []
     if buckets:
-        sizes = np.array([totals[name] for name in buckets], dtype=float)
-        mistakes = np.array([totals[f"{name}_mistakes"] for name in buckets], dtype=float)
-        variances = _variances(cells, buckets, sizes, mistakes)
-        estimates = _backfit(cells, buckets, sizes, mistakes, variances, tolerance, max_passes)
-        figures = np.column_stack([sizes, mistakes / sizes, *estimates])
-        rows = [(name, *row, *np.sqrt(variances).tolist()) for name, row in zip(buckets, figures.tolist())]
+        design = _Design(counted, buckets)
+        estimates, variances = _backfit(design, len(buckets), tolerance, max_passes)
+        for name, mistakes, estimate in zip(buckets, design.products[-1].tolist(), estimates.T.tolist()):
+            rows.append((name, sizes[name], mistakes / sizes[name], *estimate, *np.sqrt(variances).tolist()))
     result = constant_rows(cases.sparkSession, rows, RESULT).withColumn("z", F.try_divide("effect", "std_error"))
     return result.withColumn("p_value", normal_two_sided(F.col("z")))
 
 
-def _variances(cells: DataFrame, buckets: list[str], sizes: np.ndarray, mistakes: np.ndarray) -> np.ndarray:
-    """The variances of users, words and noise, from equating three sums of squares with their expectations."""
-    rates, n = mistakes / sizes, sizes.sum()
-    residual = F.col("mistakes") - sum(F.col(name) * rate for name, rate in zip(buckets, rates.tolist()))
-    size = F.col("size")
-    users, words = (
-        cells.groupBy(factor)
-        .agg(F.sum(size).alias("size"), F.sum(size**2).alias("cell_squares"), F.sum(residual).alias("residual"))
-        .agg(
-            F.count("*").alias("levels"),
-            F.sum(F.col("residual") ** 2 / size).alias("between"),
-            F.sum(F.col("cell_squares") / size).alias("crossing"),
-            F.sum(size**2 / float(n)).alias("imbalance"),
-        )
-        .first()
-        for factor in FACTORS
-    )
-    expected = np.array([[n, users.crossing, users.levels], [words.crossing, n, words.levels], [n, n, n]])
-    observed = [users.between, words.between, (mistakes * (1 - rates)).sum()]
-    variances = np.linalg.lstsq(expected - [users.imbalance, words.imbalance, 1], observed, rcond=None)[0]
-    return np.maximum(variances, LEAST_VARIANCE)
-
-
-def _backfit(
-    cells: DataFrame,
-    buckets: list[str],
-    sizes: np.ndarray,
-    mistakes: np.ndarray,
-    variances: np.ndarray,
-    tolerance: float,
-    max_passes: int,
-) -> np.ndarray:
-    """The effects against the first bucket, and their standard errors."""
-    contrasts = np.eye(len(buckets)) - np.eye(len(buckets))[0]
-    words, estimates = None, np.full((2, len(buckets)), np.inf)
+class _Design:
+    """The cases in the form that the fit reads.
+
+    Attributes:
+        terms: an indicator for each bucket, then the user's share of each bucket but the first.
+        columns: the terms and, last, `mistakes`.
+        cells: per user and word, the `size` in cases and the sum of each column.
+        products: the sum over all cases of the product of every two columns.
+        sums: the sum of each column over all cases.
+        size: the number of cases.
+    """
+
+    def __init__(self, counted: DataFrame, buckets: list[str]) -> None:
+        shares = {f"{name}_share": F.expr(f"sum(size * {name}) / sum(size)") for name in buckets[1:]}
+        self.terms = [*buckets, *shares]
+        self.columns = [*self.terms, "mistakes"]
+
+        indicators = [f"double(time_bucket = '{name}') AS {name}" for name in buckets]
+        marked = counted.selectExpr(*FACTORS, "size", *indicators, "double(is_mistake) AS mistakes")
+        users = marked.groupBy(USER).agg(F.count("*").alias("rows"), *(shares[name].alias(name) for name in shares))
+        cases = Lookup(users, [USER], "rows").join(marked)
+        sums = [F.expr(f"sum(size * {name}) AS {name}") for name in self.columns]
+        self.cells = materialize(cases.groupBy(*FACTORS).agg(F.sum("size").alias("size"), *sums))
+        self.products = _sum_products(cases, "size", self.columns, self.columns)
+        self.sums = self.products[: len(buckets)].sum(axis=0)
+        self.size = self.sums[: len(buckets)].sum()
+
+    def centred(self, products: np.ndarray) -> np.ndarray:
+        """Sums of products of the columns, taken around the columns' means."""
+        return products - np.outer(self.sums, self.sums) / self.size
+
+
+@dataclass
+class _Absorbed:
+    """What one factor explains of the terms: an effect per level and term, and their products with the columns.
+
+    `effects` are SQL expressions over `levels`. `products` has a row for each column of the design and a column
+    for each effect.
+    """
+
+    levels: Lookup
+    effects: list[str]
+    products: np.ndarray
+
+
+class _Moments:
+    """The residuals' sums of squares between users, between words and in all, as functions of the coefficients."""
+
+    def __init__(self, design: _Design) -> None:
+        sums = [F.sum(name).alias(name) for name in ("size", *design.columns)]
+        levels = [design.cells.groupBy(factor).agg(*sums, F.expr("sum(pow(size, 2)) AS squares")) for factor in FACTORS]
+        between = [_sum_products(rows, "1 / size", design.columns, design.columns) for rows in levels]
+        self._products = design.centred(np.array([*between, design.products]))
+
+        layout = ("count(*) AS levels", "sum(squares / size) AS crossing", "sum(pow(size, 2)) / sum(size) AS imbalance")
+        users, words = (rows.selectExpr(*layout).first() for rows in levels)
+        n = design.size
+        expected = np.array([[n, users.crossing, users.levels], [words.crossing, n, words.levels], [n, n, n]])
+        self._expected = expected - [users.imbalance, words.imbalance, 1]
+
+    def variances(self, coefficients: np.ndarray) -> np.ndarray:
+        """The variances of users, words and noise at which the three sums of squares are the expected ones."""
+        to_residual = np.append(-coefficients, 1)
+        observed = self._products @ to_residual @ to_residual
+        return np.maximum(np.linalg.lstsq(self._expected, observed, rcond=None)[0], LEAST_VARIANCE)
+
+
+def _backfit(design: _Design, num_buckets: int, tolerance: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The effects against the first bucket with their standard errors, and the four variances of the result."""
+    indicators, moments = np.eye(num_buckets, len(design.terms)), _Moments(design)
+    contrasts = indicators - indicators[0]
+    coefficients, _ = _solve(design.products[:, :-1])
+    words, estimates = None, np.inf
     for _ in range(max_passes):
-        users = _absorb(cells, buckets, "user_id", variances[2] / variances[0], words)
-        words = _absorb(cells, buckets, "meant", variances[2] / variances[1], users)
-        left_over = np.vstack([np.diag(sizes), mistakes]) - users.products - words.products
-        inverse = np.linalg.pinv(left_over[:-1].T)
-        errors = np.sqrt(np.abs(variances[2] * np.diag(contrasts @ inverse @ contrasts.T)))
-        previous, estimates = estimates, np.array([contrasts @ inverse @ left_over[-1], errors])
+        variances = user_variance, word_variance, noise = moments.variances(coefficients)
+        users = _absorb(design, USER, noise / user_variance, words)
+        words = _absorb(design, WORD, noise / word_variance, users)
+        coefficients, inverse = _solve(design.products[:, :-1] - users.products - words.products)
+        errors = np.sqrt(np.abs(noise * np.diag(contrasts @ inverse @ contrasts.T)))
+        previous, estimates = estimates, np.array([contrasts @ coefficients, errors])
         if (np.abs(estimates - previous) <= tolerance * errors).all():
             break
     else:
         warnings.warn(f"the mixed model has not settled after {max_passes} passes", stacklevel=3)
-    return estimates
+    shares = slice(num_buckets, len(design.terms))
+    by_hours = coefficients[shares] @ design.centred(design.products)[shares, shares] @ coefficients[shares]
+    return estimates, np.append(user_variance + abs(by_hours) / design.size, variances)
+
+
+def _solve(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients from normal equations whose right-hand side is the last row, and the inverse of the others."""
+    inverse = np.linalg.pinv(products[:-1].T, COLLINEAR)
+    return inverse @ products[-1], inverse
 
 
-def _absorb(cells: DataFrame, buckets: list[str], factor: str, shrinkage: float, other: _Absorbed | None) -> _Absorbed:
-    """Fit one factor's effects, shrunken and summing to zero, to what the other factor leaves of the design."""
-    rest = buckets
+def _absorb(design: _Design, factor: str, shrinkage: float, other: _Absorbed | None) -> _Absorbed:
+    """Fit one factor's effects, shrunken and summing to zero, to what the other factor leaves of the terms."""
+    cells, rest = design.cells, design.terms
     if other is not None:
         cells = other.levels.join(cells)
-        rest = [f"{name} - size * {effect}" for name, effect in zip(buckets, other.effects)]
-    observed = [*buckets, "mistakes"]
-    levels = Lookup(
-        cells.groupBy(factor).agg(
-            F.count("*").alias("cells"),
-            (1 / (F.sum("size") + float(shrinkage))).alias("gain"),
-            _sums_and_one(rest).alias("rest"),
-            _sums_and_one(observed).alias("observed"),
-        ),
-        [factor],
-        "cells",
+        rest = [f"{name} - size * {effect}" for name, effect in zip(design.terms, other.effects)]
+    lefts = {f"left_{name}": expression for name, expression in zip(design.terms, rest)}
+    totals = {f"total_{name}": name for name in design.columns}
+    sums_by_level = cells.groupBy(factor).agg(
+        F.count("*").alias("cells"),
+        (1 / (F.sum("size") + float(shrinkage))).alias("gain"),
+        *(F.expr(f"sum({expression}) AS {name}") for name, expression in (lefts | totals).items()),
     )
+    levels = Lookup(sums_by_level, [factor], "cells")
 
-    # The constant that ends both arrays makes the last row and column the plain sums that centring needs.
-    shape = (len(observed) + 1, len(rest) + 1)
-    products = [f"sum(gain * observed[{row}] * rest[{column}])" for row, column in np.ndindex(shape)]
-    sums = np.reshape(levels.table.selectExpr(*products).first(), shape)
+    # The constant that ends both lists makes the last row and column the plain sums that centring needs.
+    sums = _sum_products(levels.table, "gain", [*totals, "1"], [*lefts, "1"])
     centres = sums[-1, :-1] / sums[-1, -1]
-    effects = [f"gain * (rest[{column}] - double('{centre!r}'))" for column, centre in enumerate(centres.tolist())]
+    effects = [f"gain * ({name} - double('{centre!r}'))" for name, centre in zip(lefts, centres.tolist())]
     return _Absorbed(levels, effects, sums[:-1, :-1] - np.outer(sums[:-1, -1], centres))
 
 
-def _sums_and_one(expressions: list[str]) -> Column:
-    """Aggregate: an array of the expressions' sums, followed by the constant 1."""
-    return F.array(*(F.expr(f"sum({expression})") for expression in expressions), F.lit(1.0))
+def _sum_products(rows: DataFrame, weight: str, left: list[str], right: list[str]) -> np.ndarray:
+    """The matrix of the weighted sums of each left column times each right one."""
+    sums = ", ".join(f"sum({weight} * {one} * {other})" for one in left for other in right)
+    return np.reshape(rows.selectExpr(f"array({sums})").first(), (len(left), len(right)))

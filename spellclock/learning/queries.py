@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spellclock.inputs import load_checked_uses, load_prepared, load_texts, load_vocabulary
-from spellclock.learning import context, language, mixed_model, regression, rhythms, typos
+from spellclock.learning import context, language, mixed_model, regression, rhythms, time_zones, typos
 from spellclock.operators.scoring import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.workspace import fan_out
@@ -16,7 +16,7 @@ def learn_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_utc_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's UTC offset as learned from when and in which language they post."""
-    return rhythms.predict_offsets(read_posts(spark, data_dir))
+    return time_zones.predict_offsets(read_posts(spark, data_dir))
 
 
 def cluster_daily_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:

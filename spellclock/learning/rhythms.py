@@ -1,135 +1,55 @@
-"""What the times of a user's posts tell about them: their time zone and their daily rhythm."""
+"""Users grouped by the hours of their local day in which they post."""
 
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import epoch_millis
-from spellclock.learning.training import in_fixed_order, is_held_out
+from spellclock.functions.clock import HOURS_PER_DAY
+from spellclock.functions.shares import histogram
+from spellclock.learning.training import in_fixed_order
 from spellclock.operators.activity import with_local_time
-from spellclock.operators.lookup import Lookup
-from spellclock.sources.workspace import materialize, materialize_with, side_by_side
+from spellclock.sources.workspace import materialize_with, side_by_side
 
-HOURS = 24
+MAX_ITERATIONS = 200
 
-# Times of day and offsets are handled in quarters of an hour around the clock.
-SLOT_SECONDS = 900
-SLOTS = 96
 
-# Posts come in bursts, so each counts as less than one independent sighting of its author.
-WEIGHT_OF_A_POST = 0.4
-
-# How many users' worth of the wider group's offsets are mixed into those of a narrower one.
-PRIOR_USERS = 5
-
-
-def predict_offsets(posts: DataFrame, min_posts: int = 10) -> DataFrame:
-    """Predict the UTC offset of every user with `min_posts` timed posts, from when and in which language they post.
+def cluster_rhythms(posts: DataFrame, clusters: int = 4, min_posts: int = 20, starts: int = 3) -> DataFrame:
+    """Group the users with `min_posts` timed posts by their shares of posts over the 24 local hours.
 
-    Users who are not held out teach two things: how posting varies over the local day, and which offsets go with
-    a language and profile language. Bayes' rule weighs the offsets for each user, and the answer is the one with
-    the least expected error around the clock. What is learned from all users is a grid of 96 by 96 quarter hours.
+    The best of `starts` runs of k-means wins. There are fewer clusters only if there are fewer distinct profiles.
     """
-    users = materialize(_posting_habits(posts, min_posts))
-    shift = F.pmod(F.round(F.col("known_offset") / SLOT_SECONDS), SLOTS).cast("int")
-    users = users.withColumn("shift", F.when(~F.col("held_out"), shift))
-
-    overall, curve = np.full(SLOTS, 1 / SLOTS), np.full(SLOTS, 1 / SLOTS)
-    taught = users.dropna(subset="shift").select("shift", "num_posts", F.posexplode("by_slot").alias("slot", "posts"))
-    grid = taught.groupBy("shift", "slot").agg(F.sum(F.col("posts") / F.col("num_posts")).alias("users"))
-    for cell in sorted(grid.collect()):
-        overall[cell.shift] += cell.users
-        curve[(cell.slot + cell.shift) % SLOTS] += cell.users
+    users, seen = materialize_with(_profiles(posts, min_posts), count=F.count("*"))
+    clusters = users.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        return _with_distance(users.withColumn("cluster", F.lit(0)))
+    points = in_fixed_order(users.withColumn("features", array_to_vector("profile")), seen["count"], "user_id")
+    runs = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster") for seed in range(starts)]
+    fits = side_by_side(posts.sparkSession, *(partial(run.fit, points) for run in runs))
+    return _with_distance(min(fits, key=lambda fit: fit.summary.trainingCost).transform(points))
 
-    for name, group in {"by_lang": ["lang"], "by_langs": ["lang", "user_lang"]}.items():
-        cells = users.groupBy(*group, "shift").count()
-        offsets = cells.groupBy(*group).agg(_histogram("shift", SLOTS).alias(name), F.sum("count").alias("members"))
-        users = Lookup(offsets, group, "members").join(users)
 
-    steps = np.arange(SLOTS)
-    apart = np.minimum((steps[:, None] - steps) % SLOTS, (steps - steps[:, None]) % SLOTS)
-    log_activity = np.log((apart <= 2) @ curve)[(steps[:, None] + steps) % SLOTS]
-
-    @F.pandas_udf("int")
-    def best_offset(by_slot: pd.Series, by_lang: pd.Series, by_langs: pd.Series) -> pd.Series:
-        prior = overall[None, :]
-        for counts in (by_lang, by_langs):
-            prior = np.stack(counts) + PRIOR_USERS * prior / prior.sum(axis=1, keepdims=True)
-        belief = np.log(prior) + WEIGHT_OF_A_POST * np.stack(by_slot) @ log_activity
-        best = (np.exp(belief - belief.max(axis=1, keepdims=True)) @ apart).argmin(axis=1)
-        return pd.Series(np.where(best > SLOTS // 2, best - SLOTS, best) * SLOT_SECONDS)
-
-    predicted = best_offset("by_slot", "by_lang", "by_langs")
-    return users.select("user_id", "known_offset", "held_out", predicted.alias("predicted_offset"))
-
-
-def cluster_rhythms(posts: DataFrame, clusters: int = 4, min_posts: int = 20, starts: int = 3) -> DataFrame:
-    """Group the users with `min_posts` timed posts by their shares of posts over the 24 local hours, with k-means."""
+def _profiles(posts: DataFrame, min_posts: int) -> DataFrame:
     cells = with_local_time(posts).dropna(subset=["user_id", "hour"]).groupBy("user_id", "hour").count()
-    users, seen = materialize_with(
-        cells.groupBy("user_id")
-        .agg(F.sum("count").alias("num_posts"), _histogram("hour", HOURS).alias("by_hour"))
-        .where(F.col("num_posts") >= min_posts)
-        .select(
-            "user_id",
-            "num_posts",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
-            F.transform("by_hour", lambda count: count / F.col("num_posts")).alias("profile"),
-        ),
-        count=F.count("*"),
+    users = cells.groupBy("user_id").agg(
+        F.sum("count").alias("num_posts"), histogram("hour", "count", HOURS_PER_DAY).alias("by_hour")
     )
-    if seen["count"]:
-        points = in_fixed_order(users.withColumn("features", array_to_vector("profile")), seen["count"], "user_id")
-        attempts = [KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster") for seed in range(starts)]
-        fits = side_by_side(posts.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-        users = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-    else:
-        users = users.withColumn("cluster", F.lit(0))
+    return users.where(F.col("num_posts") >= min_posts).selectExpr(
+        "user_id",
+        "num_posts",
+        "int(array_position(by_hour, array_max(by_hour)) - 1) AS peak_hour",
+        "transform(by_hour, posts -> posts / num_posts) AS profile",
+    )
+
 
-    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
+def _with_distance(users: DataFrame) -> DataFrame:
+    """Each user's distance from the mean profile of their cluster. Only a row per cluster is broadcast."""
+    centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS_PER_DAY)))
     centres = users.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return users.join(F.broadcast(centres), "cluster").select(
         "user_id", "num_posts", "peak_hour", "cluster", distance.alias("distance")
     )
-
-
-def _posting_habits(posts: DataFrame, min_posts: int) -> DataFrame:
-    """Per user: posts `by_slot` of the UTC day, and their commonest offset, language and profile language."""
-    slot = (F.floor(epoch_millis() / (1000 * SLOT_SECONDS)) % SLOTS).cast("int")
-    timed = posts.withColumn("slot", slot).dropna(subset=["user_id", "slot"]).fillna("", ["lang", "user_lang"])
-    times = (
-        timed.groupBy("user_id", "slot")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("num_posts"), _histogram("slot", SLOTS).alias("by_slot"))
-        .where(F.col("num_posts") >= min_posts)
-    )
-    offsets = _commonest(timed.dropna(subset="utc_offset"), "utc_offset").toDF("user_id", "known_offset")
-    described = times.join(_commonest(timed, "lang", "user_lang"), "user_id").join(offsets, "user_id", "left")
-    return described.withColumn("held_out", is_held_out("user_id"))
-
-
-def _commonest(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each user's most frequent values of the columns, the smallest on ties."""
-    ranked = F.struct((-F.col("count")).alias("rarity"), *columns)
-    best = rows.groupBy("user_id", *columns).count().groupBy("user_id").agg(F.min(ranked).alias("best"))
-    return best.select("user_id", "best.*").drop("rarity")
-
-
-def _histogram(bin_number: str, bins: int) -> Column:
-    """Aggregate: the `count` of each bin as an array, from at most one row per bin. Null bins are left out."""
-    entry = F.when(F.col(bin_number).isNotNull(), F.struct(bin_number, "count"))
-    return F.aggregate(
-        F.collect_list(entry),
-        F.array_repeat(F.lit(0).cast("long"), bins),
-        lambda counts, cell: F.concat(
-            F.slice(counts, 1, cell[bin_number]), F.array(cell["count"]), F.slice(counts, cell[bin_number] + 2, bins)
-        ),
-    )

@@ -1,7 +1,6 @@
 """Queries that show the single steps of the study. Each takes a session and a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spellclock.functions.clock import CLOCK_BUCKETS
 from spellclock.functions.text import token_count

@@ -7,10 +7,14 @@ and are used to test the Spark jobs. `{{name}}` in a file stands for the content
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name. Sampled, estimated and learned results have none."""
+    return name in _FILES
 
 
 def statement(name: str) -> str:
     """The named statement with all its parts filled in. It reads the input tables as views of their own names."""
-    (file,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(part.group(1)), file.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(part.group(1)), _FILES[name].read_text(encoding="utf-8"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import MILLIS_PER_HOUR, epoch_millis
+from spellclock.functions.clock import HOURS_PER_DAY, MILLIS_PER_HOUR, epoch_millis
 
 
 def flag_automated(posts: DataFrame, min_posts: int = 20, sleepless_hours: int = 20) -> DataFrame:
@@ -21,9 +21,9 @@ def flag_automated(posts: DataFrame, min_posts: int = 20, sleepless_hours: int =
         .where(F.col("num_posts") >= min_posts)
     )
     hour = F.floor(epoch_millis() / MILLIS_PER_HOUR)
-    hour_bit = F.call_function("shiftleft", F.lit(1), (hour % 24).cast("int"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), (hour % HOURS_PER_DAY).cast("int"))
     stamina = (
-        distinct.groupBy("user_id", F.floor(hour / 24).alias("date"))
+        distinct.groupBy("user_id", F.floor(hour / HOURS_PER_DAY).alias("date"))
         .agg(F.bit_count(F.bit_or(hour_bit)).alias("hours"))
         .groupBy("user_id")
         .agg(F.max("hours").alias("max_daily_hours"))

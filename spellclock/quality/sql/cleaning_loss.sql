@@ -1,7 +1,11 @@
 WITH swept AS (
     SELECT
         day, lang, text, len({{text_tokens}}) AS by_default,
-        CASE WHEN text LIKE 'RT @%' THEN 'repost' WHEN regexp_matches(text, '[#@]') THEN 'tagged' ELSE 'plain' END AS kind
+        CASE
+            WHEN text LIKE 'RT @%' THEN 'repost'
+            WHEN regexp_matches(text, '[#@]') THEN 'tagged'
+            ELSE 'plain'
+        END AS kind
     FROM (SELECT *, {{cleaned_text}} AS clean_text FROM posts WHERE text IS NOT NULL AND lang IN ('en', 'nl'))
 ),
 counted AS (

@@ -10,7 +10,8 @@ sums AS (
     SELECT
         time_bucket, count(mean_rank) AS blocks, coalesce(sum(mean_rank), 0) AS rank_sum,
         sum(mean_rank * mean_rank) AS squares
-    FROM (SELECT unnest(['morning', 'afternoon', 'evening', 'night']) AS time_bucket) LEFT JOIN ranked USING (time_bucket)
+    FROM (SELECT unnest(['morning', 'afternoon', 'evening', 'night']) AS time_bucket)
+    LEFT JOIN ranked USING (time_bucket)
     GROUP BY time_bucket
 ),
 tested AS (

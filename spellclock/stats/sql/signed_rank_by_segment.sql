@@ -18,7 +18,8 @@ differences AS (
 comparisons AS (
     SELECT struct_pack(segment, bucket_1, bucket_2) AS comparison
     FROM (
-        SELECT *, unnest(['en', 'nl', 'verified', 'unverified', 'three_buckets', 'four_buckets', 'own_posts']) AS segment
+        SELECT
+            *, unnest(['en', 'nl', 'verified', 'unverified', 'three_buckets', 'four_buckets', 'own_posts']) AS segment
         FROM ({{bucket_pairs}})
     )
 )

@@ -4,15 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import BUCKETS
+from spellclock.functions.clock import BUCKETS, HOURS_PER_DAY
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.ranks import value_positions
 from spellclock.rules import DECIMALS
 from spellclock.sources.tables import constant_rows
 from spellclock.sources.workspace import materialize_with
 
-HOURS = 24
-
 
 def spelling_profiles(scored: DataFrame) -> DataFrame:
     """Per user: their mean ratio, the share of users who do better, and their worst part of the day."""
@@ -70,7 +68,8 @@ def hour_effects(scored: DataFrame) -> DataFrame:
         )
     )
 
-    posts, totals, explained, overlap = np.zeros(HOURS), np.zeros(HOURS), np.zeros(HOURS), np.zeros((HOURS, HOURS))
+    posts, totals, explained = np.zeros((3, HOURS_PER_DAY))
+    overlap = np.zeros((HOURS_PER_DAY, HOURS_PER_DAY))
     for entry in sums.collect():
         overlap[entry.hour, entry.other_hour] = entry.overlap
         explained[entry.hour] += entry.explained
@@ -87,7 +86,7 @@ def hour_effects(scored: DataFrame) -> DataFrame:
 
 def _solve_hour_terms(posts: np.ndarray, totals: np.ndarray, explained: np.ndarray, overlap: np.ndarray) -> np.ndarray:
     """The fit leaves one level open in each group of hours that users link; the group's mean ratio settles it."""
-    linked = np.linalg.matrix_power(overlap > 0, HOURS)
+    linked = np.linalg.matrix_power(overlap > 0, HOURS_PER_DAY)
     group_posts = linked @ posts
     keep_group_mean = linked * np.outer(posts / group_posts, posts)
     deviations = np.linalg.solve(np.diag(posts) - overlap + keep_group_mean, totals - explained)

@@ -8,7 +8,7 @@ from spellclock.inputs import load_dictionary, load_prepared, load_texts, load_v
 from spellclock.operators.dictionary import WORD_KEY
 from spellclock.operators.matching import closest_spellings
 from spellclock.operators.queries import mistake_occurrences
-from spellclock.operators.scoring import locate_mistakes, vocabulary, with_clean_text, word_uses
+from spellclock.operators.scoring import locate_mistakes, with_clean_text, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.day_table import DayTable
 from spellclock.sources.tables import read_posts

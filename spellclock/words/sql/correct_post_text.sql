@@ -12,7 +12,10 @@ placed AS (
 ),
 rewritten AS (
     SELECT
-        lang, clean_text, string_agg(coalesce(replacement, word), ' ' ORDER BY place) AS text, count(replacement) AS fixes
+        lang,
+        clean_text,
+        string_agg(coalesce(replacement, word), ' ' ORDER BY place) AS text,
+        count(replacement) AS fixes
     FROM placed LEFT JOIN replacements USING (lang, word)
     GROUP BY lang, clean_text
 )

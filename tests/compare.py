@@ -1,6 +1,8 @@
-"""Comparing a Spark result with the same result in DuckDB."""
+"""Comparing Spark results with expected rows and with the same results in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -32,13 +34,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), open_tables(data_dir).sql(sql).to_arrow_table()
+    expected = open_tables(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))
