@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spellclock import catalog
 from spellclock.operators.dictionary import Dictionary
 from spellclock.plans import study
+from spellclock.plans.deletions import remove_deleted
 from spellclock.plans.output import StudyOutput
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, MatchRules, StudyRules
 from spellclock.session import build_session
-from spellclock.sources.archive import archive_days, read_archive
+from spellclock.sources.archive import archive_days, read_archive, stream_archive
+from spellclock.sources.schemas import DELETE_NOTICES
 from spellclock.sources.wordlists import read_word_file
+from spellclock.streaming.intake import ArchiveIngest
 
 SHOWN_ROWS = 20
 SHOWN_CHARACTERS = 60
@@ -36,13 +39,13 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     days = argparse.ArgumentParser(add_help=False)
     days.add_argument("--days", type=parse_days, help="days and ranges, as in 2017-01-01..2017-01-03,2017-01-07")
-    archive = argparse.ArgumentParser(add_help=False, parents=[days])
+    archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--archive", required=True, help="folder that holds YYYY-MM/DD/HH/NAME.json.bz2")
 
     parser = argparse.ArgumentParser(prog="spellclock", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    command = commands.add_parser("study", parents=[archive], help="score an archive's days and run the six tests")
+    command = commands.add_parser("study", parents=[archive, days], help="score an archive and run the six tests")
     command.add_argument("--english", required=True, help="English word list, one entry per line")
     command.add_argument("--dutch", required=True, help="Dutch word list, one entry per line")
     command.add_argument("--output", required=True, help="folder for the daily tables and the reports")
@@ -54,7 +57,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="output folder of an earlier study")
     command.set_defaults(run=_analyse)
 
-    command = commands.add_parser("preview", parents=[archive], help="show the first posts of an archive")
+    command = commands.add_parser("withdraw", help="take posts that their authors deleted out of stored scores")
+    command.add_argument("--output", required=True, help="output folder of an earlier study")
+    command.add_argument("--notices", required=True, help="Parquet table of delete notices: post_id and user_id")
+    command.set_defaults(run=_withdraw)
+
+    command = commands.add_parser("ingest", parents=[archive], help="add an archive's new files to a table of posts")
+    command.add_argument("--output", required=True, help="folder for the table and the stream's checkpoint")
+    command.set_defaults(run=_ingest)
+
+    command = commands.add_parser("preview", parents=[archive, days], help="show the first posts of an archive")
     command.set_defaults(run=_preview)
 
     command = commands.add_parser("query", help="run one query on a folder of input tables")
@@ -109,11 +121,19 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    output = StudyOutput(spark, arguments.output)
-    days = arguments.days or sorted(output.complete_days)
-    if not days or output.missing(days):
-        raise SystemExit(f"{arguments.output} holds no finished scores for {_name_days(output.missing(days))}")
-    return study.analyse(output, days)
+    output = _earlier_study(spark, arguments.output, arguments.days or ())
+    return study.analyse(output, arguments.days or output.complete_days)
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    notices = spark.read.schema(DELETE_NOTICES).parquet(arguments.notices)
+    return remove_deleted(_earlier_study(spark, arguments.output).scored, notices)
+
+
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    job = ArchiveIngest(spark, arguments.output)
+    job.catch_up(stream_archive(spark, arguments.archive))
+    return job.read()
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -135,6 +155,13 @@ def _list_queries() -> None:
             print(f"  {name:<32}{catalog.summary(query)}")
 
 
+def _earlier_study(spark: SparkSession, folder: str, days: Sequence[str] = ()) -> StudyOutput:
+    output = StudyOutput(spark, folder)
+    if not output.complete_days or output.missing(days):
+        raise SystemExit(f"{folder} holds no finished scores for {_name_days(output.missing(days))}")
+    return output
+
+
 def _present_days(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
     """The days asked for. A mistyped folder or date must not pass for an empty day and replace its stored results."""
     present = archive_days(spark, arguments.archive)

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 # Unicode white space and the four information separators.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
+# Any other character. Naming printable ASCII first spares nearly all of them the look-up.
+TOKEN_CHARACTER = f"[!-~[^{WHITE_SPACE}]]"
+
 # Letters, numbers and the underscore. U+10000 is a letter anyway: Java looks behind by whole code
 # points only if the pattern itself holds a character from beyond the basic plane.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
 # What cleaning deletes. A tag starts with a punctuation mark, so one pass finds both.
-LINK = rf"https?://[^{WHITE_SPACE}]+"
+LINK = rf"https?://{TOKEN_CHARACTER}+"
 REPOST_MARK = rf"RT(?<!{WORD_CHARACTER}RT)(?!{WORD_CHARACTER})"
 PUNCTUATION_OR_TAG_TO_LAST_SPACE = rf"\p{{Punct}}(?:(?<=[#@])[^\n]+[{WHITE_SPACE}])?"
-PUNCTUATION_OR_TAG = rf"\p{{Punct}}(?:(?<=[#@])[^{WHITE_SPACE}]+)?"
+PUNCTUATION_OR_TAG = rf"\p{{Punct}}(?:(?<=[#@]){TOKEN_CHARACTER}+)?"
 
 REPOST_PREFIX = "RT @"
 
@@ -34,7 +37,7 @@ def clean_text(text: Column | str, *, by_word: bool = False, strip_links: bool =
 
 def tokens(cleaned: Column | str, min_length: int = 1) -> Column:
     """The runs without white space that have at least `min_length` code points, in order."""
-    return F.regexp_extract_all(cleaned, F.lit(f"[^{WHITE_SPACE}]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(cleaned, F.lit(f"{TOKEN_CHARACTER}{{{min_length},}}+"), 0)
 
 
 def token_count(cleaned: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spellclock.functions.text import tokens
 from spellclock.learning.training import is_held_out
 from spellclock.rules import LANGUAGES
-from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.sources.workspace import materialize_with, with_row_numbers
 
 LABELS = (*LANGUAGES, "other")
 
@@ -26,12 +26,10 @@ def predict_languages(cleaned: DataFrame, min_tokens: int = 3) -> DataFrame:
     lang = F.col("lang")
     label = F.when(lang.isin(*LANGUAGES), lang).when(lang.rlike(r"\A[a-z]{2}\z"), "other")
     described = ["day", "id", "user_id", "label", "held_out"]
-    posts = materialize(
-        cleaned.withColumns({"label": label, "held_out": is_held_out("user_id"), "words": tokens("clean_text")})
-        .where(F.col("user_id").isNotNull())
-        .select(*described, F.monotonically_increasing_id().alias("row"), _features(F.col("words")).alias("features"))
-    ).where(F.size("features") >= 2 * min_tokens)
-    evidence = posts.withColumn("feature", F.explode("features"))
+    labelled = cleaned.dropna(subset="user_id").withColumns({"label": label, "held_out": is_held_out("user_id")})
+    posts = with_row_numbers(labelled.select(*described, tokens("clean_text").alias("words")))
+    words = posts.where(F.size("words") >= min_tokens).withColumn("word", F.explode("words"))
+    evidence = words.withColumn("feature", F.explode(_features(F.col("word"))))
 
     counts, totals = materialize_with(
         evidence.where(F.col("label").isNotNull() & ~F.col("held_out"))
@@ -56,8 +54,7 @@ def predict_languages(cleaned: DataFrame, min_tokens: int = 3) -> DataFrame:
     return scores.select(*described, predicted.alias("predicted"), confidence.alias("confidence"))
 
 
-def _features(words: Column) -> Column:
+def _features(word: Column) -> Column:
     """Two features per word: the word, and its last two characters, which speak for words never seen before."""
-    whole = F.transform(words, lambda word: F.pmod(F.hash(word), FEATURES))
-    endings = F.transform(words, lambda word: F.pmod(F.hash(F.lit("ending"), F.substring(word, -2, 2)), FEATURES))
-    return F.concat(whole, endings)
+    hashes = F.hash(word), F.hash(F.lit("ending"), F.substring(word, -2, 2))
+    return F.array(*(F.pmod(value, FEATURES) for value in hashes))

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.clock import BUCKETS
 from spellclock.functions.distributions import normal_two_sided
-from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings
-from spellclock.operators.scoring import vocabulary, word_uses
+from spellclock.operators.scoring import long_uses, vocabulary
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.tables import constant_rows
 from spellclock.sources.workspace import materialize, materialize_with
@@ -43,15 +42,14 @@ COLLINEAR = 1e-10
 
 def word_cases(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Every checked token with its user, part of the day, `is_mistake` and the word `meant`, its first closest one."""
-    posts, least = cleaned.where(has_study_language(exact=True)), DEFAULT_MATCH.min_word_len
-    judged = closest_spellings(vocabulary(posts, min_length=least), dictionary).select(
+    judged = closest_spellings(vocabulary(cleaned, min_length=DEFAULT_MATCH.min_word_len), dictionary).select(
         *WORD_KEY,
         "occurrences",
         F.concat_ws(" ", "lang", F.get("correct_words", 0)).alias(WORD),
         (F.col("edit_distance") > 0).alias("is_mistake"),
     )
     verdicts = Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
-    return verdicts.join(word_uses(posts, USER, "time_bucket", min_length=least))
+    return verdicts.join(long_uses(cleaned, USER, "time_bucket"))
 
 
 def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes: int = 50) -> DataFrame:

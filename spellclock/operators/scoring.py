@@ -38,6 +38,11 @@ def word_uses(cleaned: DataFrame, *columns: str, min_length: int = 1) -> DataFra
     return cleaned.select(*columns, "lang", F.explode(tokens("clean_text", min_length)).alias("word"))
 
 
+def long_uses(cleaned: DataFrame, *columns: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
+    """The `word_uses` that the checker looks at: long enough, and in a language that has a dictionary."""
+    return word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=rules.min_word_len)
+
+
 def vocabulary(cleaned: DataFrame, *columns: str, min_length: int = 1) -> DataFrame:
     """The `occurrences` of every word in the languages that have a dictionary, per value of the named columns."""
     uses = word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=min_length)
@@ -54,8 +59,7 @@ def checked_uses(
     cleaned: DataFrame, dictionary: Dictionary, *columns: str, rules: MatchRules = DEFAULT_MATCH
 ) -> DataFrame:
     """One row per token that has a candidate, with `lang`, `word`, `is_mistake` and the named columns of its post."""
-    uses = word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=rules.min_word_len)
-    return word_verdicts(cleaned, dictionary, rules).join(uses)
+    return word_verdicts(cleaned, dictionary, rules).join(long_uses(cleaned, *columns, rules=rules))
 
 
 def judged_uses(cleaned: DataFrame, verdicts: Lookup, min_length: int = DEFAULT_MATCH.min_word_len) -> DataFrame:
@@ -125,10 +129,13 @@ def spell_check(
     return with_scores(cleaned, pooled_counts(cleaned, verdicts, rules)), spellings_by_day(spellings)
 
 
-def mistaken_words(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> Lookup:
-    """`edit_distance` and `correct_words` for every misspelled word of the posts."""
-    spellings = closest_spellings(vocabulary(cleaned), dictionary, rules).drop("is_listed")
-    return Lookup(spellings, WORD_KEY, "occurrences", where=F.col("edit_distance") > 0)
+def mistaken_words(
+    cleaned: DataFrame, dictionary: Dictionary, facts: Sequence[Column | str], rules: MatchRules = DEFAULT_MATCH
+) -> Lookup:
+    """For every misspelled word of the posts, the `facts` drawn from its `edit_distance` and `correct_words`."""
+    spellings = closest_spellings(vocabulary(cleaned, min_length=rules.min_word_len), dictionary, rules)
+    described = spellings.select(*WORD_KEY, "occurrences", F.expr("edit_distance > 0 AS is_mistake"), *facts)
+    return Lookup(described, WORD_KEY, "occurrences", where=F.col("is_mistake"))
 
 
 def locate_mistakes(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
@@ -136,8 +143,8 @@ def locate_mistakes(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRule
     uses = cleaned.where(has_study_language(exact=True)).select(
         "*", F.posexplode(tokens("clean_text")).alias("position", "word")
     )
-    mistakes = mistaken_words(cleaned, dictionary, rules).join(uses)
-    return mistakes.select(
+    words = mistaken_words(cleaned, dictionary, ["edit_distance", "correct_words"], rules)
+    return words.join(uses.where(F.length("word") >= rules.min_word_len)).select(
         "day",
         F.col("id").alias("tweet_id"),
         "user_id",

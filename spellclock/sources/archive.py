@@ -21,8 +21,8 @@ ARCHIVE_FILE = HOUR_FOLDER + r"[^/]+\.json\.bz2\z"
 READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json.bz2", "recursiveFileLookup": True}
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A longer file is restored in pieces of this many lines, so that no task has to write all of it.
-LINES_PER_PIECE = 500_000
+# A longer file is restored in pieces of this many lines, so that no task has to compress or read all of it.
+LINES_PER_PIECE = 10_000
 
 
 def is_archive_file(path: Column) -> Column:

@@ -1,5 +1,7 @@
 """Laying work out on the cluster, and keeping intermediate results where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -8,14 +10,13 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The usual size of a Parquet row group, which a single task has to read.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-# Less input than this is not worth a task of its own.
-MIN_TASK_BYTES = 1024 * 1024
+# Spark gives a scanning task no less than this, while work on texts repays a task of its own much sooner.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+MIN_TASK_BYTES = 512 * 1024
 
 MAX_THREADS = 8
 
@@ -24,11 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="spellclock-")
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use or _temporary_folder(context.master)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,6 +49,11 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Give rows that have no key a unique `row`. It is stored before anything reads it, so no retry can change it."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Store rows as Parquet, so that later readers can skip columns and the planner sees their true size."""
     folder = new_folder(rows.sparkSession, label)
@@ -60,14 +62,14 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over the cores, ahead of costly work on its texts, if it has too few row groups to fill them.
+    """Deal a scan out over the cores, ahead of costly work on its texts, if it is too small to fill them.
 
     A scan of cluster size is returned as it is, without a shuffle.
     """
     size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * (size // ROW_GROUP_BYTES + 1) else rows
+    return rows.repartition(tasks) if tasks >= 2 * (size // MIN_SPLIT_BYTES + 1) else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -90,3 +92,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _temporary_folder(master: str) -> str:
+    """A new folder on this machine that lasts as long as this process."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    created = tempfile.mkdtemp(prefix="spellclock-")
+    atexit.register(shutil.rmtree, created, ignore_errors=True)
+    return created

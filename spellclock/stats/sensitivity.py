@@ -15,32 +15,29 @@ from spellclock.rules import DEFAULT_MATCH, MatchRules
 
 SWEEP = tuple(MatchRules(*thresholds) for thresholds in product((3, 4, 6), (1, 2), (1, 2, 3)))
 
+# Each setting takes one bit of a word's verdict.
+MAX_SETTINGS = 63
+
 
 def sweep(cleaned: DataFrame, dictionary: Dictionary, settings: Sequence[MatchRules] = SWEEP) -> DataFrame:
     """The scores of each part of the day under every setting, from one fuzzy join at the loosest thresholds."""
+    if not 0 < len(settings) <= MAX_SETTINGS:
+        raise ValueError(f"a sweep takes 1 to {MAX_SETTINGS} settings")
     loosest = MatchRules(
         min(rules.min_word_len for rules in settings),
         max(rules.max_length_diff for rules in settings),
         max(rules.max_edit_dist for rules in settings),
     )
     pairs = compare_unlisted(vocabulary(cleaned, min_length=loosest.min_word_len), dictionary, loosest)
-    length_diff = F.abs(F.length("correct_word") - F.length("word"))
-
-    def is_checked(rules: MatchRules) -> Column:
-        is_candidate = (length_diff <= rules.max_length_diff) & (F.col("edit_distance") <= rules.max_edit_dist)
-        return F.bool_or((F.length("word") >= rules.min_word_len) & (F.col("is_listed") | is_candidate))
+    uses = judged_uses(cleaned.dropna(subset="id"), _verdicts_by_setting(pairs, settings), loosest.min_word_len)
 
-    words = pairs.groupBy(*WORD_KEY, "occurrences", "is_listed").agg(
-        F.array(*map(is_checked, settings)).alias("checked")
-    )
-    verdicts = Lookup(words, WORD_KEY, "occurrences", where=F.array_contains("checked", True))
+    def sums_of_bits(bits: str) -> Column:
+        return F.array(*(F.expr(f"sum(bit_get({bits}, {number}))") for number in range(len(settings))))
 
-    checked = [F.col("checked")[number] for number in range(len(settings))]
-    uses = judged_uses(cleaned.where(F.col("id").isNotNull()), verdicts, loosest.min_word_len)
     counts = uses.groupBy(*POST_KEY).agg(
         F.count_if("starts_post").alias("copies"),
-        F.array(*(F.count_if(flag) for flag in checked)).alias("num_words"),
-        F.array(*(F.count_if(flag & ~F.col("is_listed")) for flag in checked)).alias("num_mistakes"),
+        sums_of_bits("checked").alias("num_words"),
+        sums_of_bits("mistaken").alias("num_mistakes"),
     )
     scored = (
         Lookup(counts, POST_KEY, "copies", where=F.array_max("num_words") > 0)
@@ -84,3 +81,17 @@ def score_with_growing_limit(cleaned: DataFrame, dictionary: Dictionary) -> Data
     return counts.where(F.col("num_words") > 0).select(
         "day", "tweet_id", "num_words", "num_mistakes", mistake_ratio().alias("mistake_ratio"), "dropped_words"
     )
+
+
+def _verdicts_by_setting(pairs: DataFrame, settings: Sequence[MatchRules]) -> Lookup:
+    """Per word, one bit for each setting under which it is `checked`, and for each under which it is `mistaken`."""
+
+    def is_checked(rules: MatchRules) -> str:
+        is_near = f"abs(length(correct_word) - length(word)) <= {rules.max_length_diff}"
+        is_candidate = f"edit_distance <= {rules.max_edit_dist} AND {is_near}"
+        return f"(is_listed OR {is_candidate}) IS TRUE AND length(word) >= {rules.min_word_len}"
+
+    bits = " | ".join(f"if({is_checked(rules)}, {1 << number}L, 0L)" for number, rules in enumerate(settings))
+    words = pairs.groupBy(*WORD_KEY, "occurrences", "is_listed").agg(F.expr(f"bit_or({bits}) AS checked"))
+    verdicts = words.selectExpr(*WORD_KEY, "occurrences", "checked", "if(is_listed, 0L, checked) AS mistaken")
+    return Lookup(verdicts, WORD_KEY, "occurrences", where=F.col("checked") != 0)

@@ -11,7 +11,7 @@ from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings
 from spellclock.operators.scoring import vocabulary, word_uses
 from spellclock.rules import DEFAULT_MATCH
-from spellclock.sources.workspace import materialize
+from spellclock.sources.workspace import materialize, with_row_numbers
 
 
 def with_correct_uses(spellings: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -28,8 +28,7 @@ def with_correct_uses(spellings: DataFrame, usage: DataFrame, dictionary: Dictio
 
 def correct_texts(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Rewrite English and Dutch posts with every mistake replaced by its most used closest spelling."""
-    # Posts have no key. Row numbers are safe as one because they are stored before anything reads them.
-    posts = materialize(cleaned.select("day", "id", "lang", "clean_text", F.monotonically_increasing_id().alias("row")))
+    posts = with_row_numbers(cleaned.select("day", "id", "lang", "clean_text"))
     spellings = materialize(closest_spellings(vocabulary(posts), dictionary))
     most_used = F.min(F.struct((-F.col("correct_uses")).alias("rarity"), "correct_word"))["correct_word"]
     choices = (

@@ -1,4 +1,4 @@
-"""Reports on single misspelled tokens, as `locate_mistakes` finds them."""
+"""Reports on the single misspelled tokens of the filtered posts. `mistakes` are the rows of `locate_mistakes`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from spellclock.functions.edits import is_swap
 from spellclock.functions.shares import share_of
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
-from spellclock.operators.scoring import word_uses
+from spellclock.operators.scoring import long_uses, mistaken_words, word_uses
 from spellclock.sources.workspace import materialize
 
 STRATUM = ["lang", "time_bucket", "edit_distance"]
 
 
-def kinds_of_slips(mistakes: DataFrame) -> DataFrame:
+def kinds_of_slips(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per language and part of the day: wrong, missing, extra and swapped letters, and mistakes of several edits."""
-    word = F.col("tweet_word")
+    word = F.col("word")
     is_one_edit = F.col("edit_distance") == 1
     kind = (
         F.when(is_one_edit & F.exists("correct_words", lambda meant: F.length(meant) == F.length(word)), "wrong_letter")
@@ -23,10 +23,9 @@ def kinds_of_slips(mistakes: DataFrame) -> DataFrame:
         .when(F.exists("correct_words", lambda meant: is_swap(word, meant)), "swap")
         .otherwise("several_edits")
     )
-    totals = (
-        mistakes.withColumn("kind", kind)
-        .groupBy("lang", "time_bucket", "kind")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("user_id").alias("num_users"))
+    slips = mistaken_words(cleaned, dictionary, [kind.alias("kind")]).join(long_uses(cleaned, "time_bucket", "user_id"))
+    totals = slips.groupBy("lang", "time_bucket", "kind").agg(
+        F.count("*").alias("occurrences"), F.count_distinct("user_id").alias("num_users")
     )
     return totals.withColumn("share", share_of("occurrences", "lang", "time_bucket"))
 

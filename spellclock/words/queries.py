@@ -47,7 +47,7 @@ def letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typo_kinds_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of slips in each part of the day."""
-    return mistakes.kinds_of_slips(mistake_occurrences(spark, data_dir))
+    return mistakes.kinds_of_slips(*load_prepared(spark, data_dir))
 
 
 def habitual_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,8 +130,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(cluster)
 
 
-@pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**6, True), (10**12, False)])
-def test_only_an_input_of_few_row_groups_is_fanned_out(spark, rows, is_shuffled):
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (300_000, True), (10**7, False), (10**12, False)])
+def test_only_an_input_that_would_leave_cores_idle_is_fanned_out(spark, rows, is_shuffled):
     assert ("Exchange" in plan_of(workspace.fan_out(spark.range(rows)))) == is_shuffled
 
 

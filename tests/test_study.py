@@ -10,7 +10,17 @@ from spellclock.plans import study
 from spellclock.plans.output import StudyOutput
 from spellclock.rules import StudyRules
 from tests.awkward import DUTCH, ENGLISH, awkward_posts
-from tests.builders import DAY_1, DAY_2, DAY_3, archive_line, files_below, post, posts_frame, write_archive_file
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    archive_line,
+    files_below,
+    post,
+    posts_frame,
+    write_archive_file,
+    write_tables,
+)
 from tests.compare import assert_same_rows
 
 
@@ -107,6 +117,19 @@ def test_a_rerun_that_scores_nothing_empties_its_day(spark, tmp_path, dictionary
     assert_same_rows(output.stage_counts([DAY_1, DAY_2]), [(DAY_1, 2, 2, 2), (DAY_2, 2, 0, 0)])
 
 
+def test_deleted_posts_can_be_withdrawn_from_a_finished_study(spark, tmp_path, command):
+    cli.main([*command, "--days", DAY_1])
+    tables = write_tables(tmp_path / "tables", delete_notices=[(2, 1, None, None)])
+    cli.main(["withdraw", "--output", str(tmp_path / "output"), "--notices", f"{tables}/delete_notices.parquet"])
+    assert [row.tweet_id for row in StudyOutput(spark, str(tmp_path / "output")).scored.read().collect()] == [1]
+
+
+def test_ingesting_twice_loads_the_archive_once(spark, tmp_path, command):
+    for _ in range(2):
+        cli.main(["ingest", "--archive", str(tmp_path / "archive"), "--output", str(tmp_path / "ingested")])
+    assert spark.read.parquet(str(tmp_path / "ingested" / "posts")).count() == 5 + 5 + 1
+
+
 def test_preview_shows_posts(tmp_path, command, capsys):
     cli.main(["preview", "--archive", str(tmp_path / "archive"), "--days", DAY_2])
     assert "helo wrld" in capsys.readouterr().out
