@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def share_of(amount: str, *group: str) -> Column:
     """A row's amount over the total of its group. The group must have few rows, as a report's groups do."""
-    return F.col(amount) / F.sum(amount).over(Window.partitionBy(*group))
+    return F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*group)))
 
 
 def histogram(bin_number: str, amount: str, bins: int) -> Column:

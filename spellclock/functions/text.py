@@ -50,6 +50,11 @@ def first_char(word: Column | str) -> Column:
     return F.substring(word, 1, 1)
 
 
+def digest(text: Column | str) -> Column:
+    """A text's SHA-256, which stands in for it where texts are only compared and would weigh down a shuffle."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def is_repost(text: Column | str) -> Column:
     """Whether a raw text repeats someone else's post; false for a null text."""
     return F.coalesce(F.startswith(text, F.lit(REPOST_PREFIX)), F.lit(False))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import HOURS_PER_DAY, MILLIS_PER_HOUR, epoch_millis
+from spellclock.functions.text import digest
 
 
 def flag_automated(posts: DataFrame, min_posts: int = 20, sleepless_hours: int = 20) -> DataFrame:
@@ -13,7 +14,7 @@ def flag_automated(posts: DataFrame, min_posts: int = 20, sleepless_hours: int =
     one UTC date.
     """
     timed = posts.dropna(subset=["user_id", "text"]).where(epoch_millis().isNotNull())
-    distinct = timed.select("user_id", "id", "text", "timestamp_ms").distinct()
+    distinct = timed.select("user_id", "id", digest("text").alias("text"), "timestamp_ms").distinct()
 
     variety = (
         distinct.groupBy("user_id")

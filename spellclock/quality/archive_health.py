@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import epoch_millis, epoch_seconds, seconds_between
-from spellclock.sources.archive import is_archive_file, is_blank, parse_record, post_fields
+from spellclock.operators.lookup import Lookup
+from spellclock.sources.archive import DAY_LENGTH, is_archive_file, is_blank, parse_record, post_fields
 from spellclock.sources.workspace import materialize
 
 QUARANTINED_KINDS = ("stray_file", "malformed", "incomplete_post")
@@ -32,7 +33,7 @@ def validate_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     is_bad = F.col("kind").isin(*QUARANTINED_KINDS)
     classified = materialize(classify_lines(lines).withColumn("line", F.when(is_bad, F.col("line"))))
     classified.where(is_bad).write.parquet(quarantine_folder, "overwrite")
-    return classified.groupBy(F.substring("path", 1, 10).alias("folder"), "kind").agg(
+    return classified.groupBy(F.substring("path", 1, DAY_LENGTH).alias("folder"), "kind").agg(
         F.count("*").alias("num_lines"), F.count_distinct("path").alias("num_files")
     )
 
@@ -41,17 +42,17 @@ def receipt_gaps(posts: DataFrame, min_minutes: int = 10) -> DataFrame:
     """The silences of more than `min_minutes` between two receipts, with the size of the delivery that ended them.
 
     No such gap fits inside a slot of that length, so only each slot's first and last receipt matter. The one
-    ordered pass therefore sees a row per slot, 144 a day, whatever the number of posts.
+    ordered pass therefore sees a row per slot, 144 a day, whatever the number of posts. A second scan counts the
+    rows at the gaps' ends.
     """
-    moments = posts.groupBy("received_at").agg(F.count("*").alias("rows"))
-    slots = moments.groupBy(F.floor(epoch_seconds(F.col("received_at")) / (60 * min_minutes)).alias("slot")).agg(
-        F.min("received_at").alias("gap_end"),
-        F.min_by("rows", "received_at").alias("rows_at_end"),
-        F.max("received_at").alias("latest"),
+    slots = posts.groupBy(F.floor(epoch_seconds(F.col("received_at")) / (60 * min_minutes)).alias("slot")).agg(
+        F.min("received_at").alias("gap_end"), F.max("received_at").alias("latest"), F.count("*").alias("rows")
     )
     start, end = F.col("gap_start"), F.col("gap_end")
+    silences = slots.select(F.lag("latest").over(Window.orderBy("slot")).alias("gap_start"), end, "rows")
+    gaps = Lookup(silences, ["gap_end"], "rows", where=end - start > F.make_dt_interval(mins=F.lit(min_minutes)))
     return (
-        slots.withColumn("gap_start", F.lag("latest").over(Window.orderBy("slot")))
-        .where(end - start > F.make_dt_interval(mins=F.lit(min_minutes)))
-        .select(start, end, seconds_between(start, end).alias("gap_seconds"), "rows_at_end")
+        gaps.join(posts.select(F.col("received_at").alias("gap_end")))
+        .groupBy(start, end, seconds_between(start, end).alias("gap_seconds"))
+        .agg(F.count("*").alias("rows_at_end"))
     )

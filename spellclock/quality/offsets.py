@@ -1,13 +1,18 @@
-"""Borrowing a missing UTC offset from the same user's other posts."""
+"""UTC offsets that are missing or cannot be right. Every local time of the study rests on them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import epoch_seconds
 from spellclock.operators.lookup import Lookup
+from spellclock.sources.workspace import materialize
 
 MOMENT = ("user_id", "received_at")
 
+# In seconds: the lowest and the highest offset in use anywhere, and how far summer time moves one.
+REAL_OFFSETS = (-12 * 3600, 14 * 3600)
+SUMMER_TIME = 3600
+
 
 def borrow_offsets(posts: DataFrame) -> DataFrame:
     """For each row with a user but no offset: the user's latest earlier offset, else their first later one.
@@ -47,3 +52,23 @@ def borrow_offsets(posts: DataFrame) -> DataFrame:
     )
     borrowers = authored.where(F.col("utc_offset").isNull())
     return Lookup(filled, MOMENT, "borrowers").join(borrowers).select("id", *MOMENT, "filled_offset", "origin")
+
+
+def doubtful_offsets(posts: DataFrame) -> DataFrame:
+    """The offsets, per named zone, that no place has or that differ from the zone's by more than summer time.
+
+    A zone's `usual_offset` is the real one that the most users state with it, the smallest on ties.
+    """
+    offset = F.col("utc_offset")
+    is_real = offset.between(*REAL_OFFSETS)
+    stated = materialize(
+        posts.where(offset.isNotNull())
+        .groupBy("time_zone", "utc_offset")
+        .agg(F.count("*").alias("num_posts"), F.count_distinct("user_id").alias("num_users"))
+    )
+    commonest = F.min(F.when(is_real, F.struct((-F.col("num_users")).alias("rarity"), offset)))["utc_offset"]
+    zones = stated.groupBy("time_zone").agg(commonest.alias("usual_offset"), F.count("*").alias("offsets"))
+    is_far = F.abs(offset.cast("long") - F.col("usual_offset")) > SUMMER_TIME
+    problem = F.when(~is_real, "impossible").when(is_far, "unlike_zone")
+    judged = Lookup(zones, ["time_zone"], "offsets").join(stated, "left").withColumn("problem", problem)
+    return judged.dropna(subset="problem")

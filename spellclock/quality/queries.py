@@ -29,6 +29,11 @@ def fill_missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.borrow_offsets(read_posts(spark, data_dir))
 
 
+def implausible_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stated UTC offsets that probably put posts in the wrong part of the day, with their posts and users."""
+    return offsets.doubtful_offsets(read_posts(spark, data_dir))
+
+
 def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the busier accounts repeat themselves or post around the clock."""
     return accounts.flag_automated(read_posts(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.shares import share_of
-from spellclock.functions.text import clean_text, is_repost, token_count, tokens
+from spellclock.functions.text import clean_text, digest, is_repost, token_count, tokens
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import Dictionary
 from spellclock.rules import DEFAULT_MATCH
@@ -13,14 +13,14 @@ from spellclock.rules import DEFAULT_MATCH
 def tag_agreement(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The posts' language tags against the language whose dictionary holds more of their words.
 
-    Copies of a text vote alike, so they share one tally, which travels under the text's SHA-256 digest.
+    Copies of a text vote alike, so they share one tally.
     """
     vote = F.when(F.col("lang") == "en", 1).when(F.col("lang") == "nl", -1)
     votes = dictionary.words.groupBy("word").agg(F.sum(vote).alias("vote"))
     texts = posts.where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit("")).alias("tagged_lang"),
         "user_lang",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        digest("text").alias("digest"),
         tokens(clean_text("text"), DEFAULT_MATCH.min_word_len).alias("words"),
     )
     uses = texts.select("*", F.posexplode_outer("words").alias("position", "word")).drop("words")

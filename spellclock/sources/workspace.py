@@ -18,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_TASK_BYTES = 512 * 1024
 
+MAX_TASKS_PER_CORE = 4
 MAX_THREADS = 8
 
 
@@ -73,14 +74,14 @@ def fan_out(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all tasks by their keys. Grouping by those keys afterwards needs no further shuffle.
+    """Deal rows out over all cores by their keys. Grouping by those keys afterwards needs no further shuffle.
 
     This is for work that takes far longer than its bytes suggest, such as comparing words, which adaptive
     execution would pack into too few partitions.
     """
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores, min(partitions, MAX_TASKS_PER_CORE * cores)), *keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -40,6 +40,16 @@ def compare_within_segments(scored: DataFrame, segments: dict[str, Column]) -> D
     return signed_rank_test(pair_differences(members, by=["segment"]), comparisons)
 
 
+def compare_within_days(differences: DataFrame) -> DataFrame:
+    """The tests of each archive day alone, for the pairs that it has differences for."""
+    return signed_rank_test(differences, differences.select("day", *PAIR).distinct())
+
+
+def compare_without_users(differences: DataFrame, users: DataFrame) -> DataFrame:
+    """The six tests without the differences of the given users."""
+    return compare_buckets(differences.join(users, "user_id", "left_anti"))
+
+
 def compare_user_means(differences: DataFrame) -> DataFrame:
     """The six tests on one mean difference per user, so that a user's days do not count as independent cases."""
     mean = F.round(F.avg(F.col("avg_1") - F.col("avg_2")), DECIMALS)

@@ -103,3 +103,14 @@ def standardise_by_length(uses: DataFrame) -> DataFrame:
         F.sum("expected").alias("expected_mistakes"),
     )
     return totals.withColumn("adjusted_ratio", F.try_divide("num_mistakes", "expected_mistakes"))
+
+
+def deletion_shares(scored: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per part of the day, how many of the posts with and without a mistake their authors went on to delete."""
+    post = ["tweet_id", "user_id"]
+    posts = scored.groupBy(*post, "time_bucket").agg((F.max("num_mistakes") > 0).alias("has_mistake"))
+    deleted = notices.select(F.col("post_id").alias("tweet_id"), "user_id", F.lit(True).alias("is_deleted")).distinct()
+    totals = posts.join(deleted, post, "left").groupBy("time_bucket", "has_mistake").agg(
+        F.count("*").alias("num_posts"), F.count("is_deleted").alias("num_deleted")
+    )
+    return totals.withColumn("deleted_share", F.col("num_deleted") / F.col("num_posts"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spellclock.inputs import load_checked_uses, load_differences, load_prepared, load_scored
-from spellclock.sources.tables import read_posts
+from spellclock.quality.accounts import flag_automated
+from spellclock.sources.tables import read_posts, read_table
 from spellclock.stats import comparisons, curves, effects, sensitivity, users
 
 
@@ -23,6 +24,17 @@ def signed_rank_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.compare_user_means(load_differences(spark, data_dir))
 
 
+def signed_rank_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tests within each archive day, to see whether a holiday or an outage carries the finding."""
+    return comparisons.compare_within_days(load_differences(spark, data_dir))
+
+
+def signed_rank_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tests without the accounts that repeat themselves or post around the clock."""
+    automated = flag_automated(read_posts(spark, data_dir)).where("is_automated")
+    return comparisons.compare_without_users(load_differences(spark, data_dir), automated)
+
+
 def friedman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """One test of whether the four parts of the day differ at all."""
     return comparisons.friedman(load_scored(spark, data_dir))
@@ -78,6 +90,11 @@ def length_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.standardise_by_length(load_checked_uses(spark, data_dir))
 
 
+def deletions_by_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether posts with mistakes get deleted more often, in which case honouring deletions biases the study."""
+    return curves.deletion_shares(load_scored(spark, data_dir), read_table(spark, data_dir, "delete_notices"))
+
+
 def user_spelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spelling over the whole period: level, standing and worst part of the day."""
     return users.spelling_profiles(load_scored(spark, data_dir))

@@ -11,7 +11,7 @@ from spellclock.operators.queries import mistake_occurrences
 from spellclock.operators.scoring import locate_mistakes, with_clean_text, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.day_table import DayTable
-from spellclock.sources.tables import read_posts
+from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.workspace import fan_out, new_folder
 from spellclock.words import blind_spots, corrections, mistakes, sketches, usage
 
@@ -40,6 +40,11 @@ def checker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.outcomes_by_length(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
+def checker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the words that the checker skips, accepts or flags are typos according to hand labels."""
+    return usage.outcomes_against_labels(read_table(spark, data_dir, "word_reviews"), load_dictionary(spark, data_dir))
+
+
 def letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which letter gets typed for which."""
     return usage.substituted_letters(closest_spellings(*load_vocabulary(spark, data_dir)))

@@ -1,11 +1,13 @@
 """Reports on the vocabulary. Most start from `spellings`: words with `occurrences` and their closest spellings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.functions.edits import char_at, first_difference
 from spellclock.functions.shares import share_of
-from spellclock.operators.dictionary import WORD_KEY
+from spellclock.operators.activity import has_study_language
+from spellclock.operators.dictionary import WORD_KEY, Dictionary, cleaned_entries
+from spellclock.operators.matching import closest_spellings
 from spellclock.rules import DEFAULT_MATCH, MatchRules
 
 
@@ -45,19 +47,28 @@ def error_shares(spellings: DataFrame) -> DataFrame:
 
 def outcomes_by_length(spellings: DataFrame, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Per language and word length: how much text the checker skips, accepts or flags, and at which distance."""
-    distance = F.col("edit_distance")
-    outcome = (
-        F.when(F.length("word") < rules.min_word_len, "too_short")
-        .when(distance.isNull(), "no_candidate")
-        .when(distance == 0, "correct")
-        .otherwise(F.format_string("distance_%d", distance))
-    )
-    totals = spellings.groupBy("lang", F.length("word").alias("word_length"), outcome.alias("outcome")).agg(
+    totals = spellings.groupBy("lang", F.length("word").alias("word_length"), _outcome(rules)).agg(
         F.sum("occurrences").alias("occurrences"), F.count("*").alias("distinct_words")
     )
     return totals.withColumn("share", share_of("occurrences", "lang", "word_length"))
 
 
+def outcomes_against_labels(labels: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
+    """Per language and outcome of the checker: the hand-labelled words that get it, and the true typos among them.
+
+    `typo_share` is how often that outcome means a typo, and `share_of_typos` how many of all typos end there.
+    """
+    decided = labels.where(has_study_language(exact=True) & F.col("is_typo").isNotNull())
+    words = cleaned_entries(decided).groupBy(*WORD_KEY).agg(
+        F.count("*").alias("labels"), F.count_if("is_typo").alias("typos")
+    )
+    totals = closest_spellings(words, dictionary, rules).groupBy("lang", _outcome(rules)).agg(
+        F.sum("labels").alias("labels"), F.sum("typos").alias("typos")
+    )
+    shares = {"typo_share": F.col("typos") / F.col("labels"), "share_of_typos": share_of("typos", "lang")}
+    return totals.withColumns(shares)
+
+
 def substituted_letters(spellings: DataFrame) -> DataFrame:
     """Which letter is typed for which, from the mistakes whose only explanation is a single wrong letter."""
     word, meant = F.col("word"), F.get("correct_words", 0)
@@ -68,3 +79,14 @@ def substituted_letters(spellings: DataFrame) -> DataFrame:
         F.sum("occurrences").alias("occurrences"), F.count("*").alias("distinct_words")
     )
     return totals.withColumn("share", share_of("occurrences", "lang", "intended"))
+
+
+def _outcome(rules: MatchRules) -> Column:
+    distance = F.col("edit_distance")
+    return (
+        F.when(F.length("word") < rules.min_word_len, "too_short")
+        .when(distance.isNull(), "no_candidate")
+        .when(distance == 0, "correct")
+        .otherwise(F.concat(F.lit("distance_"), distance))
+        .alias("outcome")
+    )

@@ -90,6 +90,7 @@ def _random_post(post_id: int, user_id: int, chance: random.Random) -> dict:
     words = chance.choices([word for word in (ENGLISH if lang == "en" else DUTCH) if word], k=chance.randint(1, 9))
     text = " ".join(mistype(word, chance) if chance.random() < 0.25 else word for word in words)
     usual = {"lang": lang, "verified": [True, False, None][user_id % 3], "utc_offset": 3600 * (user_id % 4)}
+    usual["time_zone"] = ["East", "West", None, "East", "West"][user_id % 5]
     oddities = {"lang": ODD_TAGS, "timestamp_ms": ODD_TIMES, "utc_offset": ODD_OFFSETS, "id": [None], "user_id": [None]}
     odd = {name: chance.choice(values) for name, values in oddities.items() if chance.random() < 0.05}
     prefix = chance.choice(["", "", "", "", "RT @someone: ", "#tag\n"])

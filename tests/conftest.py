@@ -14,9 +14,9 @@ from tests.builders import cramped, dictionary_of, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a time zone with summer time and a half hour, on which no result may depend."""
+    """A local session that retries a failed task, in an odd time zone on which no result may depend."""
     settings = {
-        "spark.master": "local[8]",
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",

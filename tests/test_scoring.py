@@ -1,5 +1,7 @@
 """From posts to mistake ratios. The texts and their typos are made up for the tests."""
 
+from pyspark import TaskContext
+
 from spellclock.operators.scoring import prepare_posts, score, spell_check, spellings_by_day, spellings_with_days
 from spellclock.rules import MatchRules
 from tests.builders import DAY_1, DAY_2, post, posts_frame
@@ -26,6 +28,17 @@ def test_checked_words_count_each_time_and_pool_within_day_and_id(spark, diction
     assert_same_rows(score(prepare_posts(posts_frame(spark, POSTS)), dictionary).select(*SCORES), EXPECTED)
 
 
+def test_retried_tasks_change_no_score(spark, dictionary):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    posts = posts_frame(spark, POSTS)
+    flaky = posts.mapInArrow(fail_on_first_attempt, posts.schema)
+    assert_same_rows(score(prepare_posts(flaky), dictionary).select(*SCORES), EXPECTED)
+
+
 def test_thresholds_decide_which_words_are_checked(spark, dictionary):
     scored = score(prepare_posts(posts_frame(spark, POSTS[:2])), dictionary, MatchRules(3, 0, 0))
     assert_same_rows(scored.select(*SCORES), [(DAY_1, 1, 2, 0, 0.0), (DAY_1, 2, 1, 0, 0.0)])
