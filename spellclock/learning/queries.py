@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spellclock.inputs import load_checked_uses, load_prepared, load_texts, load_vocabulary
-from spellclock.learning import context, language, mixed_model, regression, rhythms, time_zones, typos
+from spellclock.learning import context, intended, language, mixed_model, regression, rhythms, time_zones, typos
 from spellclock.operators.scoring import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.workspace import fan_out
@@ -31,7 +31,7 @@ def learn_typo_or_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_intended_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hand-labelled typo, the candidate spelling that its writer most likely meant."""
-    return typos.choose_intended(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
+    return intended.choose_intended(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
 
 
 def detect_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:

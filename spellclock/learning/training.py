@@ -1,4 +1,6 @@
-"""What the learned jobs share: the held-out split and a reproducible order of training rows."""
+"""What the learned jobs share: the held-out split, and fitting that gives the same model for the same input."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -23,12 +25,18 @@ def in_fixed_order(rows: DataFrame, count: int, *key: str) -> DataFrame:
     return materialize(rows.repartition(count // ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key))
 
 
-def fit_and_store(estimator: Estimator, cases: DataFrame) -> Model:
-    """Fit a model, save it in the shared folder and return the saved one.
+def fit_on_votes(classifier: Callable[[int], Estimator], rows: DataFrame, key: Sequence[str]) -> Model | None:
+    """Fit a classifier to rows with `features` and `votes`, their number of labels 0 and 1; None without a vote.
 
-    A freshly fitted classifier holds its session in its training summary, and Spark cannot send a session that
-    has observed metrics to the executors. A loaded model has no summary.
+    A row is one case per label, weighted by its votes. `classifier` builds the estimator for a number of cases.
     """
-    model, folder = estimator.fit(cases), new_folder(cases.sparkSession, "model")
+    cases = rows.select(*key, "features", F.posexplode("votes").alias("label", "weight")).where("weight > 0")
+    count = cases.count()
+    if not count:
+        return None
+    model = classifier(count).fit(in_fixed_order(cases, count, *key, "label"))
+    # A fresh model holds its session in its training summary, and Spark cannot send a session that has observed
+    # metrics to the executors. A loaded model has no summary.
+    folder = new_folder(rows.sparkSession, "model")
     model.save(folder)
     return type(model).load(folder)

@@ -1,28 +1,26 @@
-"""Learning from hand-labelled words: which are typos, and what their writers meant."""
+"""Learning from hand-labelled words to tell typos from valid words that the lists lack.
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher
+A random forest judges a word by how much the posts use it, by its neighbours in the dictionary, by whether it is
+built from listed words, and by whether its letters follow the habits of the language.
+"""
+
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.edits import differing_part, is_swap, without_repeats
-from spellclock.functions.text import clean_text
-from spellclock.learning.training import fit_and_store, in_fixed_order, is_held_out
+from spellclock.functions.edits import is_swap, without_repeats
+from spellclock.learning.training import fit_on_votes, is_held_out
 from spellclock.operators.activity import has_study_language
-from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
+from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
-from spellclock.operators.matching import candidates
+from spellclock.operators.matching import with_correct_uses
 from spellclock.operators.neighbours import neighbours
-from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.sources.workspace import materialize
 
 
 def score_typos(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary, seed: int = 0) -> DataFrame:
-    """Score how likely each reviewed word is a typo rather than a valid word, with a random forest.
-
-    `usage` is the vocabulary of the posts. The forest sees each distinct word once per label, weighted by its
-    labels that are not held out.
-    """
+    """Score how likely each labelled word is a typo. `usage` is the vocabulary of the posts."""
     reviews = reviews.where(has_study_language(exact=True) & (F.col("word") != "")).withColumns(
         {"word": F.lower("word"), "held_out": is_held_out("review_id")}
     )
@@ -30,97 +28,26 @@ def score_typos(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary, se
     words = reviews.groupBy(*WORD_KEY).agg(
         F.count("*").alias("reviews"), F.array(F.count_if(~taught), F.count_if(taught)).alias("votes")
     )
-    words, seen = materialize_with(
-        _with_word_features(materialize(words), usage, dictionary),
-        cases=F.sum(F.size(F.array_remove("votes", 0))),
-    )
-
-    typo_score = F.lit(0.5)
-    if seen["cases"]:
-        cases = words.select(*WORD_KEY, "features", F.posexplode("votes").alias("label", "weight")).where("weight > 0")
-        forest = RandomForestClassifier(weightCol="weight", numTrees=30, maxDepth=8, minInstancesPerNode=3, seed=seed)
-        words = fit_and_store(forest, in_fixed_order(cases, seen["cases"], *WORD_KEY, "label")).transform(words)
-        typo_score = 1 - vector_to_array("probability")[0]
-    scores = Lookup(words.select(*WORD_KEY, "reviews", typo_score.alias("typo_score")), WORD_KEY, "reviews")
+    scored = _with_typo_score(materialize(_with_word_features(materialize(words), usage, dictionary)), seed)
+    scores = Lookup(scored.select(*WORD_KEY, "reviews", "typo_score"), WORD_KEY, "reviews")
     return scores.join(reviews).select(
         "review_id", "is_typo", "held_out", "typo_score", (F.col("typo_score") >= 0.5).alias("predicted")
     )
 
 
-def choose_intended(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """For each reviewed typo, choose among its candidate spellings with a logistic regression.
-
-    A candidate is judged by how often the posts use it and by the edit that turns it into the typo, down to the
-    letters involved, so the model learns which keys get confused.
-    """
-    typos = reviews.where(F.col("is_typo") & has_study_language(exact=True)).withColumns(
-        {"word": clean_text("word"), "intended": clean_text("intended"), "held_out": is_held_out("review_id")}
-    )
-    words = typos.groupBy(*WORD_KEY).agg(F.count("*").alias("reviews"))
-    named = typos.groupBy(*WORD_KEY, F.col("intended").alias("correct_word")).agg(
-        F.count_if(~F.col("held_out")).alias("votes")
-    )
-    options = _with_correct_uses(candidates(words.drop("reviews"), dictionary), usage, dictionary)
-    of_word = Window.partitionBy(*WORD_KEY)
-    options, seen = materialize_with(
-        _with_edit_features(
-            options.join(named, [*WORD_KEY, "correct_word"], "left").withColumns(
-                {"all_votes": F.sum("votes").over(of_word), "least_distance": F.min("edit_distance").over(of_word)}
-            )
-        ),
-        cases=F.count_if(F.col("all_votes") > 0),
-    )
-
-    merit = F.lit(0.0)
-    if seen["cases"]:
-        votes = F.array(F.col("all_votes") - F.zeroifnull("votes"), F.zeroifnull("votes"))
-        key = (*WORD_KEY, "correct_word")
-        cases = options.select(*key, "features", F.posexplode(votes).alias("label", "weight")).where("weight > 0")
-        penalty = 1 / seen["cases"]
-        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
-        options = fit_and_store(regression, in_fixed_order(cases, seen["cases"], *key, "label")).transform(options)
-        merit = vector_to_array("rawPrediction")[1]
-    best = F.min(F.struct((-merit).alias("doubt"), "edit_distance", "correct_word"))["correct_word"]
-    choices = options.groupBy(*WORD_KEY).agg(
-        F.count("*").alias("num_candidates"),
-        F.collect_list(F.when(F.col("votes").isNotNull(), F.col("correct_word"))).alias("named"),
-        best.alias("predicted_word"),
-    )
-    chosen = Lookup(words.join(choices, WORD_KEY, "left"), WORD_KEY, "reviews", where=F.col("num_candidates") > 0)
-    reachable = F.array_contains("named", F.col("intended")).eqNullSafe(True)
-    return chosen.join(typos).select(
-        "review_id", "num_candidates", reachable.alias("reachable"), "held_out", "predicted_word"
-    )
-
-
-def _with_correct_uses(options: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
-    listed = dictionary.listed(usage.select(*WORD_KEY, "occurrences")).toDF(*CORRECT_KEY, "correct_uses")
-    return dictionary.join(options, listed, CORRECT_KEY, "left").fillna(0, ["correct_uses"])
-
-
-def _with_edit_features(options: DataFrame) -> DataFrame:
-    word, meant = F.col("word"), F.col("correct_word")
-    typed, replaced = F.col("typed"), F.col("replaced")
-    distance = F.col("edit_distance")
-    is_repeat = without_repeats(word) == without_repeats(meant)
-    growth = F.length(word) - F.length(meant)
-    features = {
-        "popularity": F.log(F.col("correct_uses") + 0.5),
-        "shape": F.concat_ws(" ", distance, growth, is_swap(typed, replaced), is_repeat),
-        "letters": F.when((distance == 1) & (growth == 0), F.concat(replaced, typed)),
-        "is_anagram": F.sort_array(F.split(word, "")) == F.sort_array(F.split(meant, "")),
-        "log_length": F.log(F.length(meant)),
-        "lead": F.concat_ws(" ", distance, "least_distance"),
-    }
-    parts = options.withColumns({"typed": differing_part(word, meant), "replaced": differing_part(meant, word)})
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**13)
-    return hasher.transform(parts.withColumns(features)).select(*options.columns, "features")
+def _with_typo_score(words: DataFrame, seed: int) -> DataFrame:
+    """Add the forest's `typo_score`, or an even chance if there is no label to learn from."""
+    forest = RandomForestClassifier(weightCol="weight", numTrees=30, maxDepth=8, minInstancesPerNode=3, seed=seed)
+    model = fit_on_votes(lambda cases: forest, words, WORD_KEY)
+    if model is None:
+        return words.withColumn("typo_score", F.lit(0.5))
+    return model.transform(words).withColumn("typo_score", 1 - vector_to_array("probability")[0])
 
 
 def _with_word_features(words: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     keys = words.select(*WORD_KEY)
     described = dictionary.mark_listed(words).join(usage, WORD_KEY, "left")
-    for facts in (_neighbourhood(keys, usage, dictionary), _build(keys, dictionary), _sound(keys, dictionary)):
+    for facts in (_neighbourhood(keys, usage, dictionary), _composition(keys, dictionary), _sound(keys, dictionary)):
         described = described.join(facts, WORD_KEY, "left")
     features = [
         *(F.col(name) for name in described.columns if name not in words.columns),
@@ -135,7 +62,7 @@ def _with_word_features(words: DataFrame, usage: DataFrame, dictionary: Dictiona
 def _neighbourhood(words: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     """How near other dictionary words lie, by which slips they give the word, and how much those are used."""
     word, meant, distance = F.col("word"), F.col("correct_word"), F.col("edit_distance")
-    near = _with_correct_uses(neighbours(words, dictionary, 2).where(distance > 0), usage, dictionary)
+    near = with_correct_uses(neighbours(words, dictionary, 2).where(distance > 0), usage, dictionary)
     return near.withColumn("is_swap", is_swap(word, meant)).groupBy(*WORD_KEY).agg(
         F.min(distance).alias("distance"),
         F.bool_or("is_swap").alias("has_swap"),
@@ -144,7 +71,7 @@ def _neighbourhood(words: DataFrame, usage: DataFrame, dictionary: Dictionary) -
     )
 
 
-def _build(words: DataFrame, dictionary: Dictionary) -> DataFrame:
+def _composition(words: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Whether a word is a listed stem plus an ending that many other words share, or plus another listed word."""
     cuts = F.sequence(F.lit(1), F.greatest(F.least(F.length("word") - 1, F.lit(dictionary.longest)), F.lit(1)))
     splits = words.withColumn("cut", F.explode(cuts)).withColumn("stem", F.left("word", "cut"))

@@ -5,14 +5,14 @@ signatures rule out most of a block before any distance is computed. Most words
 so a first pass tries only the few words with almost the same letters. Its best distance narrows the second, exact
 pass. Words are dealt out once, by their own hash; with a broadcast dictionary no candidate pair is ever shuffled.
 
-Every function takes one row per `(lang, word)` and keeps whatever other columns it has.
+`words` always has one row per `(lang, word)`, and whatever other columns it has are kept.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.edits import distance_within, letter_signature, may_be_within
-from spellclock.operators.dictionary import Dictionary
+from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.rules import DEFAULT_MATCH, MatchRules
 from spellclock.sources.workspace import spread
 
@@ -73,6 +73,12 @@ def mark_mistakes(words: DataFrame, dictionary: Dictionary, rules: MatchRules =
     return searched.selectExpr(*words.columns, "if(is_long_enough, coalesce(guess, best) > 0, NULL) AS is_mistake")
 
 
+def with_correct_uses(options: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Add `correct_uses` to rows that have a `correct_word`: its `occurrences` in the vocabulary `usage`, or 0."""
+    listed = dictionary.listed(usage.select(*WORD_KEY, "occurrences")).toDF(*CORRECT_KEY, "correct_uses")
+    return dictionary.join(options, listed, CORRECT_KEY, "left").fillna(0, ["correct_uses"])
+
+
 def _probes(words: DataFrame, rules: MatchRules) -> DataFrame:
     is_long_enough = F.expr(f"length(word) >= {rules.min_word_len}")
     return spread(words, "word").withColumns({"letters": letter_signature("word"), "is_long_enough": is_long_enough})

@@ -10,7 +10,7 @@ from spellclock.operators.neighbours import neighbours
 from spellclock.operators.scoring import word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.workspace import materialize
-from spellclock.words.corrections import with_correct_uses
+from spellclock.words.corrections import closest_with_uses
 
 
 def first_letter_slips(words: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -73,7 +73,7 @@ def likely_additions(cleaned: DataFrame, dictionary: Dictionary, min_users: int
     )
     is_a_word = F.col("word").rlike(rf"\A\p{{L}}{{{DEFAULT_MATCH.min_word_len},}}\z")
     widespread = usage.where((F.col("num_users") >= min_users) & (F.col("num_days") >= min_days) & is_a_word)
-    rivals = with_correct_uses(closest_spellings(widespread.drop("is_listed"), dictionary), usage, dictionary)
+    rivals = closest_with_uses(closest_spellings(widespread.drop("is_listed"), dictionary), usage, dictionary)
     return (
         rivals.groupBy(*WORD_KEY, "occurrences", "num_users", "num_days")
         .agg(F.max("correct_uses").alias("rival_occurrences"))

@@ -8,22 +8,18 @@ from spellclock.functions.text import tokens
 from spellclock.operators.components import component_roots
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
-from spellclock.operators.matching import closest_spellings
+from spellclock.operators.matching import closest_spellings, with_correct_uses
 from spellclock.operators.scoring import vocabulary, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.workspace import materialize, with_row_numbers
 
 
-def with_correct_uses(spellings: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
+def closest_with_uses(spellings: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row per word and closest `correct_word`, with the `correct_uses` that `usage` counts for the latter.
 
     A word without a candidate keeps one row, with 0 uses.
     """
-    listed = usage.where("is_listed").select(
-        "lang", F.col("word").alias("correct_word"), F.col("occurrences").alias("correct_uses")
-    )
-    options = spellings.withColumn("correct_word", F.explode_outer("correct_words"))
-    return dictionary.join(options, listed, CORRECT_KEY, "left").fillna(0, ["correct_uses"])
+    return with_correct_uses(spellings.withColumn("correct_word", F.explode_outer("correct_words")), usage, dictionary)
 
 
 def correct_texts(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -32,7 +28,7 @@ def correct_texts(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     spellings = materialize(closest_spellings(vocabulary(posts), dictionary))
     most_used = F.min(F.struct((-F.col("correct_uses")).alias("rarity"), "correct_word"))["correct_word"]
     choices = (
-        with_correct_uses(spellings, spellings, dictionary)
+        closest_with_uses(spellings, spellings, dictionary)
         .groupBy(*WORD_KEY, "occurrences", "edit_distance")
         .agg(most_used.alias("replacement"))
     )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from spellclock.inputs import load_vocabulary
 from spellclock.learning import queries
+from spellclock.learning.intended import choose_intended
 from spellclock.learning.language import predict_languages
 from spellclock.learning.rhythms import cluster_rhythms
 from spellclock.learning.time_zones import predict_offsets
 from spellclock.learning.training import is_held_out
-from spellclock.learning.typos import choose_intended, score_typos
+from spellclock.learning.typos import score_typos
 from spellclock.operators.scoring import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from tests import brute_force
