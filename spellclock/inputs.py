@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.pairing import pair_differences
-from spellclock.operators.scoring import checked_uses, prepare_posts, score, vocabulary, with_clean_text
+from spellclock.operators.scoring import checked_uses, prepare_posts, score
+from spellclock.operators.vocabulary import vocabulary, with_clean_text
 from spellclock.sources.archive import restore_archive
 from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables

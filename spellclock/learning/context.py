@@ -14,7 +14,7 @@ from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.neighbours import neighbours
-from spellclock.operators.scoring import word_uses
+from spellclock.operators.vocabulary import long_uses
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES
 from spellclock.sources.workspace import materialize, materialize_with, spread
 
@@ -60,7 +60,7 @@ def find_real_word_errors(
 def count_real_word_errors(errors: DataFrame, cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per language and part of the day: the words that the checker accepts, and the suspected typos among them."""
     group = ["lang", "time_bucket"]
-    accepted = dictionary.listed(word_uses(cleaned, "time_bucket", min_length=DEFAULT_MATCH.min_word_len))
+    accepted = dictionary.listed(long_uses(cleaned, "time_bucket"))
     suspected = errors.groupBy(*group).agg(F.count("*").alias("suspected_errors"))
     counts = accepted.groupBy(*group).agg(F.count("*").alias("listed_words")).join(suspected, group, "left").fillna(0)
     return counts.withColumn("error_rate", F.col("suspected_errors") / F.col("listed_words"))

@@ -22,7 +22,7 @@ from spellclock.functions.distributions import normal_two_sided
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings
-from spellclock.operators.scoring import long_uses, vocabulary
+from spellclock.operators.vocabulary import long_uses, vocabulary
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.tables import constant_rows
 from spellclock.sources.workspace import materialize, materialize_with

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spellclock.inputs import load_checked_uses, load_prepared, load_texts, load_vocabulary
 from spellclock.learning import context, intended, language, mixed_model, regression, rhythms, time_zones, typos
-from spellclock.operators.scoring import with_clean_text
+from spellclock.operators.vocabulary import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from spellclock.sources.workspace import fan_out
 

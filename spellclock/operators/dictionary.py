@@ -14,8 +14,8 @@ WORD_KEY = ["lang", "word"]
 CORRECT_KEY = ["lang", "correct_word"]
 BLOCK_KEY = ["first_char", "correct_length", "lang"]
 
-# Over how many tasks each join key is spread when the dictionary is too large to broadcast.
-SALTS = 32
+# A dictionary that is too large to broadcast is copied once per core, but no more often than this.
+MAX_SALTS = 256
 
 # More words than this with the same first character and length make several blocks.
 MAX_BLOCK_WORDS = 4096
@@ -101,8 +101,9 @@ class Dictionary:
         if self._bytes * rows_per_word <= broadcast_limit(rows.sparkSession):
             side = side.hint("broadcast")
         else:
-            rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-            side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+            rows = rows.withColumn("salt", F.spark_partition_id() % salts)
+            side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
             keys.append("salt")
         side_keys = {key: f"dictionary_{key}" for key in keys}
         on = F.expr(" AND ".join(f"{key} = {side_key}" for key, side_key in side_keys.items()))

@@ -40,10 +40,10 @@ def row_bytes(table: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, computed once and measured so that it can be joined to skewed rows.
 
-    A table within the broadcast limit is broadcast whole. Of a larger one only the heaviest keys are, and
-    their rows never move, nor do rows with a null key; all others meet their keys in a shuffle. With room for
-    k rows, a key is heavy if it has more than 1/k of the total weight. So fewer than k keys are broadcast, and
-    no shuffled key holds more than 1/k of the rows.
+    A table within the broadcast limit is broadcast whole. Of a larger one only the heavy keys are, and their rows
+    never move, nor do rows with a null key; all others meet their keys in a shuffle. A key is heavy if its share of
+    the rows exceeds the share of the limit that its facts take up. So the heavy keys together always fit the limit,
+    and by default no shuffled key of ordinary width holds more than a millionth of the rows.
 
     Args:
         table: every key of the rows to be joined, with the facts about it and its weight.
@@ -58,24 +58,21 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str, where: Column | None = None) -> None:
         is_found = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-        size = row_bytes(table)
+        size, is_frequent = row_bytes(table), F.col(weight) > MIN_HEAVY_WEIGHT
+        density = F.when(is_frequent, F.col(weight) / size).otherwise(0.0)
         self._all_keys, measured = materialize_with(
-            table.where(is_found | (F.col(weight) > MIN_HEAVY_WEIGHT)),
-            total_bytes=F.sum(size),
-            widest=F.max(size),
-            total_weight=F.sum(weight),
-            heaviest=F.max(weight),
+            table.where(is_found | is_frequent), size=F.sum(size), weight=F.sum(weight), density=F.max(density)
         )
         self.table = self._all_keys.where(is_found)
         # A shuffled join sorts by a prefix of its first key, so the finest goes first.
         self._keys = list(reversed(keys))
         self._weight = weight
+        self._density = density
 
         limit = broadcast_limit(table.sparkSession)
-        room = max(limit // (measured["widest"] or 1), 1)
-        self._fits = (measured["total_bytes"] or 0) <= limit
-        self._heavy_above = max((measured["total_weight"] or 0) // room, MIN_HEAVY_WEIGHT)
-        self._has_heavy = (measured["heaviest"] or 0) > self._heavy_above
+        self._fits = (measured["size"] or 0) <= limit
+        self._heavy_above = (measured["weight"] or 0) / max(limit, 1)
+        self._has_heavy = (measured["density"] or 0) > self._heavy_above
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give `rows` the facts of their key. `how` is `inner`, `left`, `left_semi` or `left_anti`."""
@@ -85,7 +82,7 @@ class Lookup:
         if not self._has_heavy and how in ("inner", "left_semi"):
             return rows.join(self.table.drop(weight), keys, how)
 
-        is_heavy = F.col(weight) > self._heavy_above
+        is_heavy = self._density > self._heavy_above
         heavy_keys = self._all_keys.where(is_heavy).select(*keys, F.lit(True).alias("has_heavy_key"))
         marked = rows.join(F.broadcast(heavy_keys), keys, "left")
         moves = reduce(and_, (F.col(key).isNotNull() for key in keys), F.col("has_heavy_key").isNull())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import BUCKET_PAIRS, BUCKETS
+from spellclock.functions.clock import BUCKETS, BUCKET_PAIRS
 from spellclock.operators.activity import USER_DAY
 from spellclock.rules import DECIMALS
 

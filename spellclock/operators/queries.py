@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spellclock.functions.clock import CLOCK_BUCKETS
 from spellclock.functions.text import token_count
 from spellclock.inputs import load_differences, load_prepared, load_scored, load_vocabulary, with_dictionary
-from spellclock.operators import activity, matching, pairing, scoring, strict
+from spellclock.operators import activity, matching, pairing, spellings, strict, vocabulary
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, STRICT_RULES, StudyRules
 from spellclock.sources.tables import read_posts
 from spellclock.sources.workspace import fan_out
@@ -29,7 +29,7 @@ def filter_active_posts(spark: SparkSession, data_dir: str, min_buckets: int = D
 
 def clean_post_text(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Each post's text as the spell checker sees it, with its number of tokens."""
-    cleaned = scoring.with_clean_text(fan_out(read_posts(spark, data_dir)), rules)
+    cleaned = vocabulary.with_clean_text(fan_out(read_posts(spark, data_dir)), rules)
     return cleaned.select("day", "id", "clean_text", token_count("clean_text").alias("num_tokens"))
 
 
@@ -46,7 +46,7 @@ def spelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mistake_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every misspelled word of the filtered posts, with its place in the text and its closest spellings."""
-    return scoring.locate_mistakes(*load_prepared(spark, data_dir))
+    return spellings.locate_mistakes(*load_prepared(spark, data_dir))
 
 
 def score_posts_strict(spark: SparkSession, data_dir: str) -> DataFrame:

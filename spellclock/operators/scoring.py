@@ -5,22 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.text import clean_text, tokens
+from spellclock.functions.text import tokens
 from spellclock.operators.activity import active_users, eligible_posts, has_study_language
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
-from spellclock.operators.matching import closest_spellings, mark_mistakes
+from spellclock.operators.matching import mark_mistakes
+from spellclock.operators.vocabulary import long_uses, vocabulary, with_clean_text
 from spellclock.rules import DEFAULT_MATCH, DEFAULT_RULES, MatchRules, StudyRules
-from spellclock.sources.workspace import fan_out, materialize, spread
+from spellclock.sources.workspace import fan_out, materialize
 
 POST_KEY = ("day", "id")
 
 
-def with_clean_text(posts: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
-    """Add `clean_text`, the column that the other functions here read words from."""
-    return posts.withColumn("clean_text", clean_text("text", by_word=rules.by_word, strip_links=rules.strip_links))
-
-
 def prepare_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES, keep: Sequence[str] | None = None) -> DataFrame:
     """Filter and clean posts once for the several passes of the spell check.
 
@@ -33,22 +29,6 @@ def prepare_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES, keep: Seq
     return materialize(cleaned)
 
 
-def word_uses(cleaned: DataFrame, *columns: str, min_length: int = 1) -> DataFrame:
-    """One row per token, with `lang`, `word` and the named columns of its post."""
-    return cleaned.select(*columns, "lang", F.explode(tokens("clean_text", min_length)).alias("word"))
-
-
-def long_uses(cleaned: DataFrame, *columns: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """The `word_uses` that the checker looks at: long enough, and in a language that has a dictionary."""
-    return word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=rules.min_word_len)
-
-
-def vocabulary(cleaned: DataFrame, *columns: str, min_length: int = 1) -> DataFrame:
-    """The `occurrences` of every word in the languages that have a dictionary, per value of the named columns."""
-    uses = word_uses(cleaned.where(has_study_language(exact=True)), *columns, min_length=min_length)
-    return uses.groupBy(*columns, *WORD_KEY).agg(F.count("*").alias("occurrences"))
-
-
 def word_verdicts(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> Lookup:
     """`is_mistake` for every word of the posts that has a candidate."""
     judged = mark_mistakes(vocabulary(cleaned, min_length=rules.min_word_len), dictionary, rules)
@@ -101,57 +81,3 @@ def with_scores(cleaned: DataFrame, counts: Lookup) -> DataFrame:
 def score(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Spell-check prepared posts: `id` becomes `tweet_id`; `num_words`, `num_mistakes` and their ratio are added."""
     return with_scores(cleaned, pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules), rules))
-
-
-def spellings_with_days(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """Every word's closest spellings and the `days` it occurs on. A word is checked once for all its days."""
-    per_day = spread(vocabulary(cleaned, "day", min_length=rules.min_word_len), "word")
-    words = per_day.groupBy("word", "lang").agg(
-        F.sum("occurrences").alias("occurrences"), F.sort_array(F.collect_list("day")).alias("days")
-    )
-    return closest_spellings(words, dictionary, rules)
-
-
-def spellings_by_day(spellings: DataFrame, only_mistakes: bool = False) -> DataFrame:
-    """One row per day and checked word of `spellings_with_days`."""
-    return spellings.where(F.col("edit_distance") >= (1 if only_mistakes else 0)).select(
-        F.explode("days").alias("day"), "lang", F.col("word").alias("tweet_word"), "correct_words", "edit_distance"
-    )
-
-
-def spell_check(
-    cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH
-) -> tuple[DataFrame, DataFrame]:
-    """The scored posts and each day's closest spellings, from a single fuzzy join."""
-    spellings = materialize(spellings_with_days(cleaned, dictionary, rules))
-    judged = spellings.select(*WORD_KEY, "occurrences", (F.col("edit_distance") > 0).alias("is_mistake"))
-    verdicts = Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
-    return with_scores(cleaned, pooled_counts(cleaned, verdicts, rules)), spellings_by_day(spellings)
-
-
-def mistaken_words(
-    cleaned: DataFrame, dictionary: Dictionary, facts: Sequence[Column | str], rules: MatchRules = DEFAULT_MATCH
-) -> Lookup:
-    """For every misspelled word of the posts, the `facts` drawn from its `edit_distance` and `correct_words`."""
-    spellings = closest_spellings(vocabulary(cleaned, min_length=rules.min_word_len), dictionary, rules)
-    described = spellings.select(*WORD_KEY, "occurrences", F.expr("edit_distance > 0 AS is_mistake"), *facts)
-    return Lookup(described, WORD_KEY, "occurrences", where=F.col("is_mistake"))
-
-
-def locate_mistakes(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """One row per misspelled token, with its place among all tokens of its post and its closest spellings."""
-    uses = cleaned.where(has_study_language(exact=True)).select(
-        "*", F.posexplode(tokens("clean_text")).alias("position", "word")
-    )
-    words = mistaken_words(cleaned, dictionary, ["edit_distance", "correct_words"], rules)
-    return words.join(uses.where(F.length("word") >= rules.min_word_len)).select(
-        "day",
-        F.col("id").alias("tweet_id"),
-        "user_id",
-        "lang",
-        "time_bucket",
-        (F.col("position") + 1).alias("word_no"),
-        F.col("word").alias("tweet_word"),
-        "edit_distance",
-        "correct_words",
-    )

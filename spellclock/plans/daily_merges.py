@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spellclock.operators.activity import covered_buckets, with_local_time
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.matching import closest_spellings
-from spellclock.operators.scoring import vocabulary, with_clean_text
+from spellclock.operators.vocabulary import vocabulary, with_clean_text
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.day_table import days_of
 from spellclock.sources.merged_table import MergedTable

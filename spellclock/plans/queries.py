@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spellclock.inputs import load_archive, load_dictionary, load_prepared, with_dictionary
 from spellclock.operators.dictionary import Dictionary
-from spellclock.operators.scoring import prepare_posts, score, spellings_by_day, spellings_with_days
+from spellclock.operators.scoring import prepare_posts, score
+from spellclock.operators.spellings import spellings_by_day, spellings_with_days
 from spellclock.plans import study
 from spellclock.plans.daily_merges import DailyMerge, LatestPosts, LocalDateActivity, WordVerdicts
 from spellclock.plans.deletions import remove_deleted

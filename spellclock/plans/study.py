@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.pairing import pair_differences
-from spellclock.operators.scoring import prepare_posts, spell_check
+from spellclock.operators.scoring import prepare_posts
 from spellclock.operators.signed_rank import compare_buckets
+from spellclock.operators.spellings import spell_check
 from spellclock.plans.output import DailyResults, StudyOutput
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.archive import archive_days, read_archive

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ def read_word_file(spark: SparkSession, path: str, lang: str) -> DataFrame:
 
 def words_in_memory(spark: SparkSession, words: Iterable[str], lang: str) -> DataFrame:
     """A word list that the caller holds, such as a corpus that comes with a Python package."""
-    return spark.createDataFrame([(lang, word) for word in words], "lang STRING, word STRING")
+    entries = spark.createDataFrame(pa.table({"word": pa.array(words, pa.string())}))
+    return entries.select(F.lit(lang).alias("lang"), "word")
 
 
 def read_word_table(spark: SparkSession, data_dir: str, lang: str) -> DataFrame:

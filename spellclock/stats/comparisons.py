@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellclock.functions.clock import BUCKET_PAIRS, BUCKETS
+from spellclock.functions.clock import BUCKETS, BUCKET_PAIRS
 from spellclock.functions.distributions import chi_squared_3_above, normal_below, normal_two_sided
 from spellclock.functions.text import is_repost
 from spellclock.operators.activity import USER_DAY

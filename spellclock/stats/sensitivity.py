@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings, compare_unlisted
-from spellclock.operators.scoring import POST_KEY, judged_uses, mistake_ratio, vocabulary, word_counts
+from spellclock.operators.scoring import POST_KEY, judged_uses, mistake_ratio, word_counts
+from spellclock.operators.vocabulary import vocabulary
 from spellclock.rules import DEFAULT_MATCH, MatchRules
 
 SWEEP = tuple(MatchRules(*thresholds) for thresholds in product((3, 4, 6), (1, 2), (1, 2, 3)))

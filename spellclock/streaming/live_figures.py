@@ -7,15 +7,9 @@ from spellclock.functions.clock import MILLIS_PER_HOUR, MILLIS_PER_MINUTE, epoch
 from spellclock.operators.activity import USER_DAY, covered_buckets, eligible_posts, has_study_language
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.lookup import Lookup
-from spellclock.operators.scoring import (
-    POST_KEY,
-    judged_uses,
-    mistake_ratio,
-    with_clean_text,
-    word_counts,
-    word_verdicts,
-)
+from spellclock.operators.scoring import POST_KEY, judged_uses, mistake_ratio, word_counts, word_verdicts
 from spellclock.operators.sessions import merge_spans, posting_spans
+from spellclock.operators.vocabulary import with_clean_text
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.merged_table import MergedTable
 from spellclock.sources.workspace import materialize, materialize_with

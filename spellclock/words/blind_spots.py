@@ -7,7 +7,7 @@ from spellclock.functions.text import first_char, is_repost
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.matching import closest_spellings, mark_mistakes
 from spellclock.operators.neighbours import neighbours
-from spellclock.operators.scoring import word_uses
+from spellclock.operators.vocabulary import word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.workspace import materialize
 from spellclock.words.corrections import closest_with_uses

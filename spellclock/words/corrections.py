@@ -9,8 +9,7 @@ from spellclock.operators.components import component_roots
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings, with_correct_uses
-from spellclock.operators.scoring import vocabulary, word_uses
-from spellclock.rules import DEFAULT_MATCH
+from spellclock.operators.vocabulary import long_uses, vocabulary
 from spellclock.sources.workspace import materialize, with_row_numbers
 
 
@@ -34,7 +33,7 @@ def correct_texts(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     replacements = Lookup(choices, WORD_KEY, "occurrences", where=F.col("edit_distance") > 0)
     fixes = (
-        replacements.join(word_uses(posts, "row", min_length=DEFAULT_MATCH.min_word_len))
+        replacements.join(long_uses(posts, "row"))
         .groupBy("row")
         .agg(
             F.map_from_entries(F.collect_set(F.struct("word", "replacement"))).alias("fixes"),

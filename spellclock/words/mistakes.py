@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spellclock.functions.edits import is_swap
 from spellclock.functions.shares import share_of
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
-from spellclock.operators.scoring import long_uses, mistaken_words, word_uses
+from spellclock.operators.spellings import mistaken_words
+from spellclock.operators.vocabulary import long_uses, word_uses
 from spellclock.sources.workspace import materialize
 
 STRATUM = ["lang", "time_bucket", "edit_distance"]

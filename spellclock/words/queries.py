@@ -7,8 +7,8 @@ from spellclock.functions.text import first_char
 from spellclock.inputs import load_dictionary, load_prepared, load_texts, load_vocabulary
 from spellclock.operators.dictionary import WORD_KEY
 from spellclock.operators.matching import closest_spellings
-from spellclock.operators.queries import mistake_occurrences
-from spellclock.operators.scoring import locate_mistakes, with_clean_text, word_uses
+from spellclock.operators.spellings import locate_mistakes
+from spellclock.operators.vocabulary import long_uses, with_clean_text, word_uses
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.day_table import DayTable
 from spellclock.sources.tables import read_posts, read_table
@@ -26,7 +26,7 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred misspellings of each language that the most users wrote."""
     dictionary = load_dictionary(spark, data_dir)
-    uses = word_uses(load_texts(spark, data_dir), "user_id", min_length=DEFAULT_MATCH.min_word_len)
+    uses = long_uses(load_texts(spark, data_dir), "user_id")
     return usage.most_widespread_mistakes(closest_spellings(usage.count_reach(dictionary.unlisted(uses)), dictionary))
 
 
@@ -63,7 +63,7 @@ def habitual_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_mistakes_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """An evenly stratified, weighted random sample of flagged words to check by hand."""
-    return mistakes.stratified_sample(mistake_occurrences(spark, data_dir))
+    return mistakes.stratified_sample(locate_mistakes(*load_prepared(spark, data_dir)))
 
 
 def first_letter_misses(spark: SparkSession, data_dir: str) -> DataFrame:

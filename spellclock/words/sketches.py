@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.text import tokens
 from spellclock.operators.dictionary import Dictionary
-from spellclock.operators.scoring import word_uses
-from spellclock.rules import DEFAULT_MATCH
+from spellclock.operators.vocabulary import long_uses
 
 DAILY_SKETCHES = "day STRING, lang STRING, num_posts BIGINT, users BINARY, words BINARY"
 
@@ -43,7 +42,7 @@ def frequent_unlisted(cleaned: DataFrame, dictionary: Dictionary, one_in: int =
 
     No word with under half that share appears. The cut lies midway, further from both than the sketch can err.
     """
-    unlisted = dictionary.unlisted(word_uses(cleaned, min_length=DEFAULT_MATCH.min_word_len))
+    unlisted = dictionary.unlisted(long_uses(cleaned))
     top = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(TRACKED_PER_REPORTED * one_in))
     return (
         unlisted.groupBy("lang")

@@ -15,7 +15,7 @@ from spellclock.learning.rhythms import cluster_rhythms
 from spellclock.learning.time_zones import predict_offsets
 from spellclock.learning.training import is_held_out
 from spellclock.learning.typos import score_typos
-from spellclock.operators.scoring import with_clean_text
+from spellclock.operators.vocabulary import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from tests import brute_force
 from tests.awkward import DUTCH, ENGLISH, awkward_posts, awkward_tables

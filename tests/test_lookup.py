@@ -26,12 +26,13 @@ def test_a_lookup_equals_a_plain_join(either_spark, how):
     assert_same_rows(joined, rows.join(facts_of(rows).where(is_even).drop("weight"), "key", how))
 
 
-def test_no_task_receives_a_hot_key(spark):
+def test_no_task_receives_a_hot_key_even_if_another_key_has_huge_facts(spark):
     session = cramped(spark)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 20)
     rows = skewed_rows(session)
-    joined = Lookup(facts_of(rows), ["key"], "weight", where=F.col("key") % 2 == 0).join(rows, "left")
+    facts = facts_of(rows).withColumn("note", F.when(F.col("key") == 500, "x" * 10_000))
+    joined = Lookup(facts, ["key"], "weight", where=F.col("key") % 2 == 0).join(rows, "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("last_row")).collect()
     assert sum(task.rows for task in tasks) == len(KEYS)
     assert max(task.rows for task in tasks) < len(KEYS) / 15

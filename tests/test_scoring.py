@@ -2,7 +2,8 @@
 
 from pyspark import TaskContext
 
-from spellclock.operators.scoring import prepare_posts, score, spell_check, spellings_by_day, spellings_with_days
+from spellclock.operators.scoring import prepare_posts, score
+from spellclock.operators.spellings import spell_check, spellings_by_day, spellings_with_days
 from spellclock.rules import MatchRules
 from tests.builders import DAY_1, DAY_2, post, posts_frame
 from tests.compare import assert_same_rows
