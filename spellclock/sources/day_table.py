@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.sources.files import Files, partition_folder
@@ -45,9 +45,12 @@ class DayTable:
 
     def replace(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace every day that `rows` has, and empty those of `days` that it lacks. Other days stay untouched."""
-        written = Observation()
-        observed = rows.select(*self._columns).observe(written, F.collect_set("day").alias("days"))
-        observed.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", partitionBy="day")
-        for day in sorted(set(days) - set(written.get["days"])):
-            nothing = no_rows(self._spark, self._schema).drop("day")
-            nothing.write.parquet(partition_folder(self.root, "day", day), "overwrite")
+        files = Files(self._spark)
+        folders = [partition_folder(self.root, "day", day) for day in days]
+        old_files = {folder: files.any_match(f"{folder}/part-*") for folder in folders}
+        writer = rows.select(*self._columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.root, "overwrite", partitionBy="day")
+        # Spark replaces only the days that got a row, so a day that still has an old file got none.
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(old_file):
+                no_rows(self._spark, self._schema).drop("day").write.parquet(folder, "overwrite")

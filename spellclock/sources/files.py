@@ -27,6 +27,12 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def any_match(self, pattern: str) -> str | None:
+        """One of the paths that match a pattern, however many do."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        return matches[0].getPath().toString() if matches else None
+
     def publish(self, source: str, target: str) -> None:
         """Move a finished file or folder to its final, still unused name."""
         system, location = self._locate(target)

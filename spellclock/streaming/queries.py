@@ -16,8 +16,9 @@ from spellclock.sources.day_table import days_of
 from spellclock.sources.schemas import TABLES
 from spellclock.sources.tables import read_table
 from spellclock.sources.workspace import fan_out, new_folder
+from spellclock.streaming.deletions import DeletedPosts
 from spellclock.streaming.feed import Feed, receipt_periods
-from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DeletedPosts, DistinctPosts
+from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DistinctPosts
 from spellclock.streaming.job import StreamJob
 from spellclock.streaming.live_figures import BucketAverages, HourlyMistakes, PostingSessions
 

@@ -41,10 +41,10 @@ def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from spellclock.plain_sql import statement
 from spellclock.sources.archive import stream_archive
 from spellclock.sources.schemas import DELETE_NOTICES, POSTS
+from spellclock.streaming.deletions import DeletedPosts
 from spellclock.streaming.feed import Feed
-from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DeletedPosts, DistinctPosts
+from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DistinctPosts
 from spellclock.streaming.live_figures import BucketAverages, HourlyMistakes, PostingSessions
 from tests.awkward import awkward_posts
 from tests.builders import DAY_1, DAY_2, archive_line, frame, moment, post, posts_frame, write_archive_file
@@ -110,6 +111,18 @@ def test_a_notice_meets_its_post_in_a_later_run_whichever_came_first(spark, tmp_
     assert spark.conf.getAll == before
 
 
+def test_copies_of_a_delivery_are_thinned_out_before_they_reach_the_state(spark, tmp_path, feed):
+    notices, job = Feed(spark, str(tmp_path / "notices"), DELETE_NOTICES), DeletedPosts(spark, str(tmp_path / "job"))
+    feed.deliver(posts_frame(spark, [post(1, 1, 0)] * 5000))
+    notices.deliver(frame(spark, [(1, 1, None, moment(1))] * 5000, DELETE_NOTICES))
+    query = job.start(feed.stream(), notices.stream(), interval="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    assert operators and sum(operator.customMetrics.get("numDroppedDuplicateRows", 0) for operator in operators) < 20
+    assert job.read().count() == 1
+
+
 def test_a_running_ingest_loads_each_new_file_once(spark, tmp_path):
     def add_file(path, post_id):
         write_archive_file(tmp_path / "archive", path, [archive_line(post(post_id, 1, 1))])
