@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     arguments = build_parser().parse_args(argv)
     if arguments.command == "list":
-        _list_queries()
+        print(_query_list())
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spellclock").setLevel(logging.INFO)
@@ -117,6 +117,8 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     days = _present_days(spark, arguments)
     word_lists = read_word_file(spark, arguments.english, "en").union(read_word_file(spark, arguments.dutch, "nl"))
     dictionary, output = Dictionary.from_word_lists(word_lists), StudyOutput(spark, arguments.output)
+    if not dictionary.longest:
+        raise SystemExit("the word lists hold no words")
     return study.run_study(arguments.archive, days, dictionary, output, rules, keep_complete=arguments.resume)
 
 
@@ -148,11 +150,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.read.schema(result.schema).parquet(arguments.save)
 
 
-def _list_queries() -> None:
+def _query_list() -> str:
+    lines = []
     for package in catalog.PACKAGES:
-        print(f"{package}:")
-        for name, query in catalog.queries_of(package).items():
-            print(f"  {name:<32}{catalog.summary(query)}")
+        lines.append(f"{package}:")
+        lines += [f"  {name:<32}{catalog.summary(query)}" for name, query in catalog.queries_of(package).items()]
+    return "\n".join(lines)
 
 
 def _earlier_study(spark: SparkSession, folder: str, days: Sequence[str] = ()) -> StudyOutput:

@@ -10,50 +10,81 @@ from spellclock.sources.workspace import fan_out
 
 
 def learn_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's language as learned from its words, to find wrong tags and recover untagged posts."""
+    """A second opinion on each post's language, for posts whose tag is missing or doubtful.
+
+    One row per post with an author and three tokens: `en`, `nl` or `other`. The tags of `held_out` users are not
+    learned from.
+    """
     return language.predict_languages(with_clean_text(fan_out(read_posts(spark, data_dir))))
 
 
 def learn_utc_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's UTC offset as learned from when and in which language they post."""
+    """An estimate of each user's UTC offset, since users who state none are lost to the study.
+
+    One row per user with ten timed posts. The offsets of `held_out` users are not learned from.
+    """
     return time_zones.predict_offsets(read_posts(spark, data_dir))
 
 
 def cluster_daily_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busier users sorted into four daily rhythms by when they post."""
+    """Early and late types of users, for whom the same hour is not equally tiring.
+
+    One row per user with twenty timed posts, with one of four clusters and the distance from its centre.
+    """
     return rhythms.cluster_rhythms(read_posts(spark, data_dir))
 
 
 def learn_typo_or_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hand-labelled word, the learned chance that it is a typo and not a valid word that the lists lack."""
+    """How likely a word is a typo and not a valid word that the lists lack.
+
+    One row per hand label in English or Dutch. The `held_out` labels are not learned from.
+    """
     return typos.score_typos(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
 
 
 def learn_intended_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hand-labelled typo, the candidate spelling that its writer most likely meant."""
+    """The word that the writer of a typo most likely meant, which need not be the closest one.
+
+    One row per hand-labelled typo that has a candidate. The `held_out` labels are not learned from.
+    """
     return intended.choose_intended(read_table(spark, data_dir, "word_reviews"), *load_vocabulary(spark, data_dir))
 
 
 def detect_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language and part of the day, the accepted words that their neighbours show to be typos."""
+    """How many typos pass the checker because they spell another word, as "form" does for "from".
+
+    One row per language and part of the day. Only errors that their neighbours give away are found, so the rate
+    serves to compare, not to count them all.
+    """
     cleaned, dictionary = load_prepared(spark, data_dir)
     errors = context.find_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)
     return context.count_real_word_errors(errors, cleaned, dictionary)
 
 
 def list_real_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accepted word of the filtered posts that its neighbours show to be a typo, with the word meant."""
+    """The suspected typos that `detect_real_word_errors` counts, to check them by hand.
+
+    One row per token, with its neighbours, the word `meant` and the `odds` in favour of that word.
+    """
     cleaned, dictionary = load_prepared(spark, data_dir)
     errors = context.find_real_word_errors(cleaned, load_texts(spark, data_dir), dictionary)
     return errors.withColumnRenamed("id", "tweet_id")
 
 
 def learn_mistake_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the part of the day changes the odds of a mistake, allowing for language, account type and word length."""
+    """How the part of the day changes the odds of a mistake, other things being equal.
+
+    One row per term of a logistic regression that also has language, kind of account and word length. Morning is the
+    base.
+    """
     return regression.odds_ratios(load_checked_uses(spark, data_dir, "verified"))
 
 
 def mixed_effects_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of each part of the day on mistakes, with standard errors, net of users and words."""
+    """How the part of the day changes the chance of a mistake, for the same user writing the same word.
+
+    One row per part of the day, with its effect against morning and a standard error that allows for repeated users
+    and words.
+    """
     cleaned, dictionary = load_prepared(spark, data_dir, "hour")
     return mixed_model.fit_crossed_effects(mixed_model.word_cases(cleaned.dropna(subset="hour"), dictionary))

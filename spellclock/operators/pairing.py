@@ -32,7 +32,7 @@ def day_profiles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by, *USER_DAY).agg(*means)
 
 
-def pair_differences(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pair_differences(scored: DataFrame, by: Sequence[str] = (), decimals: int = DECIMALS) -> DataFrame:
     """One row per day, user and two parts of that day in which the user has scores.
 
     All six pairs come out of one aggregation, without a join. `by` names further columns to keep apart.
@@ -48,5 +48,5 @@ def pair_differences(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ]
     paired = day_profiles(scored, by).select(*by, *USER_DAY, F.inline(F.array(*pairs)))
     return paired.dropna(subset=["avg_1", "avg_2"]).select(
-        *by, *PAIR, *USER_DAY, "avg_1", "avg_2", F.round(F.col("avg_1") - F.col("avg_2"), DECIMALS).alias("diff")
+        *by, *PAIR, *USER_DAY, "avg_1", "avg_2", F.round(F.col("avg_1") - F.col("avg_2"), decimals).alias("diff")
     )

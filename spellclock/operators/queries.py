@@ -12,59 +12,99 @@ from spellclock.sources.workspace import fan_out
 
 
 def local_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post that has a UTC offset, with its author's local time and part of the day."""
+    """What the author's clock showed when each post was written.
+
+    One row per post that has a UTC offset, in any language. If its time cannot be read, the clock is null and the
+    part of the day is `evening`.
+    """
     timed = activity.with_bucket_flags(activity.with_local_time(read_posts(spark, data_dir)))
     return timed.select("day", "id", "user_id", "ts", "hour", "minute", "second", *CLOCK_BUCKETS, "time_bucket")
 
 
 def user_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts of each day in which each user posted, also for users below the activity threshold."""
+    """The parts of the day in which each user posted.
+
+    One row per archive day and user. Users whom the activity filter drops are included, to show what another
+    threshold would keep.
+    """
     return activity.window_coverage(activity.eligible_posts(read_posts(spark, data_dir)))
 
 
 def filter_active_posts(spark: SparkSession, data_dir: str, min_buckets: int = DEFAULT_RULES.min_buckets) -> DataFrame:
-    """English and Dutch posts with a known offset whose authors posted in enough parts of that day."""
+    """The posts that take part in the study, with their local time.
+
+    They are English or Dutch, and their author posted in `min_buckets` parts of that archive day: only such authors
+    can be compared with themselves.
+    """
     return activity.active_posts(read_posts(spark, data_dir).drop("received_at"), StudyRules(min_buckets=min_buckets))
 
 
 def clean_post_text(spark: SparkSession, data_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
-    """Each post's text as the spell checker sees it, with its number of tokens."""
+    """Each post's text as the spell checker sees it.
+
+    One row per post, with its number of tokens. By default a tag or mention takes nearly the rest of its line with
+    it.
+    """
     cleaned = vocabulary.with_clean_text(fan_out(read_posts(spark, data_dir)), rules)
     return cleaned.select("day", "id", "clean_text", token_count("clean_text").alias("num_tokens"))
 
 
 def clean_post_text_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's text without links, tags and mentions, but with the words that follow them."""
+    """Each post's text without links, tags and mentions, but with the words that follow them.
+
+    One row per post, with its number of tokens. This gentler cleaning leaves more text to check.
+    """
     return clean_post_text(spark, data_dir, STRICT_RULES)
 
 
 def spelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct word of the posts with every dictionary word that it could be a spelling of."""
+    """All dictionary words that the checker considers for each written word.
+
+    One row per language, word and candidate, with their distance. A correct word keeps its other candidates too.
+    """
     words, dictionary = load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len)
     return matching.candidates(words.drop("occurrences"), dictionary).withColumnRenamed("word", "tweet_word")
 
 
 def mistake_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every misspelled word of the filtered posts, with its place in the text and its closest spellings."""
+    """Where in the filtered posts the mistakes are.
+
+    One row per misspelled token, with its place `word_no` among the post's tokens and its closest spellings.
+    """
     return spellings.locate_mistakes(*load_prepared(spark, data_dir))
 
 
 def score_posts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores under the strict rules: exact languages, three parts of the day, word-wise cleaning, each post once."""
+    """Scores under stricter rules, as a check that the finding does not rest on the lenient defaults.
+
+    One row per day and post. Tags must be exact, authors need three parts of the day, cleaning goes word by word, and
+    only a post's first delivery counts.
+    """
     posts = read_posts(spark, data_dir)
     return strict.score_strictly(*with_dictionary(spark, data_dir, lambda: strict.prepare_strictly(posts)))
 
 
 def user_bucket_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's mean mistake ratio per day and part of the day."""
+    """How well each user spelled in each part of each day.
+
+    One row per day, user and part of the day that has scores. Every post weighs the same, whatever its length.
+    """
     return pairing.bucket_averages(load_scored(spark, data_dir))
 
 
 def bucket_mean_of_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean over users of their mean mistake ratio, per part of the day."""
+    """The typical mistake ratio of each part of the day, for a bar chart.
+
+    One row per day and part of the day, and one with day `all`. It is a mean of the users' means, so a prolific
+    account cannot dominate it.
+    """
     return pairing.mean_of_means(user_bucket_averages(spark, data_dir))
 
 
 def bucket_pair_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's mean mistake ratios paired between every two parts of the same day."""
+    """The paired observations that the six tests rank.
+
+    One row per day, user and two parts of that day in which the user has scores; `diff` is the first mean minus the
+    second.
+    """
     return load_differences(spark, data_dir)

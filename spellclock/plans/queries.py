@@ -23,36 +23,59 @@ from spellclock.sources.workspace import new_folder, side_by_side
 
 
 def run_spelling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study on the archive's files: stored daily results, then the six tests."""
+    """The whole study, from the archive's files to the six tests.
+
+    One row per pair of parts of the day, as in `signed_rank_tests`. The `study` command runs the same job on folders
+    of your choice.
+    """
     archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
     return study.run_study(archive, None, dictionary, _new_output(spark))
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, filter, spell-check and store every archive day, and count the rows after each stage."""
+    """Score and store every day of the archive, and count the rows that survive each stage.
+
+    One row per day, with its rows as loaded (`prefilter`), filtered (`postfilter`) and scored (`processed`). A day
+    that stands out here deserves a look before its scores are trusted.
+    """
     archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
     return study.daily_batch(archive, None, dictionary, _new_output(spark))
 
 
 def score_posts(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """The filtered posts with their checked words, mistakes and mistake ratio, stored by day."""
+    """The filtered posts with their checked words, mistakes and mistake ratio, stored by day.
+
+    This is the table that all statistics start from. A post without an id or without a checked word has no row.
+    """
     return _store_scores(*_whole_posts(spark, data_dir), rules).scored.read()
 
 
 def daily_closest_spellings(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
-    """Each day's distinct words with all their closest dictionary spellings, stored by day."""
+    """What the checker made of each day's words, stored by day.
+
+    One row per day, language and checked word, with all dictionary words at its smallest distance. A correct word has
+    distance 0 and only itself. It explains the scores, which keep only counts.
+    """
     table = _new_output(spark).spellings
     table.replace(spellings_by_day(spellings_with_days(*load_prepared(spark, data_dir), rules)))
     return table.read()
 
 
 def signed_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From stored scores: whether the same users make fewer mistakes in one part of the day than in another."""
+    """Whether the same users make fewer mistakes in one part of the day than in another.
+
+    Six rows, computed from stored scores. `n_rows` counts the paired user days and `n` those that differ; a small
+    `p_value` says that `bucket_1` has the fewer mistakes.
+    """
     return study.analyse(_store_scores(*_whole_posts(spark, data_dir)))
 
 
 def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, min_buckets: int = 3) -> DataFrame:
-    """Store all days, score one again (the last by default) with another activity threshold, describe the store."""
+    """Store all days, then score one of them again with another activity threshold.
+
+    The day is the last one unless given. One row per stored day and part of the day shows that only that day changed,
+    which is how a faulty day gets repaired.
+    """
     cleaned, dictionary = _whole_posts(spark, data_dir)
     table, posts = _store_scores(cleaned, dictionary).scored, read_posts(spark, data_dir)
     days = days_of(posts)[-1:] if day is None else [day]
@@ -66,13 +89,21 @@ def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, mi
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scores, remove the posts that their authors deleted, and report what is left."""
+    """Store the scores, then take out the posts that their authors have deleted.
+
+    One row per day and part of the day, with the rows `kept` and `removed`. A notice counts only if it names both the
+    post and its author.
+    """
     table = _store_scores(*_whole_posts(spark, data_dir)).scored
     return remove_deleted(table, read_table(spark, data_dir, "delete_notices"))
 
 
 def merge_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dictionary after the log of edits, the latest edit of each word winning."""
+    """The stored dictionary after a log of additions and removals.
+
+    One row per word that is present, with the edit that decided so, if any. Edits that make no sense are set aside
+    for whoever keeps the log.
+    """
     stored = StoredDictionary(spark, new_folder(spark, "dictionary"))
     stored.add_word_lists(read_word_tables(spark, data_dir))
     stored.apply_edits(read_table(spark, data_dir, "wordlist_edits"), "wordlist_edits")
@@ -80,7 +111,11 @@ def merge_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scores, bring them up to the edited dictionary, and list the posts whose counts moved."""
+    """Store the scores, then bring them in line with the edited dictionary.
+
+    One row per day and post whose counts moved, with the old and the new ones, so that the reach of an edit can be
+    judged.
+    """
     cleaned, old = _whole_posts(spark, data_dir)
     output, edited = side_by_side(
         spark, lambda: _store_scores(cleaned, old), lambda: Dictionary(merge_wordlist_edits(spark, data_dir))
@@ -89,18 +124,30 @@ def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every post, merged into a stored table day by day."""
+    """A table with each post once, in its latest version, built day by day.
+
+    One row per id, with the first day it came and its number of deliveries. The feed repeats posts, sometimes
+    changed.
+    """
     return _merged(LatestPosts(spark, new_folder(spark, "latest-posts")), read_posts(spark, data_dir))
 
 
 def upsert_word_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per word, merged into a stored table day by day so that only new words are checked."""
+    """A table with the checker's verdict on every word so far, built day by day.
+
+    One row per language and word that is long enough to check. Most of a day's text is known from earlier days and
+    skips the fuzzy join.
+    """
     table = WordVerdicts(spark, new_folder(spark, "word-verdicts"), load_dictionary(spark, data_dir))
     return _merged(table, read_posts(spark, data_dir))
 
 
 def merge_local_date_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's activity per local date, merged into a stored table day by day."""
+    """A table of each user's activity on their own calendar dates, built day by day.
+
+    One row per user and local date. An archive day cuts across most users' days, and late posts arrive in yet
+    another.
+    """
     return _merged(LocalDateActivity(spark, new_folder(spark, "local-dates")), read_posts(spark, data_dir))
 
 

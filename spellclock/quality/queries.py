@@ -9,41 +9,69 @@ from spellclock.sources.workspace import fan_out, new_folder
 
 
 def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of raw lines in each day folder; the bad lines go to a quarantine folder."""
+    """What the raw lines of each day folder are: posts, notices, blanks or damage.
+
+    One row per folder and kind. Damaged and stray lines are copied to a quarantine folder, where they can be
+    inspected.
+    """
     lines = fan_out(read_table(spark, data_dir, "archive_lines"))
     return archive_health.validate_lines(lines, new_folder(spark, "quarantine"))
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of more than ten minutes in which the archive received nothing."""
+    """The outages of the archive: silences of more than ten minutes.
+
+    One row per outage, with the size of the delivery that ended it. An outage can make a part of the day look quieter
+    than it was.
+    """
     return archive_health.receipt_gaps(read_posts(spark, data_dir))
 
 
 def filter_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many posts and users each rule of the study drops per day."""
+    """Where the input rows leave the study.
+
+    One row per day and the first rule that drops a row, or `scored`. A day's shares add up to 1, so no loss goes
+    unexplained.
+    """
     return funnel.drop_reasons(read_posts(spark, data_dir), *load_prepared(spark, data_dir))
 
 
 def fill_missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A UTC offset for the posts that lack one, taken from the same user's nearest other post."""
+    """A UTC offset for posts that lack one, so that they need not be dropped.
+
+    One row per such post with an author. `origin` says whether the offset is from the author's `earlier` or `later`
+    post, or that there is `none`.
+    """
     return offsets.borrow_offsets(read_posts(spark, data_dir))
 
 
 def implausible_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stated UTC offsets that probably put posts in the wrong part of the day, with their posts and users."""
+    """The stated UTC offsets that probably put posts in the wrong part of the day.
+
+    One row per named zone and offset that is `impossible` anywhere or `unlike_zone`, with its posts and users.
+    """
     return offsets.doubtful_offsets(read_posts(spark, data_dir))
 
 
 def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the busier accounts repeat themselves or post around the clock."""
+    """Which of the busier accounts are probably machines, whose spelling says nothing about tiredness.
+
+    One row per user with at least 20 distinct posts. The signs are repeated texts and posting around the clock.
+    """
     return accounts.flag_automated(read_posts(spark, data_dir))
 
 
 def language_tag_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a post's language tag agrees with the dictionary that its words are found in."""
+    """How far the language tags can be trusted, since a wrong tag turns every word into a suspect.
+
+    One row per tag and the language whose dictionary knows more of a post's words.
+    """
     return texts.tag_agreement(fan_out(read_posts(spark, data_dir)), load_dictionary(spark, data_dir))
 
 
 def cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the sweeping removal of tags and mentions loses against word-wise cleaning."""
+    """How much text the default cleaning throws away, compared with cleaning word by word.
+
+    One row per day, language and kind of post: `repost`, `tagged` or `plain`.
+    """
     return texts.compare_cleanings(fan_out(read_posts(spark, data_dir)))

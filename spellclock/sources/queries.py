@@ -11,12 +11,20 @@ from spellclock.sources.workspace import new_folder
 
 
 def load_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the archive's files as its archive day and the ten post fields."""
+    """The archive's files as flat posts.
+
+    One row per non-blank line, with the day of its folder. Notices and broken lines stay as rows that have only a
+    day, so that they can be counted.
+    """
     return read_archive(spark, load_archive(spark, data_dir))
 
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both word lists cleaned into one dictionary; the Dutch one is read in its published form, a text file."""
+    """Both word lists, cleaned the way posts are, so that the two can be compared.
+
+    One row per language and word, with the number of raw `entries` behind it. The Dutch list is read in the form it
+    is published in, a text file.
+    """
     dutch = read_word_table(spark, data_dir, "nl")
     # A text file cannot hold an entry with a line end or a byte order mark; those come straight from the table.
     fits_a_line = ~F.col("word").rlike(r"[\r\n\uFEFF]")

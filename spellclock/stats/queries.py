@@ -9,107 +9,172 @@ from spellclock.stats import comparisons, curves, effects, sensitivity, users
 
 
 def signed_rank_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six tests within languages, account types and activity levels, and without reposts."""
+    """Whether the finding holds for each language, kind of account and level of activity, and without reposts.
+
+    The six tests for each of seven segments, which overlap.
+    """
     scored = load_scored(spark, data_dir, "verified", "time_window_count", "text")
     return comparisons.compare_within_segments(scored, comparisons.standard_segments())
 
 
 def signed_rank_by_hour_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two local hours tested against each other within users, corrected for the many comparisons."""
+    """The comparison of the study by single hours instead of four parts of the day.
+
+    One row per two local hours. With up to 276 tests some succeed by chance, so go by `p_holm`.
+    """
     return comparisons.compare_hours(load_scored(spark, data_dir, "hour"))
 
 
 def signed_rank_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six tests with one difference per user instead of one per user and day."""
+    """The six tests with every user counted once.
+
+    The study counts a user once per day, which overstates the evidence if a user's days resemble one another.
+    """
     return comparisons.compare_user_means(load_differences(spark, data_dir))
 
 
 def signed_rank_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six tests within each archive day, to see whether a holiday or an outage carries the finding."""
+    """The six tests within each archive day.
+
+    One row per day and pair that has differences. It shows whether a holiday or an outage carries the finding.
+    """
     return comparisons.compare_within_days(load_differences(spark, data_dir))
 
 
 def signed_rank_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six tests without the accounts that repeat themselves or post around the clock."""
+    """The six tests on people only.
+
+    The users that `automated_accounts` flags are left out.
+    """
     automated = flag_automated(read_posts(spark, data_dir)).where("is_automated")
     return comparisons.compare_without_users(load_differences(spark, data_dir), automated)
 
 
 def friedman_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One test of whether the four parts of the day differ at all."""
+    """A single test of whether the part of the day matters at all, to precede the six pairwise ones.
+
+    One row per part of the day with its rank sum; `statistic` and `p_value` are the same in all four.
+    """
     return comparisons.friedman(load_scored(spark, data_dir))
 
 
 def verified_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether verified accounts make fewer mistakes than others, in each part of the day."""
+    """Whether verified accounts spell better than others.
+
+    One Mann-Whitney test per part of the day, over the users' means. A small `p_value` says that they do.
+    """
     return comparisons.compare_verified(load_scored(spark, data_dir, "verified"))
 
 
 def paired_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large the difference between each two parts of the day is."""
+    """How large the differences between parts of the day are, since with enough posts any difference is significant.
+
+    One row per pair, with the mean, median and spread of its differences and two standardised sizes.
+    """
     return effects.effect_sizes(load_differences(spark, data_dir))
 
 
 def pair_shift_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical shift between each two parts of the day that belongs to the signed-rank test."""
+    """By how much the mistake ratio typically moves between two parts of the day.
+
+    One row per pair. Like the signed-rank test, and unlike the mean, the shift is barely affected by outliers.
+    """
     return effects.typical_shifts(load_differences(spark, data_dir))
 
 
 def bootstrap_pair_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95 percent interval around the mean difference of each two parts of the day."""
+    """How uncertain the mean difference between two parts of the day is.
+
+    One row per pair, with a 95 percent interval. Whole users are resampled, because a user's days are not
+    independent.
+    """
     return effects.bootstrap_intervals(load_differences(spark, data_dir))
 
 
 def hourly_mistake_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistakes over the 24 local hours per language, with error bars across users."""
+    """The mistake ratio over the local hours, for a chart with error bars.
+
+    One row per language and hour, with the mean over posts and the mean over users.
+    """
     return curves.hourly_curve(load_scored(spark, data_dir, "hour"))
 
 
 def rolling_mistake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth curve of the mistake ratio for every minute of the local day."""
+    """The mistake ratio as a smooth curve, to show where in the day it turns.
+
+    One row for each of the 1440 local minutes, averaged over half an hour on either side.
+    """
     return curves.rolling_curve(load_scored(spark, data_dir, "hour", "minute"))
 
 
 def mistakes_by_time_awake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistakes by how long a user has been posting since their last long pause."""
+    """Whether mistakes follow tiredness rather than the clock.
+
+    One row per whole hour since the user's last pause of five hours or more, with 18 standing for all later ones.
+    """
     return curves.time_awake_curve(load_scored(spark, data_dir, "timestamp_ms"), read_posts(spark, data_dir))
 
 
 def mistake_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores by day, language, part of the day and account type, with every subtotal."""
+    """Scores for a pivot table: by day, language, part of the day and kind of account.
+
+    One row per combination that occurs, with `all` in the dimensions that a subtotal spans.
+    """
     return curves.score_cube(load_scored(spark, data_dir, "verified"))
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the mistake ratio per language and part of the day, for box plots."""
+    """The distribution of the mistake ratio, for box plots.
+
+    One row per language, part of the day and percentile. Many posts have no mistake, which a mean hides.
+    """
     return curves.ratio_quantiles(load_scored(spark, data_dir))
 
 
 def length_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistakes per part of the day against the number expected from the words used then."""
+    """Whether a part of the day has more mistakes only because harder words are used then.
+
+    One row per part of the day. An `adjusted_ratio` above 1 means more mistakes than the languages and lengths of its
+    words explain.
+    """
     return curves.standardise_by_length(load_checked_uses(spark, data_dir))
 
 
 def deletions_by_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether posts with mistakes get deleted more often, in which case honouring deletions biases the study."""
+    """Whether posts with mistakes get deleted more often, in which case honouring deletions biases the study.
+
+    One row per part of the day, for the posts with a mistake and for those without.
+    """
     return curves.deletion_shares(load_scored(spark, data_dir), read_table(spark, data_dir, "delete_notices"))
 
 
 def user_spelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's spelling over the whole period: level, standing and worst part of the day."""
+    """How each user spells over the whole period.
+
+    One row per user, with their mean ratio, the share of users who do better and their worst part of the day.
+    """
     return users.spelling_profiles(load_scored(spark, data_dir))
 
 
 def user_adjusted_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each local hour's mistake ratio net of who posts then."""
+    """The mistake ratio that each local hour would have if the same people posted at all hours.
+
+    One row per hour, with the raw ratio next to the adjusted one. Their gap is due to who is awake.
+    """
     return users.hour_effects(load_scored(spark, data_dir, "hour"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of each part of the day under eighteen settings of the checker."""
+    """Whether the parts of the day keep their order when the checker is made stricter or looser.
+
+    One row per part of the day for each of 18 settings of word length, length difference and distance.
+    """
     return sensitivity.sweep(*load_prepared(spark, data_dir))
 
 
 def score_posts_by_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores with a distance limit that grows with word length, so that short words stop matching nearly anything."""
+    """Scores under a distance limit that grows with the word, as three edits turn a short word into almost any other.
+
+    One row per day and post, with the number of words that the tighter limit no longer checks.
+    """
     return sensitivity.score_with_growing_limit(*load_prepared(spark, data_dir))

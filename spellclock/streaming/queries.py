@@ -26,7 +26,10 @@ DELIVERIES = 2
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Load the archive's files as they appear, each line exactly once, and describe each stored day."""
+    """Load the archive's files as they appear, each line exactly once.
+
+    One row per day of the resulting table, with its rows, posts, users and characters.
+    """
     lines = read_table(spark, data_dir, "archive_lines").where(F.col("path").rlike(rf"\A{HOUR_FOLDER}"))
     lines = lines.withColumn("day", F.substring_index("path", "/", 2))
     days = days_of(lines)
@@ -45,34 +48,53 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def stream_distinct_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The feed without repeated deliveries of a post on the same day."""
+    """The feed without its repeats, which would count a post's words twice.
+
+    One row per day and id: the one received first.
+    """
     return _replay(spark, data_dir, DistinctPosts, deliveries, "posts")
 
 
 def stream_active_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The feed's posts, released once their author has posted in a second part of the day."""
+    """The activity filter on the feed.
+
+    A post comes out once its author has posted in a second part of that day. In the end the rows are those of
+    `filter_active_posts`.
+    """
     return _replay(spark, data_dir, ActivePosts, deliveries, "posts")
 
 
 def stream_deleted_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The feed's posts that a delete notice names within 48 hours."""
+    """The feed's posts that their authors delete, found soon enough to keep them out of the study.
+
+    One row per delivery of a post and notice for it that are received within 48 hours of each other.
+    """
     return _replay(spark, data_dir, DeletedPosts, deliveries, "posts", "delete_notices")
 
 
 def stream_hourly_mistakes(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The feed's mistake rates per hour and language."""
+    """The feed's mistake rate, for a live chart.
+
+    One row per UTC hour and language. A late post counts in the hour in which it was written.
+    """
     job = partial(HourlyMistakes, dictionary=load_dictionary(spark, data_dir))
     return _replay(spark, data_dir, job, deliveries, "posts")
 
 
 def stream_user_bucket_averages(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The study's averages per day, user and part of the day, kept current from the feed."""
+    """The users' averages kept current from the feed, so that the tests need not wait for a daily batch.
+
+    After every batch the rows are those of `user_bucket_averages` on all posts so far.
+    """
     job = partial(BucketAverages, dictionary=load_dictionary(spark, data_dir))
     return _replay(spark, data_dir, job, deliveries, "posts")
 
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The feed grouped into each user's bursts of posting."""
+    """When users are really at their screens: their runs of posts with gaps of at most 30 minutes.
+
+    One row per user and session, including sessions that may still go on.
+    """
     return _replay(spark, data_dir, PostingSessions, deliveries, "posts")
 
 

@@ -17,99 +17,164 @@ from spellclock.words import blind_spots, corrections, mistakes, sketches, usage
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary of every language tag, with each word's uses and users."""
+    """The vocabulary of the posts.
+
+    One row per language tag and word, with how often and by how many users it is written.
+    """
     posts = with_clean_text(fan_out(read_posts(spark, data_dir)).where(F.col("lang").isNotNull()))
     shape = [first_char("word").alias("first_char"), F.length("word").alias("word_length")]
     return usage.count_reach(word_uses(posts, "user_id")).select(*WORD_KEY, *shape, "occurrences", "num_users")
 
 
 def top_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred misspellings of each language that the most users wrote."""
+    """The misspellings that the most people make.
+
+    The first hundred of each language, ranked by users rather than uses, so that one repetitive account cannot top
+    the list.
+    """
     dictionary = load_dictionary(spark, data_dir)
     uses = long_uses(load_texts(spark, data_dir), "user_id")
     return usage.most_widespread_mistakes(closest_spellings(usage.count_reach(dictionary.unlisted(uses)), dictionary))
 
 
 def hardest_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often people get each dictionary word wrong, and in how many ways."""
+    """Which dictionary words people tend to get wrong.
+
+    One row per dictionary word that is written or meant. A mistake with several closest spellings is shared evenly
+    among them.
+    """
     return usage.error_shares(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def checker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much text of each word length the checker skips, accepts or flags."""
+    """What the checker does with words of each length.
+
+    One row per language, length and outcome: too short, without candidate, correct, or a mistake at some distance. It
+    shows how much text the scores rest on.
+    """
     return usage.outcomes_by_length(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def checker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the words that the checker skips, accepts or flags are typos according to hand labels."""
+    """How the checker's outcomes compare with hand labels.
+
+    One row per language and outcome. It shows how many flagged words are really typos, and how many typos slip
+    through.
+    """
     return usage.outcomes_against_labels(read_table(spark, data_dir, "word_reviews"), load_dictionary(spark, data_dir))
 
 
 def letter_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which letter gets typed for which."""
+    """Which letter gets typed in place of which.
+
+    One row per language and two letters. Only mistakes with a single possible correction count, so the letter meant
+    is known.
+    """
     return usage.substituted_letters(closest_spellings(*load_vocabulary(spark, data_dir)))
 
 
 def typo_kinds_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of slips in each part of the day."""
+    """Whether people slip in different ways at different times of day.
+
+    One row per language, part of the day and kind: a wrong, missing or extra letter, a swap, or several edits.
+    """
     return mistakes.kinds_of_slips(*load_prepared(spark, data_dir))
 
 
 def habitual_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mistakes that a user repeats on several days, and whether they ever get the word right."""
+    """Mistakes that come from not knowing a word, and so owe nothing to the time of day.
+
+    One row per user and mistake that recurs in several posts and on several days, with how often that user spells the
+    word right.
+    """
     cleaned, dictionary = load_prepared(spark, data_dir)
     return mistakes.habits(locate_mistakes(cleaned, dictionary), cleaned, dictionary)
 
 
 def sample_mistakes_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An evenly stratified, weighted random sample of flagged words to check by hand."""
+    """Flagged words to check by hand.
+
+    Up to 20 for each language, part of the day and distance, so that rare groups are seen too. `weight` scales a
+    finding back up to all mistakes.
+    """
     return mistakes.stratified_sample(locate_mistakes(*load_prepared(spark, data_dir)))
 
 
 def first_letter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-letter slips that the checker cannot trace because it needs the first letter to be right."""
+    """Typos in the first letter, which the checker cannot trace.
+
+    One row per such word, with the dictionary words that it missed and the distance of what it found instead, if
+    anything.
+    """
     return blind_spots.first_letter_slips(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def split_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted words that are two dictionary words written together."""
+    """Unlisted words that are just two listed ones joined, as is common in Dutch.
+
+    One row per compound, with its two parts and whether the checker holds it against the writer.
+    """
     return blind_spots.judged_compounds(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def suggest_wordlist_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted words that are probably right and belong in the word lists."""
+    """Words that the lists should probably have.
+
+    One row per unlisted word that at least three users write, on at least two days, more often than any of its
+    closest spellings.
+    """
     return blind_spots.likely_additions(load_texts(spark, data_dir), load_dictionary(spark, data_dir))
 
 
 def approx_nearest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A nearest dictionary word within two edits of each unlisted word, whatever its first letter and length."""
+    """A correction for unlisted words, free of the checker's rules on first letter and length.
+
+    One row per word that has a dictionary word within two edits. The search misses none; of equally near words it
+    takes the smallest.
+    """
     return blind_spots.nearest_spellings(*load_vocabulary(spark, data_dir, DEFAULT_MATCH.min_word_len))
 
 
 def correct_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each English and Dutch post with every mistake replaced by its most used closest spelling."""
+    """The English and Dutch posts with their mistakes put right.
+
+    One row per post. Of a mistake's closest spellings, the one that the posts use most is taken.
+    """
     return corrections.correct_texts(load_texts(spark, data_dir), load_dictionary(spark, data_dir))
 
 
 def tied_correction_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For mistakes with several equally close spellings, how likely each one is meant."""
+    """Which spelling is meant when several are equally close.
+
+    One row per such mistake and spelling, with a `share` that grows with how often the spelling is meant elsewhere.
+    """
     words, dictionary = load_vocabulary(spark, data_dir)
     return corrections.tie_shares(closest_spellings(words, dictionary), dictionary)
 
 
 def spelling_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of misspellings and dictionary words that get confused with one another."""
+    """Clusters of words that single slips turn into one another.
+
+    One row per member, listed or not. In a large family a correction is hardly more than a guess.
+    """
     words, dictionary = load_vocabulary(spark, data_dir)
     return corrections.variant_families(closest_spellings(words, dictionary), dictionary)
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and words per day and language and for the period, from stored daily sketches."""
+    """How many different users and words each day has, and the whole period.
+
+    One row per day and language, and one with day `all`. The counts come from stored sketches, so any span of days
+    can be totalled without reading posts again.
+    """
     table = DayTable(spark, new_folder(spark, "daily-sketches"), sketches.DAILY_SKETCHES)
     table.replace(sketches.daily_sketches(load_texts(spark, data_dir)))
     return sketches.estimate_distincts(table.read())
 
 
 def approx_frequent_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few unlisted words that dominate all unlisted text, with estimated counts."""
+    """The unlisted words that weigh most, where a change to the word lists would pay off first.
+
+    One row per word with about one in 500 or more of its language's unlisted text. The counts are estimates.
+    """
     return sketches.frequent_unlisted(load_texts(spark, data_dir), load_dictionary(spark, data_dir))

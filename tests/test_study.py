@@ -75,11 +75,15 @@ def test_a_resumed_study_keeps_finished_days_and_reports_on_all(tmp_path, comman
     assert ["morning", "night", "1"] in [row[:3] for row in read_report(tmp_path / "output" / "signed_rank_tests")]
 
 
-def test_days_that_are_not_there_stop_the_command_before_it_writes(tmp_path, command):
+def test_missing_input_stops_the_command_before_it_writes(tmp_path, command):
     with pytest.raises(SystemExit, match="2017-01-04"):
         cli.main([*command, "--days", "2017-01-03..2017-01-04"])
     with pytest.raises(SystemExit, match="no finished scores"):
         cli.main(["analyse", "--output", str(tmp_path / "output")])
+    for word_list in ("english", "dutch"):
+        (tmp_path / word_list).write_text("")
+    with pytest.raises(SystemExit, match="no words"):
+        cli.main(command)
     assert not (tmp_path / "output").exists()
 
 
