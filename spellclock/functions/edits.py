@@ -41,10 +41,14 @@ def first_difference(left: Column, right: Column) -> Column:
     return F.array_position(same, False).cast("int")
 
 
+def swapped_at(word: Column, place: Column) -> Column:
+    """A word with the character at a place, counted from 1, and the next one exchanged."""
+    return F.overlay(word, F.reverse(F.substr(word, place, F.lit(2))), place, 2)
+
+
 def is_swap(left: Column, right: Column) -> Column:
     """Whether exchanging two neighbouring, unequal characters turns one word into the other."""
-    place = first_difference(left, right)
-    exchanged = F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place, 2)
+    exchanged = swapped_at(left, first_difference(left, right))
     return (F.length(left) == F.length(right)) & (left != right) & (exchanged == right)
 
 

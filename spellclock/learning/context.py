@@ -8,7 +8,7 @@ against those rivals, and a token then only multiplies the evidence of its two s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spellclock.functions.edits import is_swap
+from spellclock.functions.edits import swapped_at
 from spellclock.functions.text import tokens
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
@@ -99,8 +99,10 @@ def _word_usage(contexts: DataFrame) -> DataFrame:
 def _rivals(usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Each used dictionary word with its `rivals`: the used ones that one edit or one swap of letters leads to."""
     listed = dictionary.listed(usage.select(*WORD_KEY, "uses"))
-    near = neighbours(listed.where(F.length("word") >= DEFAULT_MATCH.min_word_len), dictionary, 2)
-    slips = near.where((F.col("edit_distance") == 1) | is_swap(F.col("word"), F.col("correct_word")))
+    checked = listed.where(F.length("word") >= DEFAULT_MATCH.min_word_len)
+    places = checked.selectExpr("*", "explode(sequence(1, length(word) - 1)) AS place")
+    swaps = places.select(*checked.columns, swapped_at(F.col("word"), F.col("place")).alias("correct_word"))
+    slips = swaps.unionByName(neighbours(checked, dictionary, 1).drop("edit_distance")).where("word != correct_word")
     used = dictionary.join(slips, listed.toDF(*CORRECT_KEY, "rival_uses"), CORRECT_KEY)
     return used.groupBy(*WORD_KEY, "uses").agg(F.collect_set(F.struct("correct_word", "rival_uses")).alias("rivals"))
 
