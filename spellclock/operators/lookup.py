@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, StringType, StructType
 
 from spellclock.sources.workspace import materialize_with
 
@@ -20,6 +20,9 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ELEMENT = 16
 
+# Rows and keys that have to meet in the shuffle share one lane. No row takes the lane of the heavy keys.
+_MEETING_LANE, _EMPTY_LANE = -1, -2
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library broadcasts for one join."""
@@ -30,9 +33,11 @@ def row_bytes(table: DataFrame) -> Column:
     """The room that each row of a table takes in a hash relation."""
     parts = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
+        kind = field.dataType
+        holds_numbers = isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)
+        if isinstance(kind, (StringType, ArrayType, MapType, StructType)) and not holds_numbers:
             parts.append(f"coalesce(octet_length(string({field.name})), 0)")
-        if isinstance(field.dataType, ArrayType):
+        if isinstance(kind, ArrayType):
             parts.append(f"coalesce(array_size({field.name}), 0) * {_BYTES_PER_ELEMENT}")
     return F.expr(" + ".join(parts))
 
@@ -40,10 +45,11 @@ def row_bytes(table: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, computed once and measured so that it can be joined to skewed rows.
 
-    A table within the broadcast limit is broadcast whole. Of a larger one only the heavy keys are, and their rows
-    never move, nor do rows with a null key; all others meet their keys in a shuffle. A key is heavy if its share of
-    the rows exceeds the share of the limit that its facts take up. So the heavy keys together always fit the limit,
-    and by default no shuffled key of ordinary width holds more than a millionth of the rows.
+    A table within the broadcast limit is broadcast whole. Of a larger one only the heavy keys are, and all others
+    meet their rows in a shuffle. Rows with a heavy or null key pass through that shuffle salted by their own numbers
+    and the task that they come from, so they stay spread out and the rows are read only once. A key is heavy if its
+    share of the rows exceeds the share of the limit that its facts take up. So the heavy keys together always fit
+    the limit, and by default no unsalted key of ordinary width holds more than a millionth of the rows.
 
     Args:
         table: every key of the rows to be joined, with the facts about it and its weight.
@@ -67,6 +73,7 @@ class Lookup:
         # A shuffled join sorts by a prefix of its first key, so the finest goes first.
         self._keys = list(reversed(keys))
         self._weight = weight
+        self._is_found = is_found
         self._density = density
 
         limit = broadcast_limit(table.sparkSession)
@@ -82,10 +89,38 @@ class Lookup:
         if not self._has_heavy and how in ("inner", "left_semi"):
             return rows.join(self.table.drop(weight), keys, how)
 
-        is_heavy = self._density > self._heavy_above
-        heavy_keys = self._all_keys.where(is_heavy).select(*keys, F.lit(True).alias("has_heavy_key"))
-        marked = rows.join(F.broadcast(heavy_keys), keys, "left")
-        moves = reduce(and_, (F.col(key).isNotNull() for key in keys), F.col("has_heavy_key").isNull())
-        moved = marked.where(moves).join(self.table.where(~is_heavy), keys, how)
-        stayed = marked.where(~moves).join(F.broadcast(self.table.where(is_heavy)), keys, how)
-        return moved.unionByName(stayed).drop("has_heavy_key", weight)
+        facts = [name for name in self.table.columns if name not in (*keys, weight)]
+        own = [*keys, *(name for name in rows.columns if name not in keys)]
+        joined, is_matched = self._salted_join(rows, F.struct(weight, *facts)), F.col("key_facts").isNotNull()
+        if how in ("left_semi", "left_anti"):
+            return joined.where(is_matched if how == "left_semi" else ~is_matched).select(*own)
+        kept = joined.where(is_matched) if how == "inner" else joined
+        return kept.select(*own, *(F.col("key_facts")[name].alias(name) for name in facts))
+
+    def without(self, rows: DataFrame, **keys: Column) -> DataFrame:
+        """The rows whose key is not found, unchanged whatever their columns are called.
+
+        A key that is no column of the rows is given as an expression over them.
+        """
+        packed = rows.select(*(keys.get(key, F.col(key)).alias(key) for key in self._keys), F.struct("*").alias("row"))
+        return self.join(packed, "left_anti").select("row.*")
+
+    def _salted_join(self, rows: DataFrame, facts: Column) -> DataFrame:
+        """All rows with the struct `key_facts`, which is null where their key is not found."""
+        keys, is_heavy = self._keys, self._density > self._heavy_above
+        heavy = self._all_keys.where(is_heavy).select(
+            *keys, F.lit(True).alias("has_heavy_key"), F.when(self._is_found, facts).alias("heavy_facts")
+        )
+        light = self.table.select(
+            *keys, F.when(is_heavy, _EMPTY_LANE).otherwise(_MEETING_LANE).alias("key_lane"), facts.alias("light_facts")
+        )
+        meets = reduce(and_, (F.col(key).isNotNull() for key in keys), F.col("has_heavy_key").isNull())
+        # The salt ignores the order of the rows, which may change when a lost task is run again.
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        salt = F.hash(F.spark_partition_id(), *numbers).bitwiseAND(0x7FFFFFFF)
+        return (
+            rows.join(F.broadcast(heavy), keys, "left")
+            .withColumn("key_lane", F.when(meets, _MEETING_LANE).otherwise(salt))
+            .join(light, [*keys, "key_lane"], "left")
+            .withColumn("key_facts", F.coalesce("heavy_facts", "light_facts"))
+        )
