@@ -50,12 +50,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that readers see whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)
