@@ -30,14 +30,14 @@ class Supervision:
         max_labelled: the most labelled texts that lexicons are mined from.
         max_candidates, max_terms: the most terms that are examined, and that the classifier gets beside the word lists.
         max_examples: the most texts that the classifier is trained on.
-        penalty: the L2 penalty on its weights.
+        penalty: the L2 penalty on its weights, per example.
     """
 
     max_labelled: int = 20_000
     max_candidates: int = 50_000
     max_terms: int = 1000
     max_examples: int = 50_000
-    penalty: float = 0.05
+    penalty: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,10 @@ class ToxicityClassifier:
         voters = Voters.mine(materialize(spread(sample, "draw")), bounds.max_candidates, bounds.max_terms)
 
         ballots = materialize(_ballots(texts, voters))
-        tally = ballots.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+        tally = ballots.groupBy("votes", "toxic").count().orderBy("votes", "toxic").toArrow()
         label_model = LabelModel.fit(_vote_matrix(tally, voters), tally["count"].to_numpy(), _labels(tally))
 
-        distinct = ballots.groupBy("draw").agg(F.max(F.struct("toxic", "votes", "columns", "strengths")).alias("ballot"))
+        distinct = ballots.groupBy("draw").agg(F.max(F.struct(*ballots.columns)).alias("ballot"))
         examples = distinct.orderBy("draw").limit(bounds.max_examples).select("ballot.*").toArrow()
         given, inferred = _labels(examples), label_model.posterior(_vote_matrix(examples, voters))
         targets = np.where(np.isnan(given), inferred, given)
@@ -126,7 +126,7 @@ def _regression(examples: pa.Table, targets: np.ndarray, width: int, penalty: fl
     rows = np.append(owners_of(pc.list_value_length(examples["columns"]).to_numpy()), np.arange(n_rows))
     columns = np.append(pc.list_flatten(examples["columns"]).to_numpy(), np.full(n_rows, width))
     values = np.append(pc.list_flatten(examples["strengths"]).to_numpy(), np.ones(n_rows))
-    penalties = np.append(np.full(width, penalty), 0)
+    penalties = np.append(np.full(width, penalty * n_rows), 0)
     curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + penalties
     weights, velocity, run = np.zeros(width + 1), np.zeros(width + 1), 0
     while True:

@@ -80,7 +80,8 @@ class Voters:
             # The stems of one word overlap, so a mined lexicon counts its most used term and not their sum.
             (np.add if name in WORD_LISTS else np.maximum).at(uses, terms.rows[own], terms.counts[own])
             fired += [uses > 0, _dwells(uses, terms.text_words)]
-        fired += [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()]
+        for pattern in PATTERNS.values():
+            fired.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
         return (1 << np.arange(len(fired))) @ np.array(fired)
 
 
