@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 # Elements by how they take part in the text.
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TAGS = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
@@ -37,10 +37,9 @@ _KNOWN = [*(f"<{tag}>" for tag in sorted(_BLOCK_TAGS)), *MAIN_NAMES, *CLUTTER_NA
 _BIT_OF = {name: 1 << place for place, name in enumerate(_KNOWN)}
 KNOWN_BITS, HASHED_BITS = len(_KNOWN), 32
 
-_MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z))""",
-    re.DOTALL,
-)
+_TAG = r"""(/?)([A-Za-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)"""
+_COMMENT, _DECLARATION = r"!--.*?(?:-->|\Z)", r"[!?/][^>]*(?:>|\Z)"
+_MARKUP = re.compile(f"<(?:{_TAG}|{_COMMENT}|{_DECLARATION})", re.DOTALL)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

@@ -87,9 +87,8 @@ def _lessons(pages: Iterable[tuple[list[Block], list[bool] | None]], training: T
     usable = [(blocks, labels) for blocks, labels in pages if labels and len(blocks) <= training.max_blocks]
     vectors = BlockVectors([blocks for blocks, _ in usable])
     offsets, labels = offsets_of(vectors.lengths), np.array([label for _, labels in usable for label in labels], bool)
-    return pa.record_batch(
-        {"vectors": to_blobs(vectors[:].astype(np.float16).ravel(), offsets * WIDTH), "labels": to_blobs(labels, offsets)}
-    )
+    packed = to_blobs(vectors[:].astype(np.float16).ravel(), offsets * WIDTH)
+    return pa.record_batch({"vectors": packed, "labels": to_blobs(labels, offsets)})
 
 
 def _batches(

@@ -15,7 +15,7 @@ _REGIONS = {
     "article": ("article", "article content entry-content main post post-body story", ()),
     "advert": ("div", "ad ads advert advertisement banner promo sponsor sponsored", ("Advertisement", "Sponsored")),
     "comments": ("section", "comment-list comments replies reply", ("Comments", "Leave a reply", "Reader comments")),
-    "footer": ("footer", "contentinfo copyright foot footer", ("Copyright ©", "© All rights reserved.", "Privacy Terms")),
+    "footer": ("footer", "contentinfo copyright foot footer", ("Copyright ©", "© All rights reserved.", "Privacy")),
     "form": ("form", "form newsletter subscribe", ("Subscribe to our newsletter", "Sign up", "Your email", "Search")),
     "header": ("header", "banner header masthead site-header", ("Welcome", "Log in")),
     "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pagination", ("Home", "About", "Contact")),
@@ -23,6 +23,9 @@ _REGIONS = {
     "share": ("div", "related share social", ("Share this", "Related articles", "Read more")),
     "sidebar": ("aside", "complementary related side sidebar widget", ("Popular", "Related", "Categories", "Archive")),
 }
+# The regions that may also interrupt an article, and the tags around passages that it sets apart.
+_INSERTS = ("advert", "comments", "footer", "form", "notice", "share", "sidebar")
+_QUOTE_TAGS = (("blockquote", "p"), ("blockquote", "i"), ("pre", "code"), ("figure", "figcaption"))
 
 
 def labels_from_markup(blocks: list[Block]) -> list[bool] | None:
@@ -61,7 +64,8 @@ class Layout:
         column = self._region("article", self._article()) + self._some(share=0.3, advert=0.2, comments=0.5, form=0.2)
         columns = [self._wrapped(column), self._some(sidebar=0.6)]
         random.shuffle(columns)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else self._wrapped("".join(columns))
+        as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = as_table if self._chance(0.1) else self._wrapped("".join(columns))
         top, bottom = self._some(notice=0.3, header=0.7, menu=0.8, advert=0.4), self._some(footer=0.85, notice=0.15)
         page = self._wrapped(column if self._chance(0.08) else top + middle + bottom)
         self.html = page if self._chance(0.1) else f"<html><body>{page}</body></html>"
@@ -81,10 +85,10 @@ class Layout:
                 rows = ("".join(self._main(cell, self._words(1, 4)) for _ in range(2)) for cell in ("th", "td", "td"))
                 parts.append(f"<table><tr>{'<tr>'.join(rows)}</table>")
             elif kind == "quote":
-                outer, inner = random.choice((("blockquote", "p"), ("blockquote", "i"), ("pre", "code"), ("figure", "figcaption")))
+                outer, inner = random.choice(_QUOTE_TAGS)
                 parts.append(f"<{outer}>{self._main(inner, self._prose(40))}</{outer}>")
             elif kind == "insert" and self._style != "bare":
-                parts.append(self._clutter(random.choice(("advert", "comments", "footer", "form", "notice", "share", "sidebar"))))
+                parts.append(self._clutter(random.choice(_INSERTS)))
             if kind in ("prose", "heading") or self._chance(0.6):
                 parts.append(self._main(paragraph, self._prose(120)))
         is_set_apart = headline and self._style == "tags" and self._chance(0.25)
@@ -109,7 +113,8 @@ class Layout:
         if region == "comments":
             content = heading + "".join(self._comment() for _ in range(random.randint(1, 4)))
         elif region == "header":
-            content = "<{0}>{1}</{0}>".format(random.choice(("h1", "div", "a")), phrase) + self._links() * self._chance(0.5)
+            content = "<{0}>{1}</{0}>".format(random.choice(("h1", "div", "a")), phrase)
+            content += self._links() * self._chance(0.5)
         elif region == "menu":
             content = self._links()
         elif region in ("share", "sidebar"):

@@ -109,7 +109,9 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays([*columns, rejected], ["lang_pred", "score", "cross_entropy", "rejected"])
 
 
-def _quantiles(models: CharacterModels, labelled: DataFrame, shares: list[float]) -> dict[tuple[str, bool], list[float]]:
+def _quantiles(
+    models: CharacterModels, labelled: DataFrame, shares: list[float]
+) -> dict[tuple[str, bool], list[float]]:
     """Quantiles of the cross-entropy under each model, for the texts of its own language (true) and for others.
 
     Only texts whose label agrees with the models count, so that wrong labels cannot raise a limit.

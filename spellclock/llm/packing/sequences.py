@@ -61,7 +61,8 @@ def pack_sequences(pieces: DataFrame, capacity: int, evolution: Evolution = Evol
     if seen["misfits"]:
         raise ValueError(f"{seen['misfits']} pieces have a length outside 0 to {capacity}")
 
-    placed = rows.join(_sequences(rows, math.ceil(max(seen["pieces"], 1) / evolution.shard_pieces), capacity, evolution), "row")
+    n_shards = math.ceil(max(seen["pieces"], 1) / evolution.shard_pieces)
+    placed = rows.join(_sequences(rows, n_shards, capacity, evolution), "row")
     so_far = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return placed.select("piece.*", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
 

@@ -36,7 +36,8 @@ class BoostedTrees:
                 columns, bins = _best_splits(binned, nodes, 1 << level, gradients, hessians)
                 nodes = 2 * nodes + (binned[np.arange(len(cases)), columns[nodes]] > bins[nodes])
                 splits.append((columns, edges[columns, bins]))
-            leaves = -rate * np.bincount(nodes, gradients, 1 << depth) / (np.bincount(nodes, hessians, 1 << depth) + PENALTY)
+            gradient, hessian = (np.bincount(nodes, values, 1 << depth) for values in (gradients, hessians))
+            leaves = -rate * gradient / (hessian + PENALTY)
             margins += leaves[nodes]
             grown.append((*map(np.concatenate, zip(*splits)), leaves))
         return cls(*map(np.array, zip(*grown)))

@@ -59,7 +59,7 @@ def iban_remainder(value: str) -> int:
 
 
 def _is_dotted_quad(value: str) -> bool:
-    return all(len(number) < 4 and int(number or 0) <= 255 for number in (part.lstrip("0") for part in value.split(".")))
+    return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
 
 
 # The look-behinds and possessive repeats change no match. They keep a long run of letters or digits linear.
@@ -114,7 +114,8 @@ def propose(text: str) -> tuple[list[Span], list[Span]]:
 
 def features(text: str, span: Span) -> list[float]:
     """What the trees see of a candidate."""
-    return [*(span.kind == kind for kind in JUDGED_KINDS), *_format(span.kind, text[span.start : span.end]), *_context(text, span)]
+    kind = [span.kind == name for name in JUDGED_KINDS]
+    return [*kind, *_format(span.kind, text[span.start : span.end]), *_context(text, span)]
 
 
 def _triggered_lines(text: str) -> Iterator[tuple[int, int]]:
@@ -165,7 +166,7 @@ def _context(text: str, span: Span) -> list[float]:
     def runs_on(outward: str) -> list[bool]:
         """Whether the span touches a word, and whether a number goes on after a mark or after a space."""
         first, second = outward.ljust(2)[:2]
-        return [first.isalnum(), first in ".-/:" and second.isalnum(), first == " " and (second.isdigit() or second == ")")]
+        return [first.isalnum(), first in ".-/:" and second.isalnum(), first == " " and second in "0123456789)"]
 
     return [
         nearness(earlier, CUES[span.kind]),

@@ -56,7 +56,9 @@ class PiiDetector:
         margins, kinds, labels = trees.margins(matrix[held_out]), kinds[held_out], labels[held_out]
         slope, intercept = platt_scaling(margins, labels)
         chances = sigmoid(slope * margins + intercept)
-        thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in JUDGED_KINDS}
+        thresholds = {
+            kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in JUDGED_KINDS
+        }
         return cls(trees, slope, intercept, thresholds)
 
     def find(self, docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ _SELF_EVIDENT = {
         "0N ## ## ## ##", "0N##/#######", "0N### ######",
     ),
     "ssn": ("N##-##-####",),
-    "secret": ("AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk-" + "?" * 40, "xoxb-##########-" + "?" * 24, "AIza" + "?" * 35),
+    "secret": ("AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk-" + "?" * 40, "xoxb-########-" + "?" * 24, "AIza" + "?" * 35),
 }
 _AMBIGUOUS = {
     "mailbox": ("* at *.com",),
@@ -91,8 +91,9 @@ def _mention(random: Random) -> tuple[str | None, str | None, str]:
         kind = random.choice([*_AMBIGUOUS, "secret"])
         value = _fill(random, random.choice(_AMBIGUOUS[kind]))
         value = value.upper() if kind == "secret" and random.random() < 0.2 else value
-        is_personal = random.random() < 0.5
-        return (kind, random.choice(CUES[kind]), value) if is_personal else (None, random.choice((None, harmless)), value)
+        if random.random() < 0.5:
+            return kind, random.choice(CUES[kind]), value
+        return None, random.choice((None, harmless)), value
     value = str(uuid.UUID(int=random.getrandbits(128))) if chance > 0.98 else _fill(random, random.choice(_LOOK_ALIKES))
     return None, random.choice((None, None, harmless)), value
 
@@ -103,7 +104,8 @@ def _checked_account(random: Random) -> str:
         body = _fill(random, "N" + "#" * 14)
         number, gap = next(body + digit for digit in string.digits if passes_luhn(body + digit)), random.choice(" .-")
     else:
-        country, body = random.choice(("DE", "ES", "FR", "GB", "NL")), _fill(random, "^^^^" + "#" * random.choice((10, 14, 16)))
+        country = random.choice(("DE", "ES", "FR", "GB", "NL"))
+        body = _fill(random, "^^^^" + "#" * random.choice((10, 14, 16)))
         number, gap = f"{country}{98 - iban_remainder(f'{country}00{body}'):02d}{body}", " "
     return random.choice(("", gap)).join(number[start : start + 4] for start in range(0, len(number), 4))
 

@@ -44,7 +44,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -90,7 +90,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, and whether it was held out from learning so that accuracy can be read off."""
+    """Each document's predicted language, and whether it was held out from learning, to read off the accuracy."""
     docs = read_corpus_table(spark, data_dir, "documents")
     verdicts = language_identifier(docs).identify(docs)
     return verdicts.select("doc_id", _is_language_test().alias("held_out"), *verdicts.columns[1:])

@@ -61,8 +61,8 @@ class Routing:
         counts[entered] |= _INDEXED
         buckets = self._buckets(addresses) if self.whole else addresses >> 32
         firsts = run_starts(buckets)
-        offsets = np.append(firsts, len(addresses))
-        return _packet_rows(np.full(len(firsts), segment), buckets[firsts], addresses.astype(self._key), counts, offsets)
+        keys, offsets = addresses.astype(self._key), np.append(firsts, len(addresses))
+        return _packet_rows(np.full(len(firsts), segment), buckets[firsts], keys, counts, offsets)
 
     def answers(self, packets: pa.Table) -> pa.Table:
         """A bucket's packets, cut down to the indexed fingerprints that recur, with their counts in the corpus."""

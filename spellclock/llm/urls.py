@@ -121,9 +121,10 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
     # Unlabelled URLs count for the host as not blocked, so that a few blocked sections do not condemn the others.
     leaves = shapes.groupBy("host", "template").agg(*_sums(), F.count("*").alias("shapes"))
-    prior = F.sum("blocked") / (F.sum("urls") + settings.smoothing)
+    smoothing = settings.smoothing
+    prior = F.sum("blocked") / (F.sum("urls") + smoothing)
     hosts = Lookup(leaves.groupBy("host").agg(prior.alias("prior"), F.count("*").alias("leaves")), ["host"], "leaves")
-    purity = F.try_divide(F.col("blocked") + settings.smoothing * F.col("prior"), F.col("labelled") + settings.smoothing)
+    purity = F.try_divide(F.col("blocked") + smoothing * F.col("prior"), F.col("labelled") + smoothing)
     purities = hosts.join(leaves).select("host", "template", "shapes", purity.alias("purity"))
     return Lookup(purities, ["host", "template"], "shapes").join(shapes.select("host", "shape", "urls", "template"))
 
@@ -163,7 +164,8 @@ def _merged(siblings: Column, settings: TreeSettings) -> Column:
     def add(branches: Column, sibling: Column) -> Column:
         last = F.get(branches, 0)
         labelled, blocked = (last[name] + sibling[name] for name in ("labelled", "blocked"))
-        pooled, gap = F.try_divide(blocked, labelled), sibling["share"] - F.try_divide(last["blocked"], last["labelled"])
+        pooled = F.try_divide(blocked, labelled)
+        gap = sibling["share"] - F.try_divide(last["blocked"], last["labelled"])
         error = F.sqrt(pooled * (1 - pooled) * F.try_divide(labelled, last["labelled"] * sibling["labelled"]))
         is_alike = (labelled == 0) | (gap <= F.least(settings.max_z * error, F.lit(settings.max_gap)))
         grown = branch(F.array_append(last["segments"], sibling["segment"]), labelled, blocked)
