@@ -2,18 +2,22 @@
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from spellclock.llm.arrays import from_blobs, offsets_of, owners_of, ranges, to_blobs
-from spellclock.llm.tasks import ship_library, text_portions, texts_by_id
+from spellclock.llm.arrays import from_blobs, look_up, offsets_of, owners_of, ranges, to_blobs
+from spellclock.llm.tasks import map_portions, texts_by_id
 from spellclock.llm.words import Words
 from spellclock.sources.workspace import fan_out
 
-MAX_REMEMBERED_WORDS = 750_000
+# A worker forgets the words that it knows once they and their ids take this much.
+MAX_REMEMBERED_BYTES = 96 * 1024 * 1024
+ENCODED_BYTES = 2 * 1024 * 1024
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
@@ -27,8 +31,8 @@ def tokenize_pieces(
     """Encode each document, add `end_id`, and cut it into pieces of `capacity` ids if it is longer than that.
 
     `tokenizer_file` is a local JSON file of the `tokenizers` library, whose content goes to the executors. Set
-    `word_by_word` only for a tokenizer that drops white space and never looks across it: each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    `word_by_word` only for a tokenizer that drops white space and never looks across it: a worker then encodes each
+    word once and knows it again by its 64-bit hash, which gives the same ids several times faster.
 
     Returns per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and the `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone, and long texts are encoded whole.
@@ -37,19 +41,15 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                ids, offsets = (encoder.by_word if word_by_word else encoder.by_text)(batch["text"][part])
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
+    def encode(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition.value)
+        ids, offsets = (encoder.by_word if word_by_word else encoder.by_text)(rows["text"])
+        yield _cut(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
-    return fan_out(texts_by_id(docs)).mapInArrow(encode, _PIECES)
+    return map_portions(fan_out(texts_by_id(docs)), encode, _PIECES, limit=ENCODED_BYTES)
 
 
 class _Encoder:
@@ -61,38 +61,54 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._encode(_MARK)
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return from_blobs(pa.array([self._encode(text).tobytes() for text in texts.to_pylist()]), _ID)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._hashes.nbytes + self._places.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
         words = Words(texts)
-        encoded = words.strings().dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids, offsets = from_blobs(pa.array([self._known[word] for word in distinct], pa.large_binary()), _ID)
-        lengths = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words in one call. If that leaves their bounds in doubt, encode them one by one."""
-        ids = self._encode(f" {_MARK} ".join(words))
-        marks = (np.flatnonzero(np.isin(ids, self._mark)) * _ID.itemsize).tolist()
-        if len(self._mark) == 1 and len(marks) == len(words) - 1:
-            content, bounds = ids.tobytes(), zip([-_ID.itemsize, *marks], [*marks, None])
-            self._known.update(zip(words, [content[mark + _ID.itemsize : end] for mark, end in bounds]))
-        else:
-            self._known.update((word, self._encode(word).tobytes()) for word in words)
+        codes, hashes = pd.factorize(words.hashes(), sort=True)
+        is_new = look_up(self._hashes, self._places, hashes, -1) < 0
+        if is_new.any():
+            example = np.empty(len(hashes), np.int64)
+            example[codes] = np.arange(len(codes))
+            self._remember(hashes[is_new], words.strings().take(example[is_new]))
+        places = look_up(self._hashes, self._places, hashes, -1)[codes]
+        lengths = places & 0xFFFFFFFF
+        return self._ids[ranges(places >> 32, lengths)], offsets_of(lengths)[words.offsets]
+
+    def _forget(self) -> None:
+        """Start with no known word. A word's place is where its ids start, in the upper bits, and their number."""
+        self._hashes, self._places, self._ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, _ID)
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array) -> None:
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_words, calls)))
+        places, at = (len(self._ids) + offsets_of(lengths)[:-1]) << 32 | lengths, np.searchsorted(self._hashes, hashes)
+        self._hashes, self._places = np.insert(self._hashes, at, hashes), np.insert(self._places, at, places)
+        self._ids = np.append(self._ids, ids)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words and how many each has: from one call, or one each if that leaves their bounds in doubt."""
+        ids = self._encode(f" {_MARK} ".join(words.to_pylist()))
+        if len(self._mark) == 1 and len(marks := np.flatnonzero(ids == self._mark)) == len(words) - 1:
+            return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        ids, offsets = self.by_text(words)
+        return ids, np.diff(offsets)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """The worker's encoder, which keeps its words from one task to the next."""
+    return _Encoder(definition)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = (lengths + capacity - 1) // capacity
     owners, numbers = owners_of(counts), ranges(np.zeros_like(counts), counts)
