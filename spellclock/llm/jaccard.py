@@ -77,9 +77,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     found = find_near_duplicates(docs, shingle_words, min_percent).documents
     stays = F.coalesce(F.bool_or(F.col("component_id") == F.col("doc_id")), F.lit(True))
     verdicts = found.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("rows"))
-    verdicts, seen = materialize_with(verdicts.where(~F.col("stays") | (F.col("rows") > 1)), rows=F.max("rows"))
+    verdicts, seen = materialize_with(verdicts.where(~F.col("stays") | (F.col("rows") > 1)), most=F.max("rows"))
     kept = Lookup(verdicts, ["doc_id"], "rows", where=~F.col("stays")).without(docs)
-    return kept.dropDuplicates(["doc_id", "text"]) if (seen["rows"] or 0) > 1 else kept
+    return kept.dropDuplicates(["doc_id", "text"]) if (seen["most"] or 0) > 1 else kept
 
 
 @dataclass(frozen=True)
