@@ -38,10 +38,13 @@ def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
         luhn = sum(int(char) for place, digit in enumerate(digits) for char in str(digit * (1 + place % 2)))
         if kind == "ip":
             return all(float(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     found = [(kind, match) for kind, pattern in _PERSONAL.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def benchmark_hits(texts: list[str | None], items: list[tuple], width: int) -> list[tuple[int, int, list[str]]]:
@@ -52,7 +55,7 @@ def benchmark_hits(texts: list[str | None], items: list[tuple], width: int) -> l
             owners[window].add(item_id)
     results, widths = [], set(map(len, owners))
     for words in map(search_words, texts):
-        found = [(start, window) for size in widths for start, window in enumerate(windows(words, size)) if window in owners]
+        found = [placed for size in widths for placed in enumerate(windows(words, size)) if placed[1] in owners]
         hit = {start + place for start, window in found for place in range(len(window))}
         matched = {str(item) for _, window in found for item in owners[window] if item is not None}
         results.append((len(words), len(hit), sorted(matched)))
@@ -90,7 +93,7 @@ def components(docs: list[tuple[int, str | None]], width: int, percent: int) ->
         component.setdefault(root, root)
         while frontier:
             own = sets[frontier.pop()]
-            linked = [other for other in sets if other not in component and 100 * similarity(own, sets[other]) >= percent]
+            linked = [other for other in sets.keys() - component if 100 * similarity(own, sets[other]) >= percent]
             component.update(dict.fromkeys(linked, root))
             frontier += linked
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id, _ in docs]
