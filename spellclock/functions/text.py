@@ -13,11 +13,14 @@ TOKEN_CHARACTER = f"[!-~[^{WHITE_SPACE}]]"
 # points only if the pattern itself holds a character from beyond the basic plane.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
-# What cleaning deletes. A tag starts with a punctuation mark, so one pass finds both.
+# What cleaning deletes.
 LINK = rf"https?://{TOKEN_CHARACTER}+"
 REPOST_MARK = rf"RT(?<!{WORD_CHARACTER}RT)(?!{WORD_CHARACTER})"
-PUNCTUATION_OR_TAG_TO_LAST_SPACE = rf"\p{{Punct}}(?:(?<=[#@])[^\n]+[{WHITE_SPACE}])?"
+PUNCTUATION = r"\p{Punct}"
 PUNCTUATION_OR_TAG = rf"\p{{Punct}}(?:(?<=[#@]){TOKEN_CHARACTER}+)?"
+# A tag that no white space follows takes nothing with it. The group hands back the rest of the text in one piece, so
+# that the tags in it do not each search to the end again.
+TAG_TO_LAST_SPACE = rf"[#@](?:[^\n]+[{WHITE_SPACE}]|([^\n]+))"
 
 REPOST_PREFIX = "RT @"
 
@@ -32,7 +35,9 @@ def clean_text(text: Column | str, *, by_word: bool = False, strip_links: bool =
         unmarked = F.regexp_replace(F.regexp_replace(text, LINK, ""), REPOST_MARK, "")
     else:
         unmarked = F.coalesce(F.when(F.contains(text, F.lit("RT")), F.regexp_replace(text, REPOST_MARK, "")), text)
-    return F.regexp_replace(F.lower(unmarked), PUNCTUATION_OR_TAG if by_word else PUNCTUATION_OR_TAG_TO_LAST_SPACE, "")
+    if by_word:
+        return F.regexp_replace(F.lower(unmarked), PUNCTUATION_OR_TAG, "")
+    return F.regexp_replace(F.regexp_replace(F.lower(unmarked), TAG_TO_LAST_SPACE, "$1"), PUNCTUATION, "")
 
 
 def tokens(cleaned: Column | str, min_length: int = 1) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning, tokenising and comparing words. All texts, names and links are made up for the tests."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,14 @@ def test_a_very_long_text_is_read_to_its_end(spark):
     assert applied(spark, [text, None], token_count(clean_text("text"))) == {text: 50_002, None: 0}
 
 
+def test_a_long_run_of_tags_is_cleaned_whole_and_in_linear_time(spark):
+    expected = {"a " + "#" * 200_000 + "z": "a z", "#x" * 100_000: "x" * 100_000, "@" * 200_000 + " z": "z"}
+    applied(spark, ["warm up"], clean_text("text"))
+    start = time.perf_counter()
+    assert applied(spark, expected, clean_text("text")) == expected
+    assert time.perf_counter() - start < 10
+
+
 def test_letter_signatures_never_rule_out_a_true_match(spark):
     chance = random.Random(0)
     words = ["".join(chance.choices("aabcé😀A1", k=chance.randint(1, 7))) for _ in range(4000)]
