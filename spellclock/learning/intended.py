@@ -22,7 +22,7 @@ from spellclock.sources.workspace import materialize
 OPTION_KEY = [*WORD_KEY, "correct_word"]
 
 FEATURES = 2**13
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 5000
 
 
 def choose_intended(reviews: DataFrame, usage: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -10,7 +10,6 @@ aggregation. No matrix over users or words is ever formed. Before every pass, He
 the three variances.
 """
 
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +18,10 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.clock import BUCKETS
 from spellclock.functions.distributions import normal_two_sided
+from spellclock.learning.training import NotConverged
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
-from spellclock.operators.matching import closest_spellings
+from spellclock.operators.matching import closest_spellings, with_correct_uses
 from spellclock.operators.vocabulary import long_uses, vocabulary
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.tables import constant_rows
@@ -41,22 +41,28 @@ COLLINEAR = 1e-10
 
 
 def word_cases(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Every checked token with its user, part of the day, `is_mistake` and the word `meant`, its first closest one."""
-    judged = closest_spellings(vocabulary(cleaned, min_length=DEFAULT_MATCH.min_word_len), dictionary).select(
-        *WORD_KEY,
-        "occurrences",
-        F.concat_ws(" ", "lang", F.get("correct_words", 0)).alias(WORD),
-        (F.col("edit_distance") > 0).alias("is_mistake"),
+    """Every checked token with its user, part of the day, `is_mistake` and the word `meant`.
+
+    That is the most used of its closest spellings. Booking mistakes on a rare word would make that word look hard.
+    """
+    usage = materialize(vocabulary(cleaned, min_length=DEFAULT_MATCH.min_word_len))
+    options = closest_spellings(usage, dictionary).withColumn("correct_word", F.explode_outer("correct_words"))
+    most_used = F.min_by("correct_word", F.struct(-F.col("correct_uses"), "correct_word"))
+    judged = (
+        with_correct_uses(options, usage, dictionary)
+        .groupBy("word", "lang", "occurrences", (F.col("edit_distance") > 0).alias("is_mistake"))
+        .agg(F.concat_ws(" ", "lang", most_used).alias(WORD))
     )
     verdicts = Lookup(judged, WORD_KEY, "occurrences", where=F.col("is_mistake").isNotNull())
     return verdicts.join(long_uses(cleaned, USER, "time_bucket"))
 
 
-def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes: int = 50) -> DataFrame:
+def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes: int = 1000) -> DataFrame:
     """Per part of the day: its `effect` on the chance of a mistake against the first part that occurs, morning.
 
     `user_sd` is how much users differ, and `user_sd_given_hours` how much those with the same shares do. Passes stop
-    once no effect or standard error moves by more than `tolerance` standard errors.
+    once no effect or standard error moves by more than `tolerance` standard errors. If `max_passes` do not get there,
+    `NotConverged` is raised.
     """
     counted, sizes = materialize_with(
         cases.groupBy(*FACTORS, "time_bucket", "is_mistake").agg(F.count("*").alias("size")),
@@ -155,7 +161,7 @@ def _backfit(design: _Design, num_buckets: int, tolerance: float, max_passes: in
         if (np.abs(estimates - previous) <= tolerance * errors).all():
             break
     else:
-        warnings.warn(f"the mixed model has not settled after {max_passes} passes", stacklevel=3)
+        raise NotConverged(f"the mixed model has not settled after {max_passes} passes")
     shares = slice(num_buckets, len(design.terms))
     by_hours = coefficients[shares] @ design.centred(design.products)[shares, shares] @ coefficients[shares]
     return estimates, np.append(user_variance + abs(by_hours) / design.size, variances)

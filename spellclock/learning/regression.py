@@ -5,9 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import BUCKETS
+from spellclock.learning.training import NotConverged
 from spellclock.sources.tables import constant_rows
 
-MAX_NEWTON_STEPS = 50
+MAX_NEWTON_STEPS = 1000
+# Newton's method doubles the correct digits with each step, so a step this small leaves only rounding error.
+LAST_STEP = 1e-7
 
 
 def odds_ratios(uses: DataFrame) -> DataFrame:
@@ -36,7 +39,16 @@ def odds_ratios(uses: DataFrame) -> DataFrame:
 
 
 def _fit_logistic(design: np.ndarray, counts: np.ndarray, successes: np.ndarray) -> np.ndarray | None:
-    """The maximum-likelihood coefficients by Newton's method, or None if there are no unique finite ones."""
+    """The maximum-likelihood coefficients, or None if there are no unique finite ones.
+
+    Each Newton step is halved until it does not lower the likelihood. Where the outcomes can be separated, the
+    coefficients grow until the information in that direction vanishes.
+    """
+
+    def deviance(candidate: np.ndarray) -> float:
+        logits = design @ candidate
+        return successes @ np.logaddexp(0, -logits) + (counts - successes) @ np.logaddexp(0, logits)
+
     coefficients = np.zeros(design.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ coefficients / 2)) / 2
@@ -44,8 +56,9 @@ def _fit_logistic(design: np.ndarray, counts: np.ndarray, successes: np.ndarray)
         if np.linalg.matrix_rank(information) < len(coefficients):
             return None
         step = np.linalg.solve(information, design.T @ (successes - counts * chance))
-        largest_move = np.abs(design @ step).max()
-        coefficients += step / max(largest_move / 2, 1)
-        if largest_move < 1e-9:
-            return coefficients
-    return None
+        if np.abs(step).max() < LAST_STEP:
+            return coefficients + step
+        while deviance(coefficients + step) > deviance(coefficients) * (1 + 1e-12):
+            step /= 2
+        coefficients += step
+    raise NotConverged(f"the logistic regression has not settled after {MAX_NEWTON_STEPS} steps")

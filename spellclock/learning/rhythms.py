@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.clock import HOURS_PER_DAY
 from spellclock.functions.shares import histogram
-from spellclock.learning.training import in_fixed_order
+from spellclock.learning.training import NotConverged, in_fixed_order
 from spellclock.operators.activity import with_local_time
 from spellclock.sources.workspace import materialize_with, side_by_side
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 5000
 
 
 def cluster_rhythms(posts: DataFrame, clusters: int = 4, min_posts: int = 20, starts: int = 3) -> DataFrame:
@@ -28,6 +28,8 @@ def cluster_rhythms(posts: DataFrame, clusters: int = 4, min_posts: int = 20, st
     points = in_fixed_order(users.withColumn("features", array_to_vector("profile")), seen["count"], "user_id")
     runs = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster") for seed in range(starts)]
     fits = side_by_side(posts.sparkSession, *(partial(run.fit, points) for run in runs))
+    if any(fit.summary.numIter >= MAX_ITERATIONS for fit in fits):
+        raise NotConverged(f"k-means has not settled after {MAX_ITERATIONS} iterations")
     return _with_distance(min(fits, key=lambda fit: fit.summary.trainingCost).transform(points))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ HELD_OUT_ONE_IN = 5
 ROWS_PER_PARTITION = 50_000
 
 
+class NotConverged(RuntimeError):
+    """A fit reached its limit of steps. Its numbers are not handed out, as they could be far from the optimum."""
+
+
 def is_held_out(key: str) -> Column:
     """Whether a row's label is kept from training, so that it can measure the model. Every row is still scored."""
     return F.col(key) % HELD_OUT_ONE_IN == 0
@@ -35,6 +40,8 @@ def fit_on_votes(classifier: Callable[[int], Estimator], rows: DataFrame, key: S
     if not count:
         return None
     model = classifier(count).fit(in_fixed_order(cases, count, *key, "label"))
+    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= model.getMaxIter():
+        raise NotConverged(f"the logistic regression has not settled after {model.getMaxIter()} iterations")
     # A fresh model holds its session in its training summary, and Spark cannot send a session that has observed
     # metrics to the executors. A loaded model has no summary.
     folder = new_folder(rows.sparkSession, "model")

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from spellclock.functions.clock import BUCKETS
-from spellclock.learning.mixed_model import fit_crossed_effects
+from spellclock.learning.mixed_model import fit_crossed_effects, word_cases
 from spellclock.learning.regression import odds_ratios
+from spellclock.learning.training import NotConverged
 from spellclock.stats.users import hour_effects
-from tests.builders import frame
+from tests.builders import dictionary_of, frame
 from tests.compare import assert_same_rows
 
 USES = "time_bucket STRING, lang STRING, verified BOOLEAN, word STRING, is_mistake BOOLEAN"
@@ -56,6 +57,20 @@ def test_odds_ratios_solve_the_likelihood_equations(spark):
     assert design.T @ (mistakes - chances) == pytest.approx(0, abs=1e-6)
 
 
+@pytest.mark.parametrize("is_mistake", [True, False])
+def test_one_very_long_word_does_not_stop_the_fit(spark, is_mistake):
+    generator = np.random.default_rng(0)
+    lengths = np.append(generator.integers(4, 12, 90_000), 600)
+    mistakes = np.append(generator.random(90_000) < 1 / (1 + np.exp(3 - 0.2 * lengths[:-1])), is_mistake)
+    rows = [("morning", "en", False, "x" * length, mistake) for length, mistake in zip(lengths, mistakes)]
+    fitted = {row.term: row.odds_ratio for row in odds_ratios(frame(spark, rows, USES)).collect()}
+    odds = fitted["intercept"] * fitted["word_length"] ** lengths
+    assert np.array([np.ones(len(lengths)), lengths]) @ (mistakes - odds / (1 + odds)) == pytest.approx(0, abs=1e-5)
+    # Spelled right, such a word is an outlier that rightly pulls the fit away from the planted values.
+    if is_mistake:
+        assert np.log([fitted["intercept"], fitted["word_length"]]) == pytest.approx([-3, 0.2], rel=0.06)
+
+
 def test_perfectly_separated_cases_have_no_odds_ratios(spark):
     rows = [("morning", "en", False, "x" * length, length > 5) for length in range(4, 9)]
     assert [row.odds_ratio for row in odds_ratios(frame(spark, rows, USES)).collect()] == [None] * 7
@@ -90,3 +105,17 @@ def test_crossed_effects_equal_generalised_least_squares(either_spark):
 def test_crossed_effects_survive_cases_without_any_variation(spark):
     rows = [("morning", 1, "hello", False), ("night", 1, "hello", False)]
     assert [row.effect for row in fit_crossed_effects(frame(spark, rows, CASES)).collect()] == [0, 0]
+
+
+def test_tied_mistakes_give_no_word_effect_and_an_unsettled_fit_is_refused(spark):
+    # Each made-up typo is as close to the word meant as to an unused word that sorts before it.
+    generator, stems, size = np.random.default_rng(0), [letter * 4 for letter in "bcdefghijklmnopqrstu"], 30_000
+    buckets = generator.choice(BUCKETS, size)
+    endings = np.where(generator.random(size) < 0.1 + 0.1 * (buckets == "night"), "x", "z")
+    rows = zip(generator.integers(0, 50, size), buckets, ["en"] * size, generator.choice(stems, size) + endings)
+    cleaned = frame(spark, rows, "user_id BIGINT, time_bucket STRING, lang STRING, clean_text STRING")
+    cases = word_cases(cleaned, dictionary_of(spark, en=[stem + ending for stem in stems for ending in "az"]))
+    night = fit_crossed_effects(cases).where("time_bucket = 'night'").first()
+    assert night.effect == pytest.approx(0.1, abs=0.02) and night.word_sd < 0.01
+    with pytest.raises(NotConverged):
+        fit_crossed_effects(cases, max_passes=1)
