@@ -21,11 +21,15 @@ from spellclock.sources.workspace import materialize, materialize_with, spread
 SIDES = ("before", "after")
 CONTEXT_KEY = [*WORD_KEY, "side", "neighbour"]
 
-# The chance that a word is mistyped as one particular spelling a slip away.
-SLIP_CHANCE = 0.002
+# The chance that a word is mistyped as one particular spelling a slip away. Raising it trades precision for recall.
+SLIP_CHANCE = 0.0015
 
-# The part of a word's probability that depends on its neighbour; the rest is its plain frequency.
-NEIGHBOUR_WEIGHT = 0.4
+# Two words attract each other by what their count exceeds chance, less so many standard deviations and a discount.
+CHANCE_DEVIATIONS = 2
+RIVAL_DISCOUNT = 0.5
+# A slip must not vouch for itself. So the written word loses this very use, and the share of the rival's uses with
+# the same neighbour that a habitual misspelling can reach.
+HABIT_SHARE = 0.1
 
 
 def find_real_word_errors(
@@ -33,8 +37,7 @@ def find_real_word_errors(
 ) -> DataFrame:
     """The listed tokens of `cleaned` in whose place a rival fits better: the one `meant`, `odds` times likelier.
 
-    The model is learned from `corpus`, which must include the texts of `cleaned`. Copies of a text count once and
-    every count is lowered by one, so that a slip cannot vouch for itself.
+    The model is learned from `corpus`, which must include the texts of `cleaned`. Copies of a text count once.
     """
     contexts = materialize(_count_contexts(corpus, cleaned))
     usage = _word_usage(contexts)
@@ -117,17 +120,19 @@ def _weigh(
     compared = (
         rivals_of_word.join(shares.join(in_question))
         .select(*CONTEXT_KEY, "asked", "together", "uses", "share", F.inline("rivals"))
-        .join(rival_contexts.where("with_rival > 1"), ["neighbour", "side", *CORRECT_KEY], "left")
+        .join(rival_contexts.where("with_rival > 0"), ["neighbour", "side", *CORRECT_KEY], "left")
     )
     prior = slip_chance * F.col("rival_uses") / F.col("uses")
-    support = _attraction("with_rival", "rival_uses") / _attraction("together", "uses")
+    with_rival = F.zeroifnull("with_rival")
+    own = F.col("together") - 1 - HABIT_SHARE * with_rival
+    support = _attraction(with_rival - RIVAL_DISCOUNT, "rival_uses") / _attraction(own, "uses")
     rival = F.struct("correct_word", prior.alias("prior"), support.alias("support"))
     return compared.groupBy("neighbour", "side", *WORD_KEY, "asked").agg(
         F.sort_array(F.collect_list(rival)).alias("rivals")
     )
 
 
-def _attraction(together: str, uses: str) -> Column:
+def _attraction(together: Column, uses: str) -> Column:
     """How many times more often than by chance a word stands next to a neighbour that has `share` of all text."""
     by_chance = F.col(uses) * F.col("share")
-    return 1 - NEIGHBOUR_WEIGHT + NEIGHBOUR_WEIGHT * F.greatest(F.col(together) - 1, F.lit(0)) / by_chance
+    return 1 + F.greatest(together - by_chance - CHANCE_DEVIATIONS * F.sqrt(by_chance), F.lit(0)) / by_chance

@@ -1,25 +1,28 @@
 """The learned jobs: accuracy on held-out rows, and no influence of those rows. Built posts and typos are made up."""
 
 import random
+import string
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spellclock.inputs import load_vocabulary
-from spellclock.learning import queries
+from spellclock.inputs import load_dictionary, load_texts, load_vocabulary
+from spellclock.learning import intended, queries, rhythms
+from spellclock.learning.context import find_real_word_errors
 from spellclock.learning.intended import choose_intended
 from spellclock.learning.language import predict_languages
 from spellclock.learning.rhythms import cluster_rhythms
 from spellclock.learning.time_zones import predict_offsets
-from spellclock.learning.training import is_held_out
+from spellclock.learning.training import NotConverged, is_held_out
 from spellclock.learning.typos import score_typos
 from spellclock.operators.vocabulary import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from tests import brute_force
 from tests.awkward import DUTCH, ENGLISH, awkward_posts, awkward_tables
-from tests.builders import post, posts_frame, write_tables
+from tests.builders import frame, post, posts_frame, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -94,6 +97,15 @@ def test_there_are_as_many_rhythms_as_distinct_profiles_up_to_four(spark, hours)
     assert [row.distance for row in users] == [0] * len(hours)
 
 
+def test_a_fit_that_reaches_its_limit_of_steps_is_refused(spark, awkward_dir, monkeypatch):
+    for module in (rhythms, intended):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        cluster_rhythms(posts_frame(spark, [post(1, user_id, user_id) for user_id in range(20)] * 20))
+    with pytest.raises(NotConverged):
+        queries.learn_intended_word(spark, awkward_dir)
+
+
 def test_held_out_typos_are_told_from_valid_words(spark, sample_dir):
     assert balanced_accuracy(queries.learn_typo_or_valid(spark, f"{sample_dir}/sf0.01").toPandas(), "is_typo") >= 0.78
 
@@ -123,11 +135,11 @@ def test_the_choice_is_a_candidate_whatever_the_held_out_labels(spark, awkward_d
     choices = choose_intended(labels, *known)
     listed = {"en": set(map(brute_force.clean, ENGLISH)) - {""}, "nl": set(map(brute_force.clean, DUTCH)) - {""}}
     answers = {row.review_id: row for row in choices.collect()}
-    for number, lang, word, is_typo, intended in awkward_tables()["word_reviews"]:
+    for number, lang, word, is_typo, meant in awkward_tables()["word_reviews"]:
         options = brute_force.candidates(brute_force.clean(word or ""), listed.get(lang, ()))
         if is_typo and options:
             row = answers.pop(number)
-            assert (row.num_candidates, row.reachable) == (len(options), brute_force.clean(intended or "") in options)
+            assert (row.num_candidates, row.reachable) == (len(options), brute_force.clean(meant or "") in options)
             assert row.predicted_word in options
     assert not answers
     misled = choose_intended(with_held_out(labels, "review_id", "intended", "help"), *known)
@@ -146,3 +158,35 @@ def test_a_listed_word_is_flagged_only_where_its_neighbours_call_for_another(spa
     assert_same_rows(errors, [(0, 2, "form", "from")] * 301)
     counts = queries.detect_real_word_errors(spark, data_dir)
     assert_same_rows(counts, [("en", "night", 8, 1, 1 / 8), ("en", "morning", 900, 300, 1 / 3)])
+
+
+def test_real_word_errors_planted_in_sample_posts_are_found_with_few_false_alarms(spark, sample_dir):
+    data_dir, chance = f"{sample_dir}/sf0.1", random.Random(7)
+    dictionary = load_dictionary(spark, data_dir)
+    listed = {tuple(row) for row in dictionary.words.where("length(word) >= 4").collect()}
+
+    @cache
+    def slips(lang: str, word: str) -> list[str]:
+        cuts = [(word[:place], word[place + lost :]) for place in range(len(word) + 1) for lost in (0, 1)]
+        typed = {head + letter + tail for head, tail in cuts for letter in ["", *string.ascii_lowercase]}
+        return sorted(other for other in typed - {word} if (lang, other) in listed)
+
+    rows, planted = [], set()
+    texts = load_texts(spark, data_dir).dropna(subset=["id", "clean_text"]).groupBy("lang", "clean_text").min("id")
+    for lang, text, post_id in sorted(texts.collect()):
+        words = text.split()
+        for place, word in enumerate(words):
+            if chance.random() < 0.004 and (lang, word) in listed and slips(lang, word):
+                words[place] = chance.choice(slips(lang, word))
+                planted.add((post_id, place + 1))
+        rows.append((post_id, lang, " ".join(words)))
+    posts = frame(spark, rows, "id BIGINT, lang STRING, clean_text STRING")
+    flagged = {(row.id, row.word_no) for row in find_real_word_errors(posts, posts, dictionary).collect()}
+
+    # The posts have errors of their own, so false alarms can be told only where a proofreader has been.
+    marks = spark.read.parquet(f"{data_dir}/proofreading_marks.parquet").select("post_id", "word_no").collect()
+    proofread = {post_id for post_id, _ in marks}
+    checkable = {place for place in flagged if place[0] in proofread}
+    recall = len(flagged & planted) / len(planted)
+    precision = len(checkable & (planted | set(map(tuple, marks)))) / len(checkable)
+    assert recall >= 0.26 and precision >= 0.7, (recall, precision)
