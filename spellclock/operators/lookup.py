@@ -124,3 +124,8 @@ class Lookup:
             .join(light, [*keys, "key_lane"], "left")
             .withColumn("key_facts", F.coalesce("heavy_facts", "light_facts"))
         )
+
+
+def keys_of(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys that some rows have. A semi join with them narrows a large stored table where it lies."""
+    return Lookup(rows.groupBy(*keys).agg(F.count("*").alias("rows")), keys, "rows")

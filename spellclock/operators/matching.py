@@ -81,7 +81,8 @@ def with_correct_uses(options: DataFrame, usage: DataFrame, dictionary: Dictiona
 
 def _probes(words: DataFrame, rules: MatchRules) -> DataFrame:
     is_long_enough = F.expr(f"length(word) >= {rules.min_word_len}")
-    return spread(words, "word").withColumns({"letters": letter_signature("word"), "is_long_enough": is_long_enough})
+    dealt = spread(words, "word", tasks=rules.tasks)
+    return dealt.withColumns({"letters": letter_signature("word"), "is_long_enough": is_long_enough})
 
 
 def _first_pass(words: DataFrame, dictionary: Dictionary, rules: MatchRules) -> DataFrame:

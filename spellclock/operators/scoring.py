@@ -17,13 +17,18 @@ from spellclock.sources.workspace import fan_out, materialize
 POST_KEY = ("day", "id")
 
 
+def clean_active_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """The posts that pass the study's filters, with their `clean_text`."""
+    eligible = eligible_posts(posts, rules.exact_languages)
+    return with_clean_text(active_users(eligible, rules.min_buckets).join(fan_out(eligible)), rules)
+
+
 def prepare_posts(posts: DataFrame, rules: StudyRules = DEFAULT_RULES, keep: Sequence[str] | None = None) -> DataFrame:
     """Filter and clean posts once for the several passes of the spell check.
 
     `keep` names the columns to carry besides those that the check itself needs; the default is all of them.
     """
-    eligible = eligible_posts(posts, rules.exact_languages)
-    cleaned = with_clean_text(active_users(eligible, rules.min_buckets).join(fan_out(eligible)), rules)
+    cleaned = clean_active_posts(posts, rules)
     if keep is not None:
         cleaned = cleaned.select(*POST_KEY, "lang", "clean_text", *keep)
     return materialize(cleaned)

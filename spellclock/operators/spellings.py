@@ -18,7 +18,7 @@ from spellclock.sources.workspace import materialize, spread
 
 def spellings_with_days(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
     """Every word's closest spellings and the `days` it occurs on. A word is checked once for all its days."""
-    per_day = spread(vocabulary(cleaned, "day", min_length=rules.min_word_len), "word")
+    per_day = spread(vocabulary(cleaned, "day", min_length=rules.min_word_len), "word", tasks=rules.tasks)
     words = per_day.groupBy("word", "lang").agg(
         F.sum("occurrences").alias("occurrences"), F.sort_array(F.collect_list("day")).alias("days")
     )

@@ -11,11 +11,15 @@ DECIMALS = 12
 
 @dataclass(frozen=True)
 class MatchRules:
-    """When a dictionary word with the same first character is a candidate spelling of a written word."""
+    """When a dictionary word with the same first character is a candidate spelling of a written word.
+
+    `tasks` is into how many tasks the search is cut, if not as the session says. It never changes a result.
+    """
 
     min_word_len: int = 4
     max_length_diff: int = 1
     max_edit_dist: int = 3
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_word_len < 1 or self.max_length_diff < 0 or self.max_edit_dist < 0:

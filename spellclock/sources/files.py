@@ -40,6 +40,11 @@ class Files:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise FileExistsError(f"cannot publish {source} as {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made, with all that is in it."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

@@ -12,13 +12,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spellclock.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+TASKS = "spark.spellclock.tasks"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Spark gives a scanning task no less than this, while work on texts repays a task of its own much sooner.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_TASK_BYTES = 512 * 1024
 
-MAX_TASKS_PER_CORE = 4
+LOCAL_TASKS_PER_CORE = 2
 MAX_THREADS = 8
 
 
@@ -57,9 +61,29 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Store rows as Parquet, so that later readers can skip columns and the planner sees their true size."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """A new folder for the copies that a job makes of its input. Leaving the `with` block removes it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._files = Files(spark)
+        self._root = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.remove(self._root)
+
+    def folder(self, label: str) -> str:
+        """A path inside the folder."""
+        return f"{self._root}/{label}"
+
+    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `stage`, for rows that are not read after the block."""
+        return _stored(rows, self.folder(label))
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -73,15 +97,27 @@ def fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * (size // MIN_SPLIT_BYTES + 1) else rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all cores by their keys. Grouping by those keys afterwards needs no further shuffle.
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks costly work is cut: `spark.spellclock.tasks`, or else the shuffle partitions.
+
+    The cores at hand are only a lower bound, as a cluster may gain more. Only on one machine with neither setting
+    do they decide.
+    """
+    context = spark.sparkContext
+    if chosen := spark.conf.get(TASKS, None):
+        return int(chosen)
+    if _is_local(context.master) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return LOCAL_TASKS_PER_CORE * context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deal rows out by their keys, over `task_count` tasks by default. Grouping by those keys needs no further shuffle.
 
     This is for work that takes far longer than its bytes suggest, such as comparing words, which adaptive
     execution would pack into too few partitions.
     """
-    spark = rows.sparkSession
-    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(partitions, MAX_TASKS_PER_CORE * cores)), *keys)
+    return rows.repartition(tasks or task_count(rows.sparkSession), *keys)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -95,9 +131,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def _temporary_folder(master: str) -> str:
     """A new folder on this machine that lasts as long as this process."""
-    if master != "local" and not master.startswith("local["):
+    if not _is_local(master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     created = tempfile.mkdtemp(prefix="spellclock-")
     atexit.register(shutil.rmtree, created, ignore_errors=True)

@@ -1,7 +1,6 @@
 """How the scores depend on the spell checker's thresholds."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,7 @@ from spellclock.operators.scoring import POST_KEY, judged_uses, mistake_ratio, w
 from spellclock.operators.vocabulary import vocabulary
 from spellclock.rules import DEFAULT_MATCH, MatchRules
 
+THRESHOLDS = ("min_word_len", "max_length_diff", "max_edit_dist")
 SWEEP = tuple(MatchRules(*thresholds) for thresholds in product((3, 4, 6), (1, 2), (1, 2, 3)))
 
 # Each setting takes one bit of a word's verdict.
@@ -54,7 +54,7 @@ def sweep(cleaned: DataFrame, dictionary: Dictionary, settings: Sequence[MatchRu
         F.avg(mistake_ratio()).alias("avg_mistake_ratio"),
     )
     thresholds = [
-        F.get(F.lit([getattr(rules, name) for rules in settings]), "setting").alias(name) for name in asdict(loosest)
+        F.get(F.lit([getattr(rules, name) for rules in settings]), "setting").alias(name) for name in THRESHOLDS
     ]
     return totals.select(*thresholds, "*").drop("setting")
 

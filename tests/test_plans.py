@@ -2,13 +2,16 @@
 
 import re
 
+from spellclock.inputs import load_prepared
+from spellclock.learning.queries import list_real_word_errors
 from spellclock.operators.pairing import pair_differences
 from spellclock.operators.queries import clean_post_text, user_window_coverage
+from spellclock.operators.scoring import judged_uses, word_verdicts
 from spellclock.operators.signed_rank import compare_buckets
 from spellclock.plans.output import StudyOutput
 from spellclock.sources.schemas import SCORED_POSTS
 from spellclock.words.queries import sample_mistakes_for_review, top_misspellings
-from tests.builders import DAY_1, frame
+from tests.builders import DAY_1, cramped, frame
 from tests.compare import plan_of
 
 
@@ -39,3 +42,12 @@ def test_the_six_tests_read_three_columns_of_the_wanted_days_and_never_use_a_sin
 def test_top_lists_and_samples_are_cut_in_every_task_before_the_shuffle(spark, awkward_dir):
     for query in (top_misspellings, sample_mistakes_for_review):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, awkward_dir)))
+
+
+def test_posts_are_scanned_and_tokenised_once_when_little_may_be_broadcast(spark, awkward_dir):
+    session = cramped(spark)
+    cleaned, dictionary = load_prepared(session, awkward_dir)
+    judged = judged_uses(cleaned, word_verdicts(cleaned, dictionary))
+    for plan in map(plan_of, (judged, list_real_word_errors(session, awkward_dir))):
+        assert "key_lane" in plan
+        assert len(re.findall(r"Scan ExistingRDD\[.*clean_text", plan)) == plan.count("regexp_extract_all") == 1
