@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spellclock.functions.clock import epoch_millis, epoch_seconds, seconds_between
 from spellclock.operators.lookup import Lookup
-from spellclock.sources.archive import DAY_LENGTH, is_archive_file, is_blank, parse_record, post_fields
+from spellclock.sources.archive import DAY_LENGTH, is_archive_file, is_blank
+from spellclock.sources.records import post_fields, with_record
 from spellclock.sources.workspace import materialize
 
 QUARANTINED_KINDS = ("stray_file", "malformed", "incomplete_post")
@@ -25,7 +26,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when((missing > 0) | epoch_millis(fields["timestamp_ms"]).isNull(), "incomplete_post")
         .otherwise("post")
     )
-    return lines.withColumn("record", parse_record(F.col("line"))).select(*lines.columns, kind.alias("kind"))
+    return with_record(lines, "line").select(*lines.columns, kind.alias("kind"))
 
 
 def validate_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:

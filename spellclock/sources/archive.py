@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.sources.files import Files
-from spellclock.sources.schemas import ARCHIVE_POSTS, RAW_POST
+from spellclock.sources.records import post_fields, with_record, withdrawn_post
+from spellclock.sources.schemas import ARCHIVE_POSTS
 from spellclock.sources.tables import no_rows
 from spellclock.sources.workspace import new_folder, side_by_side, spread
 
@@ -19,10 +20,13 @@ HOUR_FOLDER = r"[0-9]{4}-[0-9]{2}/[0-9]{2}/[0-9]{2}/"
 ARCHIVE_FILE = HOUR_FOLDER + r"[^/]+\.json\.bz2\z"
 
 READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json.bz2", "recursiveFileLookup": True}
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The archive files of a day folder that Spark would pass over without a word.
+HIDDEN_FILES = "[0-9][0-9]/[_.]*.json.bz2"
 
-# A longer file is restored in pieces of this many lines, so that no task has to compress or read all of it.
+# An hour is restored as a bounded number of files: its old files fall into groups, and their pieces of so many lines
+# take turns among a group's files, so that no task has to compress or read all of a long one.
 LINES_PER_PIECE = 10_000
+GROUPS_PER_HOUR, FILES_PER_GROUP = 4, 16
 
 
 def is_archive_file(path: Column) -> Column:
@@ -30,40 +34,16 @@ def is_archive_file(path: Column) -> Column:
     return path.rlike(r"\A" + ARCHIVE_FILE)
 
 
+def archive_day(path: Column) -> Column:
+    """The day, as `YYYY-MM-DD`, of a path inside the archive."""
+    return F.translate(F.left(path, F.lit(DAY_LENGTH)), "/", "-")
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but blanks and tabs."""
     return ~line.rlike(r"[^ \t]")
 
 
-def parse_record(line: Column) -> Column:
-    """The declared fields of a line, or null unless the line is exactly one complete JSON object.
-
-    Spark's parser overlooks text after the first value and keeps what it read of a broken line. So the line
-    is first skimmed as the front half of a two-element array, whose second half only a sound line reaches.
-    """
-    framed = F.concat(F.lit("["), line, F.lit(',{"end_of_line":true}]'))
-    skimmed = F.from_json(framed, "ARRAY<STRUCT<end_of_line: BOOLEAN>>", STANDARD_JSON)["end_of_line"]
-    is_one_object = line.rlike(r"\A\s*\{") & (skimmed == F.array(F.lit(None).cast("boolean"), F.lit(True)))
-    return F.when(is_one_object, F.from_json(line, RAW_POST, STANDARD_JSON))
-
-
-def post_fields(record: Column) -> dict[str, Column]:
-    """The ten flat fields of a parsed record."""
-    author = record["user"]
-    return {
-        "id": record["id"],
-        "text": record["text"],
-        "lang": record["lang"],
-        "user_lang": author["lang"],
-        "user_id": author["id"],
-        "username": author["name"],
-        "verified": author["verified"],
-        "timestamp_ms": record["timestamp_ms"],
-        "time_zone": author["time_zone"],
-        "utc_offset": author["utc_offset"],
-    }
-
-
 def archive_days(spark: SparkSession, root: str) -> list[str]:
     """The days, as `YYYY-MM-DD`, for which the archive has a folder."""
     return [folder[-DAY_LENGTH:].replace("/", "-") for folder in Files(spark).glob(f"{root}/{DAY_GLOB}")]
@@ -71,11 +51,18 @@ def archive_days(spark: SparkSession, root: str) -> list[str]:
 
 def read_archive(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """One flat row per non-blank line of the given days, or of all days. Notices and broken lines have only `day`."""
+    return read_posts_and_notices(spark, root, days).drop("withdraws")
+
+
+def read_posts_and_notices(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
+    """The rows of `read_archive`, in which a delete notice has the `id` and `user_id` of the post it `withdraws`."""
     present = archive_days(spark, root)
     wanted = present if days is None else sorted(set(present) & set(days))
     if not wanted:
-        return no_rows(spark, ARCHIVE_POSTS)
-    return _flatten(spark.read.text([f"{root}/{'/'.join(day.rsplit('-', 1))}" for day in wanted], **READ_OPTIONS))
+        return no_rows(spark, f"{ARCHIVE_POSTS}, withdraws STRUCT<id: BIGINT, user_id: BIGINT>")
+    folders = [f"{root}/{'/'.join(day.rsplit('-', 1))}" for day in wanted]
+    _refuse_hidden_files(spark, folders)
+    return _flatten(spark.read.text(folders, **READ_OPTIONS))
 
 
 def stream_archive(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -83,20 +70,22 @@ def stream_archive(spark: SparkSession, root: str, max_files_per_batch: int | No
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _flatten(reader.text(f"{root}/{DAY_GLOB}", **READ_OPTIONS))
+    _refuse_hidden_files(spark, [f"{root}/{DAY_GLOB}"])
+    return _flatten(reader.text(f"{root}/{DAY_GLOB}", **READ_OPTIONS)).drop("withdraws")
 
 
 def restore_archive(lines: DataFrame, root: str) -> None:
     """Write a table of `(path, line_no, line)` back out as bz2 files in their hour folders below `root`.
 
     Spark writes and commits the files in a staging folder; each then takes its place by a rename, so a
-    stream that watches `root` never sees half a file. A file's name is its piece number and its old name.
-    Lines whose path lies in no hour folder are not part of the archive and are left out.
+    stream that watches `root` never sees half a file. The renames grow with the hours, not with the lines. Lines of
+    stray files go into files that end in `.tmp`, and those whose path lies in no hour folder are left out.
     """
     spark, path = lines.sparkSession, F.col("path")
-    name = F.regexp_replace(F.substring_index(path, "/", -1), r"[^A-Za-z0-9._-]", "_")
-    piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
-    target = F.format_string("%s/%05d-%s", F.substring_index(path, "/", 3), piece, name)
+    group = F.pmod(F.hash(path), F.lit(GROUPS_PER_HOUR))
+    turn = F.pmod(F.floor(F.col("line_no") / LINES_PER_PIECE), F.lit(FILES_PER_GROUP))
+    ending = F.when(is_archive_file(path), "").otherwise(".tmp")
+    target = F.format_string("%s/%d-%02d.json.bz2%s", F.substring_index(path, "/", 3), group, turn, ending)
     staging = new_folder(spark, "restore")
     placed = lines.where(path.rlike(rf"\A{HOUR_FOLDER}[^/]+\z")).withColumn("target", target)
     ordered = spread(placed, "target").sortWithinPartitions("target", "line_no").select("target", "line")
@@ -110,9 +99,15 @@ def restore_archive(lines: DataFrame, root: str) -> None:
     side_by_side(spark, *(partial(publish, written) for written in files.glob(f"{staging}/target=*/part-*")))
 
 
-def _flatten(lines: DataFrame) -> DataFrame:
-    path, line = F.substring_index("_metadata.file_path", "/", -4), F.col("value")
-    records = lines.where(is_archive_file(path) & ~is_blank(line)).select(
-        F.translate(F.left(path, F.lit(DAY_LENGTH)), "/", "-").alias("day"), parse_record(line).alias("record")
-    )
-    return records.withColumns(post_fields(F.col("record"))).drop("record")
+def _refuse_hidden_files(spark: SparkSession, day_folders: list[str]) -> None:
+    files = Files(spark)
+    for folder in day_folders:
+        if hidden := files.any_match(f"{folder}/{HIDDEN_FILES}"):
+            raise ValueError(f"Spark cannot read a file whose name starts with _ or a dot; rename {hidden}")
+
+
+def _flatten(files: DataFrame) -> DataFrame:
+    path, line, record = F.substring_index("_metadata.file_path", "/", -4), F.col("value"), F.col("record")
+    lines = files.where(is_archive_file(path) & ~is_blank(line)).select(archive_day(path).alias("day"), line)
+    fields = post_fields(record) | {"withdraws": withdrawn_post(record, line)}
+    return with_record(lines, "value").withColumns(fields).drop("value", "record")

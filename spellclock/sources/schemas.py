@@ -7,6 +7,8 @@ RAW_POST = """
     delete STRING
 """
 
+RAW_NOTICE = "delete STRUCT<status: STRUCT<id: BIGINT, user_id: BIGINT>>"
+
 ARCHIVE_POSTS = """
     day STRING, id BIGINT, text STRING, lang STRING, user_lang STRING, user_id BIGINT, username STRING,
     verified BOOLEAN, timestamp_ms STRING, time_zone STRING, utc_offset INT
@@ -35,4 +37,9 @@ SCORED_POSTS = """
 
 STAGE_COUNTS = "day STRING, prefilter BIGINT, postfilter BIGINT, processed BIGINT"
 
+NIGHTLY_TESTS = """
+    call_no INT, day STRING, bucket_1 STRING, bucket_2 STRING, stored_posts BIGINT, n_rows BIGINT, n BIGINT,
+    statistic DOUBLE, z DOUBLE, p_value DOUBLE
+"""
+
 CLOSEST_SPELLINGS = "day STRING, lang STRING, tweet_word STRING, correct_words ARRAY<STRING>, edit_distance BIGINT"
