@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spellclock.operators.activity import covered_buckets, with_local_time
 from spellclock.operators.dictionary import WORD_KEY, Dictionary
+from spellclock.operators.lookup import Lookup
 from spellclock.operators.matching import closest_spellings
 from spellclock.operators.vocabulary import vocabulary, with_clean_text
-from spellclock.rules import DEFAULT_RULES, StudyRules
+from spellclock.rules import DEFAULT_RULES, LANGUAGES, StudyRules
 from spellclock.sources.day_table import days_of
-from spellclock.sources.merged_table import MergedTable
+from spellclock.sources.merged_table import DeltaTable, MergedTable
 
 # Post ids rise with time, and about three days of them agree above this bit.
 ID_RANGE_BITS = 50
@@ -20,12 +21,13 @@ ID_RANGE_BITS = 50
 class DailyMerge(ABC):
     """A stored table together with the way in which a day's posts change it."""
 
-    def __init__(self, table: MergedTable) -> None:
+    def __init__(self, table: MergedTable | DeltaTable) -> None:
         self._table = table
 
     def merge_day(self, posts: DataFrame, day: str) -> None:
         """Merge the posts of one archive day, unless the table has that day already."""
-        self._table.merge(day, self._changes(posts.where(F.col("day") == day)), self._combine)
+        if not self._table.has(day):
+            self._merge(day, posts.where(F.col("day") == day))
 
     def merge_days(self, posts: DataFrame) -> None:
         """Merge every archive day of the posts, one after another."""
@@ -37,12 +39,8 @@ class DailyMerge(ABC):
         return self._table.read()
 
     @abstractmethod
-    def _changes(self, posts: DataFrame) -> DataFrame:
-        """One day's posts, reduced to a row per key."""
-
-    @abstractmethod
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Stored rows with a day's changes applied."""
+    def _merge(self, day: str, posts: DataFrame) -> None:
+        """Apply one day's posts to the table."""
 
 
 class LatestPosts(DailyMerge):
@@ -59,9 +57,10 @@ class LatestPosts(DailyMerge):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(MergedTable(spark, root, self.SCHEMA, F.shiftright("id", ID_RANGE_BITS)))
 
-    def _changes(self, posts: DataFrame) -> DataFrame:
+    def _merge(self, day: str, posts: DataFrame) -> None:
         deliveries = posts.withColumnsRenamed({"day": "first_day", "received_at": "last_received_at"})
-        return self._newest(deliveries.where(F.col("id").isNotNull()).withColumn("deliveries", F.lit(1)))
+        changes = self._newest(deliveries.where(F.col("id").isNotNull()).withColumn("deliveries", F.lit(1)))
+        self._table.merge(day, changes, self._combine)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self._newest(stored.unionByName(changes))
@@ -76,7 +75,10 @@ class LatestPosts(DailyMerge):
 
 
 class WordVerdicts(DailyMerge):
-    """The closest spellings and use of every word seen so far. Only words new to the table are checked."""
+    """The closest spellings and use of every word seen so far.
+
+    Only words new to the table are checked. A day writes their verdicts and its own counts, and no other word.
+    """
 
     SCHEMA = """
         lang STRING, word STRING, edit_distance BIGINT, correct_words ARRAY<STRING>,
@@ -86,24 +88,20 @@ class WordVerdicts(DailyMerge):
     def __init__(
         self, spark: SparkSession, root: str, dictionary: Dictionary, rules: StudyRules = DEFAULT_RULES
     ) -> None:
-        super().__init__(MergedTable(spark, root, self.SCHEMA, F.col("lang")))
+        verdict = {"edit_distance": F.max, "correct_words": F.max}
+        use = {"first_day": F.min, "last_day": F.max, "occurrences": F.sum}
+        super().__init__(DeltaTable(spark, root, self.SCHEMA, F.col("lang"), WORD_KEY, **verdict, **use))
         self._dictionary = dictionary
         self._rules = rules
 
-    def _changes(self, posts: DataFrame) -> DataFrame:
-        words = vocabulary(with_clean_text(posts, self._rules), "day", min_length=self._rules.match.min_word_len)
-        return words.withColumnRenamed("occurrences", "uses")
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = stored.join(changes, WORD_KEY, "left")
-        unseen = closest_spellings(changes.join(stored, WORD_KEY, "left_anti"), self._dictionary, self._rules.match)
-        return known.unionByName(unseen, allowMissingColumns=True).withColumns(
-            {
-                "first_day": F.least("first_day", "day"),
-                "last_day": F.greatest("last_day", "day"),
-                "occurrences": F.zeroifnull("occurrences") + F.zeroifnull("uses"),
-            }
-        )
+    def _merge(self, day: str, posts: DataFrame) -> None:
+        used = vocabulary(with_clean_text(posts, self._rules), min_length=self._rules.match.min_word_len)
+        words = Lookup(used.withColumn("rows", F.lit(1)), WORD_KEY, "rows")
+        known = words.join(self._table.deltas().select(*WORD_KEY)).distinct()
+        unseen = words.table.drop("rows").join(known, WORD_KEY, "left_anti")
+        checked = closest_spellings(unseen, self._dictionary, self._rules.match)
+        deltas = checked.unionByName(known, allowMissingColumns=True)
+        self._table.add(day, deltas.withColumns({"first_day": F.lit(day), "last_day": F.lit(day)}), LANGUAGES)
 
 
 class LocalDateActivity(DailyMerge):
@@ -119,11 +117,12 @@ class LocalDateActivity(DailyMerge):
         covered = F.bit_count("buckets").alias("time_window_count")
         return super().read().select("user_id", "local_date", "num_posts", covered, "archive_days")
 
-    def _changes(self, posts: DataFrame) -> DataFrame:
+    def _merge(self, day: str, posts: DataFrame) -> None:
         timed = with_local_time(posts).dropna(subset=["user_id", "ts"])
-        return timed.groupBy("user_id", F.col("ts").cast("date").alias("local_date")).agg(
+        changes = timed.groupBy("user_id", F.col("ts").cast("date").alias("local_date")).agg(
             F.count("*").alias("num_posts"), covered_buckets().alias("buckets"), F.lit(1).alias("archive_days")
         )
+        self._table.merge(day, changes, self._combine)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         merged = stored.unionByName(changes).groupBy("user_id", "local_date")

@@ -1,7 +1,7 @@
-"""A Parquet table that batches of changes are merged into, each exactly once."""
+"""Parquet tables that batches of changes are merged into, each exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from spellclock.sources.workspace import materialize_with
 # A batch has a name, such as an archive day, or the rising number that a stream gives it.
 Batch = str | int
 
+MAX_DELTAS = 24
 
-class MergedTable:
-    """Upserts on plain Parquet.
 
-    A merge reads only the partitions that its changes fall in and writes their new rows to a new folder. One
-    journal entry then records both the batch and where those partitions now lie. So a merge that stops midway
-    leaves the table as it was, and a batch that is offered again is skipped.
+class _BatchTable:
+    """A table whose writes go to new folders, and count once a journal entry names them together with their batch.
+
+    So a write that stops midway leaves the table as it was, and a batch that is offered again is skipped.
 
     Args:
         partition: the partition of a row, never null. It must follow from the row's key, and should keep the
@@ -44,42 +44,90 @@ class MergedTable:
         """The current rows, of all partitions or of the given ones."""
         versions = self._versions()
         wanted = versions.keys() if partitions is None else versions.keys() & set(partitions)
-        folders = [self._folder(versions[name], name) for name in sorted(wanted)]
+        folders = [self._folder(version, name) for name in sorted(wanted) for version in versions[name]]
         if not folders:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current row. The table never removes them, as a reader may still be using one."""
+        current = {version for versions in self._versions().values() for version in versions}
+        written = Files(self._spark).glob(f"{self._root}/v-*")
+        return [folder for folder in written if folder.rsplit("/", 1)[1] not in current]
+
+    def _write(self, batch: Batch | None, rows: DataFrame, partitions: Iterable[str], replace: bool) -> None:
+        """Store rows beside or in place of those of the given partitions, which must include theirs."""
+        version = f"v-{uuid.uuid4().hex}"
+        placed = rows.select(*self._columns, self._partition.alias("part")).hint("rebalance", "part")
+        placed.write.parquet(f"{self._root}/{version}", partitionBy="part")
+
+        files, versions = Files(self._spark), self._versions()
+        for name in set(partitions):
+            written = [version] if files.exists(self._folder(version, name)) else []
+            versions[name] = written if replace else versions.get(name, []) + written
+        entry = {"versions": {name: " ".join(own) for name, own in versions.items() if own}}
+        if isinstance(batch, int):
+            entry["last_number"] = batch
+        elif batch is not None:
+            entry["names"] = [*self._journal.state.get("names", []), batch]
+        self._journal.commit(**entry)
+
+    def _versions(self) -> dict[str, list[str]]:
+        return {name: versions.split() for name, versions in self._journal.state.get("versions", {}).items()}
+
+    def _folder(self, version: str, partition: str) -> str:
+        return partition_folder(f"{self._root}/{version}", "part", partition)
+
+
+class MergedTable(_BatchTable):
+    """Upserts that rewrite the partitions they touch. This suits batches that change much of a few partitions."""
+
     def merge(self, batch: Batch, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` fall in by `combine(their stored rows, changes)`."""
         if self.has(batch):
             return
         changes, seen = materialize_with(changes, partitions=F.collect_set(self._partition))
-        self.replace(batch, combine(self.read(seen["partitions"]), changes), seen["partitions"])
+        self._write(batch, combine(self.read(seen["partitions"]), changes), seen["partitions"], replace=True)
 
-    def replace(self, batch: Batch, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Make `rows` the content of the given partitions, which must include those that the rows fall in."""
-        if self.has(batch):
-            return
-        version = f"v-{uuid.uuid4().hex}"
-        placed = rows.select(*self._columns, self._partition.alias("part"))
-        placed.write.parquet(f"{self._root}/{version}", partitionBy="part")
 
-        files, replaced = Files(self._spark), set(partitions)
-        versions = {name: old for name, old in self._versions().items() if name not in replaced}
-        versions |= {name: version for name in replaced if files.exists(self._folder(version, name))}
-        if isinstance(batch, int):
-            self._journal.commit(versions=versions, last_number=batch)
-        else:
-            self._journal.commit(versions=versions, names=[*self._journal.state.get("names", []), batch])
+class DeltaTable(_BatchTable):
+    """Upserts that write only the keys they change. This suits batches that change little of large partitions.
 
-    def unused_folders(self) -> list[str]:
-        """The folders that hold no current row. The table never removes them, as a reader may still be using one."""
-        current = set(self._versions().values())
-        written = Files(self._spark).glob(f"{self._root}/v-*")
-        return [folder for folder in written if folder.rsplit("/", 1)[1] not in current]
+    A key's row is an aggregate of its deltas. A partition with more than `MAX_DELTAS` writes is compacted to one.
 
-    def _versions(self) -> dict[str, str]:
-        return self._journal.state.get("versions", {})
+    Args:
+        keys: the columns that identify a row.
+        aggregates: for each other column, the aggregate function that combines its deltas in any order and grouping.
+    """
 
-    def _folder(self, version: str, partition: str) -> str:
-        return partition_folder(f"{self._root}/{version}", "part", partition)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition: Column,
+        keys: Sequence[str],
+        **aggregates: Callable[[str], Column],
+    ) -> None:
+        super().__init__(spark, root, schema, partition)
+        self._keys = keys
+        self._aggregates = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        return self.combine(self.deltas(partitions))
+
+    def deltas(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored deltas as a plain scan, so that a reader can narrow them to its keys before any shuffle."""
+        return super().read(partitions)
+
+    def combine(self, deltas: DataFrame) -> DataFrame:
+        """One row per key of some deltas."""
+        return deltas.groupBy(*reversed(self._keys)).agg(*self._aggregates).select(*self._columns)
+
+    def add(self, batch: Batch, deltas: DataFrame, partitions: Iterable[str]) -> None:
+        """Store the deltas of one batch, which all fall in the given partitions."""
+        if not self.has(batch):
+            self._write(batch, deltas, partitions, replace=False)
+        if crowded := [name for name, versions in self._versions().items() if len(versions) > MAX_DELTAS]:
+            self._write(None, self.read(crowded), crowded, replace=True)

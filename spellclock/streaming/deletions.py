@@ -1,21 +1,32 @@
 """Matching a feed of delete notices with the feed of posts, by a stream-stream join."""
 
-from collections.abc import Iterator
+import logging
+import threading
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spellclock.functions.clock import as_instant, seconds_between
+from spellclock.sources.files import Journal
+from spellclock.sources.workspace import task_count
 from spellclock.streaming.job import StreamJob
 
+_log = logging.getLogger(__name__)
+_reporting = threading.Lock()
+
 
 class DeletedPosts(StreamJob):
     """Matches delete notices with posts received at most `max_hours` before or after them.
 
     Both feeds come in order of receipt, so watermarks let the join forget what can no longer match. The
     deliveries of a post are split over `salts` keys, each of which gets a copy of the far fewer notices.
+
+    A row that comes more than `disorder` behind the feeds cannot be matched. Such rows are logged as a warning and
+    counted in `late_rows`; if there are any, apply the notices of that time to the stored scores as a batch.
     """
 
     SCHEMA = """
@@ -35,10 +46,35 @@ class DeletedPosts(StreamJob):
         """The matches found so far."""
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/matches")
 
+    def late_rows(self) -> dict[int, int]:
+        """For each batch that had any, the number of rows that came too late to be matched."""
+        return {int(batch): rows for batch, rows in self._late_journal().state.items()}
+
+    def start(self, *streams: DataFrame, interval: str = "10 minutes") -> StreamingQuery:
+        """Follow the streams until the returned query is stopped, reporting late rows after each batch."""
+        self.spark.streams.addListener(_ProgressListener(self.root, self._report_late_rows))
+        return super().start(*streams, interval=interval)
+
+    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
+        """Process what has arrived since the last run, report its late rows, and return the ended query."""
+        query = super().catch_up(*streams)
+        for progress in query.recentProgress:
+            self._report_late_rows(progress)
+        return query
+
+    def _report_late_rows(self, progress: StreamingQueryProgress) -> None:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            _log.warning("%d rows of batch %d in %s came too late to be matched", dropped, progress.batchId, self.root)
+            with _reporting:
+                self._late_journal().commit(**{str(progress.batchId): dropped})
+
+    def _late_journal(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/late_rows")
+
     def _settings(self) -> dict[str, str]:
         # Every state partition commits files in every batch, also in one that would only evict old state.
         return {
-            "spark.sql.shuffle.partitions": str(max(self.spark.sparkContext.defaultParallelism, self._salts)),
+            "spark.sql.shuffle.partitions": str(max(task_count(self.spark), self._salts)),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 
@@ -61,7 +97,7 @@ class DeletedPosts(StreamJob):
             notice_at,
             seconds_between(post_at, notice_at).alias("delay_seconds"),
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.root}/matches")
+        return matches.writeStream.queryName(self.root).format("parquet").option("path", f"{self.root}/matches")
 
     def _distinct_receipts(self, rows: DataFrame, post_id: str, side: str) -> DataFrame:
         receipts = _thin_out_copies(rows.select(post_id, "user_id", "received_at").dropna())
@@ -70,6 +106,25 @@ class DeletedPosts(StreamJob):
         return named.withWatermark(f"{side}_time", self._disorder).dropDuplicates()
 
 
+class _ProgressListener(StreamingQueryListener):
+    """Passes on the progress of the query with a given name."""
+
+    def __init__(self, name: str, report: Callable[[StreamingQueryProgress], None]) -> None:
+        self._name = name
+        self._report = report
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing is late yet."""
+
+    def onQueryProgress(self, event) -> None:
+        """Report a finished batch."""
+        if event.progress.name == self._name:
+            self._report(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        """Every batch has been reported."""
+
+
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop repeats within each Arrow batch. A stream's `dropDuplicates` would send every copy of a row to one task."""
 

@@ -1,5 +1,6 @@
 """Feeds of Parquet files, and replaying stored tables through them."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.functions.clock import epoch_seconds
+from spellclock.sources.files import Files
 
 
 class Feed:
@@ -17,13 +19,17 @@ class Feed:
         self._folder = folder
         self._schema = schema
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the feed."""
-        rows.write.parquet(self._folder, "append")
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add rows to the feed, all at once. A delivery whose name the feed already has is skipped."""
+        files, unique = Files(self._spark), uuid.uuid4().hex
+        draft, target = f"{self._folder}/_{unique}", f"{self._folder}/{name or unique}"
+        if not files.exists(target):
+            rows.write.parquet(draft)
+            files.publish(draft, target)
 
     def stream(self) -> DataFrame:
         """Everything delivered so far and from now on."""
-        return self._spark.readStream.schema(self._schema).parquet(self._folder)
+        return self._spark.readStream.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
 
 
 def receipt_periods(tables: Sequence[DataFrame], count: int) -> list[Column]:

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spellclock.functions.clock import bucket_bit
 from spellclock.operators.activity import USER_DAY, eligible_posts
-from spellclock.operators.lookup import Lookup
+from spellclock.operators.lookup import keys_of
 from spellclock.operators.scoring import POST_KEY
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.day_table import DayTable
-from spellclock.sources.merged_table import MergedTable
 from spellclock.sources.schemas import ARCHIVE_POSTS
 from spellclock.sources.workspace import materialize_with
+from spellclock.streaming.coverage import Coverage
 from spellclock.streaming.job import BatchLog, StreamJob, TableJob
 
 
@@ -31,7 +31,7 @@ class DistinctPosts(TableJob):
     """Passes on the first received row of each day and id, from a feed in order of receipt.
 
     `dropDuplicates` would keep any row of a batch, not the earliest. So each batch is reduced to its earliest
-    rows, and those are checked against the keys already stored for their days.
+    rows, and those are checked against the keys already stored for their days, narrowed to the batch's own first.
     """
 
     SCHEMA = "day STRING, id BIGINT, received_at TIMESTAMP_NTZ, user_id BIGINT, text STRING"
@@ -48,9 +48,11 @@ class DistinctPosts(TableJob):
         """Append the batch's posts that no earlier batch delivered on the same day."""
         earliest = F.min(F.struct("received_at", "user_id", "text")).alias("earliest")
         firsts = posts.where(F.col("id").isNotNull()).groupBy(*POST_KEY).agg(earliest).select(*POST_KEY, "earliest.*")
-        firsts, seen = materialize_with(firsts, days=F.collect_set("day"))
-        known = self._passed.read(seen["days"], before=batch)
-        self._passed.append(firsts.join(known, list(POST_KEY), "left_anti"), batch)
+        firsts, seen = materialize_with(firsts, days=F.collect_set("day"), least=F.min("id"), greatest=F.max("id"))
+        stored = self._passed.read(seen["days"], before=batch).select(*POST_KEY)
+        near = stored.where(F.col("id").between(F.lit(seen["least"]), F.lit(seen["greatest"])))
+        repeated = keys_of(firsts, POST_KEY).join(near, "left_semi")
+        self._passed.append(keys_of(repeated, POST_KEY).join(firsts, "left_anti"), batch)
 
 
 class ActivePosts(TableJob):
@@ -61,12 +63,11 @@ class ActivePosts(TableJob):
     """
 
     SCHEMA = "day STRING, id BIGINT, user_id BIGINT, ts TIMESTAMP_NTZ, time_bucket STRING"
-    COVERAGE = "day STRING, user_id BIGINT, buckets INT, num_posts BIGINT, active_since BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, rules: StudyRules = DEFAULT_RULES) -> None:
         super().__init__(spark, root)
         self._rules = rules
-        self._coverage = MergedTable(spark, f"{root}/coverage", self.COVERAGE, F.col("day"))
+        self._coverage = Coverage(spark, f"{root}/coverage", rules.min_buckets)
         self._held = BatchLog(spark, f"{root}/held", self.SCHEMA)
         self._released = BatchLog(spark, f"{root}/released", self.SCHEMA)
 
@@ -77,23 +78,14 @@ class ActivePosts(TableJob):
     def process(self, posts: DataFrame, batch: int) -> None:
         """Release the new rows of active users and the held rows of those who just became so; hold the others."""
         eligible = eligible_posts(posts, self._rules.exact_languages)
+        counted = eligible.withColumns({"buckets": bucket_bit(F.col("hour")), "num_posts": F.lit(1)})
         arrived, seen = materialize_with(
-            eligible.select(*USER_DAY, "id", "ts", "time_bucket", "hour"), days=F.collect_set("day")
+            counted.select(*USER_DAY, "id", "ts", "time_bucket", "buckets", "num_posts"), days=F.collect_set("day")
         )
         days = seen["days"]
-        self._coverage.replace(batch, self._cover(self._coverage.read(days), arrived, batch), days)
+        self._coverage.add(arrived, days, batch)
 
-        active = Lookup(self._coverage.read(days), USER_DAY, "num_posts", where=F.col("active_since").isNotNull())
+        active = self._coverage.active_among(arrived, days)
         freed = active.join(self._held.read(days, before=batch)).where(F.col("active_since") == batch)
-        self._released.append(active.join(arrived.drop("hour")).unionByName(freed), batch)
+        self._released.append(active.join(arrived.drop("buckets", "num_posts")).unionByName(freed), batch)
         self._held.append(active.join(arrived, "left_anti"), batch)
-
-    def _cover(self, stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
-        news = arrived.select(*USER_DAY, bucket_bit(F.col("hour")).alias("buckets"), F.lit(1).alias("num_posts"))
-        buckets = F.zeroifnull(F.bit_or("buckets"))
-        active_since = F.coalesce(F.min("active_since"), F.when(F.bit_count(buckets) >= self._rules.min_buckets, batch))
-        return (
-            stored.unionByName(news, allowMissingColumns=True)
-            .groupBy(*USER_DAY)
-            .agg(buckets.alias("buckets"), F.sum("num_posts").alias("num_posts"), active_since.alias("active_since"))
-        )

@@ -23,9 +23,11 @@ class StreamJob(ABC):
         """Follow the streams until the returned query is stopped."""
         return self._start(self._writer(*streams).trigger(processingTime=interval))
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
-        self._start(self._writer(*streams).trigger(availableNow=True)).awaitTermination()
+    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
+        """Process what has arrived since the last run, and return the ended query."""
+        query = self._start(self._writer(*streams).trigger(availableNow=True))
+        query.awaitTermination()
+        return query
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -70,7 +72,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
-        writer = rows.select(*self._columns, F.lit(batch).alias("batch")).write
+        writer = rows.select(*self._columns, F.lit(batch).alias("batch")).hint("rebalance", "day").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._root, "overwrite", ["day", "batch"])
 
     def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from spellclock.functions.clock import MILLIS_PER_HOUR, MILLIS_PER_MINUTE, epoch_millis, wall_clock
 from spellclock.operators.activity import USER_DAY, covered_buckets, eligible_posts, has_study_language
 from spellclock.operators.dictionary import Dictionary
-from spellclock.operators.lookup import Lookup
+from spellclock.operators.lookup import Lookup, keys_of
 from spellclock.operators.scoring import POST_KEY, judged_uses, mistake_ratio, word_counts, word_verdicts
 from spellclock.operators.sessions import merge_spans, posting_spans
 from spellclock.operators.vocabulary import with_clean_text
 from spellclock.rules import DEFAULT_RULES, StudyRules
-from spellclock.sources.merged_table import MergedTable
+from spellclock.sources.merged_table import DeltaTable, MergedTable
 from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.streaming.coverage import Coverage
 from spellclock.streaming.job import BatchLog, TableJob
 
 COUNTS = ("num_posts", "num_words", "num_mistakes")
+AVERAGE_KEY = (*USER_DAY, "time_bucket")
 
 
 class HourlyMistakes(TableJob):
@@ -57,11 +59,11 @@ class BucketAverages(TableJob):
     """The study's averages per day, user and part of the day, equal after every batch to those of a batch run.
 
     A new post can make its user active, and a repeated id changes the pooled ratio of earlier rows. So each text
-    is checked once, on arrival, and its counts are logged. The days that a batch touches are then averaged anew
-    from those counts, without reading any earlier text.
+    is checked once, on arrival, and its counts are logged. A batch takes from that log only the rows of the ids
+    that it affects, and stores by how much they move the sums behind each average.
     """
 
-    SCHEMA = "day STRING, user_id BIGINT, time_bucket STRING, num_posts BIGINT, avg_mistake_ratio DOUBLE"
+    SCHEMA = "day STRING, user_id BIGINT, time_bucket STRING, num_posts BIGINT, ratio_sum DOUBLE"
     POST_COUNTS = """
         day STRING, id BIGINT, user_id BIGINT, time_bucket STRING, buckets INT,
         num_posts BIGINT, num_words BIGINT, num_mistakes BIGINT
@@ -74,14 +76,18 @@ class BucketAverages(TableJob):
         self._dictionary = dictionary
         self._rules = rules
         self._counts = BatchLog(spark, f"{root}/post_counts", self.POST_COUNTS)
-        self._averages = MergedTable(spark, f"{root}/averages", self.SCHEMA, F.col("day"))
+        self._coverage = Coverage(spark, f"{root}/coverage", rules.min_buckets)
+        self._averages = DeltaTable(
+            spark, f"{root}/averages", self.SCHEMA, F.col("day"), AVERAGE_KEY, num_posts=F.sum, ratio_sum=F.sum
+        )
 
     def read(self) -> DataFrame:
         """The averages so far."""
-        return self._averages.read()
+        average = (F.col("ratio_sum") / F.col("num_posts")).alias("avg_mistake_ratio")
+        return self._averages.read().select(*AVERAGE_KEY, "num_posts", average)
 
     def process(self, posts: DataFrame, batch: int) -> None:
-        """Log the counts of the batch's posts and renew the averages of their days."""
+        """Log the counts of the batch's posts and update the averages that they change."""
         if self._averages.has(batch):
             return
         match = self._rules.match
@@ -89,20 +95,35 @@ class BucketAverages(TableJob):
         cleaned = with_clean_text(eligible_posts(posts, self._rules.exact_languages), self._rules)
         cleaned, seen = materialize_with(cleaned.select(*post, "hour", "lang", "clean_text"), days=F.collect_set("day"))
         uses = judged_uses(cleaned, word_verdicts(cleaned, self._dictionary, match), match.min_word_len)
-        self._counts.append(uses.groupBy(*post).agg(covered_buckets().alias("buckets"), *word_counts()), batch)
-        self._averages.replace(batch, self._average(self._counts.read(seen["days"])), seen["days"])
-
-    def _average(self, counts: DataFrame) -> DataFrame:
-        users = counts.groupBy(*USER_DAY).agg(F.bit_or("buckets").alias("buckets"), F.count("*").alias("rows"))
-        is_active = F.bit_count("buckets") >= self._rules.min_buckets
-        active = Lookup(users, USER_DAY, "rows", where=is_active).join(counts.dropna(subset="id"), "left_semi")
-
-        ratio = F.try_divide(F.sum("num_mistakes"), F.sum("num_words"))
-        pooled = active.groupBy(*POST_KEY).agg(ratio.alias("ratio"), F.count("*").alias("rows"))
-        scored = Lookup(pooled, POST_KEY, "rows", where=F.col("ratio").isNotNull()).join(active)
-        return scored.groupBy(*USER_DAY, "time_bucket").agg(
-            F.sum("num_posts").alias("num_posts"),
-            (F.sum(F.col("ratio") * F.col("num_posts")) / F.sum("num_posts")).alias("avg_mistake_ratio"),
+        arrived = materialize(uses.groupBy(*post).agg(covered_buckets().alias("buckets"), *word_counts()))
+        days = seen["days"]
+        self._counts.append(arrived, batch)
+        self._coverage.add(arrived, days, batch)
+        self._averages.add(batch, self._moves(self._affected(arrived, days, batch)), days)
+
+    def _affected(self, arrived: DataFrame, days: list[str], batch: int) -> DataFrame:
+        """The active users' rows of each id that gets a new or newly active row, and whether they `counted_before`."""
+        earlier = self._counts.read(days, before=batch).dropna(subset="id")
+        freed = self._coverage.newly_active(arrived, days, batch).join(earlier, "left_semi")
+        ids = keys_of(arrived.unionByName(freed), POST_KEY)
+        old_rows = ids.join(earlier, "left_semi").withColumn("is_old", F.lit(True))
+        rows = materialize(old_rows.unionByName(arrived.dropna(subset="id").withColumn("is_old", F.lit(False))))
+        active = self._coverage.active_among(rows, days).join(rows)
+        return active.withColumn("counted_before", F.col("is_old") & (F.col("active_since") < batch))
+
+    @staticmethod
+    def _moves(rows: DataFrame) -> DataFrame:
+        """What the rows add to the sums now, less what they added before, for the averages where that differs."""
+        pooled = rows.groupBy(*POST_KEY).agg(
+            F.expr("try_divide(sum(num_mistakes), sum(num_words)) AS ratio"),
+            F.expr("try_divide(sum(num_mistakes * int(counted_before)), sum(num_words * int(counted_before))) AS old"),
+            F.count("*").alias("rows"),
+        )
+        scored = Lookup(pooled, POST_KEY, "rows", where=F.col("ratio").isNotNull()).join(rows)
+        old = F.when(F.col("counted_before"), F.col("old"))
+        return scored.where(~old.eqNullSafe(F.col("ratio"))).groupBy(*AVERAGE_KEY).agg(
+            F.sum(F.col("num_posts") * old.isNull().cast("int")).alias("num_posts"),
+            F.sum(F.col("num_posts") * (F.col("ratio") - F.zeroifnull(old))).alias("ratio_sum"),
         )
 
 

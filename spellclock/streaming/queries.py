@@ -1,7 +1,8 @@
 """Queries that replay stored tables through the streaming jobs. Each takes a session and a folder of input tables.
 
 The tables arrive whole, in order of receipt, as several deliveries. For each delivery the job is set up anew from
-its folder, catches up and stops, as it would under a scheduler.
+its folder, catches up and stops, as it would under a scheduler. That folder is `output`, or a new one inside the cluster's
+shared folder. A second call on the same folder, with the same tables, resumes the first and doubles nothing.
 """
 
 from collections.abc import Callable
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from spellclock.inputs import load_dictionary
 from spellclock.sources.archive import HOUR_FOLDER, restore_archive, stream_archive
-from spellclock.sources.day_table import days_of
+from spellclock.sources.day_table import days_of, of_days
+from spellclock.sources.files import Files
 from spellclock.sources.schemas import TABLES
 from spellclock.sources.tables import read_table
-from spellclock.sources.workspace import fan_out, new_folder
+from spellclock.sources.workspace import Scratch, fan_out, new_folder
 from spellclock.streaming.deletions import DeletedPosts
 from spellclock.streaming.feed import Feed, receipt_periods
 from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DistinctPosts
@@ -25,7 +27,9 @@ from spellclock.streaming.live_figures import BucketAverages, HourlyMistakes, Po
 DELIVERIES = 2
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """Load the archive's files as they appear, each line exactly once.
 
     One row per day of the resulting table, with its rows, posts, users and characters.
@@ -33,10 +37,11 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, deliveries: int =
     lines = read_table(spark, data_dir, "archive_lines").where(F.col("path").rlike(rf"\A{HOUR_FOLDER}"))
     lines = lines.withColumn("day", F.substring_index("path", "/", 2))
     days = days_of(lines)
-    archive, root = new_folder(spark, "archive"), new_folder(spark, "stream")
+    root = output or new_folder(spark, "stream")
+    archive = f"{root}/archive"
     for number in range(deliveries):
         arriving = days[len(days) * number // deliveries : len(days) * (number + 1) // deliveries]
-        restore_archive(lines.where(F.col("day").isin(arriving)), archive)
+        _deliver_days(lines, arriving, archive)
         ArchiveIngest(spark, root).catch_up(stream_archive(spark, archive))
     return ArchiveIngest(spark, root).read().groupBy("day").agg(
         F.count("*").alias("loaded_rows"),
@@ -47,65 +52,94 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, deliveries: int =
     )
 
 
-def stream_distinct_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_distinct_posts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """The feed without its repeats, which would count a post's words twice.
 
     One row per day and id: the one received first.
     """
-    return _replay(spark, data_dir, DistinctPosts, deliveries, "posts")
+    return _replay(spark, data_dir, DistinctPosts, deliveries, output, "posts")
 
 
-def stream_active_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_active_posts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """The activity filter on the feed.
 
     A post comes out once its author has posted in a second part of that day. In the end the rows are those of
     `filter_active_posts`.
     """
-    return _replay(spark, data_dir, ActivePosts, deliveries, "posts")
+    return _replay(spark, data_dir, ActivePosts, deliveries, output, "posts")
 
 
-def stream_deleted_posts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_deleted_posts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """The feed's posts that their authors delete, found soon enough to keep them out of the study.
 
     One row per delivery of a post and notice for it that are received within 48 hours of each other.
     """
-    return _replay(spark, data_dir, DeletedPosts, deliveries, "posts", "delete_notices")
+    return _replay(spark, data_dir, DeletedPosts, deliveries, output, "posts", "delete_notices")
 
 
-def stream_hourly_mistakes(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_hourly_mistakes(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """The feed's mistake rate, for a live chart.
 
     One row per UTC hour and language. A late post counts in the hour in which it was written.
     """
     job = partial(HourlyMistakes, dictionary=load_dictionary(spark, data_dir))
-    return _replay(spark, data_dir, job, deliveries, "posts")
+    return _replay(spark, data_dir, job, deliveries, output, "posts")
 
 
-def stream_user_bucket_averages(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_user_bucket_averages(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """The users' averages kept current from the feed, so that the tests need not wait for a daily batch.
 
     After every batch the rows are those of `user_bucket_averages` on all posts so far.
     """
     job = partial(BucketAverages, dictionary=load_dictionary(spark, data_dir))
-    return _replay(spark, data_dir, job, deliveries, "posts")
+    return _replay(spark, data_dir, job, deliveries, output, "posts")
 
 
-def stream_posting_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_posting_sessions(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
     """When users are really at their screens: their runs of posts with gaps of at most 30 minutes.
 
     One row per user and session, including sessions that may still go on.
     """
-    return _replay(spark, data_dir, PostingSessions, deliveries, "posts")
+    return _replay(spark, data_dir, PostingSessions, deliveries, output, "posts")
+
+
+def _deliver_days(lines: DataFrame, day_folders: list[str], archive: str) -> None:
+    """Restore those of the day folders that the archive lacks. Each appears whole."""
+    files = Files(lines.sparkSession)
+    missing = [folder for folder in day_folders if not files.exists(f"{archive}/{folder}")]
+    with Scratch(lines.sparkSession) as scratch:
+        restored = scratch.folder("archive")
+        restore_archive(of_days(lines, missing), restored)
+        for folder in missing:
+            if files.exists(f"{restored}/{folder}"):
+                files.publish(f"{restored}/{folder}", f"{archive}/{folder}")
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, job: Callable[[SparkSession, str], StreamJob], deliveries: int, *names: str
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[SparkSession, str], StreamJob],
+    deliveries: int,
+    output: str | None,
+    *names: str,
 ) -> DataFrame:
-    root = new_folder(spark, "stream")
+    root = output or new_folder(spark, "stream")
     tables = [read_table(spark, data_dir, name) for name in names]
     feeds = [Feed(spark, f"{root}/feeds/{name}", TABLES[name]) for name in names]
-    for period in receipt_periods(tables, deliveries):
+    for number, period in enumerate(receipt_periods(tables, deliveries)):
         for table, feed in zip(tables, feeds):
-            feed.deliver(fan_out(table).where(period))
+            feed.deliver(fan_out(table).where(period), f"delivery-{number}")
         job(spark, root).catch_up(*(feed.stream() for feed in feeds))
     return job(spark, root).read()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from spellclock.operators.dictionary import count_entries
 from spellclock.session import session_settings
-from spellclock.sources import archive, workspace
+from spellclock.sources import archive, merged_table, workspace
 from spellclock.sources.day_table import DayTable
 from spellclock.sources.files import Journal
-from spellclock.sources.merged_table import MergedTable
+from spellclock.sources.merged_table import DeltaTable, MergedTable
 from spellclock.sources.wordlists import read_word_file, words_in_memory
 from tests.builders import DAY_1, DAY_2, DAY_3, archive_line, files_below, frame, post, write_archive_file
 from tests.compare import assert_same_rows, plan_of
@@ -50,6 +50,51 @@ def test_a_broken_line_gives_an_empty_row_and_a_wrong_field_only_loses_itself(sp
     )
 
 
+def test_a_string_column_takes_other_values_as_they_were_written(spark, tmp_path):
+    lines = [
+        '{"id": 1, "text": 1.50, "lang": 1e3, "timestamp_ms": 1483228800000.0, "user": {"name": -0, "id": 7}}',
+        '{"id": 2, "text": {"a":[1.50,"2\\"3"]}, "lang": true, "timestamp_ms": 1483228800000, "user": {"id": "x"}}',
+        '{"id": 3, "text": "1.50", "lang": "[1e3]", "timestamp_ms": "0", "user": {"name": 1E400}}',
+    ]
+    write_archive_file(tmp_path, "2017-01/01/00/a.json.bz2", lines)
+    assert_same_rows(
+        archive.read_archive(spark, str(tmp_path)).select("id", "text", "lang", "timestamp_ms", "username", "user_id"),
+        [
+            (1, "1.50", "1e3", "1483228800000.0", "-0", 7),
+            (2, '{"a":[1.50,"2\\"3"]}', "true", "1483228800000", None, None),
+            (3, "1.50", "[1e3]", "0", "1E400", None),
+        ],
+    )
+
+
+def test_no_line_can_imitate_or_upset_the_check_for_completeness(spark, tmp_path):
+    lines = [
+        '{"id": 1, "end_of_line": true, "line_hash": {"a": 1}, "fault": "x", "pair": []}',
+        '{"id":3,"text":"x"},{"end_of_line":true}] junk',
+        '{"id":4},{"line_hash":"0"}]} junk',
+        '{"id":5},{"id":6}',
+        '{"id":7}],"pair":[{"id":8}',
+    ]
+    write_archive_file(tmp_path, "2017-01/01/00/a.json.bz2", lines)
+    assert_same_rows(archive.read_archive(spark, str(tmp_path)).select("id"), [(1,), *[(None,)] * 4])
+
+
+def test_a_file_that_spark_would_skip_stops_the_reading(spark, tmp_path):
+    write_archive_file(tmp_path, "2017-01/01/00/_b.json.bz2", ['{"id": 1}'])
+    for read in (archive.read_archive, archive.stream_archive):
+        with pytest.raises(ValueError, match="_b.json.bz2"):
+            read(spark, str(tmp_path))
+
+
+def test_an_hour_is_restored_as_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "LINES_PER_PIECE", 1)
+    monkeypatch.setattr(archive, "FILES_PER_GROUP", 2)
+    rows = [(f"2017-01/01/05/_{file}.json.bz2", number, "{}") for file in range(30) for number in range(30)]
+    archive.restore_archive(frame(spark, rows, "path STRING, line_no BIGINT, line STRING"), str(tmp_path))
+    assert len(list(tmp_path.glob("2017-01/01/05/*.json.bz2"))) == 2 * archive.GROUPS_PER_HOUR
+    assert archive.read_archive(spark, str(tmp_path)).count() == len(rows)
+
+
 def test_a_long_file_is_restored_in_pieces_that_keep_its_lines_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 4)
     lines = ["één", "", *"abcdefgh"]
@@ -112,6 +157,17 @@ def test_a_folder_is_unused_once_all_its_partitions_are_replaced(spark, tmp_path
     assert not any(unused.rsplit("/", 1)[1] in file for file in table.read().inputFiles())
 
 
+def test_deltas_count_once_and_are_compacted_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_DELTAS", 2)
+    files = []
+    for batch in (0, 1, 1, 2):
+        table = DeltaTable(spark, str(tmp_path), COUNTS, F.col("day"), ["day"], amount=F.sum)
+        table.add(batch, frame(spark, [(DAY_1, 10**batch)], COUNTS), [DAY_1])
+        files.append(len(table.deltas().inputFiles()))
+    assert files == [1, 2, 2, 1]
+    assert_same_rows(table.read(), [(DAY_1, 111)])
+
+
 def test_a_second_writer_cannot_overwrite_a_journal_entry(spark, tmp_path):
     one, other = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     one.commit(writer="one")
@@ -135,6 +191,25 @@ def test_only_an_input_that_would_leave_cores_idle_is_fanned_out(spark, rows, is
     assert ("Exchange" in plan_of(workspace.fan_out(spark.range(rows)))) == is_shuffled
 
 
+@pytest.mark.parametrize(
+    ("master", "settings", "tasks"),
+    [
+        ("yarn", {}, 200),
+        ("yarn", {workspace.SHUFFLE_PARTITIONS: "20000"}, 20_000),
+        ("yarn", {workspace.SHUFFLE_PARTITIONS: "20000", workspace.TASKS: "80"}, 80),
+        ("local[2]", {workspace.SHUFFLE_PARTITIONS: "500"}, 500),
+        ("local[2]", {}, 4),
+    ],
+)
+def test_the_task_count_follows_the_settings_and_not_two_cores(spark, master, settings, tasks):
+    conf = spark.newSession().conf
+    conf.unset(workspace.SHUFFLE_PARTITIONS)
+    for key, value in settings.items():
+        conf.set(key, value)
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+    assert workspace.task_count(session) == tasks
+
+
 def test_steps_side_by_side_return_in_order_and_pass_on_errors(spark):
     assert workspace.side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

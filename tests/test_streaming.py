@@ -2,12 +2,14 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spellclock.plain_sql import statement
 from spellclock.sources.archive import stream_archive
 from spellclock.sources.schemas import DELETE_NOTICES, POSTS
+from spellclock.streaming import queries
 from spellclock.streaming.deletions import DeletedPosts
 from spellclock.streaming.feed import Feed
 from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DistinctPosts
@@ -91,6 +93,43 @@ def test_a_repeated_id_changes_the_averages_of_earlier_rows(deliver, dictionary)
     assert_same_rows(averages.select(*columns), [("night", 1, 0.5), ("morning", 1, 1.0), ("afternoon", 1, 0.5)])
 
 
+def test_a_one_post_batch_writes_only_the_keys_that_it_changes(deliver, dictionary, tmp_path):
+    def written(table: str) -> set:
+        return set((tmp_path / "job" / table).rglob("*.parquet"))
+
+    def new_users(table: str) -> list[int]:
+        files = written(table) - before
+        return sorted(user for file in files for user in pq.ParquetFile(file).read()["user_id"].to_pylist())
+
+    job = partial(BucketAverages, dictionary=dictionary)
+    others = [post(10 * user + hour, user, hour, "hello") for user in range(1, 50) for hour in (1, 7)]
+    deliver(job, [*others, post(21, 99, 1, "helo")])
+    before = written("averages") | written("coverage")
+    # The post makes user 99 active, whose earlier post then pools with the one of user 2 that has the same id.
+    averages = deliver(job, [post(1000, 99, 7, "world")])
+    assert (new_users("averages"), new_users("coverage")) == ([2, 99, 99], [99])
+    expected = [(2, "night", 1, 0.5), (2, "morning", 1, 0.0), (99, "night", 1, 0.5), (99, "morning", 1, 0.0)]
+    assert_same_rows(averages.where("user_id IN (2, 99)").drop("day"), expected)
+
+
+@pytest.mark.parametrize("query", [queries.stream_archive_ingest, queries.stream_posting_sessions])
+def test_a_second_call_on_the_same_folder_doubles_nothing(spark, awkward_dir, tmp_path, query):
+    for _ in range(2):
+        result = query(spark, awkward_dir, output=str(tmp_path))
+        assert_matches_sql(result.toArrow(), awkward_dir, statement(query.__name__))
+    assert (tmp_path / "checkpoint").is_dir()
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, feed, caplog):
+    notices, job = Feed(spark, str(tmp_path / "notices"), DELETE_NOTICES), DeletedPosts(spark, str(tmp_path / "job"))
+    for post_hour, notice_hour in [(10, 10), (11, 11), (12, 1)]:
+        feed.deliver(posts_frame(spark, [post(1, 1, post_hour)]))
+        notices.deliver(frame(spark, [(1, 1, None, moment(notice_hour))], DELETE_NOTICES))
+        job.catch_up(feed.stream(), notices.stream())
+    assert job.late_rows() == {2: 1}
+    assert "1 rows of batch 2" in caplog.text
+
+
 def test_a_late_post_unites_two_sessions_across_midnight(deliver):
     assert deliver(PostingSessions, [post(1, 1, 23.5), post(2, 1, 24.5)]).count() == 2
     assert_same_rows(deliver(PostingSessions, [post(3, 1, 24)]), [(1, moment(23.5), moment(24.5), 3)])

@@ -52,6 +52,14 @@ def test_a_stored_word_is_not_checked_again(spark, tmp_path, dictionary):
     )
 
 
+def test_a_day_writes_only_its_own_words(spark, tmp_path, dictionary):
+    table = WordVerdicts(spark, str(tmp_path), dictionary)
+    table.merge_days(posts_frame(spark, [post(1, 1, 1, "hello wrld zzzz"), post(2, 1, 1, "wrld", DAY_2)]))
+    written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_same_rows(written.where(f"last_day = '{DAY_2}'").select("word", "correct_words"), [("wrld", None)])
+    assert written.count() == 4
+
+
 def test_deleted_posts_leave_the_files_and_other_days_stay(spark, tmp_path, dictionary):
     ids = {DAY_1: (1, 2), DAY_2: (3, 4), DAY_3: (5, 6)}
     posts = [post(post_id, 1, 7 * (post_id % 2), "hello", day) for day in ids for post_id in ids[day]]
