@@ -1,6 +1,7 @@
 """Study how spelling in short posts changes over the day."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -46,13 +47,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     command = commands.add_parser("study", parents=[archive, days], help="score an archive and run the six tests")
-    command.add_argument("--english", required=True, help="English word list, one entry per line")
-    command.add_argument("--dutch", required=True, help="Dutch word list, one entry per line")
-    command.add_argument("--output", required=True, help="folder for the daily tables and the reports")
     command.add_argument("--resume", action="store_true", help="keep the days that an earlier run finished")
-    _add_rule_options(command)
+    _add_scoring_options(command)
     command.set_defaults(run=_study)
 
+    command = commands.add_parser("nightly", parents=[archive], help="add one day and its delete notices to a study")
+    command.add_argument("--day", required=True, type=date.fromisoformat, help="the archive day to add")
+    _add_scoring_options(command)
+    command.set_defaults(run=_nightly)
+
     command = commands.add_parser("analyse", parents=[days], help="run the six tests on stored scores")
     command.add_argument("--output", required=True, help="output folder of an earlier study")
     command.set_defaults(run=_analyse)
@@ -73,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="a name from `list`")
     command.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
     command.add_argument("--save", help="new folder to store the whole result in, as Parquet")
+    command.add_argument("--output", help="folder in which a storing or streaming query keeps its tables")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the queries")
@@ -91,7 +95,11 @@ def parse_days(text: str) -> list[str]:
     return sorted(day.isoformat() for day in days)
 
 
-def _add_rule_options(command: argparse.ArgumentParser) -> None:
+def _add_scoring_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--english", required=True, help="English word list, one entry per line")
+    command.add_argument("--dutch", required=True, help="Dutch word list, one entry per line")
+    command.add_argument("--output", required=True, help="folder for the daily tables and the reports")
+    command.add_argument("--tasks", type=int, metavar="N", help="tasks of the spell check; never changes a result")
     rules = command.add_argument_group("rules")
     thresholds = {
         "--min-buckets": (DEFAULT_RULES.min_buckets, "parts of the day in which an author must have posted"),
@@ -107,19 +115,33 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 
 
 def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    rules = StudyRules(
+    days, output = _present_days(spark, arguments.archive, arguments.days), StudyOutput(spark, arguments.output)
+    dictionary = _dictionary(spark, arguments)
+    return study.run_study(arguments.archive, days, dictionary, output, _rules(arguments), arguments.resume)
+
+
+def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    (day,) = _present_days(spark, arguments.archive, [arguments.day.isoformat()])
+    output = StudyOutput(spark, arguments.output)
+    return study.add_night(arguments.archive, day, _dictionary(spark, arguments), output, _rules(arguments))
+
+
+def _rules(arguments: argparse.Namespace) -> StudyRules:
+    return StudyRules(
         min_buckets=arguments.min_buckets,
         exact_languages=arguments.exact_languages,
         by_word=arguments.by_word,
         strip_links=arguments.strip_links,
-        match=MatchRules(arguments.min_word_len, arguments.max_length_diff, arguments.max_edit_dist),
+        match=MatchRules(arguments.min_word_len, arguments.max_length_diff, arguments.max_edit_dist, arguments.tasks),
     )
-    days = _present_days(spark, arguments)
+
+
+def _dictionary(spark: SparkSession, arguments: argparse.Namespace) -> Dictionary:
     word_lists = read_word_file(spark, arguments.english, "en").union(read_word_file(spark, arguments.dutch, "nl"))
-    dictionary, output = Dictionary.from_word_lists(word_lists), StudyOutput(spark, arguments.output)
+    dictionary = Dictionary.from_word_lists(word_lists)
     if not dictionary.longest:
         raise SystemExit("the word lists hold no words")
-    return study.run_study(arguments.archive, days, dictionary, output, rules, keep_complete=arguments.resume)
+    return dictionary
 
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -139,11 +161,14 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return read_archive(spark, arguments.archive, _present_days(spark, arguments))
+    return read_archive(spark, arguments.archive, _present_days(spark, arguments.archive, arguments.days))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = catalog.all_queries()[arguments.name](spark, arguments.data)
+    query = catalog.all_queries()[arguments.name]
+    if arguments.output and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} keeps no tables; use --save for its result")
+    result = query(spark, arguments.data, **({"output": arguments.output} if arguments.output else {}))
     if arguments.save is None:
         return result
     result.write.parquet(arguments.save)
@@ -165,13 +190,13 @@ def _earlier_study(spark: SparkSession, folder: str, days: Sequence[str] = ()) -
     return output
 
 
-def _present_days(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
+def _present_days(spark: SparkSession, archive: str, days: list[str] | None) -> list[str]:
     """The days asked for. A mistyped folder or date must not pass for an empty day and replace its stored results."""
-    present = archive_days(spark, arguments.archive)
-    absent = sorted(set(arguments.days or ()) - set(present))
+    present = archive_days(spark, archive)
+    absent = sorted(set(days or ()) - set(present))
     if absent or not present:
-        raise SystemExit(f"{arguments.archive} has no folder for {_name_days(absent)}")
-    return arguments.days or present
+        raise SystemExit(f"{archive} has no folder for {_name_days(absent)}")
+    return days or present
 
 
 def _name_days(days: Sequence[str]) -> str:

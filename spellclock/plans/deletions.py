@@ -1,32 +1,64 @@
-"""Withdrawing deleted posts from the stored scores."""
+"""Withdrawing deleted posts from the stored scores, for good."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spellclock.operators.lookup import Lookup
 from spellclock.sources.day_table import DayTable, days_of
+from spellclock.sources.files import Files
+from spellclock.sources.schemas import SCORED_POSTS
 from spellclock.sources.workspace import materialize
 
+NOTICE_KEY = ["tweet_id", "user_id"]
 
-def remove_deleted(scored: DayTable, notices: DataFrame) -> DataFrame:
-    """Remove the stored rows whose post and author a notice names, rewriting only the days that hold one.
 
-    Returns per day and part of the day the rows `kept` and `removed` and the mean ratio of the kept ones.
-    """
-    before = scored.read()
-    rows_before = materialize(before.groupBy("day", "time_bucket").agg(F.count("*").alias("rows_before")))
+class ScoredPosts(DayTable):
+    """The scored posts, with the delete notices received so far. Whatever is written, a withdrawn post stays out."""
+
+    def __init__(self, spark: SparkSession, root: str, notices_folder: str) -> None:
+        super().__init__(spark, root, SCORED_POSTS)
+        self._notices_folder = notices_folder
+
+    def replace(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
+        """Replace days as any `DayTable` does, leaving out the posts that a kept notice names."""
+        super().replace(self._withdrawn(rows).join(rows, "left_anti") if self._has_notices() else rows, days)
+
+    def withdraw(self, notices: DataFrame) -> None:
+        """Keep the notices' `post_id` and `user_id`, and rewrite the days that hold a post which any notice names.
+
+        The notices are stored first, so the next call finishes the work of one that stopped.
+        """
+        named = notices.select("post_id", "user_id").toDF(*NOTICE_KEY).dropna().distinct()
+        new = named.join(self._notices(), NOTICE_KEY, "left_anti") if self._has_notices() else named
+        new.write.parquet(self._notices_folder, "append")
+        withdrawn = self._withdrawn(self.read())
+        if days := days_of(withdrawn.table):
+            super().replace(withdrawn.join(self.read(days), "left_anti"), days)
 
-    named = notices.select(F.col("post_id").alias("tweet_id"), "user_id", F.lit(True).alias("is_deleted")).distinct()
-    stored_posts = before.groupBy("day", "tweet_id", "user_id").agg(F.count("*").alias("copies"))
-    marked = stored_posts.join(named, ["tweet_id", "user_id"], "left")
-    deleted = Lookup(marked, ("day", "tweet_id", "user_id"), "copies", where=F.col("is_deleted"))
-    days = days_of(deleted.table)
-    if days:
-        scored.replace(deleted.join(scored.read(days), "left_anti"), days)
+    def _withdrawn(self, rows: DataFrame) -> Lookup:
+        posts = rows.groupBy("day", *NOTICE_KEY).agg(F.count("*").alias("copies"))
+        marked = posts.join(self._notices().withColumn("is_deleted", F.lit(True)), NOTICE_KEY, "left")
+        return Lookup(marked, ("day", "user_id", "tweet_id"), "copies", where=F.col("is_deleted"))
 
+    def _has_notices(self) -> bool:
+        return Files(self._spark).exists(self._notices_folder)
+
+    def _notices(self) -> DataFrame:
+        return self._spark.read.schema("tweet_id BIGINT, user_id BIGINT").parquet(self._notices_folder)
+
+
+def remove_deleted(scored: ScoredPosts, notices: DataFrame) -> DataFrame:
+    """Withdraw the stored rows whose post and author a notice names.
+
+    Returns per day and part of the day the rows `kept` and `removed` and the mean ratio of the kept ones.
+    """
+    before = materialize(scored.read().groupBy("day", "time_bucket").agg(F.count("*").alias("rows_before")))
+    scored.withdraw(notices)
     after = scored.read().groupBy("day", "time_bucket").agg(
         F.count("*").alias("kept"), F.avg("mistake_ratio").alias("avg_mistake_ratio")
     )
-    report = rows_before.join(after, ["day", "time_bucket"], "left").fillna(0, ["kept"])
+    report = before.join(after, ["day", "time_bucket"], "left").fillna(0, ["kept"])
     removed = F.col("rows_before") - F.col("kept")
     return report.select("day", "time_bucket", "kept", removed.alias("removed"), "avg_mistake_ratio")

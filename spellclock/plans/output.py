@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellclock.plans.deletions import ScoredPosts
 from spellclock.sources.day_table import DayTable, rows_per_day
-from spellclock.sources.files import Journal
-from spellclock.sources.schemas import CLOSEST_SPELLINGS, SCORED_POSTS, STAGE_COUNTS
+from spellclock.sources.files import Journal, write_report
+from spellclock.sources.schemas import CLOSEST_SPELLINGS, STAGE_COUNTS
 from spellclock.sources.tables import constant_rows
 from spellclock.sources.workspace import side_by_side
 
@@ -30,10 +31,11 @@ class StudyOutput:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.scored = DayTable(spark, f"{root}/scored_posts", SCORED_POSTS)
-        self.spellings = DayTable(spark, f"{root}/closest_spellings", CLOSEST_SPELLINGS)
+        self.scored = ScoredPosts(spark, f"{root}/scored_posts", f"{root}/delete_notices")
+        self.spellings = DayTable(spark, f"{root}/closest_spellings", CLOSEST_SPELLINGS, narrow=True)
         self.counts_folder = f"{root}/post_counts"
         self.tests_folder = f"{root}/signed_rank_tests"
+        self._nights_folder = f"{root}/nightly_tests"
         self._journal = Journal(spark, f"{root}/_journal")
         self._run = self._journal.state.get("run", 0) + 1
 
@@ -59,6 +61,14 @@ class StudyOutput:
         counts = rows_per_day(results.loaded, results.filtered, self.scored.read(days))
         self._journal.commit(complete=other_days | dict.fromkeys(days, self._run), counts=other_counts + counts)
 
+    def record_night(self, day: str, tests: DataFrame) -> DataFrame:
+        """Store the tests that end a nightly call in a file of their own, with the call's number and day."""
+        number = self._journal.state.get("nights", 0) + 1
+        report = tests.select(F.lit(number).alias("call_no"), F.lit(day).alias("day"), "*")
+        stored = write_report(report, f"{self._nights_folder}/{number:06d}")
+        self._journal.commit(nights=number)
+        return stored
+
     def stage_counts(self, days: Sequence[str]) -> DataFrame:
         """The rows loaded, filtered and scored on each of the given days that is complete and had any."""
         counts = [row for row in self._journal.state.get("counts", []) if row[0] in days]

@@ -1,12 +1,18 @@
 """Queries that run the storing jobs. Each takes a session and a folder of input tables.
 
-Every call stores its tables in a new folder inside the cluster's shared folder and answers from what it stored.
+Every call stores its tables in the folder `output` and answers from what is stored there. A second call on the same
+folder replaces the days that it scores and merges only what has not been merged. Without `output`, a call takes a new
+folder inside the cluster's shared folder.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spellclock.inputs import load_archive, load_dictionary, load_prepared, with_dictionary
+from spellclock.inputs import load_dictionary, load_prepared, with_dictionary
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.scoring import prepare_posts, score
 from spellclock.operators.spellings import spellings_by_day, spellings_with_days
@@ -16,68 +22,94 @@ from spellclock.plans.deletions import remove_deleted
 from spellclock.plans.output import StudyOutput
 from spellclock.plans.wordlist_edits import StoredDictionary, rescore
 from spellclock.rules import DEFAULT_MATCH, MatchRules, StudyRules
+from spellclock.sources.archive import archive_day, is_archive_file, is_blank, restore_archive
 from spellclock.sources.day_table import days_of, of_days
-from spellclock.sources.tables import read_posts, read_table
+from spellclock.sources.schemas import NIGHTLY_TESTS
+from spellclock.sources.tables import no_rows, read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables
-from spellclock.sources.workspace import new_folder, side_by_side
+from spellclock.sources.workspace import Scratch, new_folder, side_by_side
 
 
-def run_spelling_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_spelling_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole study, from the archive's files to the six tests.
 
     One row per pair of parts of the day, as in `signed_rank_tests`. The `study` command runs the same job on folders
     of your choice.
     """
-    archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
-    return study.run_study(archive, None, dictionary, _new_output(spark))
+    with _archive_and_dictionary(spark, data_dir) as (archive, dictionary):
+        return study.run_study(archive, None, dictionary, _study_output(spark, output))
 
 
-def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score and store every day of the archive, and count the rows that survive each stage.
 
     One row per day, with its rows as loaded (`prefilter`), filtered (`postfilter`) and scored (`processed`). A day
     that stands out here deserves a look before its scores are trusted.
     """
-    archive, dictionary = with_dictionary(spark, data_dir, lambda: load_archive(spark, data_dir))
-    return study.daily_batch(archive, None, dictionary, _new_output(spark))
+    with _archive_and_dictionary(spark, data_dir) as (archive, dictionary):
+        return study.daily_batch(archive, None, dictionary, _study_output(spark, output))
+
 
+def run_nightly_study(
+    spark: SparkSession, data_dir: str, tasks: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Grow a stored study by one archive day per call, honouring the archive's delete notices, and retest each time.
 
-def score_posts(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
+    Six rows per call, with the posts stored by then. A last call processes the first day again, which must change
+    nothing. `tasks` is the spell check's parallelism. The `nightly` command makes one such call.
+    """
+    lines, path = read_table(spark, data_dir, "archive_lines"), F.col("path")
+    days = days_of(lines.where(is_archive_file(path) & ~is_blank(F.col("line"))).withColumn("day", archive_day(path)))
+    output, rules = output or new_folder(spark, "study"), StudyRules(match=MatchRules(tasks=tasks))
+    with _archive_and_dictionary(spark, data_dir) as (archive, dictionary):
+        calls = [
+            study.add_night(archive, day, dictionary, StudyOutput(spark, output), rules) for day in days + days[:1]
+        ]
+    return reduce(DataFrame.union, calls, no_rows(spark, NIGHTLY_TESTS))
+
+
+def score_posts(
+    spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH, output: str | None = None
+) -> DataFrame:
     """The filtered posts with their checked words, mistakes and mistake ratio, stored by day.
 
     This is the table that all statistics start from. A post without an id or without a checked word has no row.
     """
-    return _store_scores(*_whole_posts(spark, data_dir), rules).scored.read()
+    return _store_scores(*_whole_posts(spark, data_dir), output, rules).scored.read()
 
 
-def daily_closest_spellings(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH) -> DataFrame:
+def daily_closest_spellings(
+    spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_MATCH, output: str | None = None
+) -> DataFrame:
     """What the checker made of each day's words, stored by day.
 
     One row per day, language and checked word, with all dictionary words at its smallest distance. A correct word has
     distance 0 and only itself. It explains the scores, which keep only counts.
     """
-    table = _new_output(spark).spellings
+    table = _study_output(spark, output).spellings
     table.replace(spellings_by_day(spellings_with_days(*load_prepared(spark, data_dir), rules)))
     return table.read()
 
 
-def signed_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_rank_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether the same users make fewer mistakes in one part of the day than in another.
 
     Six rows, computed from stored scores. `n_rows` counts the paired user days and `n` those that differ; a small
     `p_value` says that `bucket_1` has the fewer mistakes.
     """
-    return study.analyse(_store_scores(*_whole_posts(spark, data_dir)))
+    return study.analyse(_store_scores(*_whole_posts(spark, data_dir), output))
 
 
-def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, min_buckets: int = 3) -> DataFrame:
+def rerun_one_day(
+    spark: SparkSession, data_dir: str, day: str | None = None, min_buckets: int = 3, output: str | None = None
+) -> DataFrame:
     """Store all days, then score one of them again with another activity threshold.
 
     The day is the last one unless given. One row per stored day and part of the day shows that only that day changed,
     which is how a faulty day gets repaired.
     """
     cleaned, dictionary = _whole_posts(spark, data_dir)
-    table, posts = _store_scores(cleaned, dictionary).scored, read_posts(spark, data_dir)
+    table, posts = _store_scores(cleaned, dictionary, output).scored, read_posts(spark, data_dir)
     days = days_of(posts)[-1:] if day is None else [day]
     table.replace(score(prepare_posts(of_days(posts, days), StudyRules(min_buckets=min_buckets)), dictionary), days)
     return table.read().groupBy("day", "time_bucket").agg(
@@ -88,81 +120,92 @@ def rerun_one_day(spark: SparkSession, data_dir: str, day: str | None = None, mi
     )
 
 
-def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_delete_notices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the scores, then take out the posts that their authors have deleted.
 
     One row per day and part of the day, with the rows `kept` and `removed`. A notice counts only if it names both the
     post and its author.
     """
-    table = _store_scores(*_whole_posts(spark, data_dir)).scored
+    table = _store_scores(*_whole_posts(spark, data_dir), output).scored
     return remove_deleted(table, read_table(spark, data_dir, "delete_notices"))
 
 
-def merge_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_wordlist_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored dictionary after a log of additions and removals.
 
     One row per word that is present, with the edit that decided so, if any. Edits that make no sense are set aside
     for whoever keeps the log.
     """
-    stored = StoredDictionary(spark, new_folder(spark, "dictionary"))
+    stored = StoredDictionary(spark, output or new_folder(spark, "dictionary"))
     stored.add_word_lists(read_word_tables(spark, data_dir))
     stored.apply_edits(read_table(spark, data_dir, "wordlist_edits"), "wordlist_edits")
     return stored.words()
 
 
-def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the scores, then bring them in line with the edited dictionary.
 
     One row per day and post whose counts moved, with the old and the new ones, so that the reach of an edit can be
     judged.
     """
     cleaned, old = _whole_posts(spark, data_dir)
-    output, edited = side_by_side(
-        spark, lambda: _store_scores(cleaned, old), lambda: Dictionary(merge_wordlist_edits(spark, data_dir))
+    stored, edited = side_by_side(
+        spark, lambda: _store_scores(cleaned, old, output), lambda: Dictionary(merge_wordlist_edits(spark, data_dir))
     )
-    return rescore(output.scored, cleaned, edited)
+    return rescore(stored.scored, cleaned, edited)
 
 
-def upsert_redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_redelivered_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A table with each post once, in its latest version, built day by day.
 
     One row per id, with the first day it came and its number of deliveries. The feed repeats posts, sometimes
     changed.
     """
-    return _merged(LatestPosts(spark, new_folder(spark, "latest-posts")), read_posts(spark, data_dir))
+    return _merged(LatestPosts(spark, output or new_folder(spark, "latest-posts")), read_posts(spark, data_dir))
 
 
-def upsert_word_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_word_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A table with the checker's verdict on every word so far, built day by day.
 
     One row per language and word that is long enough to check. Most of a day's text is known from earlier days and
     skips the fuzzy join.
     """
-    table = WordVerdicts(spark, new_folder(spark, "word-verdicts"), load_dictionary(spark, data_dir))
+    table = WordVerdicts(spark, output or new_folder(spark, "word-verdicts"), load_dictionary(spark, data_dir))
     return _merged(table, read_posts(spark, data_dir))
 
 
-def merge_local_date_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_local_date_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A table of each user's activity on their own calendar dates, built day by day.
 
     One row per user and local date. An archive day cuts across most users' days, and late posts arrive in yet
     another.
     """
-    return _merged(LocalDateActivity(spark, new_folder(spark, "local-dates")), read_posts(spark, data_dir))
+    return _merged(LocalDateActivity(spark, output or new_folder(spark, "local-dates")), read_posts(spark, data_dir))
 
 
 def _whole_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
     return with_dictionary(spark, data_dir, lambda: prepare_posts(read_posts(spark, data_dir).drop("received_at")))
 
 
-def _new_output(spark: SparkSession) -> StudyOutput:
-    return StudyOutput(spark, new_folder(spark, "study"))
+@contextmanager
+def _archive_and_dictionary(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, Dictionary]]:
+    """The archive, restored from the table of its lines for the length of a block, and the dictionary."""
+    with Scratch(spark) as scratch:
+        lines, archive = read_table(spark, data_dir, "archive_lines"), scratch.folder("archive")
+        _, dictionary = with_dictionary(spark, data_dir, lambda: restore_archive(lines, archive))
+        yield archive, dictionary
+
+
+def _study_output(spark: SparkSession, output: str | None) -> StudyOutput:
+    return StudyOutput(spark, output or new_folder(spark, "study"))
 
 
-def _store_scores(cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH) -> StudyOutput:
-    output = _new_output(cleaned.sparkSession)
-    output.scored.replace(score(cleaned, dictionary, rules))
-    return output
+def _store_scores(
+    cleaned: DataFrame, dictionary: Dictionary, output: str | None, rules: MatchRules = DEFAULT_MATCH
+) -> StudyOutput:
+    stored = _study_output(cleaned.sparkSession, output)
+    stored.scored.replace(score(cleaned, dictionary, rules))
+    return stored
 
 
 def _merged(table: DailyMerge, posts: DataFrame) -> DataFrame:

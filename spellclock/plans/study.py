@@ -4,18 +4,19 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spellclock.operators.dictionary import Dictionary
 from spellclock.operators.pairing import pair_differences
-from spellclock.operators.scoring import prepare_posts
+from spellclock.operators.scoring import clean_active_posts
 from spellclock.operators.signed_rank import compare_buckets
 from spellclock.operators.spellings import spell_check
 from spellclock.plans.output import DailyResults, StudyOutput
 from spellclock.rules import DEFAULT_RULES, StudyRules
-from spellclock.sources.archive import archive_days, read_archive
+from spellclock.sources.archive import archive_days, read_archive, read_posts_and_notices
 from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.files import write_report
-from spellclock.sources.workspace import stage
+from spellclock.sources.workspace import Scratch
 
 # Days processed together share one fuzzy join. Their number bounds the intermediate data and what a stop loses.
 DAYS_PER_STEP = 7
@@ -32,8 +33,9 @@ def process_days(
 ) -> None:
     """Filter and spell-check the given days of flat posts in one pass, and replace their stored results."""
     loaded = of_days(posts, days)
-    filtered = prepare_posts(loaded, rules)
-    output.store(days, DailyResults(loaded, filtered, *spell_check(filtered, dictionary, rules.match)))
+    with Scratch(output.spark) as scratch:
+        filtered = scratch.stage(clean_active_posts(loaded, rules), "filtered")
+        output.store(days, DailyResults(loaded, filtered, *spell_check(filtered, dictionary, rules.match)))
     _log.info("stored %s", ", ".join(days))
 
 
@@ -60,12 +62,14 @@ def daily_batch(
 ) -> DataFrame:
     """Load, filter and spell-check the given days of an archive, or all of them, and report each stage's row count.
 
-    Decompressing and parsing cost more than all later steps, so they happen once, into a Parquet table. With
-    `keep_complete`, the days that an earlier run finished stay as they are stored.
+    Decompressing and parsing cost more than all later steps, so they happen once, into a Parquet table that goes when
+    its days are stored. With `keep_complete`, the days that an earlier run finished stay as they are stored.
     """
     days = archive_days(output.spark, archive) if days is None else days
     for step in _steps(output.missing(days) if keep_complete else days, days_per_step):
-        process_days(stage(read_archive(output.spark, archive, step), "loaded-posts"), step, dictionary, output, rules)
+        with Scratch(output.spark) as scratch:
+            loaded = scratch.stage(read_archive(output.spark, archive, step), "loaded")
+            process_days(loaded, step, dictionary, output, rules)
     return write_report(output.stage_counts(days), output.counts_folder)
 
 
@@ -88,6 +92,25 @@ def run_study(
     return analyse(output, days)
 
 
+def add_night(
+    archive: str, day: str, dictionary: Dictionary, output: StudyOutput, rules: StudyRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add one archive day to a stored study, or replace it, and run the six tests on all that is stored.
+
+    The day's delete notices are kept with the output. They take their posts out of the days stored before, and keep
+    them out of this day and all later ones. Returns the tests with the call's number and the `stored_posts`.
+    """
+    with Scratch(output.spark) as scratch:
+        loaded = scratch.stage(read_posts_and_notices(output.spark, archive, [day]), "loaded")
+        output.scored.withdraw(loaded.select(F.col("withdraws.id").alias("post_id"), "withdraws.user_id"))
+        process_days(loaded.drop("withdraws"), [day], dictionary, output, rules)
+    stored = output.scored.read()
+    tests = compare_buckets(pair_differences(stored))
+    pair, figures = tests.columns[:2], tests.columns[2:]
+    size = F.lit(stored.count()).cast("long").alias("stored_posts")
+    return output.record_night(day, tests.select(*pair, size, *figures))
+
+
 def _steps(days: Iterable[str], days_per_step: int) -> Iterator[list[str]]:
     days = sorted(set(days))
     return (days[start : start + days_per_step] for start in range(0, len(days), days_per_step))

@@ -28,10 +28,15 @@ def rows_per_day(*tables: DataFrame) -> list[tuple]:
 
 
 class DayTable:
-    """A Parquet table whose days are replaced independently of one another."""
+    """A Parquet table whose days are replaced independently of one another.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    Every task writes a file for each of its days. Rows that are `narrow` are first gathered by day, which costs them
+    little and leaves few files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, narrow: bool = False) -> None:
         self.root = root
+        self._narrow = narrow
         self._spark = spark
         self._schema = schema
         self._columns = column_names(schema)
@@ -48,7 +53,8 @@ class DayTable:
         files = Files(self._spark)
         folders = [partition_folder(self.root, "day", day) for day in days]
         old_files = {folder: files.any_match(f"{folder}/part-*") for folder in folders}
-        writer = rows.select(*self._columns).write.option("partitionOverwriteMode", "dynamic")
+        rows = rows.select(*self._columns)
+        writer = (rows.hint("rebalance", "day") if self._narrow else rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root, "overwrite", partitionBy="day")
         # Spark replaces only the days that got a row, so a day that still has an old file got none.
         for folder, old_file in old_files.items():

@@ -161,13 +161,13 @@ def spelling_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.variant_families(closest_spellings(words, dictionary), dictionary)
 
 
-def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_distincts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many different users and words each day has, and the whole period.
 
     One row per day and language, and one with day `all`. The counts come from stored sketches, so any span of days
     can be totalled without reading posts again.
     """
-    table = DayTable(spark, new_folder(spark, "daily-sketches"), sketches.DAILY_SKETCHES)
+    table = DayTable(spark, output or new_folder(spark, "daily-sketches"), sketches.DAILY_SKETCHES)
     table.replace(sketches.daily_sketches(load_texts(spark, data_dir)))
     return sketches.estimate_distincts(table.read())
 

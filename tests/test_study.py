@@ -1,12 +1,13 @@
 """The study from archive files to stored results, through the command line. All posts and typos are made up."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
 from spellclock import cli
-from spellclock.plans import study
+from spellclock.plans import queries, study
 from spellclock.plans.output import StudyOutput
 from spellclock.rules import StudyRules
 from tests.awkward import DUTCH, ENGLISH, awkward_posts
@@ -126,6 +127,29 @@ def test_deleted_posts_can_be_withdrawn_from_a_finished_study(spark, tmp_path, c
     tables = write_tables(tmp_path / "tables", delete_notices=[(2, 1, None, None)])
     cli.main(["withdraw", "--output", str(tmp_path / "output"), "--notices", f"{tables}/delete_notices.parquet"])
     assert [row.tweet_id for row in StudyOutput(spark, str(tmp_path / "output")).scored.read().collect()] == [1]
+    cli.main([*command, "--days", DAY_1])
+    assert [row.tweet_id for row in StudyOutput(spark, str(tmp_path / "output")).scored.read().collect()] == [1]
+
+
+def test_nightly_calls_keep_withdrawn_posts_out_whichever_comes_first(spark, tmp_path, command):
+    def notice(post_id, user_id) -> str:
+        return json.dumps({"delete": {"status": {"id": post_id, "user_id": user_id}}})
+
+    write_archive_file(tmp_path / "archive", "2017-01/03/01/a.json.bz2", [notice(2, 1), notice(1, 9), notice("1", 1)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("spellclock-*/**/*.parquet"))
+    for day, tasks in [(DAY_1, 1), (DAY_3, 2), (DAY_2, 5), (DAY_1, 3)]:
+        cli.main(["nightly", *command[1:], "--day", day, "--tasks", str(tasks)])
+    reports = [read_report(folder)[1] for folder in sorted((tmp_path / "output" / "nightly_tests").iterdir())]
+    expected = [("1", DAY_1, "2"), ("2", DAY_3, "1"), ("3", DAY_2, "2"), ("4", DAY_1, "2")]
+    assert [(row[0], row[1], row[4]) for row in reports] == expected
+    assert [row.tweet_id for row in spark.read.parquet(str(tmp_path / "output" / "scored_posts")).collect()] == [1, 1]
+    assert set(shared.glob("spellclock-*/**/*.parquet")) == staged_before
+
+
+def test_a_storing_query_replaces_what_it_wrote_to_a_chosen_folder(spark, tmp_path, awkward_dir):
+    counts = [queries.score_posts(spark, awkward_dir, output=str(tmp_path)).count() for _ in range(2)]
+    assert counts[0] == counts[1] == spark.read.parquet(str(tmp_path / "scored_posts")).count() > 0
 
 
 def test_ingesting_twice_loads_the_archive_once(spark, tmp_path, command):
