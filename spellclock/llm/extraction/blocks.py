@@ -4,8 +4,9 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
+from operator import or_
 from typing import NamedTuple
 
 # Elements by how they take part in the text.
@@ -24,18 +25,25 @@ _MAX_UNCLOSED = 16
 
 # Tags and words of class names, ids and roles that mark the main text, and that mark what surrounds it.
 MAIN_NAMES = ("article", "content", "entry", "main", "post", "story")
-CLUTTER_NAMES = (
-    "ad", "ads", "advert", "advertisement", "alert", "aside", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "foot", "footer",
-    "form", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
-    "popup", "promo", "related", "replies", "reply", "share", "side", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "widget",
-)
+CLUTTER_BY_REGION = {
+    "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner cta promo sponsor sponsored",
+    "comments": "comment comments discussion disqus replies reply respond responses",
+    "footer": "contentinfo copyright foot footer ftr",
+    "form": "form login newsletter search signup subscribe",
+    "header": "hdr header masthead topbar",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toolbar",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
+    "share": "recommended related share sharing social teaser",
+    "sidebar": "aside complementary rail side sidebar trending widget",
+}
+CLUTTER_NAMES = tuple(" ".join(CLUTTER_BY_REGION.values()).split())
 
 # A path is a set of bits: one for each tag and known name, and a few that all other names share by hash.
 _KNOWN = [*(f"<{tag}>" for tag in sorted(_BLOCK_TAGS)), *MAIN_NAMES, *CLUTTER_NAMES]
 _BIT_OF = {name: 1 << place for place, name in enumerate(_KNOWN)}
 KNOWN_BITS, HASHED_BITS = len(_KNOWN), 32
+_CLUTTER = sum(_BIT_OF[name] for name in CLUTTER_NAMES if name not in CLUTTER_BY_REGION["header"].split())
+_WRAPPED_SHARE = 0.6
 
 _TAG = r"""(/?)([A-Za-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)"""
 _COMMENT, _DECLARATION = r"!--.*?(?:-->|\Z)", r"[!?/][^>]*(?:>|\Z)"
@@ -96,7 +104,21 @@ def parse_blocks(html: str) -> list[Block]:
             page.open(tag, attributes)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return _without_wrapper_names(page.blocks)
+
+
+def _without_wrapper_names(blocks: list[Block]) -> list[Block]:
+    """Some sites put a whole page in a form, or in a `sidebar-layout`. Such names say nothing about its blocks.
+
+    A name is taken for a wrapper's if it is on a headline and on most of the page's text.
+    """
+    names = reduce(or_, (block.path & _CLUTTER for block in blocks if block.path & _BIT_OF["<h1>"]), 0)
+    if not names:
+        return blocks
+    least, wrappers = _WRAPPED_SHARE * sum(len(block.text) for block in blocks), 0
+    for bit in (bit for bit in _BIT_OF.values() if bit & names):
+        wrappers |= bit * (sum(len(block.text) for block in blocks if block.path & bit) >= least)
+    return [block._replace(path=block.path & ~wrappers) for block in blocks]
 
 
 class _Element(NamedTuple):

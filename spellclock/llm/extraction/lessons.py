@@ -3,25 +3,25 @@
 import string
 from random import Random
 
-from spellclock.llm.extraction.blocks import CLUTTER_NAMES, Block, parse_blocks, path_bits
+from spellclock.llm.extraction.blocks import CLUTTER_BY_REGION, CLUTTER_NAMES, MAIN_NAMES, Block, parse_blocks, path_bits
 
 MAX_LINK_SHARE = 0.9
 
 _ARTICLE, _MAIN, _HEADLINE, _HEADER = (path_bits([name]) for name in ("<article>", "<main>", "<h1>", "header"))
-_CLUTTER = path_bits(CLUTTER_NAMES)
+_CLUTTER, _SUBHEADING = path_bits(CLUTTER_NAMES), path_bits(["<h2>", "<h3>", "<h4>"])
 
-# For each region of a page: its semantic tag, the names that sites give it, and phrases that are typical of it.
+# For each region of a page: its semantic tag, and phrases that are typical of it.
 _REGIONS = {
-    "article": ("article", "article content entry-content main post post-body story", ()),
-    "advert": ("div", "ad ads advert advertisement banner promo sponsor sponsored", ("Advertisement", "Sponsored")),
-    "comments": ("section", "comment-list comments replies reply", ("Comments", "Leave a reply", "Reader comments")),
-    "footer": ("footer", "contentinfo copyright foot footer", ("Copyright ©", "© All rights reserved.", "Privacy")),
-    "form": ("form", "form newsletter subscribe", ("Subscribe to our newsletter", "Sign up", "Your email", "Search")),
-    "header": ("header", "banner header masthead site-header", ("Welcome", "Log in")),
-    "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pagination", ("Home", "About", "Contact")),
-    "notice": ("div", "alert consent cookie cookies dialog modal notice popup", ("We use cookies.", "Accept cookies")),
-    "share": ("div", "related share social", ("Share this", "Related articles", "Read more")),
-    "sidebar": ("aside", "complementary related side sidebar widget", ("Popular", "Related", "Categories", "Archive")),
+    "article": ("article", ()),
+    "advert": ("div", ("Advertisement", "Sponsored")),
+    "comments": ("section", ("Comments", "Leave a reply", "Reader comments")),
+    "footer": ("footer", ("Copyright ©", "© All rights reserved.", "Privacy Terms")),
+    "form": ("form", ("Subscribe to our newsletter", "Sign up", "Your email", "Search")),
+    "header": ("header", ("Welcome", "Log in")),
+    "menu": ("nav", ("Home", "About", "Contact")),
+    "notice": ("div", ("We use cookies.", "Accept cookies")),
+    "share": ("div", ("Share this", "Related articles", "Read more")),
+    "sidebar": ("aside", ("Popular", "Related", "Categories", "Archive")),
 }
 # The regions that may also interrupt an article, and the tags around passages that it sets apart.
 _INSERTS = ("advert", "comments", "footer", "form", "notice", "share", "sidebar")
@@ -29,7 +29,10 @@ _QUOTE_TAGS = (("blockquote", "p"), ("blockquote", "i"), ("pre", "code"), ("figu
 
 
 def labels_from_markup(blocks: list[Block]) -> list[bool] | None:
-    """Which blocks are main text, if the page has an `article` or `main` element with some; otherwise None."""
+    """Which blocks are main text, if the page has an `article` or `main` element with some; otherwise None.
+
+    A linked heading within that element suggests teasers of other articles, so such a page is not trusted either.
+    """
 
     def is_plain(block: Block) -> bool:
         clutter = block.path & _CLUTTER
@@ -38,7 +41,8 @@ def labels_from_markup(blocks: list[Block]) -> list[bool] | None:
     for container in (_ARTICLE, _MAIN):
         labels = [bool(block.path & container) and is_plain(block) for block in blocks]
         if any(labels):
-            return labels
+            inner_headings = (block for block in blocks if block.path & container and block.path & _SUBHEADING)
+            return None if any(block.link_share >= MAX_LINK_SHARE for block in inner_headings) else labels
     return None
 
 
@@ -62,6 +66,7 @@ class Layout:
         self._vocabulary = ["".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))) for _ in range(60)]
         self.main_texts: list[str] = []
         column = self._region("article", self._article()) + self._some(share=0.3, advert=0.2, comments=0.5, form=0.2)
+        column += self._teasers() if self._chance(0.12) else ""
         columns = [self._wrapped(column), self._some(sidebar=0.6)]
         random.shuffle(columns)
         as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
@@ -91,6 +96,8 @@ class Layout:
                 parts.append(self._clutter(random.choice(_INSERTS)))
             if kind in ("prose", "heading") or self._chance(0.6):
                 parts.append(self._main(paragraph, self._prose(120)))
+        if self._style != "bare" and self._chance(0.2):
+            parts = [self._wrapped(self._wrapped(part, 1)) for part in parts]
         is_set_apart = headline and self._style == "tags" and self._chance(0.25)
         return (f"<header>{headline}</header>" if is_set_apart else headline) + self._wrapped("".join(parts), 0.25)
 
@@ -103,13 +110,15 @@ class Layout:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _some(self, **chances: float) -> str:
-        return "".join(self._clutter(region) for region, chance in chances.items() if self._chance(chance))
+        """Some regions outside the article. Even a page with good markup leaves a few of them unmarked."""
+        regions = [region for region, chance in chances.items() if self._chance(chance)]
+        return "".join(self._clutter(region, is_marked=self._chance(0.8)) for region in regions)
 
-    def _clutter(self, region: str) -> str:
+    def _clutter(self, region: str, is_marked: bool = True) -> str:
         random = self._random
-        phrase = random.choice(_REGIONS[region][2]) if self._chance(0.6) else self._words(1, 3)
+        phrase = random.choice(_REGIONS[region][1]) if self._chance(0.6) else self._words(1, 3)
         heading = "<{0}>{1}</{0}>".format(random.choice(("h2", "h3", "h4")), phrase) * self._chance(0.7)
-        note = f"{phrase} {self._prose(20 if self._style == 'bare' else 100)}"
+        note = f"{phrase} {self._prose(100 if is_marked and self._style != 'bare' else 30)}"
         if region == "comments":
             content = heading + "".join(self._comment() for _ in range(random.randint(1, 4)))
         elif region == "header":
@@ -121,7 +130,12 @@ class Layout:
             content = heading + random.choice((self._links(), self._links() + f"<p>{note}</p>", f"<p>{note}</p>"))
         else:
             content = random.choice((note, f"<p>{note}</p>")) + self._links() * self._chance(0.3)
-        return self._region(region, content)
+        return self._region(region, content) if is_marked else self._wrapped(content, 1)
+
+    def _teasers(self) -> str:
+        card = '<{0}><h3><a href="/">{1}</a></h3><p>{2}</p></{0}>'
+        tag, count = "article" if self._style == "tags" else "div", self._random.randint(2, 4)
+        return self._wrapped("".join(card.format(tag, self._words(3, 8), self._prose(25)) for _ in range(count)), 1)
 
     def _comment(self) -> str:
         author = self._random.choice(("", '<div><a href="/">{}</a> says:</div>', "<b>{}</b>", "<h4>{} wrote</h4>"))
@@ -132,7 +146,7 @@ class Layout:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else f"<div>{' | '.join(links)}</div>"
 
     def _region(self, region: str, content: str) -> str:
-        tag, names, _ = _REGIONS[region]
+        tag, names = _REGIONS[region][0], CLUTTER_BY_REGION.get(region, " ".join(MAIN_NAMES))
         if self._style == "bare" or self._style == "names" and region == "article" and self._chance(0.3):
             return self._wrapped(content, 1)
         if self._style == "tags" and tag not in ("div", "section"):

@@ -12,8 +12,8 @@ from spellclock.llm.words import NOT_ALPHANUMERIC, Words
 WORD_BUCKETS = 128
 
 _PATH_BITS = KNOWN_BITS + HASHED_BITS
-_MEASURES = 11
-_CLUTTER, _MAIN = path_bits(CLUTTER_NAMES), path_bits(MAIN_NAMES)
+_MEASURES = 14
+_CLUTTER, _MAIN, _HEADLINE = map(path_bits, (CLUTTER_NAMES, MAIN_NAMES, ["<h1>"]))
 
 WIDTH = _PATH_BITS + WORD_BUCKETS + _MEASURES
 # The columns that unrelated names or words can share.
@@ -42,15 +42,21 @@ class BlockVectors:
 
 
 def _measures(page: list[Block]) -> list[list[float]]:
-    """For each block: its size, links, ending, names, nesting, and how much of the page's prose lies around it."""
+    """For each block: its size, links, ending, names, nesting, nearness to a headline, and the prose around it."""
     prose = [len(block.text) * (1 - block.link_share) for block in page]
-    total, under = sum(prose) or 1, Counter()
+    total, beside, under = sum(prose) or 1, Counter(), Counter()
     for block, size in zip(page, prose):
+        beside[block.parent] += size
         under[block.parent] += size
         under[block.grandparent] += size * (block.grandparent != block.parent)
-    rows, before, last_depth = [], 0, 0
+    rows, before, last_depth, most = [], 0, 0, max(beside.values(), default=0) or 1
+    headline_depth = lowest_depth = None
     for block, size in zip(page, prose):
         descent = block.depth - last_depth + block.climb
+        if block.path & _HEADLINE:
+            headline_depth = lowest_depth = block.depth - 1
+        elif headline_depth is not None:
+            lowest_depth = min(lowest_depth, last_depth - block.climb)
         rows.append(
             [
                 min(len(block.text).bit_length(), 10) / 5 - 1,
@@ -62,6 +68,9 @@ def _measures(page: list[Block]) -> list[list[float]]:
                 min(descent, 6) / 3,
                 block.climb <= 1 and descent <= 1,
                 before / total,
+                0 if headline_depth is None else 0.5 ** (headline_depth - lowest_depth),
+                0 if headline_depth is None else 0.5 ** max(block.depth - 1 - lowest_depth, 0),
+                beside[block.parent] / most,
                 under[block.parent] / total,
                 under[block.grandparent] / total,
             ]
