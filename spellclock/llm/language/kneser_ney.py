@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spellclock.llm.arrays import look_up, mix, offsets_of
 from spellclock.llm.tasks import map_portions, text_portions
 from spellclock.llm.words import spaced_bytes
-from spellclock.sources.workspace import materialize_with
+from spellclock.sources.workspace import materialize, materialize_with
 
 MAX_MODELS = 10_000
 # The counts of this much text are added up before they leave Python.
@@ -121,6 +121,7 @@ def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> Charact
     `max_entries` and keeps the n-grams whose share of its uses is at least the inverse of that part, which bounds
     the models' size. What the rarer n-grams had of their context goes to the order below.
     """
+    counts = materialize(counts)
     levels = [counts.select("model", "gram", "uses", F.col("uses").alias("n"), F.lit(alphabet.order).alias("length"))]
     for length in range(alphabet.order - 1, 0, -1):
         suffixes = levels[-1].groupBy("model", F.col("gram").bitwiseAND(alphabet.mask(length)).alias("gram"))
