@@ -53,8 +53,8 @@ class DayTable:
         files = Files(self._spark)
         folders = [partition_folder(self.root, "day", day) for day in days]
         old_files = {folder: files.any_match(f"{folder}/part-*") for folder in folders}
-        rows = rows.select(*self._columns)
-        writer = (rows.hint("rebalance", "day") if self._narrow else rows).write.option("partitionOverwriteMode", "dynamic")
+        rows = rows.select(*self._columns).hint("rebalance", "day") if self._narrow else rows.select(*self._columns)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root, "overwrite", partitionBy="day")
         # Spark replaces only the days that got a row, so a day that still has an old file got none.
         for folder, old_file in old_files.items():

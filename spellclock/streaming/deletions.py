@@ -52,7 +52,7 @@ class DeletedPosts(StreamJob):
 
     def start(self, *streams: DataFrame, interval: str = "10 minutes") -> StreamingQuery:
         """Follow the streams until the returned query is stopped, reporting late rows after each batch."""
-        self.spark.streams.addListener(_ProgressListener(self.root, self._report_late_rows))
+        self.spark.streams.addListener(_ProgressListener(self.spark, self.root, self._report_late_rows))
         return super().start(*streams, interval=interval)
 
     def catch_up(self, *streams: DataFrame) -> StreamingQuery:
@@ -107,22 +107,25 @@ class DeletedPosts(StreamJob):
 
 
 class _ProgressListener(StreamingQueryListener):
-    """Passes on the progress of the query with a given name."""
+    """Passes on the progress of the next run of the query with a given name, and then takes itself off."""
 
-    def __init__(self, name: str, report: Callable[[StreamingQueryProgress], None]) -> None:
+    def __init__(self, spark: SparkSession, name: str, report: Callable[[StreamingQueryProgress], None]) -> None:
+        self._spark = spark
         self._name = name
         self._report = report
+        self._run = None
 
     def onQueryStarted(self, event) -> None:
-        """Nothing is late yet."""
+        if event.name == self._name and self._run is None:
+            self._run = event.runId
 
     def onQueryProgress(self, event) -> None:
-        """Report a finished batch."""
-        if event.progress.name == self._name:
+        if event.progress.runId == self._run:
             self._report(event.progress)
 
     def onQueryTerminated(self, event) -> None:
-        """Every batch has been reported."""
+        if event.runId == self._run:
+            self._spark.streams.removeListener(self)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:

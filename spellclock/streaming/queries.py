@@ -1,8 +1,8 @@
 """Queries that replay stored tables through the streaming jobs. Each takes a session and a folder of input tables.
 
 The tables arrive whole, in order of receipt, as several deliveries. For each delivery the job is set up anew from
-its folder, catches up and stops, as it would under a scheduler. That folder is `output`, or a new one inside the cluster's
-shared folder. A second call on the same folder, with the same tables, resumes the first and doubles nothing.
+its folder, catches up and stops, as it would under a scheduler. That folder is `output`, or a new one inside the
+cluster's shared folder. A second call on the same folder, with the same tables, resumes the first and doubles nothing.
 """
 
 from collections.abc import Callable
