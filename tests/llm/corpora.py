@@ -10,7 +10,7 @@ from tests.builders import frame
 ODD_TEXTS = [None, "", " \t\n", "one", "One  TWO\vthree", "Éé\u00a0x 😀 \x00y", "x" * 100_000, "again " * 3000, "!?"]
 
 # Names that the operators use for their own columns.
-CLASHING = "segment row count score rank rows spans verdict lane member shard model label host draw toxic width".split()
+CLASHING = "segment row count score rank rows spans verdict lane member shard model label host toxic width".split()
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> str:

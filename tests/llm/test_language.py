@@ -84,7 +84,8 @@ def test_new_texts_get_their_language_and_an_unknown_one_is_rejected(spark, iden
 
 
 def test_texts_without_letters_are_undetermined_and_dropped(spark, identifier):
-    letterless, spoken = [(1, None), (2, ""), (3, "12 ?! 😀"), (4, "\u0301")], [(None, "kaki tate"), (5, "Shimora")] * 2
+    letterless = [(1, None), (2, ""), (3, "12 ?! 😀"), (4, "\u0301")]
+    spoken = [(None, "kaki tate"), (5, "Shimora")] * 2
     docs = documents(spark, letterless + spoken)
     expected = [(doc_id, "und", 0.0, None, True) for doc_id, _ in letterless]
     assert_same_rows(identifier.identify(docs).where("lang_pred != 'aa'"), expected)
