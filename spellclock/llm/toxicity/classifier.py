@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.llm.arrays import owners_of, sigmoid, to_lists
-from spellclock.llm.tasks import map_portions, text_function, texts_by_id, training_sample
+from spellclock.llm.tasks import map_portions, text_function, texts_by_id
 from spellclock.llm.toxicity.label_model import LabelModel
 from spellclock.llm.toxicity.terms import Terms
 from spellclock.llm.toxicity.voters import Voters
 from spellclock.operators.lookup import Lookup
 from spellclock.sources.workspace import fan_out, materialize, spread
 
-_BALLOTS = "draw long, toxic boolean, votes long, columns array<int>, strengths array<float>"
+_BALLOTS = "doc_id long, draw long, votes long, columns array<int>, strengths array<float>"
 # The descent ends once no entry of the mean gradient is larger.
 _TOLERANCE = 1e-6
 
@@ -56,14 +56,14 @@ class ToxicityClassifier:
         A null label, or one without a document, is ignored; of several for one id, toxic wins. Copies of a text count
         once in the samples. With no documents at all, every text gets the same low score.
         """
-        known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-            F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.count("*").alias("rows")
-        )
-        texts = Lookup(known, ["doc_id"], "rows").join(fan_out(texts_by_id(docs)), "left").select("text", "toxic")
-        sample = training_sample(texts.where(F.col("toxic").isNotNull()), "text", bounds.max_labelled)
-        voters = Voters.mine(materialize(spread(sample, "draw")), bounds.max_candidates, bounds.max_terms)
-
-        ballots = materialize(_ballots(texts, voters))
+        by_id = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        label = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+        known, texts = Lookup(by_id.agg(label, F.count("*").alias("rows")), ["doc_id"], "rows"), texts_by_id(docs)
+        chosen = known.table.orderBy(F.xxhash64("doc_id")).limit(bounds.max_labelled)
+        sample = spread(texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(label))
+        voters = Voters.mine(materialize(sample), bounds.max_candidates, bounds.max_terms)
+
+        ballots = materialize(known.join(_ballots(fan_out(texts), voters), "left").drop("doc_id"))
         tally = ballots.groupBy("votes", "toxic").count().orderBy("votes", "toxic").toArrow()
         label_model = LabelModel.fit(_vote_matrix(tally, voters), tally["count"].to_numpy(), _labels(tally))
 
@@ -90,15 +90,15 @@ class ToxicityClassifier:
 
 
 def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
-    """Each text's hash, label, votes, and the strengths of its terms."""
+    """Each text's id, hash and votes, and the strengths of its terms."""
 
     def vote(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms = Terms(rows["text"]).counts(voters.vocabulary)
         offsets = np.searchsorted(terms.rows, np.arange(len(rows) + 1))
         yield pa.record_batch(
             {
+                "doc_id": rows["doc_id"],
                 "draw": rows["draw"],
-                "toxic": rows["toxic"],
                 "votes": voters.votes(rows["text"], terms),
                 "columns": to_lists(terms.columns.astype(np.int32), offsets),
                 "strengths": to_lists(terms.strengths().astype(np.float32), offsets),
