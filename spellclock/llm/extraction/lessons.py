@@ -3,7 +3,14 @@
 import string
 from random import Random
 
-from spellclock.llm.extraction.blocks import CLUTTER_BY_REGION, CLUTTER_NAMES, MAIN_NAMES, Block, parse_blocks, path_bits
+from spellclock.llm.extraction.blocks import (
+    CLUTTER_BY_REGION,
+    CLUTTER_NAMES,
+    MAIN_NAMES,
+    Block,
+    parse_blocks,
+    path_bits,
+)
 
 MAX_LINK_SHARE = 0.9
 

@@ -32,6 +32,8 @@ PAIRS_PER_POSTING = 64
 MIN_PROGRESS = 0.25
 
 _PROFILES = "doc_id long, size long, member long, prefix array<long>, shared array<long>"
+# Two members, each with its component.
+_PAIR = ("member", "component", "partner", "other")
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class NearDuplicates:
         documents: per input row, `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and
             `copy_of` (the least id with the very same set).
         links: verified pairs `doc_id`, `other_id` of such least ids, with their `similarity`. They connect each
-            component, but leave out pairs that were connected already.
+            component. Unless all links were asked for, they leave out pairs that were connected already.
     """
 
     documents: DataFrame
@@ -50,12 +52,17 @@ class NearDuplicates:
 
 
 def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, segment_bytes: int = SEGMENT_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    all_links: bool = False,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> NearDuplicates:
     """Link documents whose sets of shingles have at least `min_percent` percent of their union in common.
 
     Words are parted by ASCII white space, with A-Z lower-cased. Shingles and sets are compared by 64-bit hashes. A
-    similarity right on the threshold links.
+    similarity right on the threshold links. `all_links` verifies and returns every link between different sets. The
+    components are the same without it, and a large family of near copies then does not cost the square of its size.
 
     A text shorter than a shingle is one shingle; a null or blank one has none and links with nothing. Texts of any
     length are read whole. A row with a null id links with nothing and has a null component. Repeated rows are copies
@@ -65,7 +72,8 @@ def find_near_duplicates(
         raise ValueError("shingles need at least one word, and the threshold must be from 1 to 100 percent")
     shingling, segments = _Shingling(shingle_words, min_percent), Segments(docs, segment_bytes)
     profiles = stage(segments.apply(segments.probe(shingling.probes), shingling.profiles, _PROFILES), "shingles")
-    members, links = _GroupJoin(profiles, min_percent).connect()
+    join = _GroupJoin(profiles, min_percent)
+    members, links = join.link_all() if all_links else join.connect()
     return NearDuplicates(_documents(profiles, members), _links_by_id(links, members))
 
 
@@ -138,6 +146,12 @@ class _GroupJoin:
         self._profiles = profiles.where(F.col("member").isNotNull()).withColumn("group", F.xxhash64("size", "prefix"))
         self._percent = percent
 
+    def link_all(self) -> tuple[DataFrame, DataFrame]:
+        """The members with their final `component`, and every link between two of them."""
+        members, postings = self._grouped()
+        links = self._verified(_all_pairs(postings, members))
+        return merge_components(members, links), links
+
     def connect(self) -> tuple[DataFrame, DataFrame]:
         """The members with their final `component`, and the links that were verified on the way."""
         members, postings = self._grouped()
@@ -195,9 +209,9 @@ class _GroupJoin:
 
 
 def _with_company(postings: DataFrame) -> DataFrame:
-    """The postings of the shingles that are in the prefixes of at least two members."""
-    shingles = postings.groupBy("shingle").agg(F.sum("members").alias("total"))
-    return materialize(Lookup(shingles, ["shingle"], "total", where=F.col("total") > 1).join(postings, "left_semi"))
+    """The postings of the shingles that are in the prefixes of a `total` of two members or more."""
+    shingles = postings.groupBy("shingle").agg(F.sum("members").alias("total"), F.count("*").alias("postings"))
+    return materialize(Lookup(shingles, ["shingle"], "postings", where=F.col("total") > 1).join(postings))
 
 
 def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -207,7 +221,7 @@ def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict
     how many `postings` of single members they stand for, and a bound on the open `pairs`.
     """
     parts = members.groupBy("group", "component").agg(F.count("*").alias("members"), F.min("member").alias("lead"))
-    split = postings.drop("component", "members", "lead", "is_outside").join(parts, "group")
+    split = postings.drop("component", "members", "lead", "is_outside", "total").join(parts, "group")
     shingles = (
         split.groupBy("shingle", "component")
         .agg(F.sum("members").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach"))
@@ -241,29 +255,41 @@ def _pivot_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
         .select("group", "lanes", F.col("peer.lead").alias("partner"), F.col("peer.component").alias("other"))
         .distinct()
     )
-    pairs = _expanded(group_pairs, members, "group").where(F.col("component") != F.col("other"))
-    return pairs.select("member", "component", "partner", "other")
+    return _expanded(group_pairs, members, "group").where(F.col("component") != F.col("other")).select(*_PAIR)
 
 
 def _open_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """Every pair of members in different components whose groups fit at the first shingle that they share."""
+    """Every pair of members in different components whose groups fit."""
+    is_open = ~F.col("peer.is_outside") | (F.col("component") < F.col("peer.component"))
+    halves = _expanded(_fitting_groups(postings, is_open), members, "group", "component").selectExpr(
+        "peer.*", "member AS partner", "component AS other"
+    )
+    return _expanded(halves, members, "group", "component").select(*_PAIR)
+
+
+def _all_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """Every pair of members whose groups fit, be they two groups or the same."""
+    group_pairs = _fitting_groups(postings, F.col("group") <= F.col("peer.group")).drop("component")
+    halves = _expanded(group_pairs, members, "group").selectExpr(
+        "peer.group", "peer.lanes", "member AS partner", "component AS other", "group = peer.group AS is_inner"
+    )
+    return _expanded(halves, members, "group").where("NOT is_inner OR member < partner").select(*_PAIR)
+
+
+def _fitting_groups(postings: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted pairs of an outside group and a `peer` that fit at the first shingle which they share."""
     postings = postings.withColumn("shingle_lanes", _lane_count("total"))
     peer = F.struct("group", "component", "lanes", "size", "reach", "previous", "is_outside").alias("peer")
     peers = postings.select("shingle", _lane("lead", "shingle_lanes"), peer)
     comes_first = ~F.coalesce(F.col("previous") == F.col("peer.previous"), F.lit(False))
-    is_open = ~F.col("peer.is_outside") | (F.col("component") < F.col("peer.component"))
-    group_pairs = (
+    return (
         postings.where("is_outside")
         .select("*", _all_lanes("shingle_lanes"))
         .join(peers, ["shingle", "lane"])
-        .where(is_open & comes_first & _fits_peer())
+        .where(is_wanted & comes_first & _fits_peer())
         .select("group", "component", "lanes", F.struct("peer.group", "peer.component", "peer.lanes").alias("peer"))
         .distinct()
     )
-    halves = _expanded(group_pairs, members, "group", "component").select(
-        "peer.*", F.col("member").alias("partner"), F.col("component").alias("other")
-    )
-    return _expanded(halves, members, "group", "component").select("member", "component", "partner", "other")
 
 
 def _expanded(groups: DataFrame, members: DataFrame, *keys: str) -> DataFrame:

@@ -27,7 +27,7 @@ class Supervision:
     """The bounds of what is fitted on samples. The label model is fitted on the votes of all documents.
 
     Attributes:
-        max_labelled: the most labelled texts that lexicons are mined from.
+        max_labelled: the most labelled texts that lexicons are mined from. Their labels are broadcast.
         max_candidates, max_terms: the most terms that are examined, and that the classifier gets beside the word lists.
         max_examples: the most texts that the classifier is trained on.
         penalty: the L2 penalty on its weights, per example.

@@ -1,5 +1,6 @@
 """The grouped prefix join and its components, against all pairs."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -38,6 +39,19 @@ def test_components_equal_those_of_all_pairs_with_hot_keys_split(spark, monkeypa
         assert similarity == pytest.approx(float(brute_force.similarity(sets[doc_id], sets[other_id])))
 
 
+def test_all_links_between_different_sets_can_be_listed(spark):
+    random = Random(1)
+    originals = [prose(random, 60) for _ in range(3)]
+    rows = list(enumerate(edited(random, random.choice(originals), random.randint(0, 2)) for _ in range(150)))
+    least_ids = {brute_force.shingle_set(text, 5): doc_id for doc_id, text in reversed(rows)}
+    expected = [
+        (*sorted((least_ids[one], least_ids[other])), float(similarity))
+        for one, other in combinations(least_ids, 2)
+        if 100 * (similarity := brute_force.similarity(one, other)) >= 80
+    ]
+    assert_same_rows(find_near_duplicates(documents(spark, rows), all_links=True).links, expected)
+
+
 def test_one_document_of_each_class_stays_and_the_threshold_itself_links(spark):
     def words(letter: str, count: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(count))
