@@ -27,7 +27,7 @@ from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.schemas import NIGHTLY_TESTS
 from spellclock.sources.tables import no_rows, read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables
-from spellclock.sources.workspace import Scratch, new_folder, side_by_side
+from spellclock.sources.workspace import new_folder, scratch_folder, side_by_side
 
 
 def run_spelling_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -190,8 +190,8 @@ def _whole_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Diction
 @contextmanager
 def _archive_and_dictionary(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, Dictionary]]:
     """The archive, restored from the table of its lines for the length of a block, and the dictionary."""
-    with Scratch(spark) as scratch:
-        lines, archive = read_table(spark, data_dir, "archive_lines"), scratch.folder("archive")
+    with scratch_folder(spark) as scratch:
+        lines, archive = read_table(spark, data_dir, "archive_lines"), f"{scratch}/archive"
         _, dictionary = with_dictionary(spark, data_dir, lambda: restore_archive(lines, archive))
         yield archive, dictionary
 

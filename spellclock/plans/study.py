@@ -16,7 +16,7 @@ from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.archive import archive_days, read_archive, read_posts_and_notices
 from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.files import write_report
-from spellclock.sources.workspace import Scratch
+from spellclock.sources.workspace import scratch_folder, stage
 
 # Days processed together share one fuzzy join. Their number bounds the intermediate data and what a stop loses.
 DAYS_PER_STEP = 7
@@ -33,8 +33,8 @@ def process_days(
 ) -> None:
     """Filter and spell-check the given days of flat posts in one pass, and replace their stored results."""
     loaded = of_days(posts, days)
-    with Scratch(output.spark) as scratch:
-        filtered = scratch.stage(clean_active_posts(loaded, rules), "filtered")
+    with scratch_folder(output.spark) as scratch:
+        filtered = stage(clean_active_posts(loaded, rules), "filtered", scratch)
         output.store(days, DailyResults(loaded, filtered, *spell_check(filtered, dictionary, rules.match)))
     _log.info("stored %s", ", ".join(days))
 
@@ -67,8 +67,8 @@ def daily_batch(
     """
     days = archive_days(output.spark, archive) if days is None else days
     for step in _steps(output.missing(days) if keep_complete else days, days_per_step):
-        with Scratch(output.spark) as scratch:
-            loaded = scratch.stage(read_archive(output.spark, archive, step), "loaded")
+        with scratch_folder(output.spark) as scratch:
+            loaded = stage(read_archive(output.spark, archive, step), "loaded", scratch)
             process_days(loaded, step, dictionary, output, rules)
     return write_report(output.stage_counts(days), output.counts_folder)
 
@@ -100,8 +100,8 @@ def add_night(
     The day's delete notices are kept with the output. They take their posts out of the days stored before, and keep
     them out of this day and all later ones. Returns the tests with the call's number and the `stored_posts`.
     """
-    with Scratch(output.spark) as scratch:
-        loaded = scratch.stage(read_posts_and_notices(output.spark, archive, [day]), "loaded")
+    with scratch_folder(output.spark) as scratch:
+        loaded = stage(read_posts_and_notices(output.spark, archive, [day]), "loaded", scratch)
         output.scored.withdraw(loaded.select(F.col("withdraws.id").alias("post_id"), "withdraws.user_id"))
         process_days(loaded.drop("withdraws"), [day], dictionary, output, rules)
     stored = output.scored.read()

@@ -11,11 +11,11 @@ from spellclock.sources.workspace import fan_out, new_folder
 def validate_archive_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the raw lines of each day folder are: posts, notices, blanks or damage.
 
-    One row per folder and kind. Damaged and stray lines are copied to the quarantine folder `output`, or to a new one,
+    One row per folder and kind. Damaged and stray lines are copied to `quarantine` inside `output`, or to a new folder,
     where they can be inspected.
     """
     lines = fan_out(read_table(spark, data_dir, "archive_lines"))
-    return archive_health.validate_lines(lines, output or new_folder(spark, "quarantine"))
+    return archive_health.validate_lines(lines, f"{output}/quarantine" if output else new_folder(spark, "quarantine"))
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

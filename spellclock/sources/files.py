@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +42,16 @@ class Files:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise FileExistsError(f"cannot publish {source} as {target}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder that this run made, with all that is in it."""
-        system, location = self._locate(folder)
-        system.delete(location, True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder inside `parent`, which is removed with its content at the end of the block."""
+        created = f"{parent}/spellclock-scratch-{uuid.uuid4().hex}"
+        system, location = self._locate(created)
+        system.mkdirs(location)
+        try:
+            yield created
+        finally:
+            system.delete(location, True)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

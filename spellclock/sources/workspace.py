@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,31 +60,19 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Store rows as Parquet, so that later readers can skip columns and the planner sees their true size."""
-    return _stored(rows, new_folder(rows.sparkSession, label))
+def stage(rows: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
+    """Store rows as Parquet, so that later readers can skip columns and the planner sees their true size.
 
+    Rows that are staged in a `scratch_folder` go with it.
+    """
+    folder = f"{scratch}/{label}" if scratch else new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-class Scratch:
-    """A new folder for the copies that a job makes of its input. Leaving the `with` block removes it."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._files = Files(spark)
-        self._root = new_folder(spark, "scratch")
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._files.remove(self._root)
-
-    def folder(self, label: str) -> str:
-        """A path inside the folder."""
-        return f"{self._root}/{label}"
 
-    def stage(self, rows: DataFrame, label: str) -> DataFrame:
-        """Like `stage`, for rows that are not read after the block."""
-        return _stored(rows, self.folder(label))
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, for the copies that a job makes of its input and must not leave behind."""
+    return Files(spark).temporary_folder(shared_folder(spark))
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -131,11 +120,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 

@@ -17,7 +17,7 @@ from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.files import Files
 from spellclock.sources.schemas import TABLES
 from spellclock.sources.tables import read_table
-from spellclock.sources.workspace import Scratch, fan_out, new_folder
+from spellclock.sources.workspace import fan_out, new_folder, scratch_folder
 from spellclock.streaming.deletions import DeletedPosts
 from spellclock.streaming.feed import Feed, receipt_periods
 from spellclock.streaming.intake import ActivePosts, ArchiveIngest, DistinctPosts
@@ -119,8 +119,7 @@ def _deliver_days(lines: DataFrame, day_folders: list[str], archive: str) -> Non
     """Restore those of the day folders that the archive lacks. Each appears whole."""
     files = Files(lines.sparkSession)
     missing = [folder for folder in day_folders if not files.exists(f"{archive}/{folder}")]
-    with Scratch(lines.sparkSession) as scratch:
-        restored = scratch.folder("archive")
+    with scratch_folder(lines.sparkSession) as restored:
         restore_archive(of_days(lines, missing), restored)
         for folder in missing:
             if files.exists(f"{restored}/{folder}"):
