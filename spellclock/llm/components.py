@@ -1,10 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020), safe for nodes of any degree."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spellclock.llm.tasks import ship_library
 from spellclock.operators.lookup import Lookup
-from spellclock.sources.workspace import materialize, side_by_side
+from spellclock.sources.workspace import materialize, materialize_with
 
 
 def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -14,13 +19,30 @@ def merge_components(members: DataFrame, links: DataFrame) -> DataFrame:
     hash keeps a long chain from shrinking by only one node a step. Neighbours are never gathered: the choice is a
     partial aggregate, and the renaming goes through a `Lookup`.
     """
-    links = links.select("component", "other")
-    while not links.isEmpty():
+    ship_library(members.sparkSession)
+    while True:
+        hashed = links.select("component", "other", F.xxhash64("component"), F.xxhash64("other"))
+        links, seen = materialize_with(hashed.mapInArrow(_as_stars, "component long, other long"), count=F.count("*"))
+        if not seen["count"]:
+            return members
         members, links = _contract(members, links)
-    return members
 
 
-def _contract(members: DataFrame, links: DataFrame) -> list[DataFrame]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shorten paths before any shuffle: within each batch, link every node straight to the least hash it reaches."""
+    for batch in batches:
+        nodes, hashes = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+        _, firsts, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, roots, ends = nodes[firsts], np.arange(len(firsts)), ranks.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"component": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _contract(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     component = F.col("component")
     neighbours = links.union(_reversed(links)).union(members.select(component, component))
     choices = neighbours.groupBy("component").agg(
@@ -31,8 +53,8 @@ def _contract(members: DataFrame, links: DataFrame) -> list[DataFrame]:
     def renamed(rows: DataFrame) -> DataFrame:
         return names.join(rows, "left").withColumn("component", F.coalesce("name", "component")).drop("name")
 
-    open_links = renamed(_reversed(renamed(links))).where(component != F.col("other")).distinct()
-    return side_by_side(members.sparkSession, lambda: materialize(renamed(members)), lambda: materialize(open_links))
+    open_links = renamed(_reversed(renamed(links))).where(component != F.col("other"))
+    return materialize(renamed(members)), open_links.distinct()
 
 
 def _reversed(links: DataFrame) -> DataFrame:

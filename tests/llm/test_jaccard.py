@@ -67,8 +67,11 @@ def test_no_documents_give_no_rows(spark):
     assert found.documents.collect() == found.links.collect() == []
 
 
-def test_a_long_chain_and_a_star_each_become_one_component(spark):
+def test_a_long_chain_and_a_star_each_become_one_component_across_many_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     links = [(node, node + 1) for node in range(99)] + [(100, leaf) for leaf in range(101, 400)]
-    members = frame(spark, [(node, node) for node in range(401)], "node BIGINT, component BIGINT")
-    merged = merge_components(members, frame(spark, links, "component BIGINT, other BIGINT"))
+    Random(0).shuffle(links)
+    members = frame(session, [(node, node) for node in range(401)], "node BIGINT, component BIGINT")
+    merged = merge_components(members, frame(session, links, "component BIGINT, other BIGINT"))
     assert sorted(row["count"] for row in merged.groupBy("component").count().collect()) == [1, 100, 300]
