@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, Str
 from spellclock.sources.workspace import materialize_with
 
 BROADCAST_LIMIT = "spark.spellclock.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+MAX_DEFAULT_BROADCAST = 128 * 1024 * 1024
+# A broadcast is held several times over while it is built, and several may be alive at once.
+HEAP_PER_BROADCAST = 64
 
 # A key with fewer rows than this cannot unbalance a task.
 MIN_HEAVY_WEIGHT = 100
@@ -25,8 +27,11 @@ _MEETING_LANE, _EMPTY_LANE = -1, -2
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library broadcasts for one join."""
-    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    """The most bytes that the library broadcasts for one join: as set, or what the application's heap can afford."""
+    if chosen := spark.conf.get(BROADCAST_LIMIT, None):
+        return int(chosen)
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(MAX_DEFAULT_BROADCAST, heap // HEAP_PER_BROADCAST)
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -49,7 +54,7 @@ class Lookup:
     meet their rows in a shuffle. Rows with a heavy or null key pass through that shuffle salted by their own numbers
     and the task that they come from, so they stay spread out and the rows are read only once. A key is heavy if its
     share of the rows exceeds the share of the limit that its facts take up. So the heavy keys together always fit
-    the limit, and by default no unsalted key of ordinary width holds more than a millionth of the rows.
+    the limit, and at 128 MB no unsalted key of ordinary width holds more than a millionth of the rows.
 
     Args:
         table: every key of the rows to be joined, with the facts about it and its weight.
