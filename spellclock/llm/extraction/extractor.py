@@ -12,7 +12,7 @@ from spellclock.llm.extraction.blocks import Block, parse_blocks
 from spellclock.llm.extraction.lessons import labels_from_markup, practice_page
 from spellclock.llm.extraction.lstm import BiLstm
 from spellclock.llm.extraction.vectors import HASHED_COLUMNS, WIDTH, BlockVectors
-from spellclock.llm.tasks import map_portions, text_function, training_sample, whole_text
+from spellclock.llm.tasks import map_portions, sample_texts, text_function
 from spellclock.sources.workspace import fan_out
 
 _LESSONS = "vectors binary, labels binary"
@@ -56,7 +56,7 @@ class TextExtractor:
         def from_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_lessons(map(practice_page, batch["id"].to_pylist()), training) for batch in batches)
 
-        sample = training_sample(pages.select(whole_text("html")), "html", training.max_pages)
+        sample = sample_texts(pages, "html", training.max_pages)
         seeds = pages.sparkSession.range(training.practice_pages, numPartitions=1 + training.practice_pages // 400)
         lessons = map_portions(sample, from_markup, _LESSONS, "html").union(seeds.mapInArrow(from_layouts, _LESSONS))
         random = np.random.default_rng(training.seed)

@@ -7,14 +7,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.llm.arrays import sigmoid
 from spellclock.llm.pii.boosting import BoostedTrees, platt_scaling
 from spellclock.llm.pii.candidates import JUDGED_KINDS, KINDS, TRIGGER, Span, features, propose
-from spellclock.llm.tasks import map_portions, text_function, whole_text
-from spellclock.sources.workspace import fan_out
+from spellclock.llm.tasks import bounded_sample, map_portions, text_function, whole_text
+from spellclock.sources.workspace import fan_out, materialize_with
 
 # One labelled text in so many calibrates the trees instead of growing them.
 CALIBRATION_ONE_IN = 4
@@ -47,7 +47,8 @@ class PiiDetector:
         """
         calibrates = (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0).alias("calibrates")
         cases = map_portions(labelled.select(whole_text(), "spans", calibrates), _cases, _CASES)
-        sample = cases.orderBy(F.xxhash64(*cases.columns)).limit(max_cases).toArrow()
+        cases, seen = materialize_with(cases, count=F.count("*"))
+        sample = bounded_sample(cases, seen["count"], max_cases, *cases.columns).toArrow()
         kinds, labels, held_out = (sample[name].to_numpy() for name in ("kind", "is_personal", "calibrates"))
         if held_out.all() or not held_out.any():
             raise ValueError("the labelled texts hold too few candidates to learn from")
@@ -78,7 +79,7 @@ class PiiDetector:
 
         Overlapping spans are replaced together, by the first kind. A text without spans, or null, stays as it is.
         """
-        redacted: Column = text_function(docs.sparkSession, self._redacted_texts, "string")("text")
+        redacted = text_function(docs.sparkSession, self._redacted_texts, "string")("text")
         return fan_out(docs).withColumn("text", F.coalesce(redacted, "text"))
 
     def _span_lists(self, texts: pa.Array) -> pa.Array:

@@ -86,16 +86,17 @@ def map_portions(
     return rows.mapInArrow(on_batches, schema)
 
 
-def training_sample(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """At most `limit` rows with different texts in `column`, each with the `draw` that picked it.
+def bounded_sample(rows: DataFrame, size: int, limit: int, *keys: str) -> DataFrame:
+    """At most `limit` of about `size` rows: those whose keys have the least hashes, in that order.
 
-    The draw is a hash of the text, so the sample depends neither on ids nor on the layout of the rows, and a text
-    with many copies cannot crowd out the others. Of a text's rows the greatest is taken.
+    All but twice as many are filtered out first, so what meets in one task does not grow with the partitions.
     """
-    share = min(1.0, limit / max(rows.count(), 1))
-    drawn = rows.select(F.pmod(F.xxhash64(column), F.lit(_SAMPLE_RANGE)).alias("draw"), F.struct("*").alias("row"))
-    near = drawn.where(F.col("draw") < int(share * _SAMPLE_RANGE))
-    if share < 1:
-        last = near.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-        near = near.where(F.col("draw") <= last)
-    return near.groupBy("draw").agg(F.max("row").alias("row")).select("draw", "row.*")
+    draw, share = F.pmod(F.xxhash64(*keys), F.lit(_SAMPLE_RANGE)), min(1.0, 2 * limit / max(size, 1))
+    return rows.where(draw < int(share * _SAMPLE_RANGE)).orderBy(draw).limit(limit)
+
+
+def sample_texts(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most `limit` different texts of a column. Only their hashes are sorted and broadcast."""
+    texts = rows.select(whole_text(column)).withColumn("text_hash", F.xxhash64(column))
+    chosen = bounded_sample(texts.select("text_hash").distinct(), rows.count(), limit, "text_hash")
+    return texts.join(F.broadcast(chosen), "text_hash", "left_semi").select(column).distinct()

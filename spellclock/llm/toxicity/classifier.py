@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spellclock.llm.arrays import owners_of, sigmoid, to_lists
-from spellclock.llm.tasks import map_portions, text_function, texts_by_id
+from spellclock.llm.tasks import bounded_sample, map_portions, text_function, texts_by_id
 from spellclock.llm.toxicity.label_model import LabelModel
 from spellclock.llm.toxicity.terms import Terms
 from spellclock.llm.toxicity.voters import Voters
@@ -59,16 +59,17 @@ class ToxicityClassifier:
         by_id = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         label = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         known, texts = Lookup(by_id.agg(label, F.count("*").alias("rows")), ["doc_id"], "rows"), texts_by_id(docs)
-        chosen = known.table.orderBy(F.xxhash64("doc_id")).limit(bounds.max_labelled)
+        chosen = bounded_sample(known.table, known.table.count(), bounds.max_labelled, "doc_id")
         sample = spread(texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(label))
         voters = Voters.mine(materialize(sample), bounds.max_candidates, bounds.max_terms)
 
         ballots = materialize(known.join(_ballots(fan_out(texts), voters), "left").drop("doc_id"))
         tally = ballots.groupBy("votes", "toxic").count().orderBy("votes", "toxic").toArrow()
-        label_model = LabelModel.fit(_vote_matrix(tally, voters), tally["count"].to_numpy(), _labels(tally))
+        counts = tally["count"].to_numpy()
+        label_model = LabelModel.fit(_vote_matrix(tally, voters), counts, _labels(tally))
 
         distinct = ballots.groupBy("draw").agg(F.max(F.struct(*ballots.columns)).alias("ballot"))
-        examples = distinct.orderBy("draw").limit(bounds.max_examples).select("ballot.*").toArrow()
+        examples = bounded_sample(distinct, counts.sum(), bounds.max_examples, "draw").select("ballot.*").toArrow()
         given, inferred = _labels(examples), label_model.posterior(_vote_matrix(examples, voters))
         targets = np.where(np.isnan(given), inferred, given)
         return cls(voters, label_model, *_regression(examples, targets, len(voters.vocabulary), bounds.penalty))
