@@ -209,9 +209,16 @@ class _GroupJoin:
 
 
 def _with_company(postings: DataFrame) -> DataFrame:
-    """The postings of the shingles that are in the prefixes of a `total` of two members or more."""
-    shingles = postings.groupBy("shingle").agg(F.sum("members").alias("total"), F.count("*").alias("postings"))
-    return materialize(Lookup(shingles, ["shingle"], "postings", where=F.col("total") > 1).join(postings))
+    """The postings of the shingles that two members or more have in their prefixes, dealt into `shingle_lanes`."""
+    shingles = postings.groupBy("shingle").agg(F.sum("members").alias("total"))
+    with_lanes = shingles.withColumn("shingle_lanes", _lane_count("total"))
+    return materialize(Lookup(with_lanes, ["shingle"], "total", where=F.col("total") > 1).join(postings))
+
+
+def _with_shingle_facts(postings: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join a row per shingle to its postings. Each of the shingle's lanes gets a copy."""
+    copies = facts.select("*", _all_lanes("shingle_lanes")).drop("shingle_lanes")
+    return postings.select("*", _lane("lead", "shingle_lanes")).join(copies, ["shingle", "lane"]).drop("lane")
 
 
 def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -221,11 +228,11 @@ def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict
     how many `postings` of single members they stand for, and a bound on the open `pairs`.
     """
     parts = members.groupBy("group", "component").agg(F.count("*").alias("members"), F.min("member").alias("lead"))
-    split = postings.drop("component", "members", "lead", "is_outside", "total").join(parts, "group")
+    split = postings.drop("component", "members", "lead", "is_outside").join(parts, "group")
     shingles = (
-        split.groupBy("shingle", "component")
+        split.groupBy("shingle", "shingle_lanes", "component")
         .agg(F.sum("members").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-        .groupBy("shingle")
+        .groupBy("shingle", "shingle_lanes")
         .agg(
             F.max(F.struct("members", "component"))["component"].alias("largest"),
             F.count("*").alias("components"),
@@ -234,9 +241,8 @@ def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict
             F.max("reach").alias("most_reach"),
         )
     )
-    spanning = Lookup(shingles.withColumn("rows", F.col("total")), ["shingle"], "rows", where=F.col("components") > 1)
     contested = (
-        spanning.join(split)
+        _with_shingle_facts(split, shingles.where(F.col("components") > 1))
         .where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
         .select(*split.columns, "total", (F.col("component") != F.col("largest")).alias("is_outside"))
     )
@@ -247,10 +253,9 @@ def _contested(postings: DataFrame, members: DataFrame) -> tuple[DataFrame, dict
 def _pivot_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
     """Pair the members of each group with one pivot per shingle: the outsider that reaches furthest for its size."""
     rank = F.struct("is_outside", (F.col("reach") / F.col("size")).alias("slack"), "size", "reach", "lead", "component")
-    best = postings.groupBy("shingle").agg(F.max(rank).alias("peer"), F.count("*").alias("postings"))
+    best = postings.groupBy("shingle", "shingle_lanes").agg(F.max(rank).alias("peer"))
     group_pairs = (
-        Lookup(best, ["shingle"], "postings")
-        .join(postings)
+        _with_shingle_facts(postings, best)
         .where(_fits_peer())
         .select("group", "lanes", F.col("peer.lead").alias("partner"), F.col("peer.component").alias("other"))
         .distinct()
@@ -278,7 +283,6 @@ def _all_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
 
 def _fitting_groups(postings: DataFrame, is_wanted: Column) -> DataFrame:
     """The wanted pairs of an outside group and a `peer` that fit at the first shingle which they share."""
-    postings = postings.withColumn("shingle_lanes", _lane_count("total"))
     peer = F.struct("group", "component", "lanes", "size", "reach", "previous", "is_outside").alias("peer")
     peers = postings.select("shingle", _lane("lead", "shingle_lanes"), peer)
     comes_first = ~F.coalesce(F.col("previous") == F.col("peer.previous"), F.lit(False))
