@@ -19,6 +19,8 @@ from spellclock.sources.workspace import new_folder
 # The arrays made from this much text stay within some tens of megabytes.
 PORTION_BYTES = 1024 * 1024
 ROW_BYTES = 32
+# By default Spark hands Python up to 64 MB at a time, and both sides hold several copies of that.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 1024 * 1024
 
 _SAMPLE_RANGE = 1 << 62
 _LIBRARY = Path(__file__).resolve().parents[1]
@@ -41,6 +43,12 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on after its task and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
@@ -58,12 +66,14 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[str], Column]:
     """Turn a function of an array of texts into a function of a text column."""
-    ship_library(spark)
+    _prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(schema)
-    def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in text_portions(texts)])
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([shared.value(texts[part]) for part in text_portions(texts)])
+        release_memory()
 
     return lambda column: on_texts(whole_text(column))
 
@@ -76,12 +86,13 @@ def map_portions(
     limit: int = PORTION_BYTES,
 ) -> DataFrame:
     """Map rows to any number of others, in portions that hold about `limit` bytes of one column."""
-    ship_library(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch[column], limit):
                 yield from compute(batch[part])
+        release_memory()
 
     return rows.mapInArrow(on_batches, schema)
 
@@ -100,3 +111,10 @@ def sample_texts(rows: DataFrame, column: str, limit: int) -> DataFrame:
     texts = rows.select(whole_text(column)).withColumn("text_hash", F.xxhash64(column))
     chosen = bounded_sample(texts.select("text_hash").distinct(), rows.count(), limit, "text_hash")
     return texts.join(F.broadcast(chosen), "text_hash", "left_semi").select(column).distinct()
+
+
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
