@@ -75,6 +75,11 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Files(spark).temporary_folder(shared_folder(spark))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now. It notices them only in a garbage collection."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a scan out over the cores, ahead of costly work on its texts, if it is too small to fill them.
 
