@@ -23,7 +23,7 @@ from spellclock.llm.components import merge_components
 from spellclock.llm.segments import SEGMENT_BYTES, Frequencies, Probes, Segments
 from spellclock.llm.words import Words
 from spellclock.operators.lookup import Lookup
-from spellclock.sources.workspace import materialize, materialize_with, side_by_side, stage
+from spellclock.sources.workspace import materialize, materialize_with, release_shuffles, side_by_side, stage
 
 # The rows of one shingle or group are joined in lanes of about this many.
 LANE_ROWS = 256
@@ -192,6 +192,8 @@ class _GroupJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs `member`, `partner` that are similar, with their components as `component` and `other`."""
         pairs = materialize(pairs)
+        # The texts and fingerprints should leave the executors' disks before the sets are shuffled.
+        release_shuffles(pairs.sparkSession)
         uses = pairs.select(F.explode(F.array("member", "partner")).alias("member")).groupBy("member").count()
         wanted = Lookup(uses.withColumn("uses", F.col("count")), ["member"], "count")
         distinct_sets = wanted.join(self._profiles.select("member", "size", "shared")).dropDuplicates(["member"])
