@@ -4,6 +4,9 @@ A row per fingerprint would shuffle several times the corpus. Instead the docume
 fingerprints into buckets, both by hash and both of bounded size. A segment counts its own fingerprints and sends
 each bucket one row with a packed array of them. The bucket adds up the counts and answers with those that recur.
 However many documents share a fingerprint, its bucket hears of it only once per segment.
+
+A very large corpus has more buckets than a segment has fingerprints, which would leave one in each packet. There the
+packets go by relays. Of n segments, each writes to √n relays, and each relay pools √n packets for √n buckets.
 """
 
 import math
@@ -21,6 +24,8 @@ from spellclock.llm.tasks import ROW_BYTES, ship_library, texts_by_id
 
 SEGMENT_BYTES = 4 * 1024 * 1024
 MIN_SEGMENT_BYTES = 256 * 1024
+# With so many buckets a segment's packets hold about ten fingerprints each. Beyond that they go by relays.
+MAX_DIRECT_BUCKETS = 65_536
 
 _PACKETS = "segment int, bucket int, keys binary, counts binary"
 # A segment reports a count in seven bits. The eighth tells that it has entered the fingerprint in the index.
@@ -47,11 +52,20 @@ class Probes:
 class Routing:
     """How fingerprints travel: to which bucket, and whether whole or as their lower 32 bits.
 
-    Short keys make about one lone fingerprint in 5,000 seem to recur, but hide none that does.
+    Short keys make about one lone fingerprint in 5,000 seem to recur, but hide none that does. If the packets are
+    `relayed`, which takes whole keys, each bucket stands for as many relays as there are buckets.
     """
 
     buckets: int
     whole: bool
+    relayed: bool = False
+
+    @classmethod
+    def among(cls, segments: int, whole: bool) -> "Routing":
+        """The routing that keeps the packets of so many segments full."""
+        if segments <= MAX_DIRECT_BUCKETS:
+            return cls(segments, whole)
+        return cls(math.ceil(math.sqrt(segments)), whole=True, relayed=True)
 
     def packets(self, segment: int, probes: Probes) -> pa.Table:
         """A segment's distinct fingerprints and their counts, one row per bucket."""
@@ -59,19 +73,30 @@ class Routing:
         counts = np.minimum(counts, _MAX_COUNT).astype(np.uint8)
         entered = slice(None) if probes.indexed is None else np.searchsorted(addresses, self._addresses(probes.indexed))
         counts[entered] |= _INDEXED
-        buckets = self._buckets(addresses) if self.whole else addresses >> 32
-        firsts = run_starts(buckets)
-        keys, offsets = addresses.astype(self._key), np.append(firsts, len(addresses))
-        return _packet_rows(np.full(len(firsts), segment), buckets[firsts], keys, counts, offsets)
+        return self._addressed(segment, addresses, counts)
+
+    def pooled(self, relay: int, packets: pa.Table) -> pa.Table:
+        """The packets that a relay sends for all it has received, as if it were one segment."""
+        keys, codes = np.unique(from_blobs(packets["keys"], self._key)[0], return_inverse=True)
+        totals, is_indexed = _tally(packets, codes)
+        return self._addressed(relay, keys, (np.minimum(totals, _MAX_COUNT) + is_indexed * _INDEXED).astype(np.uint8))
 
     def answers(self, packets: pa.Table) -> pa.Table:
         """A bucket's packets, cut down to the indexed fingerprints that recur, with their counts in the corpus."""
+
+        def recurring(keys: np.ndarray) -> np.ndarray:
+            codes, _ = pd.factorize(keys)
+            totals, is_indexed = _tally(packets, codes)
+            return np.where((totals > 1) & is_indexed, totals, 0)[codes]
+
+        return self.replies(packets, recurring)
+
+    def replies(self, packets: pa.Table, frequencies: Frequencies) -> pa.Table:
+        """Packets for their senders, cut down to the keys that have a frequency, with that as their count."""
         keys, offsets = from_blobs(packets["keys"], self._key)
-        counts, _ = from_blobs(packets["counts"], np.uint8)
-        codes, _ = pd.factorize(keys)
-        totals = np.bincount(codes, counts & _MAX_COUNT)
-        is_hit = ((totals > 1) & (np.bincount(codes, counts & _INDEXED) > 0))[codes]
-        found = np.minimum(totals[codes[is_hit]], np.iinfo(np.uint32).max).astype(np.uint32)
+        totals = frequencies(keys)
+        is_hit = totals > 0
+        found = np.minimum(totals[is_hit], np.iinfo(np.uint32).max).astype(np.uint32)
         bounds = offsets_of(is_hit)[offsets]
         rows = _packet_rows(packets["segment"].to_numpy(), packets["bucket"].to_numpy(), keys[is_hit], found, bounds)
         return rows.filter(np.diff(bounds) > 0)
@@ -88,6 +113,12 @@ class Routing:
     def _key(self) -> type:
         return np.uint64 if self.whole else np.uint32
 
+    def _addressed(self, sender: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        buckets = self._buckets(addresses) if self.whole else addresses >> 32
+        firsts = run_starts(buckets)
+        keys, offsets = addresses.astype(self._key), np.append(firsts, len(addresses))
+        return _packet_rows(np.full(len(firsts), sender), buckets[firsts], keys, counts, offsets)
+
     def _buckets(self, fingerprints: np.ndarray) -> np.ndarray:
         return (fingerprints >> 32) * self.buckets >> 32
 
@@ -107,7 +138,7 @@ class Segments:
     """The `doc_id` and `text` of a corpus, dealt into segments of about `segment_bytes`.
 
     All passes over the segments within one query read the same shuffle. A task needs some thirty times a segment's
-    bytes as working memory. Beyond a few terabytes, larger segments keep the packets full.
+    bytes as working memory.
     """
 
     def __init__(self, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -121,7 +152,7 @@ class Segments:
 
     def probe(self, ask: Callable[[pa.Table], Probes]) -> Hits:
         """Look up each segment's fingerprints in the whole corpus, by short keys."""
-        routing = Routing(self._count, whole=False)
+        routing = Routing.among(self._count, whole=False)
 
         def send(segment: pa.Table) -> pa.Table:
             return routing.packets(segment["segment"][0].as_py(), ask(segment))
@@ -130,7 +161,7 @@ class Segments:
 
     def confirm(self, hits: Hits, ask: Callable[[pa.Table, Frequencies], Probes]) -> Hits:
         """Look up the fingerprints that follow from earlier hits, by whole keys."""
-        routing = Routing(self._count, whole=True)
+        routing = Routing.among(self._count, whole=True)
 
         def send(segment: pa.Table, frequencies: Frequencies) -> pa.Table:
             return routing.packets(segment["segment"][0].as_py(), ask(segment, frequencies))
@@ -151,9 +182,33 @@ def _answered(packets: DataFrame, routing: Routing) -> Hits:
     def answer(bucket: pa.Table) -> pa.Table:
         return routing.answers(bucket)
 
+    if routing.relayed:
+        return _answered_by_relays(packets, routing)
     return Hits(packets.groupBy("bucket").applyInArrow(answer, _PACKETS), routing)
 
 
+def _answered_by_relays(packets: DataFrame, routing: Routing) -> Hits:
+    """Buckets are ranges of hashes, so all that one relay receives falls in only `width` of the final buckets."""
+    width = routing.buckets
+    onward = Routing(width * width, whole=True)
+    relays = packets.withColumn("relay", F.col("bucket") * width + F.col("segment") % width).groupBy("relay")
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return onward.pooled(received["relay"][0].as_py(), received)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return routing.replies(received, onward.frequencies(answers))
+
+    answered = _answered(relays.applyInArrow(pass_on, _PACKETS), onward).rows
+    return Hits(relays.cogroup(answered.groupBy("segment")).applyInArrow(pass_back, _PACKETS), routing)
+
+
+def _tally(packets: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each code of the packets' keys: its summed count, and whether any sender has entered it in the index."""
+    counts, _ = from_blobs(packets["counts"], np.uint8)
+    return np.bincount(codes, counts & _MAX_COUNT), np.bincount(codes, counts & _INDEXED) > 0
+
+
 def _packet_rows(
     segments: np.ndarray, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray
 ) -> pa.Table:
