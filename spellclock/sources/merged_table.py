@@ -72,6 +72,10 @@ class _BatchTable:
             entry["names"] = [*self._journal.state.get("names", []), batch]
         self._journal.commit(**entry)
 
+    def _crowded(self) -> list[str]:
+        """The partitions that are due to be compacted."""
+        return [name for name, versions in self._versions().items() if len(versions) > MAX_DELTAS]
+
     def _versions(self) -> dict[str, list[str]]:
         return {name: versions.split() for name, versions in self._journal.state.get("versions", {}).items()}
 
@@ -129,5 +133,25 @@ class DeltaTable(_BatchTable):
         """Store the deltas of one batch, which all fall in the given partitions."""
         if not self.has(batch):
             self._write(batch, deltas, partitions, replace=False)
-        if crowded := [name for name, versions in self._versions().items() if len(versions) > MAX_DELTAS]:
+        if crowded := self._crowded():
             self._write(None, self.read(crowded), crowded, replace=True)
+
+
+class WaitingTable(_BatchTable):
+    """Rows that wait for a later batch. They are appended, and those whose wait is over go when they are compacted."""
+
+    def add(
+        self,
+        batch: Batch,
+        rows: DataFrame,
+        partitions: Iterable[str],
+        still_waiting: Callable[[DataFrame, list[str]], DataFrame],
+    ) -> None:
+        """Store the rows of one batch, which all fall in the given partitions.
+
+        Partitions with more than `MAX_DELTAS` writes are then replaced by `still_waiting(their rows, their names)`.
+        """
+        if not self.has(batch):
+            self._write(batch, rows, partitions, replace=False)
+        if crowded := self._crowded():
+            self._write(None, still_waiting(self.read(crowded), crowded), crowded, replace=True)

@@ -10,6 +10,7 @@ from spellclock.operators.lookup import keys_of
 from spellclock.operators.scoring import POST_KEY
 from spellclock.rules import DEFAULT_RULES, StudyRules
 from spellclock.sources.day_table import DayTable
+from spellclock.sources.merged_table import WaitingTable
 from spellclock.sources.schemas import ARCHIVE_POSTS
 from spellclock.sources.workspace import materialize_with
 from spellclock.streaming.coverage import Coverage
@@ -58,8 +59,8 @@ class DistinctPosts(TableJob):
 class ActivePosts(TableJob):
     """The activity filter on a feed: holds a user's posts back until they cover enough parts of the day.
 
-    Held rows lie in a log, so a user may have any number of them, and each is written there only once. They are
-    released by the batch that the coverage table names as the one in which their user became active.
+    Held rows lie in a table, so a user may have any number of them. They are released by the batch that the coverage
+    table names as the one in which their user became active, and leave the table when their day is next compacted.
     """
 
     SCHEMA = "day STRING, id BIGINT, user_id BIGINT, ts TIMESTAMP_NTZ, time_bucket STRING"
@@ -68,7 +69,7 @@ class ActivePosts(TableJob):
         super().__init__(spark, root)
         self._rules = rules
         self._coverage = Coverage(spark, f"{root}/coverage", rules.min_buckets)
-        self._held = BatchLog(spark, f"{root}/held", self.SCHEMA)
+        self._held = WaitingTable(spark, f"{root}/held", self.SCHEMA, F.col("day"))
         self._released = BatchLog(spark, f"{root}/released", self.SCHEMA)
 
     def read(self) -> DataFrame:
@@ -77,6 +78,9 @@ class ActivePosts(TableJob):
 
     def process(self, posts: DataFrame, batch: int) -> None:
         """Release the new rows of active users and the held rows of those who just became so; hold the others."""
+        # Held rows are stored last. Once they are, the batch is whole, and the rows that it freed may be gone.
+        if self._held.has(batch):
+            return
         eligible = eligible_posts(posts, self._rules.exact_languages)
         counted = eligible.withColumns({"buckets": bucket_bit(F.col("hour")), "num_posts": F.lit(1)})
         arrived, seen = materialize_with(
@@ -86,6 +90,9 @@ class ActivePosts(TableJob):
         self._coverage.add(arrived, days, batch)
 
         active = self._coverage.active_among(arrived, days)
-        freed = active.join(self._held.read(days, before=batch)).where(F.col("active_since") == batch)
+        freed = active.join(self._held.read(days)).where(F.col("active_since") == batch)
         self._released.append(active.join(arrived.drop("buckets", "num_posts")).unionByName(freed), batch)
-        self._held.append(active.join(arrived, "left_anti"), batch)
+        self._held.add(batch, active.join(arrived, "left_anti"), days, self._of_inactive_users)
+
+    def _of_inactive_users(self, held: DataFrame, days: list[str]) -> DataFrame:
+        return self._coverage.active_among(held, days).join(held, "left_anti")

@@ -5,8 +5,10 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spellclock.plain_sql import statement
+from spellclock.sources import merged_table
 from spellclock.sources.archive import stream_archive
 from spellclock.sources.schemas import DELETE_NOTICES, POSTS
 from spellclock.streaming import queries
@@ -85,6 +87,16 @@ def test_posts_are_held_until_a_second_part_of_the_day(deliver):
     assert sorted(row.id for row in deliver(ActivePosts, [post(6, 1, 7)]).collect()) == [1, 2, 4, 6]
 
 
+def test_released_posts_leave_the_held_table_and_survive_a_crash_after_that(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_DELTAS", 1)
+    deliver(ActivePosts, [post(1, 1, 1), post(1, 1, 1), post(2, 2, 1)])
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        deliver(stopping_after_its_writes(ActivePosts), [post(3, 1, 7), post(4, 3, 1)])
+    held = merged_table.WaitingTable(spark, str(tmp_path / "job" / "held"), ActivePosts.SCHEMA, F.col("day"))
+    assert sorted(row.id for row in held.read().collect()) == [2, 4]
+    assert sorted(row.id for row in deliver(ActivePosts, [post(5, 2, 7)]).collect()) == [1, 1, 2, 3, 5]
+
+
 def test_a_repeated_id_changes_the_averages_of_earlier_rows(deliver, dictionary):
     job, columns = partial(BucketAverages, dictionary=dictionary), ("time_bucket", "num_posts", "avg_mistake_ratio")
     averages = deliver(job, [post(1, 1, 1, "hello"), post(2, 1, 7, "wrld")])
