@@ -17,6 +17,9 @@ from spellclock.operators.lookup import Lookup
 from spellclock.sources.workspace import materialize, materialize_with
 
 WILDCARD = "*"
+# Every URL carries its template, so a branch of more segments is named by the first and a count, as in `{aa,+250}`.
+# No segment has digits, so such a name is unique among its siblings.
+MAX_SPELLED_OUT = 100
 
 # Words that mark a host or path as unwanted in training data.
 UNWANTED_WORDS = ("adult", "betting", "casino", "escort", "malware", "phishing", "porn", "spam", "warez", "xxx")
@@ -24,7 +27,9 @@ UNWANTED_WORDS = ("adult", "betting", "casino", "escort", "malware", "phishing",
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = "(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{14,126}[0-9A-Fa-f](?![0-9A-Za-z])"
 _COUNTS = ("urls", "labelled", "blocked")
-_BRANCHES = "array<struct<segments: array<string>, labelled: double, blocked: double>>"
+_BRANCHES = "array<struct<least_share: double, segments: long, labelled: double, blocked: double>>"
+# The blocked share of a segment without labels.
+_NO_SHARE = -1.0
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,7 @@ class TreeSettings:
 
     Attributes:
         levels: the depth of a tree. The last level takes the whole rest of a longer path as one segment.
-        min_urls, min_share: what a segment needs, in all and of its parent's URLs, to stay a branch of its own.
-            The share bounds the branches of a node.
+        min_urls: the URLs that a segment needs to stay out of the wildcard, however many its siblings have.
         max_z, max_gap: siblings merge if their shares of blocked labels differ by at most `max_z` standard errors
             and at most `max_gap`.
         smoothing: the weight, in labels, of the host's own share of blocked URLs in a template's purity.
@@ -52,7 +56,6 @@ class TreeSettings:
 
     levels: int = 6
     min_urls: int = 3
-    min_share: float = 0.01
     max_z: float = 2.0
     max_gap: float = 0.25
     smoothing: float = 2.0
@@ -131,49 +134,71 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend the template of each shape that has a `segment` by the branch that this segment falls in."""
-    node = ["host", "template"]
-    children = shapes.where(F.col("segment").isNotNull()).groupBy(*node, "segment").agg(*_sums())
-    below = F.sum(F.when(F.col("segment").isNotNull(), F.col("urls")))
-    nodes = Lookup(shapes.groupBy(*node).agg(below.alias("below"), F.count("*").alias("shapes")), node, "shapes")
-    is_fixed = F.col("urls") >= F.greatest(F.lit(settings.min_urls), settings.min_share * F.col("below"))
-    branch = F.struct(F.try_divide("blocked", "labelled").alias("share"), "segment", "labelled", "blocked")
+    node, segment = ["host", "template"], F.col("segment")
+    children = (
+        shapes.where(segment.isNotNull())
+        .groupBy(*node, "segment")
+        .agg(*_sums(), F.count("*").alias("shapes"))
+        .groupBy(*node, F.when(F.col("urls") >= settings.min_urls, segment).otherwise(WILDCARD).alias("segment"))
+        .agg(*_sums(), F.sum("shapes").alias("shapes"))
+    )
+    names = Lookup(_branch_names(materialize(children), node, settings), [*node, "segment"], "shapes")
+    or_wildcard = F.when(segment.isNotNull() & F.col("name").isNull(), WILDCARD).otherwise(segment)
+    pooled = names.join(shapes, "left").withColumn("segment", or_wildcard).drop("name")
+    longer = F.concat_ws("/", "template", "name").alias("template")
+    return materialize(names.join(pooled, "left").select("host", "shape", *_COUNTS, longer))
+
+
+def _branch_names(children: DataFrame, node: list[str], settings: TreeSettings) -> DataFrame:
+    """The `name` of the branch of each node's every `segment`, and its number of `shapes`.
+
+    Siblings with the same blocked share stay together, so a node gathers one entry per share and not per segment.
+    Shares are fractions of label counts, of which n labels can make only about n^(2/3) different ones.
+    """
+    children = children.withColumn("share", F.coalesce(F.try_divide("blocked", "labelled"), F.lit(_NO_SHARE)))
+    ties = F.sort_array(F.collect_list(F.struct("share", "segments", "labelled", "blocked", "most_labelled")))
     forks = (
-        nodes.join(children)
-        .groupBy(*node, F.when(is_fixed, F.col("segment")).otherwise(WILDCARD).alias("segment"))
-        .agg(*_sums())
+        children.groupBy(*node, "share")
+        .agg(*_sums(), F.count("*").alias("segments"), F.max("labelled").alias("most_labelled"))
         .groupBy(*node)
-        .agg(_merged(F.sort_array(F.collect_list(branch)), settings)["segments"].alias("branches"))
+        .agg(_merged(ties, settings).alias("branches"), F.sum("segments").alias("segments"))
     )
+    own = F.get(F.filter("branches", lambda branch: branch["least_share"] <= F.col("share")), 0)
+    spelled_out = F.when(own["segments"] <= MAX_SPELLED_OUT, F.col("segment")).alias("spelled_out")
+    members = Lookup(forks, node, "segments").join(children)
+    members = members.select(*node, "segment", "shapes", own["least_share"].alias("branch"), spelled_out)
 
-    def branch_of(segment: Column) -> Column:
-        return F.get(F.filter("branches", lambda members: F.array_contains(members, segment)), 0)
-
-    members = F.sort_array(F.coalesce(branch_of(F.col("segment")), branch_of(F.lit(WILDCARD))))
-    name = F.when(F.array_size(members) == 1, members[0]).otherwise(F.format_string("{%s}", F.array_join(members, ",")))
-    longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))
-    forks = Lookup(nodes.table.drop("below").join(forks, node, "left"), node, "shapes")
-    return materialize(forks.join(shapes).select("host", "shape", *_COUNTS, longer.alias("template")))
+    size, first = F.count("*"), F.min("segment")
+    listed = F.format_string("{%s}", F.array_join(F.sort_array(F.collect_list("spelled_out")), ","))
+    counted = F.format_string("{%s,+%s}", first, size - 1)
+    name = F.when(size == 1, first).when(size <= MAX_SPELLED_OUT, listed).otherwise(counted)
+    names = members.groupBy(*node, "branch").agg(name.alias("name"), size.alias("segments"))
+    return Lookup(names, [*node, "branch"], "segments").join(members).select(*node, "segment", "shapes", "name")
 
 
-def _merged(siblings: Column, settings: TreeSettings) -> Column:
-    """Go through siblings in order of their blocked share, adding each to the last branch if it is like it."""
+def _merged(ties: Column, settings: TreeSettings) -> Column:
+    """Go through groups of siblings in order of their blocked share, adding each to the last branch if it is like it.
 
-    def branch(segments: Column, labelled: Column, blocked: Column) -> Column:
-        return F.array(F.struct(segments, labelled, blocked)).cast(_BRANCHES)
+    A group is tested by its member with the most labels, as siblings picked for their equal shares are no larger
+    sample. The branches come out with the highest shares first.
+    """
 
-    def add(branches: Column, sibling: Column) -> Column:
-        last = F.get(branches, 0)
-        labelled, blocked = (last[name] + sibling[name] for name in ("labelled", "blocked"))
-        pooled = F.try_divide(blocked, labelled)
-        gap = sibling["share"] - F.try_divide(last["blocked"], last["labelled"])
-        error = F.sqrt(pooled * (1 - pooled) * F.try_divide(labelled, last["labelled"] * sibling["labelled"]))
-        is_alike = (labelled == 0) | (gap <= F.least(settings.max_z * error, F.lit(settings.max_gap)))
-        grown = branch(F.array_append(last["segments"], sibling["segment"]), labelled, blocked)
-        alone = branch(F.array(sibling["segment"]), sibling["labelled"], sibling["blocked"])
+    def branch(*fields: Column) -> Column:
+        return F.array(F.struct(*fields)).cast(_BRANCHES)
+
+    def add(branches: Column, tie: Column) -> Column:
+        last, tested, sums = F.get(branches, 0), tie["most_labelled"], ("segments", "labelled", "blocked")
+        labelled = last["labelled"] + tested
+        pooled = F.try_divide(last["blocked"] + tie["share"] * tested, labelled)
+        gap = tie["share"] - F.try_divide(last["blocked"], last["labelled"])
+        error = F.sqrt(pooled * (1 - pooled) * F.try_divide(labelled, last["labelled"] * tested))
+        is_alike = gap <= F.least(settings.max_z * error, F.lit(settings.max_gap))
+        grown = branch(last["least_share"], *(last[name] + tie[name] for name in sums))
+        alone = branch(tie["share"], *(tie[name] for name in sums))
         others = F.slice(branches, 2, F.array_size(branches))
         return F.when(is_alike, F.concat(grown, others)).otherwise(F.concat(alone, branches))
 
-    return F.aggregate(siblings, F.array().cast(_BRANCHES), add)
+    return F.aggregate(ties, F.array().cast(_BRANCHES), add)
 
 
 def _sums() -> list[Column]:

@@ -53,6 +53,27 @@ def test_templates_carry_labels_over_to_unlabelled_urls_of_a_hot_host(spark):
     )
 
 
+def test_small_sections_beside_a_huge_one_are_judged_by_their_own_labels(spark):
+    section = F.when(F.col("id") < 900, "es").when(F.col("id") < 1800, "de").otherwise("en")
+    url = F.format_string("http://a.net/%s/%s", section, "id")
+    pages = spark.range(100_000).select(F.col("id").alias("page_id"), url.alias("url"))
+    assert_same_rows(
+        judge_urls(pages, URL_RULES).groupBy("template", "verdict").count(),
+        [("/es/<n>", "block", 900), ("/{de,en}/<n>", "allow", 99_100)],
+    )
+
+
+def test_a_node_keeps_any_number_of_sections_under_short_names(either_spark):
+    number = F.col("id") % 2000
+    slug = F.translate(number.cast("string"), "0123456789", "ghijklmnop")
+    url = F.format_string("http://a.org/%s/%s", F.when(number == 0, "casino").otherwise(slug), "id")
+    pages = either_spark.range(40_000).select(F.col("id").alias("page_id"), url.alias("url"))
+    assert_same_rows(
+        judge_urls(pages, label=mentions_any("url")).groupBy("template", "verdict").count(),
+        [("/casino/<n>", "block", 20), ("/{h,+1998}/<n>", "allow", 39_980)],
+    )
+
+
 def test_only_whole_words_give_a_weak_label(spark):
     urls = frame(spark, [("http://Spam-farm.org/",), ("http://a.org/spamalot",), (None,)], "url STRING")
     assert_same_rows(urls.select(mentions_any("url")), [(True,), (None,), (None,)])
