@@ -4,6 +4,7 @@ A text is read as lower-case letters and marks, with one space for whatever stan
 symbols packed into one integer, the latest in the lowest bits, so its suffix is a mask and its context a shift away.
 """
 
+import logging
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.llm.arrays import look_up, mix, offsets_of
-from spellclock.llm.tasks import map_portions, text_portions
+from spellclock.llm.tasks import bounded_sample, map_portions, text_portions
 from spellclock.llm.words import spaced_bytes
 from spellclock.sources.workspace import materialize, materialize_with
 
@@ -28,6 +29,8 @@ COUNTED_BYTES = 16 * 1024 * 1024
 # Tiny corpora can give estimates of the discount that leave nothing for seen or for unseen symbols.
 MIN_DISCOUNT, MAX_DISCOUNT = 0.1, 0.95
 
+_log = logging.getLogger(__name__)
+
 
 class Alphabet:
     """Reads texts as n-grams. Code points are folded into the bits that a symbol has; the space is 0."""
@@ -117,9 +120,9 @@ def count_grams(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
 def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> CharacterModels:
     """Smooth the result of `count_grams`.
 
-    Continuation counts, totals and discounts cover all n-grams. Each level of each model then gets an equal part of
-    `max_entries` and keeps the n-grams whose share of its uses is at least the inverse of that part, which bounds
-    the models' size. What the rarer n-grams had of their context goes to the order below.
+    The models hold every n-gram as long as there are at most `max_entries` in all. Beyond that the excess is left
+    out, with a warning: the n-grams with the least share of their model's uses. What they had of their context goes
+    to the order below. Continuation counts, totals and discounts always cover all n-grams.
     """
     counts = materialize(counts)
     levels = [counts.select("model", "gram", "uses", F.col("uses").alias("n"), F.lit(alphabet.order).alias("length"))]
@@ -130,21 +133,20 @@ def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> Charact
     entries, seen = materialize_with(
         reduce(DataFrame.unionByName, levels).withColumn("total", F.sum("n").over(context)),
         models=F.approx_count_distinct("model"),
+        entries=F.count("*"),
     )
     if seen["models"] > MAX_MODELS:
         raise ValueError(f"about {seen['models']} different labels are too many to be languages")
 
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(MIN_DISCOUNT)), F.lit(MAX_DISCOUNT))
-    summary, seen = materialize_with(
-        entries.groupBy("model", "length").agg(discount.alias("discount"), F.sum("uses").alias("all_uses")),
-        levels=F.count("*"),
-    )
-    kept = (
-        entries.join(F.broadcast(summary), ["model", "length"])
-        .where(F.col("uses") / F.col("all_uses") >= seen["levels"] / max_entries)
-        .select("model", "length", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("probability"))
-    )
+    summary = entries.groupBy("model", "length").agg(discount.alias("discount"), F.sum("uses").alias("all_uses"))
+    entries = entries.join(F.broadcast(materialize(summary)), ["model", "length"])
+    if (excess := seen["entries"] - max_entries) > 0:
+        _log.warning("the rarest %d of %d n-grams do not fit max_entries and are left out", excess, seen["entries"])
+        entries = _most_used(entries.withColumn("share", F.col("uses") / F.col("all_uses")), max_entries)
+    probability = (F.col("n") - F.col("discount")) / F.col("total")
+    kept = entries.select("model", "length", "gram", probability.alias("probability"))
     models: dict[str, dict[int, Level]] = {}
     table = kept.toArrow().to_pandas(strings_to_categorical=True)
     for (model, length), rows in table.groupby(["model", "length"], observed=True):
@@ -152,6 +154,17 @@ def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> Charact
     return CharacterModels(alphabet, dict(sorted(models.items())))
 
 
+def _most_used(entries: DataFrame, limit: int) -> DataFrame:
+    """Of more than `limit` entries, that many with the highest `share`. Their hashes decide among equals."""
+    share, room = F.col("share"), limit
+    for least, tied in entries.groupBy("share").count().orderBy(share.desc()).toLocalIterator():
+        if tied >= room:
+            break
+        room -= tied
+    drawn = bounded_sample(entries.where(share == least), tied, limit, "model", "length", "gram").limit(room)
+    return entries.where(share > least).unionByName(drawn)
+
+
 def _level(grams: np.ndarray, probabilities: np.ndarray, alphabet: Alphabet) -> Level:
     order = np.argsort(mix(grams.view(np.uint64)))
     grams, probabilities = grams.view(np.uint64)[order], probabilities[order]

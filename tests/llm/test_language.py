@@ -64,6 +64,24 @@ def test_cross_entropies_are_those_of_interpolated_kneser_ney_and_pruned_models_
     assert pruned.probabilities(context + np.arange(1 << alphabet.bits)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_grams_stay_while_the_models_fit_and_only_the_excess_goes_otherwise(spark, caplog):
+    def size(models) -> int:
+        return sum(len(level.gram_hashes) for level in models.levels["aa"].values())
+
+    random, alphabet = Random(0), Alphabet(3)
+    rare = speak(random, "bb", 5)
+    training = [speak(random, "aa", 2000), rare]
+    counts = count_grams(frame(spark, [("aa", text) for text in training], "model STRING, text STRING"), alphabet)
+    entries = size(estimate(counts, alphabet, 10**9))
+
+    fitting = estimate(counts, alphabet, entries)
+    assert size(fitting) == entries and "left out" not in caplog.text
+    entropies, _ = fitting.cross_entropies(pa.array([rare]))
+    assert entropies[0, 0] == pytest.approx(textbook_entropy(training, rare, 3, 2**-16), rel=1e-5)
+    assert size(estimate(counts, alphabet, entries - 5)) == entries - 5
+    assert f"the rarest 5 of {entries} n-grams" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     random = Random(0)
