@@ -2,14 +2,18 @@
 
 The pieces are dealt into shards of bounded size. Each shard is solved by a ring of islands, each a Spark group with
 a population of its own. After every epoch an island sends its best packing through a shuffle to the next one.
+
+The least filled sequences of every few shards are then reopened and packed together as a new shard, and so on until
+one shard is left. So the room that each shard has to spare is used by the others.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.llm.arrays import offsets_of, to_lists
@@ -17,6 +21,9 @@ from spellclock.llm.packing.genetics import Island
 from spellclock.llm.tasks import ship_library
 from spellclock.sources.workspace import materialize, materialize_with, spread
 
+# So many shards fill a new one with their least filled sequences.
+MERGED_SHARDS = 4
+
 _INDIVIDUALS = "shard long, island int, lengths array<int>, bins array<int>, n_bins int, evenness double"
 
 
@@ -25,7 +32,7 @@ class Evolution:
     """How hard the packing is searched.
 
     Attributes:
-        shard_pieces: about how many pieces are packed together. A shard leaves half a sequence empty on average.
+        shard_pieces: about how many pieces are packed together.
         islands: the populations of a shard.
         population: the packings that an island keeps.
         epochs: how often the islands breed and then pass on their best.
@@ -69,18 +76,42 @@ def pack_sequences(pieces: DataFrame, capacity: int, evolution: Evolution = Evol
 
 def _sequences(rows: DataFrame, n_shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The `sequence_id` of each `row`."""
-    items = F.sort_array(F.collect_list(F.struct("row", "length"))).alias("items")
-    shards = materialize(rows.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_shards)).alias("shard")).agg(items))
+    shard, unplaced = F.pmod(F.xxhash64("row"), F.lit(n_shards)), F.lit(None).cast("long")
+    dealt = rows.select(shard.alias("shard"), "row", "length", unplaced.alias("sequence_id"))
+    packed, settled = _packed(dealt, n_shards, capacity, evolution), []
+
+    fill = F.sum("length").over(Window.partitionBy("shard").orderBy("sequence_id").rangeBetween(0, 0))
+    # The pieces of a sequence have one rank, so it is reopened whole or not at all.
+    rank = F.rank().over(Window.partitionBy("shard").orderBy("fill", "sequence_id"))
+    reopens = (F.col("fill") < capacity) & (rank <= math.ceil(evolution.shard_pieces / MERGED_SHARDS))
+    while n_shards > 1:
+        n_shards = math.ceil(n_shards / MERGED_SHARDS)
+        marked = materialize(packed.withColumn("fill", fill).withColumn("reopens", reopens))
+        settled.append(marked.where(~F.col("reopens")))
+        reopened = marked.where("reopens").withColumn("shard", F.col("shard") % n_shards)
+        packed = _packed(reopened, n_shards, capacity, evolution)
+    return reduce(DataFrame.unionByName, (part.select("row", "sequence_id") for part in (*settled, packed)))
+
+
+def _packed(rows: DataFrame, n_shards: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Pack the rows of each `shard`. If they have a `sequence_id` already, they make do with those sequences."""
+    items = F.sort_array(F.collect_list(F.struct("row", "length", "sequence_id"))).alias("items")
+    shards = materialize(rows.groupBy("shard").agg(items, F.sort_array(F.collect_set("sequence_id")).alias("ids")))
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
-    individuals = shards.select("shard", islands, F.col("items.length").alias("lengths"))
+    earlier = F.array_compact("items.sequence_id").alias("earlier")
+    individuals = shards.select("shard", islands, F.col("items.length").alias("lengths"), earlier)
     for epoch in range(evolution.epochs):
         individuals = _after_epoch(individuals, epoch, capacity, evolution)
-    best = individuals.groupBy("shard").agg(F.min(F.struct("n_bins", "evenness", "bins"))["bins"].alias("bin"))
+    best = individuals.groupBy("shard").agg(F.min(F.struct("n_bins", "evenness", "bins"))["bins"].alias("bins"))
+
+    def id_of(number: Column) -> Column:
+        return F.coalesce(F.get("ids", number), number.cast("long") * n_shards + F.col("shard"))
+
     return (
-        shards.select("shard", F.col("items.row").alias("row"))
+        shards.select("shard", "ids", "items.row", "items.length")
         .join(best, "shard")
-        .select("shard", F.inline(F.arrays_zip("row", "bin")))
-        .select("row", (F.col("bin").cast("long") * n_shards + F.col("shard")).alias("sequence_id"))
+        .withColumn("sequence_id", F.transform("bins", id_of))
+        .select("shard", F.inline(F.arrays_zip("row", "length", "sequence_id")))
     )
 
 
@@ -93,6 +124,9 @@ def _after_epoch(individuals: DataFrame, epoch: int, capacity: int, evolution: E
         island = Island(lengths, capacity, np.random.default_rng([evolution.seed, shard, home, epoch]))
         if epoch == 0:
             population = island.founders(evolution.population)
+            # The packing so far competes too, so that repacking never takes more sequences.
+            if len(earlier := residents["earlier"][0].values.to_numpy()):
+                population.append(np.unique(earlier, return_inverse=True)[1])
         else:
             population = sorted((bins.values.to_numpy() for bins in residents["bins"]), key=np.ndarray.tobytes)
         population = island.evolve(population, evolution.population, evolution.offspring)

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spellclock.llm.packing.genetics import Island
@@ -58,6 +59,14 @@ def test_the_islands_find_the_optimum_that_best_fit_decreasing_misses(spark):
     assert count_sequences(pack_sequences(pieces, 100, Evolution(offspring=400)).collect(), 100) == 9
 
 
+@pytest.mark.parametrize(("length", "fewest"), [(10, 20), (1, 2)])
+def test_room_left_in_one_shard_is_filled_from_the_others(spark, length, fewest):
+    pieces = spark.range(200).withColumn("length", F.lit(length))
+    rows = pack_sequences(pieces, 100, Evolution(shard_pieces=25)).collect()
+    assert sorted(row.id for row in rows) == list(range(200))
+    assert count_sequences(rows, 100) == fewest
+
+
 def test_a_child_holds_every_item_once_and_a_whole_bin_of_the_donor():
     random = np.random.default_rng(0)
     lengths = random.integers(10, 60, 200)
