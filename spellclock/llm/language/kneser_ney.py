@@ -1,27 +1,29 @@
 """Interpolated Kneser-Ney character models: counted and smoothed by Spark, kept in sorted arrays of hashes.
 
+Models that are too large for that stay in a table and are read by joins, with the same results.
+
 A text is read as lower-case letters and marks, with one space for whatever stands between words. An n-gram is its
 symbols packed into one integer, the latest in the lowest bits, so its suffix is a mask and its context a shift away.
 """
 
-import logging
 import sys
 import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellclock.llm.arrays import look_up, mix, offsets_of
-from spellclock.llm.tasks import bounded_sample, map_portions, text_portions
+from spellclock.llm.arrays import look_up, mix, offsets_of, owners_of, to_lists
+from spellclock.llm.tasks import map_portions, text_function, text_portions
 from spellclock.llm.words import spaced_bytes
-from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.operators.lookup import Lookup
+from spellclock.sources.workspace import materialize, materialize_with, stage, with_row_numbers
 
 MAX_MODELS = 10_000
 # The counts of this much text are added up before they leave Python.
@@ -29,7 +31,10 @@ COUNTED_BYTES = 16 * 1024 * 1024
 # Tiny corpora can give estimates of the discount that leave nothing for seen or for unseen symbols.
 MIN_DISCOUNT, MAX_DISCOUNT = 0.1, 0.95
 
-_log = logging.getLogger(__name__)
+# Makes one value per text of its cross-entropies, its number of symbols and whether it has a letter.
+Rating = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
+
+_SPLIT = "struct<bits: array<double>, symbols: long, has_letter: boolean, gram: array<long>, uses: array<long>>"
 
 
 class Alphabet:
@@ -79,6 +84,15 @@ class CharacterModels:
     alphabet: Alphabet
     levels: dict[str, dict[int, Level]]
 
+    @property
+    def symbols(self) -> dict[str, int]:
+        """The models in order, with the number of different symbols that each has seen."""
+        return {name: len(levels[1].gram_hashes) for name, levels in self.levels.items()}
+
+    def marked(self, mark: str) -> "CharacterModels":
+        """The models whose names start with a mark, named without it."""
+        return replace(self, levels=_marked(self.levels, mark))
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each model and n-gram, the probability of its last symbol after the others."""
         result = np.full((len(self.levels), len(grams)), 0.5**self.alphabet.bits)
@@ -96,11 +110,128 @@ class CharacterModels:
         """The bits per symbol of each text under each model, and each text's number of symbols."""
         grams, offsets = self.alphabet.grams(texts)
         codes, distinct = pd.factorize(grams, size_hint=1 << 16)
-        lengths, bits = np.diff(offsets), np.zeros((len(texts), len(self.levels)))
-        for column, surprise in zip(bits.T, -np.log2(self.probabilities(distinct))):
-            column[lengths > 0] = np.add.reduceat(surprise.take(codes), offsets[:-1][lengths > 0])
+        lengths, bits = np.diff(offsets), _sum_by_text(-np.log2(self.probabilities(distinct)), codes, offsets)
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
+    def rate(self, docs: DataFrame, rating: Rating, schema: str) -> DataFrame:
+        """Each row as the struct `doc`, with the `rating` of its `text`."""
+        rated = text_function(docs.sparkSession, partial(self._rate, rating), schema)
+        return docs.select(F.struct("*").alias("doc"), rated("text").alias("rating"))
+
+    def _rate(self, rating: Rating, texts: pa.Array) -> pa.Array:
+        return rating(*self.cross_entropies(texts), _has_letter(texts))
+
+
+@dataclass(frozen=True)
+class CommonGrams:
+    """Some n-grams of the highest order, ascending, and a row for each model with their surprise in `bits`."""
+
+    alphabet: Alphabet
+    grams: np.ndarray
+    bits: np.ndarray
+
+    def split(self, texts: pa.Array) -> pa.Array:
+        """For each text, the sum of the `bits` of these n-grams, and each other `gram` with its `uses`."""
+        grams, offsets = self.alphabet.grams(texts)
+        codes, distinct = pd.factorize(grams, size_hint=1 << 16)
+        is_common = look_up(self.grams, self.grams, distinct, -1) >= 0
+        surprises = np.zeros((len(self.bits), len(distinct)))
+        surprises[:, is_common] = self.bits[:, np.searchsorted(self.grams, distinct[is_common])]
+        lengths = np.diff(offsets)
+        others, uses = np.unique((owners_of(lengths) << 32 | codes)[~is_common[codes]], return_counts=True)
+        bounds = np.searchsorted(others >> 32, np.arange(len(offsets)))
+        columns = {
+            "bits": to_lists(_sum_by_text(surprises, codes, offsets).ravel(), np.arange(len(offsets)) * len(self.bits)),
+            "symbols": lengths,
+            "has_letter": _has_letter(texts),
+            "gram": to_lists(distinct[others & 0xFFFFFFFF], bounds),
+            "uses": to_lists(uses, bounds),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Named models that stay in a table. Tasks hold the surprises of the most used n-grams and join all others.
+
+    Attributes:
+        symbols: the models in order, with the number of different symbols that each has seen.
+        entries: the `uses` and discounted `probability` of every `gram` of each `model` and `length`.
+        max_entries: how many surprises a task may hold. It changes no result.
+    """
+
+    alphabet: Alphabet
+    symbols: dict[str, int]
+    entries: DataFrame
+    max_entries: int
+
+    def marked(self, mark: str) -> "StoredModels":
+        """The models whose names start with a mark, named without it."""
+        entries = self.entries.where(F.col("model").startswith(mark))
+        renamed = entries.withColumn("model", F.substr("model", F.lit(len(mark) + 1)))
+        return replace(self, symbols=_marked(self.symbols, mark), entries=renamed)
+
+    def surprises(self, grams: DataFrame) -> DataFrame:
+        """Add to rows with distinct values of `gram` the `bits` of its last symbol under each model."""
+        found = self._with_chances(grams, self.alphabet.order)
+        return found.select(*grams.columns, F.transform("chances", lambda chance: -F.log2(chance)).alias("bits"))
+
+    def common_grams(self) -> CommonGrams:
+        """The most used n-grams, as far as their surprises under all models fit `max_entries`."""
+        highest = self.entries.where(F.col("length") == self.alphabet.order)
+        used = materialize(highest.groupBy("gram").agg(F.sum("uses").alias("uses")))
+        common = _most_used(used, self.max_entries // len(self.symbols)).select("gram")
+        table = self.surprises(common).toArrow().sort_by("gram")
+        bits = pc.list_flatten(table["bits"]).to_numpy().reshape(-1, len(self.symbols))
+        return CommonGrams(self.alphabet, table["gram"].to_numpy(), bits.T)
+
+    def rate(self, docs: DataFrame, rating: Rating, schema: str) -> DataFrame:
+        """Each row as the struct `doc`, with the `rating` of its `text`."""
+        models = len(self.symbols)
+
+        @F.arrow_udf(schema)
+        def rated(bits: pa.Array, symbols: pa.Array, has_letter: pa.Array) -> pa.Array:
+            totals, lengths = pc.list_flatten(bits).to_numpy().reshape(-1, models), symbols.to_numpy()
+            return rating(totals / np.maximum(lengths, 1)[:, None], lengths, has_letter.to_numpy(zero_copy_only=False))
+
+        numbered = with_row_numbers(docs.select(F.struct("*").alias("doc")))
+        split = text_function(docs.sparkSession, self.common_grams().split, _SPLIT)
+        texts = numbered.select("row", "doc.text")
+        parts = materialize(texts.select("row", split("text").alias("part")).select("row", "part.*"))
+        others = parts.select("row", F.inline(F.arrays_zip("gram", "uses")))
+        wanted = materialize(others.groupBy("gram").agg(F.count("*").alias("rows")))
+        found = Lookup(self.surprises(wanted), ["gram"], "rows").join(others)
+        sums = F.array(*(F.sum(F.col("uses") * F.col("bits")[model]) for model in range(models)))
+        rest = found.groupBy("row").agg(sums.alias("rest"))
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda common, other: common + other), "bits")
+        whole = parts.join(rest, "row", "left").select("row", rated(bits, "symbols", "has_letter").alias("rating"))
+        return numbered.join(whole, "row").drop("row")
+
+    def _with_chances(self, grams: DataFrame, length: int) -> DataFrame:
+        """Add each model's `chances` to distinct n-grams of one length. No join key has more rows than symbols."""
+        if not length:
+            return grams.withColumn("chances", F.array_repeat(F.lit(0.5**self.alphabet.bits), len(self.symbols)))
+
+        def by_model(value: str) -> Column:
+            return F.map_from_entries(F.collect_list(F.struct("model", F.col(value).cast("float")))).alias(value)
+
+        def chance(model: Column, lower: Column) -> Column:
+            backoff, probability = (F.try_element_at(name, model).cast("double") for name in ("backoff", "probability"))
+            return lower * F.coalesce(backoff, F.lit(1.0)) + F.coalesce(probability, F.lit(0.0))
+
+        level = self.entries.where(F.col("length") == length)
+        context, suffix = F.shiftright("gram", self.alphabet.bits), F.expr(f"gram & {self.alphabet.mask(length - 1)}")
+        left_over = F.greatest(1 - F.sum("probability"), F.lit(sys.float_info.epsilon))
+        backoffs = level.groupBy(context.alias("context"), "model").agg(left_over.alias("backoff"))
+        lower = self._with_chances(grams.select(suffix.alias("gram")).distinct(), length - 1)
+        return (
+            grams.withColumns({"context": context, "suffix": suffix})
+            .join(level.groupBy("gram").agg(by_model("probability")), "gram", "left")
+            .join(backoffs.groupBy("context").agg(by_model("backoff")), "context", "left")
+            .join(lower.toDF("suffix", "lower"), "suffix")
+            .select(*grams.columns, F.zip_with(F.lit(list(self.symbols)), "lower", chance).alias("chances"))
+        )
+
 
 def count_grams(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     """For rows of `model` and `text`, the `uses` of each `gram` of the highest order by each model."""
@@ -117,12 +248,10 @@ def count_grams(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     return counts.groupBy("model", "gram").agg(F.sum("uses").alias("uses"))
 
 
-def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> CharacterModels:
+def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> CharacterModels | StoredModels:
     """Smooth the result of `count_grams`.
 
-    The models hold every n-gram as long as there are at most `max_entries` in all. Beyond that the excess is left
-    out, with a warning: the n-grams with the least share of their model's uses. What they had of their context goes
-    to the order below. Continuation counts, totals and discounts always cover all n-grams.
+    The models always hold every n-gram: in memory if there are at most `max_entries` in all, and else in a table.
     """
     counts = materialize(counts)
     levels = [counts.select("model", "gram", "uses", F.col("uses").alias("n"), F.lit(alphabet.order).alias("length"))]
@@ -140,29 +269,44 @@ def estimate(counts: DataFrame, alphabet: Alphabet, max_entries: int) -> Charact
 
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(MIN_DISCOUNT)), F.lit(MAX_DISCOUNT))
-    summary = entries.groupBy("model", "length").agg(discount.alias("discount"), F.sum("uses").alias("all_uses"))
+    summary = entries.groupBy("model", "length").agg(discount.alias("discount"))
     entries = entries.join(F.broadcast(materialize(summary)), ["model", "length"])
-    if (excess := seen["entries"] - max_entries) > 0:
-        _log.warning("the rarest %d of %d n-grams do not fit max_entries and are left out", excess, seen["entries"])
-        entries = _most_used(entries.withColumn("share", F.col("uses") / F.col("all_uses")), max_entries)
     probability = (F.col("n") - F.col("discount")) / F.col("total")
-    kept = entries.select("model", "length", "gram", probability.alias("probability"))
+    smoothed = entries.select("model", "length", "gram", "uses", probability.alias("probability"))
+    if seen["entries"] > max_entries:
+        symbols = smoothed.where("length = 1").groupBy("model").count().collect()
+        return StoredModels(alphabet, dict(sorted(symbols)), stage(smoothed, "character-models"), max_entries)
     models: dict[str, dict[int, Level]] = {}
-    table = kept.toArrow().to_pandas(strings_to_categorical=True)
+    table = smoothed.drop("uses").toArrow().to_pandas(strings_to_categorical=True)
     for (model, length), rows in table.groupby(["model", "length"], observed=True):
         models.setdefault(model, {})[length] = _level(rows["gram"].to_numpy(), rows["probability"].to_numpy(), alphabet)
     return CharacterModels(alphabet, dict(sorted(models.items())))
 
 
-def _most_used(entries: DataFrame, limit: int) -> DataFrame:
-    """Of more than `limit` entries, that many with the highest `share`. Their hashes decide among equals."""
-    share, room = F.col("share"), limit
-    for least, tied in entries.groupBy("share").count().orderBy(share.desc()).toLocalIterator():
-        if tied >= room:
-            break
-        room -= tied
-    drawn = bounded_sample(entries.where(share == least), tied, limit, "model", "length", "gram").limit(room)
-    return entries.where(share > least).unionByName(drawn)
+def _most_used(grams: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows with the most `uses`. Equally used ones are taken all or none."""
+    for uses, tied in grams.groupBy("uses").count().orderBy(F.desc("uses")).toLocalIterator():
+        if tied > limit:
+            return grams.where(F.col("uses") > uses)
+        limit -= tied
+    return grams
+
+
+def _marked(by_name: dict, mark: str) -> dict:
+    return {name.removeprefix(mark): value for name, value in by_name.items() if name.startswith(mark)}
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _sum_by_text(surprises: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text and model, the sum of the model's surprises at the text's codes."""
+    lengths = np.diff(offsets)
+    bits = np.zeros((len(lengths), len(surprises)))
+    for column, surprise in zip(bits.T, surprises):
+        column[lengths > 0] = np.add.reduceat(surprise.take(codes), offsets[:-1][lengths > 0])
+    return bits
 
 
 def _level(grams: np.ndarray, probabilities: np.ndarray, alphabet: Alphabet) -> Level:

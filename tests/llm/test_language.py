@@ -78,8 +78,24 @@ def test_rare_grams_stay_while_the_models_fit_and_only_the_excess_goes_otherwise
     assert size(fitting) == entries and "left out" not in caplog.text
     entropies, _ = fitting.cross_entropies(pa.array([rare]))
     assert entropies[0, 0] == pytest.approx(textbook_entropy(training, rare, 3, 2**-16), rel=1e-5)
-    assert size(estimate(counts, alphabet, entries - 5)) == entries - 5
-    assert f"the rarest 5 of {entries} n-grams" in caplog.text
+    stored = estimate(counts, alphabet, entries - 5)
+    assert stored.entries.count() == entries and "left out" not in caplog.text
+    rated = stored.rate(documents(spark, [(1, rare)]), lambda bits, *_: pa.array(bits[:, 0]), "double")
+    assert rated.first().rating == pytest.approx(textbook_entropy(training, rare, 3, 2**-16), rel=1e-5)
+
+
+@pytest.mark.parametrize("max_entries", [0, 300])
+def test_verdicts_are_the_same_however_little_of_the_models_fits_in_memory(spark, max_entries):
+    random = Random(0)
+    rows = [(language, speak(random, language, 30)) for language in ["aa", "bb"] * 40 + ["cc"]]
+    labelled = frame(spark, rows, "lang STRING, text STRING")
+    texts = [speak(random, language, words) for language in SYLLABLES for words in (1, 8, 300)]
+    docs = documents(spark, [*enumerate([*texts, None, "", "12", "\u0301"]), *[(None, "kaki tate")] * 2])
+    roomy, tight = LanguageIdentifier.fit(labelled), LanguageIdentifier.fit(labelled, max_entries=max_entries)
+
+    expected, verdicts = (fitted.identify(docs).sort("doc_id").collect() for fitted in (roomy, tight))
+    assert list(map(tuple, verdicts)) == [pytest.approx(tuple(row)) for row in expected]
+    assert_same_rows(tight.drop_rejected(docs), roomy.drop_rejected(docs))
 
 
 @pytest.fixture(scope="module")
