@@ -8,8 +8,12 @@ The effects and their standard errors are generalised least squares, computed by
 2022): users and words take turns to absorb their shrunken part of the terms, each turn being one join and one
 aggregation. No matrix over users or words is ever formed. Before every pass, Henderson's method of moments renews
 the three variances.
+
+The cases are dealt out by user once and stay there. A user's effects are found and used where that user's cases lie,
+so a pass moves only sums and effects per word, of which there are no more than the dictionary has.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +29,7 @@ from spellclock.operators.matching import closest_spellings, with_correct_uses
 from spellclock.operators.vocabulary import long_uses, vocabulary
 from spellclock.rules import DEFAULT_MATCH
 from spellclock.sources.tables import constant_rows
-from spellclock.sources.workspace import materialize, materialize_with
+from spellclock.sources.workspace import materialize, materialize_with, spread
 
 USER, WORD = FACTORS = ("user_id", "meant")
 RESULT = """
@@ -39,6 +43,9 @@ LEAST_VARIANCE = 1e-12
 # Terms that differ by less than this, relatively, count as one; the shares do if all users keep the same hours.
 COLLINEAR = 1e-10
 
+# In every pass each task sends a row per word, so the tasks are as large as is safe and no more than needed.
+ROWS_PER_TASK = 500_000
+
 
 def word_cases(cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Every checked token with its user, part of the day, `is_mistake` and the word `meant`.
@@ -66,12 +73,15 @@ def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes:
     """
     counted, sizes = materialize_with(
         cases.groupBy(*FACTORS, "time_bucket", "is_mistake").agg(F.count("*").alias("size")),
+        links=F.count("*"),
         **{name: F.expr(f"sum(if(time_bucket = '{name}', size, 0))") for name in BUCKETS},
     )
     buckets, rows = [name for name in BUCKETS if sizes[name]], []
     if buckets:
-        design = _Design(counted, buckets)
-        estimates, variances = _backfit(design, len(buckets), tolerance, max_passes)
+        tasks = max(cases.sparkSession.sparkContext.defaultParallelism, sizes["links"] // ROWS_PER_TASK)
+        with ExitStack() as cached:
+            design = _Design(spread(counted, USER, tasks=tasks), buckets, cached)
+            estimates, variances = _backfit(design, len(buckets), tolerance, max_passes)
         for name, mistakes, estimate in zip(buckets, design.products[-1].tolist(), estimates.T.tolist()):
             rows.append((name, sizes[name], mistakes / sizes[name], *estimate, *np.sqrt(variances).tolist()))
     result = constant_rows(cases.sparkSession, rows, RESULT).withColumn("z", F.try_divide("effect", "std_error"))
@@ -79,28 +89,35 @@ def fit_crossed_effects(cases: DataFrame, tolerance: float = 0.005, max_passes:
 
 
 class _Design:
-    """The cases in the form that the fit reads.
+    """The cases in the form that the fit reads. They come dealt out by user, and are cached until `cached` closes.
 
     Attributes:
         terms: an indicator for each bucket, then the user's share of each bucket but the first.
         columns: the terms and, last, `mistakes`.
-        cells: per user and word, the `size` in cases and the sum of each column.
+        links: rows of a user, a word and a `size` in cases, still dealt out by user.
+        levels: for each factor, per user or word: its `rows` in `links`, its `size`, the sum of each column, and the
+            sum of the `squares` of the sizes that it shares with each level of the other factor.
         products: the sum over all cases of the product of every two columns.
         sums: the sum of each column over all cases.
         size: the number of cases.
     """
 
-    def __init__(self, counted: DataFrame, buckets: list[str]) -> None:
+    def __init__(self, counted: DataFrame, buckets: list[str], cached: ExitStack) -> None:
         shares = {f"{name}_share": F.expr(f"sum(size * {name}) / sum(size)") for name in buckets[1:]}
         self.terms = [*buckets, *shares]
         self.columns = [*self.terms, "mistakes"]
 
+        counted = _cache(counted.dropna(subset=USER), cached)
+        self.links = counted.select(*FACTORS, "size")
         indicators = [f"double(time_bucket = '{name}') AS {name}" for name in buckets]
         marked = counted.selectExpr(*FACTORS, "size", *indicators, "double(is_mistake) AS mistakes")
         users = marked.groupBy(USER).agg(F.count("*").alias("rows"), *(shares[name].alias(name) for name in shares))
-        cases = Lookup(users, [USER], "rows").join(marked)
+        cases = _join_in_place(marked, users.drop("rows"), USER)
         sums = [F.expr(f"sum(size * {name}) AS {name}") for name in self.columns]
-        self.cells = materialize(cases.groupBy(*FACTORS).agg(F.sum("size").alias("size"), *sums))
+        cells = cases.groupBy(*FACTORS).agg(F.count("*").alias("rows"), F.sum("size").alias("size"), *sums)
+        totals = [F.sum(name).alias(name) for name in ("rows", "size", *self.columns)]
+        users, words = (cells.groupBy(key).agg(*totals, F.expr("sum(pow(size, 2)) AS squares")) for key in FACTORS)
+        self.levels = {USER: _cache(users, cached), WORD: materialize(words)}
         self.products = _sum_products(cases, "size", self.columns, self.columns)
         self.sums = self.products[: len(buckets)].sum(axis=0)
         self.size = self.sums[: len(buckets)].sum()
@@ -114,12 +131,11 @@ class _Design:
 class _Absorbed:
     """What one factor explains of the terms: an effect per level and term, and their products with the columns.
 
-    `effects` are SQL expressions over `levels`. `products` has a row for each column of the design and a column
-    for each effect.
+    `links` are those of the design, with a column `effect_<term>` for each term. `products` has a row for each
+    column of the design and a column for each effect.
     """
 
-    levels: Lookup
-    effects: list[str]
+    links: DataFrame
     products: np.ndarray
 
 
@@ -127,8 +143,7 @@ class _Moments:
     """The residuals' sums of squares between users, between words and in all, as functions of the coefficients."""
 
     def __init__(self, design: _Design) -> None:
-        sums = [F.sum(name).alias(name) for name in ("size", *design.columns)]
-        levels = [design.cells.groupBy(factor).agg(*sums, F.expr("sum(pow(size, 2)) AS squares")) for factor in FACTORS]
+        levels = [design.levels[factor] for factor in FACTORS]
         between = [_sum_products(rows, "1 / size", design.columns, design.columns) for rows in levels]
         self._products = design.centred(np.array([*between, design.products]))
 
@@ -175,24 +190,40 @@ def _solve(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _absorb(design: _Design, factor: str, shrinkage: float, other: _Absorbed | None) -> _Absorbed:
     """Fit one factor's effects, shrunken and summing to zero, to what the other factor leaves of the terms."""
-    cells, rest = design.cells, design.terms
+    levels, rest = design.levels[factor], design.terms
     if other is not None:
-        cells = other.levels.join(cells)
-        rest = [f"{name} - size * {effect}" for name, effect in zip(design.terms, other.effects)]
-    lefts = {f"left_{name}": expression for name, expression in zip(design.terms, rest)}
-    totals = {f"total_{name}": name for name in design.columns}
-    sums_by_level = cells.groupBy(factor).agg(
-        F.count("*").alias("cells"),
-        (1 / (F.sum("size") + float(shrinkage))).alias("gain"),
-        *(F.expr(f"sum({expression}) AS {name}") for name, expression in (lefts | totals).items()),
-    )
-    levels = Lookup(sums_by_level, [factor], "cells")
+        taken = [F.expr(f"sum(size * effect_{name}) AS taken_{name}") for name in design.terms]
+        levels = _join_in_place(levels, other.links.groupBy(factor).agg(*taken), factor)
+        rest = [f"{name} - coalesce(taken_{name}, 0)" for name in design.terms]
+    lefts = {f"left_{name}": F.expr(expression) for name, expression in zip(design.terms, rest)}
+    levels = levels.withColumns({**lefts, "gain": 1 / (F.col("size") + float(shrinkage))})
+    if factor == WORD:
+        levels = materialize(levels.select(WORD, "rows", "gain", *design.columns, *lefts))
 
     # The constant that ends both lists makes the last row and column the plain sums that centring needs.
-    sums = _sum_products(levels.table, "gain", [*totals, "1"], [*lefts, "1"])
+    sums = _sum_products(levels, "gain", [*design.columns, "1"], [*lefts, "1"])
     centres = sums[-1, :-1] / sums[-1, -1]
-    effects = [f"gain * ({name} - double('{centre!r}'))" for name, centre in zip(lefts, centres.tolist())]
-    return _Absorbed(levels, effects, sums[:-1, :-1] - np.outer(sums[:-1, -1], centres))
+    effects = [
+        f"gain * (left_{name} - double('{centre!r}')) AS effect_{name}"
+        for name, centre in zip(design.terms, centres.tolist())
+    ]
+    if factor == WORD:
+        links = Lookup(levels.selectExpr(WORD, "rows", *effects), [WORD], "rows").join(design.links)
+    else:
+        links = _join_in_place(design.links, levels.selectExpr(USER, *effects), USER)
+    return _Absorbed(links, sums[:-1, :-1] - np.outer(sums[:-1, -1], centres))
+
+
+def _cache(rows: DataFrame, cached: ExitStack) -> DataFrame:
+    """Compute rows once. Unlike a checkpoint, a filled cache tells the planner how they are dealt out."""
+    cached.callback(rows.persist().unpersist)
+    rows.count()
+    return rows
+
+
+def _join_in_place(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Give rows the facts of their key without a sort, and without a shuffle if both are dealt out by that key."""
+    return rows.join(facts.hint("shuffle_hash"), key, "left")
 
 
 def _sum_products(rows: DataFrame, weight: str, left: list[str], right: list[str]) -> np.ndarray:

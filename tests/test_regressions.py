@@ -7,9 +7,11 @@ from spellclock.functions.clock import BUCKETS
 from spellclock.learning.mixed_model import fit_crossed_effects, word_cases
 from spellclock.learning.regression import odds_ratios
 from spellclock.learning.training import NotConverged
+from spellclock.operators.lookup import BROADCAST_LIMIT
 from spellclock.stats.users import hour_effects
-from tests.builders import dictionary_of, frame
+from tests.builders import cramped, dictionary_of, frame
 from tests.compare import assert_same_rows
+from tests.traffic import shuffled_rows
 
 USES = "time_bucket STRING, lang STRING, verified BOOLEAN, word STRING, is_mistake BOOLEAN"
 CASES = "time_bucket STRING, user_id BIGINT, meant STRING, is_mistake BOOLEAN"
@@ -102,6 +104,15 @@ def test_crossed_effects_equal_generalised_least_squares(either_spark):
     assert evening.p_value < 0.001
 
 
+def test_passes_do_not_shuffle_the_cases_when_the_users_are_too_many_to_broadcast(spark, tmp_path):
+    session, generator, size = cramped(spark), np.random.default_rng(0), 20_000
+    session.conf.set(BROADCAST_LIMIT, 30_000)
+    users, words = generator.integers(0, 1000, size), generator.integers(0, 100, size)
+    mistakes = generator.random(size) < 0.05 + 0.4 * (users % 2) + 0.3 * (words % 2)
+    cases = frame(session, zip(generator.choice(BUCKETS, size), users, words.astype(str), mistakes), CASES)
+    assert size / 2 < shuffled_rows(session, tmp_path / "log", lambda: fit_crossed_effects(cases)) < 2.2 * size
+
+
 def test_crossed_effects_survive_cases_without_any_variation(spark):
     rows = [("morning", 1, "hello", False), ("night", 1, "hello", False)]
     assert [row.effect for row in fit_crossed_effects(frame(spark, rows, CASES)).collect()] == [0, 0]
