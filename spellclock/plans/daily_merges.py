@@ -12,7 +12,7 @@ from spellclock.operators.matching import closest_spellings
 from spellclock.operators.vocabulary import vocabulary, with_clean_text
 from spellclock.rules import DEFAULT_RULES, LANGUAGES, StudyRules
 from spellclock.sources.day_table import days_of
-from spellclock.sources.merged_table import DeltaTable, MergedTable
+from spellclock.sources.merged_table import DeltaTable, MergedTable, RevisedTable
 
 # Post ids rise with time, and about three days of them agree above this bit.
 ID_RANGE_BITS = 50
@@ -21,7 +21,7 @@ ID_RANGE_BITS = 50
 class DailyMerge(ABC):
     """A stored table together with the way in which a day's posts change it."""
 
-    def __init__(self, table: MergedTable | DeltaTable) -> None:
+    def __init__(self, table: MergedTable | RevisedTable | DeltaTable) -> None:
         self._table = table
 
     def merge_day(self, posts: DataFrame, day: str) -> None:
@@ -55,11 +55,11 @@ class LatestPosts(DailyMerge):
     VERSION = ("last_received_at", "text", "lang", "username", "user_id")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(MergedTable(spark, root, self.SCHEMA, F.shiftright("id", ID_RANGE_BITS)))
+        super().__init__(RevisedTable(spark, root, self.SCHEMA, F.shiftright("id", ID_RANGE_BITS), ["id"]))
 
     def _merge(self, day: str, posts: DataFrame) -> None:
         deliveries = posts.withColumnsRenamed({"day": "first_day", "received_at": "last_received_at"})
-        changes = self._newest(deliveries.where(F.col("id").isNotNull()).withColumn("deliveries", F.lit(1)))
+        changes = deliveries.where(F.col("id").isNotNull()).withColumn("deliveries", F.lit(1).cast("long"))
         self._table.merge(day, changes, self._combine)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

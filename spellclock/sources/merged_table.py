@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellclock.operators.lookup import Lookup
 from spellclock.sources.files import Files, Journal, partition_folder
 from spellclock.sources.tables import column_names, no_rows
 from spellclock.sources.workspace import materialize_with
@@ -94,6 +95,58 @@ class MergedTable(_BatchTable):
         self._write(batch, combine(self.read(seen["partitions"]), changes), seen["partitions"], replace=True)
 
 
+class RevisedTable(_BatchTable):
+    """Upserts that write the new row of each key they change. This suits wide rows, of which few ever change.
+
+    The row that an update replaces has a lower `revision`. Readers skip it, and it goes when its partition is
+    compacted, after more than `MAX_DELTAS` writes.
+
+    Args:
+        keys: the columns that identify a row, never null.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column, keys: Sequence[str]) -> None:
+        super().__init__(spark, root, f"{schema}, revision INT", partition)
+        self._keys = keys
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        stored = self._revisions(partitions)
+        updates = stored.where("revision > 0").groupBy(*self._keys)
+        latest = Lookup(updates.agg(F.max("revision").alias("latest"), F.count("*").alias("rows")), self._keys, "rows")
+        return latest.join(stored, "left").where("revision = coalesce(latest, 0)").select(*self._columns[:-1])
+
+    def merge(self, batch: Batch, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Insert the changes whose key is new and comes once. Other keys get `combine(their stored rows, changes)`.
+
+        The two kinds are told apart by their keys alone, so stored rows that do not change stay where they are.
+        """
+        if not self.has(batch):
+            changes = changes.select(*self._columns[:-1])
+            partitions = changes.agg(F.collect_set(self._partition)).first()[0]
+            stored = self._revisions(partitions)
+            repeated = self._repeated_keys(stored, changes)
+            known = repeated.join(stored).where("revision = latest").select(*changes.columns)
+            combined = combine(known, repeated.join(changes, "left_semi").select(*changes.columns))
+            updates = repeated.join(combined).withColumn("revision", F.expr("coalesce(latest + 1, 0)")).drop("latest")
+            inserts = repeated.join(changes, "left_anti").withColumn("revision", F.lit(0))
+            self._write(batch, inserts.unionByName(updates), partitions, replace=False)
+        if crowded := self._crowded():
+            self._write(None, self.read(crowded).withColumn("revision", F.lit(0)), crowded, replace=True)
+
+    def _revisions(self, partitions: Iterable[str] | None) -> DataFrame:
+        """All stored rows, replaced ones included. Files that a `MergedTable` wrote count as first revisions."""
+        return super().read(partitions).fillna(0, ["revision"])
+
+    def _repeated_keys(self, stored: DataFrame, changes: DataFrame) -> Lookup:
+        """The keys of `changes` that are stored or come several times, with their `latest` stored revision, if any."""
+        keys = stored.select(*self._keys, "revision").unionByName(changes.select(*self._keys), allowMissingColumns=True)
+        counted = keys.groupBy(*self._keys).agg(
+            F.max("revision").alias("latest"), F.count("*").alias("rows"), F.count("revision").alias("stored")
+        )
+        return Lookup(counted.where("rows > greatest(stored, 1)").drop("stored"), self._keys, "rows")
+
+
 class DeltaTable(_BatchTable):
     """Upserts that write only the keys they change. This suits batches that change little of large partitions.
 

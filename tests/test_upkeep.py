@@ -11,6 +11,7 @@ from spellclock.plans.deletions import remove_deleted
 from spellclock.plans.output import StudyOutput
 from spellclock.plans.wordlist_edits import StoredDictionary, rescore
 from spellclock.quality.archive_health import validate_lines
+from spellclock.sources import merged_table
 from spellclock.sources.schemas import TABLES
 from spellclock.sources.tables import read_posts
 from tests.builders import (
@@ -18,6 +19,7 @@ from tests.builders import (
     DAY_2,
     DAY_3,
     archive_line,
+    cramped,
     dictionary_of,
     files_below,
     frame,
@@ -41,6 +43,29 @@ def test_days_may_be_merged_in_any_order_and_twice(spark, tmp_path, awkward_dir,
     assert_matches_sql(table(spark, str(tmp_path)).read().toArrow(), awkward_dir, statement(name))
 
 
+def test_a_day_writes_only_its_new_and_redelivered_posts(spark, tmp_path):
+    posts = [post(post_id, 1, 1, "old") for post_id in range(100)]
+    posts += [post(7, 1, 1, "edited", DAY_2), post(100, 1, 1, "new", DAY_2)]
+    table = LatestPosts(spark, str(tmp_path))
+    table.merge_days(posts_frame(spark, posts))
+    written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    later = written.where("text != 'old'").select("id", "text", "first_day", "deliveries")
+    assert_same_rows(later, [(7, "edited", DAY_1, 2), (100, "new", DAY_2, 1)])
+    assert (written.count(), table.read().count()) == (102, 101)
+
+
+@pytest.mark.parametrize("max_deltas", [1, 24], ids=["compacted", "appended"])
+def test_posts_that_come_every_day_are_read_once_when_little_may_be_broadcast(spark, tmp_path, monkeypatch, max_deltas):
+    monkeypatch.setattr(merged_table, "MAX_DELTAS", max_deltas)
+    session, copies = cramped(spark), {0: 200, 1: 2} | dict.fromkeys(range(2, 60), 1)
+    daily = [post_id for post_id, times in copies.items() for _ in range(times)]
+    posts = [post(post_id, 1, 1, day, day) for day in (DAY_1, DAY_2, DAY_3) for post_id in daily]
+    table = LatestPosts(session, str(tmp_path))
+    table.merge_days(posts_frame(session, [*posts, post(99, 1, 1, None, DAY_2)]))
+    expected = [(post_id, DAY_3, DAY_1, 3 * times) for post_id, times in copies.items()] + [(99, None, DAY_2, 1)]
+    assert_same_rows(table.read().select("id", "text", "first_day", "deliveries"), expected)
+
+
 def test_a_stored_word_is_not_checked_again(spark, tmp_path, dictionary):
     posts = posts_frame(spark, [post(1, 1, 1, "wrld zzzz"), post(2, 1, 1, "wrld zzzz zzzy", DAY_2)])
     WordVerdicts(spark, str(tmp_path), dictionary).merge_day(posts, DAY_1)
