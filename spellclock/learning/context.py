@@ -2,10 +2,11 @@
 
 This is the noisy-channel method of Mays, Damerau and Mercer (1991) with a bigram model learned from the posts. A
 word's rivals are the dictionary words one slip away. Each distinct pair of word and neighbour is weighed once
-against those rivals, and a token then only multiplies the evidence of its two sides.
+against those rivals, and a token then only multiplies the evidence of its two sides. Pairs are counted only for the
+words that have a rival or are one, since no others are ever compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spellclock.functions.edits import swapped_at
@@ -14,7 +15,7 @@ from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
 from spellclock.operators.lookup import Lookup
 from spellclock.operators.neighbours import neighbours
-from spellclock.operators.vocabulary import long_uses
+from spellclock.operators.vocabulary import long_uses, word_uses
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES
 from spellclock.sources.workspace import materialize, materialize_with, spread
 
@@ -39,25 +40,28 @@ def find_real_word_errors(
 
     The model is learned from `corpus`, which must include the texts of `cleaned`. Copies of a text count once.
     """
-    contexts = materialize(_count_contexts(corpus, cleaned))
-    usage = _word_usage(contexts)
-    rivals = materialize(_rivals(usage, dictionary))
-    contested = rivals.select(*WORD_KEY)
-    in_question = dictionary.join(contexts.where("asked > 0"), contested, WORD_KEY, "left_semi")
-    evidence = Lookup(_weigh(in_question, contexts, usage, rivals, slip_chance), CONTEXT_KEY, "asked")
+    taught = materialize(corpus.select("lang", "clean_text").distinct()).withColumn("is_taught", F.lit(True))
+    texts = taught.union(cleaned.select("lang", "clean_text", F.lit(False)))
+    usage = _word_usage(texts)
+    rivals = Lookup(_rivals(usage, dictionary), WORD_KEY, "tokens")
+    compared = rivals.table.select(*WORD_KEY, (F.size("rivals") > 0).alias("is_contested"))
+    supports = _weigh(_count_contexts(texts, compared, dictionary), usage, rivals)
+    evidence = Lookup(supports, CONTEXT_KEY, "asked", where=F.exists("supports", lambda support: support != 1))
 
+    contested = compared.where("is_contested").select(*WORD_KEY)
     uses = dictionary.join(_in_context(cleaned), contested, WORD_KEY, "left_semi")
-    weighed = uses
+    weighed = uses.dropna(how="all", subset=SIDES)
     for side in SIDES:
         keyed = weighed.withColumns({"side": F.lit(side), "neighbour": F.col(side)})
-        weighed = evidence.join(keyed, "left").withColumnRenamed("rivals", f"rivals_{side}")
+        weighed = evidence.join(keyed, "left").withColumnRenamed("supports", f"supports_{side}")
 
     def odds(rival: Column, number: Column) -> Column:
-        before, after = (F.coalesce(F.get(f"rivals_{side}", number)["support"], F.lit(1.0)) for side in SIDES)
-        return F.struct((rival["prior"] * before * after).alias("odds"), rival["correct_word"].alias("meant"))
+        prior = slip_chance * rival["rival_uses"] / F.col("word_uses")
+        before, after = (F.coalesce(F.get(f"supports_{side}", number), F.lit(1.0)) for side in SIDES)
+        return F.struct((prior * before * after).alias("odds"), rival["correct_word"].alias("meant"))
 
-    best = F.array_max(F.transform(F.coalesce("rivals_before", "rivals_after"), odds))
-    return weighed.withColumn("best", best).where("best.odds > 1").select(*uses.columns, "best.meant", "best.odds")
+    judged = rivals.join(weighed).withColumn("best", F.array_max(F.transform("rivals", odds)))
+    return judged.where("best.odds > 1").select(*uses.columns, "best.meant", "best.odds")
 
 
 def count_real_word_errors(errors: DataFrame, cleaned: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -79,20 +83,20 @@ def _in_context(cleaned: DataFrame) -> DataFrame:
     return placed.drop("clean_text", "words", "place")
 
 
-def _count_contexts(corpus: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """How often each word and neighbour stand `together` in the corpus, and how often `cleaned` has `asked` that."""
-    taught = spread(corpus.select("lang", "clean_text").distinct()).withColumn("is_taught", F.lit(True))
-    texts = taught.union(cleaned.select("lang", "clean_text", F.lit(False)))
-    sides = _in_context(texts).unpivot([*WORD_KEY, "is_taught"], list(SIDES), "side", "neighbour")
+def _count_contexts(texts: DataFrame, compared: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """How often each compared word and a neighbour stand `together` in taught texts, and others have `asked` that."""
+    uses = dictionary.join(_in_context(texts), compared, WORD_KEY).where("is_taught OR is_contested")
+    sides = uses.unpivot([*WORD_KEY, "is_taught"], list(SIDES), "side", "neighbour").dropna(subset="neighbour")
     return sides.groupBy(*CONTEXT_KEY).agg(
         F.count_if("is_taught").alias("together"), F.count_if(~F.col("is_taught")).alias("asked")
     )
 
 
-def _word_usage(contexts: DataFrame) -> DataFrame:
-    """Each word's `uses` in the corpus and its `share` of its language's text."""
+def _word_usage(texts: DataFrame) -> DataFrame:
+    """Each word's `tokens` in all texts, its `uses` in the taught ones and its `share` of those in its language."""
+    words = word_uses(texts.where(has_study_language(exact=True)), "is_taught").groupBy(*WORD_KEY)
     usage, totals = materialize_with(
-        contexts.where("side = 'before'").groupBy(*WORD_KEY).agg(F.sum("together").alias("uses")),
+        words.agg(F.count("*").alias("tokens"), F.count_if("is_taught").alias("uses")),
         **{lang: F.sum(F.when(F.col("lang") == lang, F.col("uses"))) for lang in LANGUAGES},
     )
     all_uses = F.coalesce(*(F.when(F.col("lang") == lang, totals[lang] or 1) for lang in LANGUAGES))
@@ -100,36 +104,44 @@ def _word_usage(contexts: DataFrame) -> DataFrame:
 
 
 def _rivals(usage: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Each used dictionary word with its `rivals`: the used ones that one edit or one swap of letters leads to."""
+    """The used dictionary words that have a rival or are one, with their `word_uses`, `tokens` and `rivals`.
+
+    Those are the used dictionary words that one edit or one swap of letters leads to, in order.
+    """
     listed = dictionary.listed(usage.select(*WORD_KEY, "uses"))
     checked = listed.where(F.length("word") >= DEFAULT_MATCH.min_word_len)
     places = checked.selectExpr("*", "explode(sequence(1, length(word) - 1)) AS place")
     swaps = places.select(*checked.columns, swapped_at(F.col("word"), F.col("place")).alias("correct_word"))
     slips = swaps.unionByName(neighbours(checked, dictionary, 1).drop("edit_distance")).where("word != correct_word")
     used = dictionary.join(slips, listed.toDF(*CORRECT_KEY, "rival_uses"), CORRECT_KEY)
-    return used.groupBy(*WORD_KEY, "uses").agg(F.collect_set(F.struct("correct_word", "rival_uses")).alias("rivals"))
+    pairs = used.select(*WORD_KEY, F.struct("correct_word", "rival_uses").alias("rival"))
+    both_words = "stack(2, word, rival, rival.correct_word, NULL) AS (word, rival)"
+    rivals = pairs.selectExpr("lang", both_words).groupBy(*WORD_KEY).agg(F.collect_set("rival").alias("rivals"))
+    counts = dictionary.listed(usage.selectExpr(*WORD_KEY, "uses AS word_uses", "tokens"))
+    return dictionary.join(rivals.withColumn("rivals", F.sort_array("rivals")), counts, WORD_KEY)
 
 
-def _weigh(
-    in_question: DataFrame, contexts: DataFrame, usage: DataFrame, rivals: DataFrame, slip_chance: float
-) -> DataFrame:
-    """For each context, its word's `rivals` in order, with their `prior` odds and the `support` of this neighbour."""
-    shares = Lookup(usage.withColumnRenamed("word", "neighbour"), ["lang", "neighbour"], "uses")
-    rivals_of_word = Lookup(rivals.withColumn("most_contexts", len(SIDES) * F.col("uses")), WORD_KEY, "most_contexts")
-    rival_contexts = contexts.selectExpr("lang", "word AS correct_word", "side", "neighbour", "together AS with_rival")
+def _weigh(contexts: DataFrame, usage: DataFrame, rivals: Lookup) -> DataFrame:
+    """For each context that was asked for, how much its neighbour `supports` each rival of its word, in order.
+
+    Contexts are dealt out by neighbour, at most two per dictionary word. So each lies with those of its rivals, and
+    its rows per rival need no shuffle.
+    """
+    shares = usage.selectExpr("lang", "word AS neighbour", "share")
+    placed = rivals.join(spread(contexts, "neighbour", "lang").join(shares, ["neighbour", "lang"]))
+    itself = F.array(F.struct(F.col("word").alias("correct_word"), F.col("word_uses").alias("rival_uses")))
+    spellings = F.when(F.col("asked") > 0, F.concat(itself, "rivals")).otherwise(itself)
+    is_itself, spelling = F.col("correct_word") == F.col("word"), Window.partitionBy("neighbour", "side", *CORRECT_KEY)
     compared = (
-        rivals_of_word.join(shares.join(in_question))
-        .select(*CONTEXT_KEY, "asked", "together", "uses", "share", F.inline("rivals"))
-        .join(rival_contexts.where("with_rival > 0"), ["neighbour", "side", *CORRECT_KEY], "left")
+        placed.select(*CONTEXT_KEY, "asked", "together", "word_uses", "share", F.inline(spellings))
+        .withColumn("with_rival", F.max(F.when(is_itself, F.col("together"))).over(spelling))
+        .where(~is_itself)
     )
-    prior = slip_chance * F.col("rival_uses") / F.col("uses")
     with_rival = F.zeroifnull("with_rival")
     own = F.col("together") - 1 - HABIT_SHARE * with_rival
-    support = _attraction(with_rival - RIVAL_DISCOUNT, "rival_uses") / _attraction(own, "uses")
-    rival = F.struct("correct_word", prior.alias("prior"), support.alias("support"))
-    return compared.groupBy("neighbour", "side", *WORD_KEY, "asked").agg(
-        F.sort_array(F.collect_list(rival)).alias("rivals")
-    )
+    support = _attraction(with_rival - RIVAL_DISCOUNT, "rival_uses") / _attraction(own, "word_uses")
+    in_order = F.sort_array(F.collect_list(F.struct("correct_word", support.alias("support"))))
+    return compared.groupBy("neighbour", "side", *WORD_KEY, "asked").agg(in_order["support"].alias("supports"))
 
 
 def _attraction(together: Column, uses: str) -> Column:

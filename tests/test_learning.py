@@ -24,6 +24,7 @@ from tests import brute_force
 from tests.awkward import DUTCH, ENGLISH, awkward_posts, awkward_tables
 from tests.builders import frame, post, posts_frame, write_tables
 from tests.compare import assert_same_rows
+from tests.traffic import shuffled_rows
 
 
 def balanced_accuracy(answers: pd.DataFrame, label: str) -> float:
@@ -160,6 +161,15 @@ def test_a_listed_word_is_flagged_only_where_its_neighbours_call_for_another(spa
     assert_same_rows(counts, [("en", "night", 8, 1, 1 / 8), ("en", "morning", 900, 300, 1 / 3)])
 
 
+@pytest.mark.parametrize("query", [queries.list_real_word_errors])
+def test_neighbours_of_words_without_a_rival_are_not_shuffled(spark, tmp_path, query):
+    chance, others = random.Random(0), [f"other{number}" for number in range(300)]
+    texts = [" ".join([*chance.choices(others, k=99), chance.choice(["form", "from"])]) for _ in range(300)]
+    posts = [post(number, 1, 7 * (number % 2), text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, posts=posts, english_words=[(word,) for word in ENGLISH])
+    assert 0 < shuffled_rows(spark, tmp_path / "log", lambda: query(spark, data_dir).collect()) < 20 * len(texts)
+
+
 def test_real_word_errors_planted_in_sample_posts_are_found_with_few_false_alarms(spark, sample_dir):
     data_dir, chance = f"{sample_dir}/sf0.1", random.Random(7)
     dictionary = load_dictionary(spark, data_dir)
