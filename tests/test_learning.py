@@ -161,7 +161,7 @@ def test_a_listed_word_is_flagged_only_where_its_neighbours_call_for_another(spa
     assert_same_rows(counts, [("en", "night", 8, 1, 1 / 8), ("en", "morning", 900, 300, 1 / 3)])
 
 
-@pytest.mark.parametrize("query", [queries.list_real_word_errors])
+@pytest.mark.parametrize("query", [queries.list_real_word_errors, queries.detect_real_word_errors])
 def test_neighbours_of_words_without_a_rival_are_not_shuffled(spark, tmp_path, query):
     chance, others = random.Random(0), [f"other{number}" for number in range(300)]
     texts = [" ".join([*chance.choices(others, k=99), chance.choice(["form", "from"])]) for _ in range(300)]
