@@ -4,6 +4,9 @@ This is the noisy-channel method of Mays, Damerau and Mercer (1991) with a bigra
 word's rivals are the dictionary words one slip away. Each distinct pair of word and neighbour is weighed once
 against those rivals, and a token then only multiplies the evidence of its two sides. Pairs are counted only for the
 words that have a rival or are one, since no others are ever compared.
+
+A rival can win only if it would also win with the stronger of the two sides counted twice. Few pairs are that
+suspect, and only the tokens that stand in one go on to meet their evidence.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +16,11 @@ from spellclock.functions.edits import swapped_at
 from spellclock.functions.text import tokens
 from spellclock.operators.activity import has_study_language
 from spellclock.operators.dictionary import CORRECT_KEY, WORD_KEY, Dictionary
-from spellclock.operators.lookup import Lookup
+from spellclock.operators.lookup import MIN_HEAVY_WEIGHT, Lookup, broadcast_limit
 from spellclock.operators.neighbours import neighbours
 from spellclock.operators.vocabulary import long_uses, word_uses
 from spellclock.rules import DEFAULT_MATCH, LANGUAGES
-from spellclock.sources.workspace import materialize, materialize_with, spread
+from spellclock.sources.workspace import materialize, materialize_with, spread, task_count
 
 SIDES = ("before", "after")
 CONTEXT_KEY = [*WORD_KEY, "side", "neighbour"]
@@ -32,6 +35,11 @@ RIVAL_DISCOUNT = 0.5
 # the same neighbour that a habitual misspelling can reach.
 HABIT_SHARE = 0.1
 
+# So many rows per context and rival can be sorted in the memory of one task.
+COMPARISONS_PER_TASK = 2_000_000
+# The room that 64 marks of suspect contexts take in a hash relation.
+BYTES_PER_SLOT = 48
+
 
 def find_real_word_errors(
     cleaned: DataFrame, corpus: DataFrame, dictionary: Dictionary, slip_chance: float = SLIP_CHANCE
@@ -40,24 +48,23 @@ def find_real_word_errors(
 
     The model is learned from `corpus`, which must include the texts of `cleaned`. Copies of a text count once.
     """
-    taught = materialize(corpus.select("lang", "clean_text").distinct()).withColumn("is_taught", F.lit(True))
-    texts = taught.union(cleaned.select("lang", "clean_text", F.lit(False)))
-    usage = _word_usage(texts)
+    taught = materialize(corpus.groupBy("lang", "clean_text").agg(F.count("*").alias("copies")))
+    usage = _word_usage(taught)
     rivals = Lookup(_rivals(usage, dictionary), WORD_KEY, "tokens")
-    compared = rivals.table.select(*WORD_KEY, (F.size("rivals") > 0).alias("is_contested"))
-    supports = _weigh(_count_contexts(texts, compared, dictionary), usage, rivals)
-    evidence = Lookup(supports, CONTEXT_KEY, "asked", where=F.exists("supports", lambda support: support != 1))
+    contexts = _count_contexts(taught, rivals.table, dictionary)
+    is_telling = F.col("is_suspect") | F.exists(F.map_values("supports"), lambda support: support != 1)
+    evidence = Lookup(_weigh(contexts, usage, rivals, slip_chance), CONTEXT_KEY, "tokens", where=is_telling)
 
-    contested = compared.where("is_contested").select(*WORD_KEY)
+    contested = rivals.table.where(F.size("rivals") > 0).select(*WORD_KEY)
     uses = dictionary.join(_in_context(cleaned), contested, WORD_KEY, "left_semi")
-    weighed = uses.dropna(how="all", subset=SIDES)
+    weighed = _narrow_to(uses.dropna(how="all", subset=SIDES), evidence.table.where("is_suspect"))
     for side in SIDES:
         keyed = weighed.withColumns({"side": F.lit(side), "neighbour": F.col(side)})
-        weighed = evidence.join(keyed, "left").withColumnRenamed("supports", f"supports_{side}")
+        weighed = evidence.join(keyed, "left").withColumnRenamed("supports", f"supports_{side}").drop("is_suspect")
 
     def odds(rival: Column, number: Column) -> Column:
-        prior = slip_chance * rival["rival_uses"] / F.col("word_uses")
-        before, after = (F.coalesce(F.get(f"supports_{side}", number), F.lit(1.0)) for side in SIDES)
+        prior = _prior(rival["rival_uses"], slip_chance)
+        before, after = (F.coalesce(F.try_element_at(f"supports_{side}", number + 1), F.lit(1.0)) for side in SIDES)
         return F.struct((prior * before * after).alias("odds"), rival["correct_word"].alias("meant"))
 
     judged = rivals.join(weighed).withColumn("best", F.array_max(F.transform("rivals", odds)))
@@ -83,20 +90,52 @@ def _in_context(cleaned: DataFrame) -> DataFrame:
     return placed.drop("clean_text", "words", "place")
 
 
-def _count_contexts(texts: DataFrame, compared: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """How often each compared word and a neighbour stand `together` in taught texts, and others have `asked` that."""
-    uses = dictionary.join(_in_context(texts), compared, WORD_KEY).where("is_taught OR is_contested")
-    sides = uses.unpivot([*WORD_KEY, "is_taught"], list(SIDES), "side", "neighbour").dropna(subset="neighbour")
-    return sides.groupBy(*CONTEXT_KEY).agg(
-        F.count_if("is_taught").alias("together"), F.count_if(~F.col("is_taught")).alias("asked")
+def _narrow_to(uses: DataFrame, contexts: DataFrame) -> DataFrame:
+    """All `uses` that stand in one of the `contexts`, and some others by chance, picked out without a shuffle.
+
+    Each context marks one bit, chosen by its hash, in a table that fits a broadcast however many there are.
+    """
+    slots = max(1, broadcast_limit(uses.sparkSession) // BYTES_PER_SLOT)
+    code = f"xxhash64({', '.join(CONTEXT_KEY)})"
+    slot, mark = F.expr(f"pmod(shiftright({code}, 6), {slots})"), F.expr(f"shiftleft(1L, int({code} & 63))")
+    marks = F.broadcast(contexts.groupBy(slot.alias("mark_slot")).agg(F.bit_or(mark).alias("slot_marks")))
+    marked = uses.withColumn("is_marked", F.lit(False))
+    for side in SIDES:
+        keyed = marked.withColumns({"side": F.lit(side), "neighbour": F.col(side)}).withColumn("mark_slot", slot)
+        is_marked = F.col("is_marked") | (F.col("slot_marks").bitwiseAND(mark) != 0)
+        marked = keyed.join(marks, "mark_slot", "left").withColumn("is_marked", is_marked).drop("slot_marks")
+    return marked.where("is_marked").select(*uses.columns)
+
+
+def _count_contexts(taught: DataFrame, compared: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """How often each compared word and a neighbour stand `together` in distinct texts; `tokens` counts all copies.
+
+    Contexts are dealt out by neighbour, at most two per dictionary word, so each lies with those of its rivals. The
+    tasks grow in number with the comparisons ahead. A word and its side cross the shuffles as one number.
+    """
+    numbered, measured = materialize_with(
+        compared.selectExpr(*WORD_KEY, "word_uses * (1 + size(rivals)) AS rows", "monotonically_increasing_id() AS id"),
+        comparisons=F.sum("rows") * len(SIDES),
+    )
+    tasks = max(task_count(taught.sparkSession), (measured["comparisons"] or 0) // COMPARISONS_PER_TASK + 1)
+    uses = dictionary.join(_in_context(taught), numbered.drop("rows"), WORD_KEY)
+    sides = uses.selectExpr("lang", "copies", "stack(2, 2 * id, before, 2 * id + 1, after) AS (side_id, neighbour)")
+    counts = (
+        sides.dropna(subset="neighbour")
+        .groupBy("side_id", "neighbour", "lang")
+        .agg(F.count("*").alias("together"), F.sum(F.col("copies") - 1).alias("repeats"))
     )
+    dealt = spread(counts, "neighbour", "lang", tasks=tasks)
+    unpacked = dealt.selectExpr("*", "side_id DIV 2 AS id", "if(side_id % 2 = 0, 'before', 'after') AS side")
+    named = dictionary.join(unpacked, numbered.select("id", "word"), ["id"])
+    return named.selectExpr(*CONTEXT_KEY, "together", "together + repeats AS tokens")
 
 
-def _word_usage(texts: DataFrame) -> DataFrame:
-    """Each word's `tokens` in all texts, its `uses` in the taught ones and its `share` of those in its language."""
-    words = word_uses(texts.where(has_study_language(exact=True)), "is_taught").groupBy(*WORD_KEY)
+def _word_usage(taught: DataFrame) -> DataFrame:
+    """Each word's `tokens` in all copies, its `uses` in distinct texts and its `share` of those in its language."""
+    words = word_uses(taught.where(has_study_language(exact=True)), "copies").groupBy(*WORD_KEY)
     usage, totals = materialize_with(
-        words.agg(F.count("*").alias("tokens"), F.count_if("is_taught").alias("uses")),
+        words.agg(F.sum("copies").alias("tokens"), F.count("*").alias("uses")),
         **{lang: F.sum(F.when(F.col("lang") == lang, F.col("uses"))) for lang in LANGUAGES},
     )
     all_uses = F.coalesce(*(F.when(F.col("lang") == lang, totals[lang] or 1) for lang in LANGUAGES))
@@ -121,27 +160,42 @@ def _rivals(usage: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.join(rivals.withColumn("rivals", F.sort_array("rivals")), counts, WORD_KEY)
 
 
-def _weigh(contexts: DataFrame, usage: DataFrame, rivals: Lookup) -> DataFrame:
-    """For each context that was asked for, how much its neighbour `supports` each rival of its word, in order.
+def _weigh(contexts: DataFrame, usage: DataFrame, rivals: Lookup, slip_chance: float) -> DataFrame:
+    """How much a context's neighbour `supports` each rival, by its number from 1, and whether that `is_suspect`.
 
-    Contexts are dealt out by neighbour, at most two per dictionary word. So each lies with those of its rivals, and
-    its rows per rival need no shuffle.
+    A support of 1 says nothing, and is kept only where it is suspect or the context may be a heavy key. As contexts
+    lie with those of their rivals, their rows per rival need no shuffle.
     """
     shares = usage.selectExpr("lang", "word AS neighbour", "share")
-    placed = rivals.join(spread(contexts, "neighbour", "lang").join(shares, ["neighbour", "lang"]))
+    placed = rivals.join(contexts.join(shares, ["neighbour", "lang"]))
     itself = F.array(F.struct(F.col("word").alias("correct_word"), F.col("word_uses").alias("rival_uses")))
-    spellings = F.when(F.col("asked") > 0, F.concat(itself, "rivals")).otherwise(itself)
     is_itself, spelling = F.col("correct_word") == F.col("word"), Window.partitionBy("neighbour", "side", *CORRECT_KEY)
     compared = (
-        placed.select(*CONTEXT_KEY, "asked", "together", "word_uses", "share", F.inline(spellings))
+        placed.select("*", F.posexplode(F.concat(itself, "rivals")).alias("rival_no", "rival"))
+        .select(*CONTEXT_KEY, "tokens", "together", "word_uses", "share", "rival_no", "rival.*")
         .withColumn("with_rival", F.max(F.when(is_itself, F.col("together"))).over(spelling))
         .where(~is_itself)
     )
     with_rival = F.zeroifnull("with_rival")
     own = F.col("together") - 1 - HABIT_SHARE * with_rival
     support = _attraction(with_rival - RIVAL_DISCOUNT, "rival_uses") / _attraction(own, "word_uses")
-    in_order = F.sort_array(F.collect_list(F.struct("correct_word", support.alias("support"))))
-    return compared.groupBy("neighbour", "side", *WORD_KEY, "asked").agg(in_order["support"].alias("supports"))
+    # The other side is no stronger than this one, or else it is the end of the text, which counts as 1.
+    best_odds = _prior(F.col("rival_uses"), slip_chance) * F.col("support") * F.greatest("support", F.lit(1.0))
+    return (
+        compared.withColumn("support", support)
+        .withColumn("may_win", best_odds > 1)
+        .where(f"support != 1 OR may_win OR tokens > {MIN_HEAVY_WEIGHT}")
+        .groupBy("neighbour", "side", *WORD_KEY, "tokens")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("rival_no", "support"))).alias("supports"),
+            F.bool_or("may_win").alias("is_suspect"),
+        )
+    )
+
+
+def _prior(rival_uses: Column, slip_chance: float) -> Column:
+    """The odds that a rival was meant, before the neighbours are heard."""
+    return slip_chance * rival_uses / F.col("word_uses")
 
 
 def _attraction(together: Column, uses: str) -> Column:

@@ -1,6 +1,8 @@
 """The study's definitions in plain, slow Python, to hold the Spark jobs against."""
 
+import math
 import string
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import groupby
@@ -53,6 +55,45 @@ def closest(word: str, listed: Iterable[str], rules: MatchRules = DEFAULT_MATCH)
     return least, sorted(other for other, apart in found.items() if apart == least)
 
 
+def real_word_errors(posts: Sequence[tuple[int, str, str]], listed: Sequence[str], slip_chance: float) -> list[tuple]:
+    """The post, place, word meant and odds of every listed token that has a neighbour and loses to a rival."""
+    totals, uses, together = Counter(), Counter(), Counter()
+    for lang, text in {post[1:] for post in posts}:
+        words = tokens(text)
+        totals[lang] += len(words)
+        uses.update((lang, word) for word in words)
+        for left, right in zip(words, words[1:]):
+            together.update([(lang, left, 1, right), (lang, right, -1, left)])
+
+    def attraction(count: float, lang: str, word: str, neighbour: str) -> float:
+        by_chance = uses[lang, word] * uses[lang, neighbour] / totals[lang]
+        return 1 + max(count - by_chance - 2 * math.sqrt(by_chance), 0) / by_chance
+
+    def odds(lang: str, words: list[str], place: int, rival: str) -> float:
+        word = words[place]
+        result = slip_chance * uses[lang, rival] / uses[lang, word]
+        for step in (-1, 1):
+            if 0 <= place + step < len(words):
+                neighbour = words[place + step]
+                with_rival = together[lang, rival, step, neighbour]
+                own = together[lang, word, step, neighbour] - 1 - 0.1 * with_rival
+                result *= attraction(with_rival - 0.5, lang, rival, neighbour) / attraction(own, lang, word, neighbour)
+        return result
+
+    errors = []
+    for post_id, lang, text in posts:
+        words = tokens(text)
+        for place, word in enumerate(words):
+            if len(words) > 1 and word in listed and len(word) >= DEFAULT_MATCH.min_word_len:
+                swaps = {word[:at] + word[at + 1] + word[at] + word[at + 2 :] for at in range(len(word) - 1)} - {word}
+                slips = [other for other in listed if other in swaps or distance(word, other) == 1]
+                weighed = [(odds(lang, words, place, rival), rival) for rival in slips if uses[lang, rival]]
+                best, meant = max(weighed, default=(0, None))
+                if best > 1:
+                    errors.append((post_id, place + 1, meant, best))
+    return errors
+
+
 def mean_ranks(values: Sequence[float]) -> list[float]:
     """Ranks from 1, ties sharing their mean."""
     return [sum(other < value for other in values) + (values.count(value) + 1) / 2 for value in values]

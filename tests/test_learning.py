@@ -18,11 +18,12 @@ from spellclock.learning.rhythms import cluster_rhythms
 from spellclock.learning.time_zones import predict_offsets
 from spellclock.learning.training import NotConverged, is_held_out
 from spellclock.learning.typos import score_typos
+from spellclock.operators.lookup import BROADCAST_LIMIT
 from spellclock.operators.vocabulary import with_clean_text
 from spellclock.sources.tables import read_posts, read_table
 from tests import brute_force
 from tests.awkward import DUTCH, ENGLISH, awkward_posts, awkward_tables
-from tests.builders import frame, post, posts_frame, write_tables
+from tests.builders import cramped, dictionary_of, frame, post, posts_frame, write_tables
 from tests.compare import assert_same_rows
 from tests.traffic import shuffled_rows
 
@@ -170,6 +171,36 @@ def test_neighbours_of_words_without_a_rival_are_not_shuffled(spark, tmp_path, q
     assert 0 < shuffled_rows(spark, tmp_path / "log", lambda: query(spark, data_dir).collect()) < 20 * len(texts)
 
 
+@pytest.mark.parametrize("query", [queries.list_real_word_errors, queries.detect_real_word_errors])
+def test_tokens_that_no_rival_can_beat_are_not_shuffled_when_the_evidence_outgrows_a_broadcast(spark, tmp_path, query):
+    session = cramped(spark)
+    session.conf.set(BROADCAST_LIMIT, 3000)
+    texts = [f"near{number} {word} " * 100 for number, word in enumerate(["form", "from", "farm"] * 20)]
+    posts = [post(number, 1, 7 * (number % 2), text) for number, text in enumerate(texts * 5)]
+    data_dir = write_tables(tmp_path, posts=posts, english_words=[("form",), ("from",), ("farm",)])
+    assert 0 < shuffled_rows(session, tmp_path / "log", lambda: query(session, data_dir).collect()) < 10 * len(posts)
+
+
+@pytest.mark.parametrize("slip_chance", [0.05, 0.5])
+def test_every_token_that_a_rival_beats_is_flagged_with_the_odds_of_both_its_sides(either_spark, slip_chance):
+    chance, listed = random.Random(1), ["from", "form", "farm", "firm", "for"]
+    others = [f"other{number}" for number in range(40)]
+    rows = []
+    for number in range(900):
+        word = chance.choices(listed, [20, 6, 3, 1, 8])[0]
+        usual = others[listed.index(word) * 4 :][:6]
+        before, after = (chance.choice(chance.choice([usual, usual, others, listed, [""]])) for _ in range(2))
+        rest = f" {number}" * 20 if after else ""
+        rows.append((number, chance.choice(["en", "nl"]), f"{before} {word} {after}{rest}"))
+    corpus = frame(either_spark, rows, "id BIGINT, lang STRING, clean_text STRING")
+    dictionary = dictionary_of(either_spark, en=listed, nl=listed)
+
+    errors = find_real_word_errors(corpus.where("id < 600"), corpus, dictionary, slip_chance)
+    expected = [error for error in brute_force.real_word_errors(rows, listed, slip_chance) if error[0] < 600]
+    assert len(expected) > 10
+    assert_same_rows(errors.select("id", "word_no", "meant", "odds"), expected)
+
+
 def test_real_word_errors_planted_in_sample_posts_are_found_with_few_false_alarms(spark, sample_dir):
     data_dir, chance = f"{sample_dir}/sf0.1", random.Random(7)
     dictionary = load_dictionary(spark, data_dir)
