nearest_embeddings: search the forest in batches

Symptom: The neighbour search spent nearly all its CPU in Python, 2341 of 2620 seconds per input GB.
Evidence: Each query climbed the trees alone; the profile is led by copying candidate vectors for every query and by repeating every binary search at every level.
Fix: Up to 32 queries climb together, share each fetched vector and search only for bounds that move; candidates, stopping rule, scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 314 -> 240 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7669 -> 4139 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 213 -> 106 s, peak JVM execution memory of a task 156 -> 156 MB; with hot keys, at 0.6 GB of input CPU 278 -> 238 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -7,6 +7,7 @@ stops once a vector as near as its kth best would have turned up with the wanted
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spellclock.llm.arrays import ranges
+from spellclock.llm.arrays import portions, ranges, run_starts
 from spellclock.llm.tasks import ship_library
 from spellclock.operators.lookup import Lookup
 from spellclock.sources.workspace import spread
@@ -24,6 +25,12 @@ HASH_BITS = 32
 MIN_BLOCK_QUERIES = 32
 _ROWS_HASHED_AT_ONCE = 1024
 
+# These bound the working arrays of a search, however many vectors share a prefix.
+_QUERIES_AT_ONCE = 32
+_PRODUCTS_AT_ONCE = 1024 * 1024
+_ENTRIES_AT_ONCE = 32 * 1024
+_ROWS_SCORED_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -76,15 +83,89 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class Leaders:
+    """For each of a few queries, the `k` best rows that the trees have offered it. Ties go to the smaller id.
+
+    Fetching a vector costs more than multiplying it, so the first offer of a row multiplies it with all the queries.
+    The last digits of such a product depend on its place in the matrix, which would split ties. So it only rules rows
+    out, and the few that may lead are scored pair by pair.
+
+    Args:
+        ceilings: for each query, its length times that of the longest vector.
+        skipped: the rows that a query must not get, as a mask of queries by rows.
+
+    Attributes:
+        owners, rows, scores: the numbers of the queries, with their leading rows and those rows' scores.
+        kth_best: the score of each query's kth row, minus infinity while it has fewer.
+    """
+
+    def __init__(
+        self,
+        vectors: np.ndarray,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        ceilings: np.ndarray,
+        skipped: np.ndarray,
+    ) -> None:
+        self._vectors, self._ids, self._queries, self._k = vectors, ids, queries, k
+        self._rounding = 4 * vectors.shape[1] * np.spacing(ceilings)
+        self._is_skipped, self._is_offered = skipped.ravel(), np.zeros(skipped.size, bool)
+        self._products = np.empty((len(queries), len(vectors)))
+        self._columns, self._n_columns = np.full(len(vectors), -1), 0
+        self.owners, self.rows, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.kth_best = np.full(len(queries), -np.inf)
+
+    def offer(self, owners: np.ndarray, rows: np.ndarray) -> None:
+        """Offer each row to the query whose number stands beside it. A pair may come more than once."""
+        offsets = owners * len(self._vectors)
+        pairs, products = offsets + rows, self._products.take(offsets + self._multiplied(rows))
+        is_behind = products < (self.kth_best - self._rounding).take(owners)
+        near = pairs[~is_behind]
+        fresh = np.sort(near[~(self._is_offered[near] | self._is_skipped[near])])
+        self._is_offered[pairs] = True
+        if len(fresh):
+            self._rank(*np.divmod(fresh[run_starts(fresh)], len(self._vectors)))
+
+    def offered(self) -> np.ndarray:
+        """The pairs that were offered and not skipped, as flat positions in the mask."""
+        return np.flatnonzero(self._is_offered & ~self._is_skipped)
+
+    def _multiplied(self, rows: np.ndarray) -> np.ndarray:
+        """The column of products of each row. Rows that have none yet get the next free ones."""
+        if self._n_columns < len(self._vectors):
+            is_met = np.zeros(len(self._vectors), bool)
+            is_met[rows] = True
+            for part in _in_parts(np.flatnonzero(is_met & (self._columns < 0))):
+                start, self._n_columns = self._n_columns, self._n_columns + len(part)
+                self._products[:, start : self._n_columns] = self._queries @ self._vectors.take(part, axis=0).T
+                self._columns[part] = np.arange(start, self._n_columns)
+        return self._columns.take(rows)
+
+    def _rank(self, owners: np.ndarray, rows: np.ndarray) -> None:
+        exact = [
+            np.einsum("ij,ij->i", self._vectors.take(some_rows, axis=0), self._queries.take(their_owners, axis=0))
+            for their_owners, some_rows in zip(_in_parts(owners), _in_parts(rows))
+        ]
+        owners, rows = np.append(self.owners, owners), np.append(self.rows, rows)
+        scores = np.concatenate([self.scores, *exact])
+        order = np.lexsort((self._ids[rows], -scores, owners))
+        ranks = ranges(1, np.bincount(owners))
+        kept, kth = order[ranks <= self._k], order[ranks == self._k]
+        self.owners, self.rows, self.scores = owners[kept], rows[kept], scores[kept]
+        self.kth_best[owners[kth]] = scores[kth]
+
+
 class Forest:
     """The trees over one shard. An entry's key is its tree's number followed by its hash string.
 
     One more coordinate brings all vectors to the same length, which makes the largest inner product the smallest
-    angle (Neyshabur and Srebro, 2015).
+    angle (Neyshabur and Srebro, 2015). `ids` decide between equal scores, and are the rows' numbers unless given.
     """
 
-    def __init__(self, vectors: np.ndarray, settings: ForestSettings) -> None:
+    def __init__(self, vectors: np.ndarray, settings: ForestSettings, ids: np.ndarray | None = None) -> None:
         self._vectors, self._settings = vectors, settings
+        self._ids = np.arange(len(vectors)) if ids is None else ids
         shape = (vectors.shape[1] + 1, settings.trees * HASH_BITS)
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         self._roots = np.arange(settings.trees, dtype=np.int64) << HASH_BITS
@@ -97,30 +178,51 @@ class Forest:
             entries, order = slice(tree * len(own), (tree + 1) * len(own)), np.argsort(own)
             self._keys[entries], self._rows[entries] = self._roots[tree] | own[order], order
 
-    def candidates(self, query: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the search for the `k` nearest takes in, with their scores. `skipped` masks rows out."""
-        length = np.linalg.norm(query)
-        keys = self._roots | self._hash_strings(np.append(query / length, 0)[None])[0]
+    def candidates(self, queries: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """All that the search for the `k` nearest takes in, and the best of it as queries' numbers, rows and scores.
+
+        One query or several ascend together, and each stops at its own depth. `skipped` masks rows out, query by
+        query. What is taken in comes as flat positions in that mask, which for a single query are its rows.
+        """
+        queries = np.atleast_2d(queries)
+        # Each is measured and hashed alone, so that its rounding does not depend on the queries beside it.
+        lengths = np.array([np.linalg.norm(query) for query in queries])
+        lifted = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
+        keys = self._roots | np.vstack([self._hash_strings(point[None]) for point in lifted])
         low = high = np.searchsorted(self._keys, keys)
-        unseen, rows, scores = ~skipped, np.empty(0, np.int64), np.empty(0)
+        ceilings, active = lengths * self._longest, np.arange(len(queries))
+        leaders = Leaders(self._vectors, self._ids, queries, k, ceilings, skipped)
         for depth in range(self._longest_match(keys, low), -1, -1):
             free_bits = HASH_BITS - depth
             first = keys >> free_bits << free_bits
-            new_low, new_high = np.searchsorted(self._keys, [first, first + (1 << free_bits)])
-            added = ranges(np.append(new_low, high), np.append(low - new_low, new_high - high))
-            low, high = new_low, new_high
-            is_met = np.zeros(len(unseen), bool)
-            is_met[self._rows[added]] = True
-            fresh = np.flatnonzero(is_met & unseen)
-            unseen[fresh] = False
-            rows = np.append(rows, fresh)
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query))
-            if len(rows) >= k and self._is_enough(np.partition(scores, -k)[-k] / (length * self._longest), depth):
+            new_low, new_high = self._places(first, low), self._places(first + (1 << free_bits), high)
+            starts, sizes = np.hstack([new_low, high]), np.hstack([low - new_low, new_high - high])
+            for owners, rows in self._entries(active, starts, sizes):
+                leaders.offer(owners, rows)
+            cosines = (leaders.kth_best / ceilings)[active].tolist()
+            goes_on = np.array([cosine == -math.inf or not self._is_enough(cosine, depth) for cosine in cosines])
+            active, keys, low, high = active[goes_on], keys[goes_on], new_low[goes_on], new_high[goes_on]
+            if not len(active):
                 break
-        return rows, scores
+        return leaders.offered(), (leaders.owners, leaders.rows, leaders.scores)
+
+    def _places(self, keys: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+        """Where keys would stand among the entries. Only those that do not stand at their guess are searched for."""
+        before, after = self._keys.take(guesses - 1, mode="clip"), self._keys.take(guesses, mode="clip")
+        places, is_elsewhere = guesses.copy(), (before >= keys) | (after < keys)
+        places[is_elsewhere] = np.searchsorted(self._keys, keys[is_elsewhere])
+        return places
+
+    def _entries(self, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The owner and the row of all entries in some stretches, in portions. Each owner has a line of stretches."""
+        filled = np.nonzero(sizes)
+        owners, starts, sizes = owners[filled[0]], starts[filled], sizes[filled]
+        for part in portions(sizes, _ENTRIES_AT_ONCE):
+            rows = self._rows.take(ranges(starts[part], sizes[part]))
+            yield np.repeat(owners[part], sizes[part]), rows.astype(np.int64)
 
     def _longest_match(self, keys: np.ndarray, places: np.ndarray) -> int:
-        """The longest prefix that any tree shares with the query. It is found next to where the query would stand."""
+        """The longest prefix that any tree shares with a query. It is found next to where the query would stand."""
         beside = self._keys[np.clip([places - 1, places], 0, len(self._keys) - 1)]
         return HASH_BITS - int((beside ^ keys).min()).bit_length()
 
@@ -137,15 +239,18 @@ def _search(shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings)
     """The `k` best of one shard for each query of one block."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        ids, forest = shard["vec_id"].to_numpy(), Forest(_matrix(shard["embedding"]), settings)
-        for query_id, query in zip(block["query_vec_id"].to_numpy(), _matrix(block["query_embedding"])):
-            rows, scores = forest.candidates(query, k, skipped=ids == query_id)
-            near = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
-            best = near[np.lexsort((ids[rows[near]], -scores[near]))[:k]]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+        ids, query_ids = shard["vec_id"].to_numpy(), block["query_vec_id"].to_numpy()
+        forest, queries = Forest(_matrix(shard["embedding"]), settings, ids), _matrix(block["query_embedding"])
+        for part in _in_parts(np.arange(len(block)), min(_QUERIES_AT_ONCE, math.ceil(_PRODUCTS_AT_ONCE / len(shard)))):
+            owners, rows, scores = forest.candidates(queries[part], k, skipped=ids == query_ids[part, None])[1]
+            found.append((query_ids[part[owners]], ids[rows], scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _in_parts(values: np.ndarray, size: int = _ROWS_SCORED_AT_ONCE) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 

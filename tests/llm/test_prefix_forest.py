@@ -1,6 +1,7 @@
 """The forest of hash prefixes, against exhaustive search."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -40,6 +41,50 @@ def test_a_query_among_clusters_scores_only_a_few_of_the_vectors():
     assert len(rows) < 100 and len(set(brute_force.nearest(vectors, 0, 10)) - set(rows)) <= 1
 
 
+def test_queries_that_ascend_together_each_get_what_they_would_alone():
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((3000, 24))
+    vectors[:600] = vectors[0] + 0.1 * random.standard_normal((600, 24))
+    vectors[600:1200] = vectors[600]
+    asking, numbers = np.arange(0, 3000, 150), np.arange(3000)
+    forest = Forest(vectors, ForestSettings(), ids=-numbers)
+
+    taken, (owners, rows, scores) = forest.candidates(vectors[asking], 10, numbers == asking[:, None])
+    for owner, query in enumerate(asking):
+        taken_alone, _ = forest.candidates(vectors[query], 10, numbers == query)
+        assert (taken[taken // 3000 == owner] % 3000).tolist() == taken_alone.tolist()
+        exact = np.einsum("ij,j->i", vectors[taken_alone], vectors[query])
+        best = np.lexsort((-taken_alone, -exact))[:10]
+        assert rows[owners == owner].tolist() == taken_alone[best].tolist()
+        assert scores[owners == owner].tolist() == exact[best].tolist()
+
+
+def test_queries_that_ascend_together_share_the_vectors_they_fetch():
+    fetched = []
+
+    class Watched(np.ndarray):
+        def take(self, rows, axis):
+            fetched.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    vectors = np.random.default_rng(0).standard_normal((5000, 64))
+    forest = Forest(vectors.view(Watched), ForestSettings())
+    taken, _ = forest.candidates(vectors[:32], 10, np.eye(32, 5000, dtype=bool))
+    assert 0 < sum(fetched) < len(taken) / 10
+
+
+def test_a_search_among_copies_never_holds_their_entries_in_all_trees_at_once():
+    vectors, settings = np.ones((10_000, 8)), ForestSettings()
+    forest = Forest(vectors, settings)
+    tracemalloc.start()
+    try:
+        taken, _ = forest.candidates(vectors[0], 10, np.arange(10_000) == 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(taken) == 9999 and peak < 8 * settings.trees * len(vectors)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [1, math.nan]), (15, [math.inf, 1])]
     usable = [(1, [1, 0]), (3, [2, 1]), (2, [2, -1]), (2, [2, -1]), (4, [-1, 0]), (5, [1, 1, 1])]
