@@ -86,6 +86,11 @@ class Lookup:
         self._heavy_above = (measured["weight"] or 0) / max(limit, 1)
         self._has_heavy = (measured["density"] or 0) > self._heavy_above
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the whole table is within the broadcast limit, so that a join leaves the rows where they are."""
+        return self._fits
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give `rows` the facts of their key. `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         keys, weight = self._keys, self._weight
