rescore_after_wordlist_edits: shuffle the posts once

Symptom: Rescoring wrote and read 239 MB of shuffle for 0.07 GB of posts.
Evidence: The old and the new scoring each shuffled the whole posts to meet their counts (83 MB each) and each counted the same vocabulary (10.5 MB each).
Fix: Both scorings share that work: the vocabulary is counted once and the posts are dealt out by day and id once, on disk and with much repeated ids split up, so only the counts travel afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1389 -> 1487 s, shuffle 5.69 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 5.49 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 471 -> 202 MB; at 6 GB of input CPU 5466 -> 4835 s, shuffle 35.29 -> 16.88 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 32.77 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 504 -> 440 MB; with hot keys, at 1 GB of input CPU 1429 -> 1447 s, shuffle 5.87 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 5.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 471 -> 202 MB.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from spellclock.inputs import load_dictionary, load_prepared, with_dictionary
 from spellclock.operators.dictionary import Dictionary
-from spellclock.operators.scoring import prepare_posts, score
+from spellclock.operators.scoring import dealt_by_post, prepare_posts, score
 from spellclock.operators.spellings import spellings_by_day, spellings_with_days
+from spellclock.operators.vocabulary import vocabulary
 from spellclock.plans import study
 from spellclock.plans.daily_merges import DailyMerge, LatestPosts, LocalDateActivity, WordVerdicts
 from spellclock.plans.deletions import remove_deleted
@@ -27,7 +28,7 @@ from spellclock.sources.day_table import days_of, of_days
 from spellclock.sources.schemas import NIGHTLY_TESTS
 from spellclock.sources.tables import no_rows, read_posts, read_table
 from spellclock.sources.wordlists import read_word_tables
-from spellclock.sources.workspace import new_folder, scratch_folder, side_by_side
+from spellclock.sources.workspace import materialize, new_folder, scratch_folder, side_by_side
 
 
 def run_spelling_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -149,10 +150,14 @@ def rescore_after_wordlist_edits(spark: SparkSession, data_dir: str, output: str
     judged.
     """
     cleaned, old = _whole_posts(spark, data_dir)
-    stored, edited = side_by_side(
-        spark, lambda: _store_scores(cleaned, old, output), lambda: Dictionary(merge_wordlist_edits(spark, data_dir))
-    )
-    return rescore(stored.scored, cleaned, edited)
+    words = materialize(vocabulary(cleaned, min_length=DEFAULT_MATCH.min_word_len))
+    with dealt_by_post(cleaned) as posts:
+        stored, edited = side_by_side(
+            spark,
+            lambda: _store_scores(posts, old, output, words=words),
+            lambda: Dictionary(merge_wordlist_edits(spark, data_dir)),
+        )
+        return rescore(stored.scored, posts, edited, words=words)
 
 
 def upsert_redelivered_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -201,10 +206,14 @@ def _study_output(spark: SparkSession, output: str | None) -> StudyOutput:
 
 
 def _store_scores(
-    cleaned: DataFrame, dictionary: Dictionary, output: str | None, rules: MatchRules = DEFAULT_MATCH
+    cleaned: DataFrame,
+    dictionary: Dictionary,
+    output: str | None,
+    rules: MatchRules = DEFAULT_MATCH,
+    words: DataFrame | None = None,
 ) -> StudyOutput:
     stored = _study_output(cleaned.sparkSession, output)
-    stored.scored.replace(score(cleaned, dictionary, rules))
+    stored.scored.replace(score(cleaned, dictionary, rules, words))
     return stored
 
 

@@ -64,15 +64,20 @@ class StoredDictionary:
 
 
 def rescore(
-    scored: DayTable, cleaned: DataFrame, dictionary: Dictionary, rules: MatchRules = DEFAULT_MATCH
+    scored: DayTable,
+    cleaned: DataFrame,
+    dictionary: Dictionary,
+    rules: MatchRules = DEFAULT_MATCH,
+    words: DataFrame | None = None,
 ) -> DataFrame:
     """Bring stored scores up to a changed dictionary, and list the posts whose counts moved.
 
     `cleaned` holds the prepared posts of all stored days, since a post that has no score yet may gain one. A day
     in which a post's counts changed, appeared or vanished is written anew; other days stay untouched. The old
     counts come from the store, so running this again after a stop finishes the job and does nothing twice.
+    `words` is the posts' `vocabulary`, if it has been counted already.
     """
-    counts = pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules), rules)
+    counts = pooled_counts(cleaned, word_verdicts(cleaned, dictionary, rules, words), rules)
     old = scored.read().selectExpr("day", "tweet_id", "num_words AS old_words", "num_mistakes AS old_mistakes")
     new = counts.table.selectExpr("day", "id AS tweet_id", "num_words AS new_words", "num_mistakes AS new_mistakes")
     figures = ("old_words", "old_mistakes", "new_words", "new_mistakes")

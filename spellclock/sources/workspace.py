@@ -4,12 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +55,17 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for all plans in a block. Unlike a checkpoint, this tells the planner how they are dealt."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def with_row_numbers(rows: DataFrame) -> DataFrame:
     """Give rows that have no key a unique `row`. It is stored before anything reads it, so no retry can change it."""
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))

@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
     """The rows that all jobs of `work` write to shuffles. The log goes to a new `folder`."""
+    return _shuffled(spark, folder, work, "Shuffle Records Written")
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """The bytes that all jobs of `work` write to shuffles. The log goes to a new `folder`."""
+    return _shuffled(spark, folder, work, "Shuffle Bytes Written")
+
+
+def _shuffled(spark: SparkSession, folder: Path, work: Callable[[], object], metric: str) -> int:
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -26,4 +35,4 @@ def shuffled_rows(spark: SparkSession, folder: Path, work: Callable[[], object])
         log.stop()
     with (folder / "events").open() as lines:
         tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return sum(task["Shuffle Write Metrics"][metric] for task in tasks)
