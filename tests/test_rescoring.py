@@ -1,6 +1,7 @@
 """Scoring the same posts before and after word list edits. The texts and their typos are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from spellclock.plans.output import StudyOutput
 from spellclock.plans.queries import rescore_after_wordlist_edits
 from tests.builders import DAY_2, cramped, dictionary_of, moment, post, posts_frame, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.traffic import shuffled_bytes
+from tests.traffic import shuffled_bytes, shuffled_rows
 
 ODD_POSTS = [
     *[post(-1, 1, 1, "helo world")] * 2,
@@ -58,3 +59,19 @@ def test_dealing_spreads_a_hot_id_and_leaves_no_cache_behind(spark):
         assert dealt.storageLevel.useDisk and not dealt.storageLevel.useMemory
     assert sum(sizes) == len(posts) and max(sizes) < 0.6 * len(posts)
     assert not dealt.storageLevel.useDisk
+
+
+def test_uses_of_dictionary_words_are_not_shuffled_when_the_verdicts_are_too_many_to_broadcast(spark, tmp_path):
+    typos = [f"hel{first}{second}" for first, second in product("abcdefg", repeat=2)]
+    texts = ["hello world " * 15] * 500 + ["wrld zzzzzz"] * 150 + typos
+    posts = [post(number, 1, number % 24, text) for number, text in enumerate(texts)] + ODD_POSTS
+    session, scores = cramped(spark), []
+
+    def score_in(own) -> None:
+        cleaned = prepare_posts(posts_frame(own, posts))
+        scores.append(score(cleaned, dictionary_of(own, en=["hello", "world"])).toArrow())
+
+    written = shuffled_rows(session, tmp_path / "log", lambda: score_in(session))
+    score_in(spark)
+    assert_same_rows(*scores)
+    assert written < 6 * len(posts)
